@@ -6,9 +6,9 @@ A date must exist in the calendar and have nothing before or after it; any other
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_DAY_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
-ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-ISO_TIME = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{3})?"
+US_DAY_PATTERN = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d\z"
+ISO_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+ISO_TIME = r"T(?:00:00:00\.000|(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d\d\d)?)"
 MILLIS_PER_DAY = 86_400_000
 
 

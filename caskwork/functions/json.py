@@ -1,24 +1,36 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing, on top of a ``from_json`` that lets too much pass.
+
+Each check first tries a cheap test that settles nearly all lines, and parses again only if that fails.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def object_fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct with the named top-level fields as text. A repeated field's last value counts."""
+    return F.from_json(text, ", ".join(f"{name} string" for name in (*names, "_corrupt")), OPTIONS)
 
 
-def strict_object(text: Column, fields: str) -> Column:
-    """A struct of the given top-level fields, or null unless the text is exactly one JSON object.
+def is_one_object(text: Column, fields: Column) -> Column:
+    """Whether the text from which ``fields`` were read is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first element of
-    an array whose second element holds the text's own hash: if that arrives intact, nothing was left over.
+    ``from_json`` ignores whatever follows the first value. Nothing can if the only closing brace is the last
+    character. Other text is parsed as the first element of an array whose second holds the text's own
+    hash: if that arrives intact, nothing was left over.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", STRICT_OPTIONS)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    seals = F.from_json(sealed, "array<struct<_seal string>>", OPTIONS)["_seal"]
+    nothing_follows = (F.instr(text, "}") == F.length(text)) | F.slice(seals, 2, 2).eqNullSafe(F.array(seal))
+    return fields.isNotNull() & fields["_corrupt"].isNull() & nothing_follows
 
-    def unseal(values: Column) -> Column:
-        intact = (F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal.cast("string"))
-        return F.when(intact, F.get(values, 0))
 
-    # Binding the parsed array to a lambda argument parses the text once, however often it is mentioned.
-    return F.get(F.transform(F.array(parsed), unseal), 0)
+def string_field(text: Column, fields: Column, name: str) -> Column:
+    """One of the ``fields`` if it is a JSON string, else null. No other JSON value starts with a capital."""
+    json_type = F.schema_of_variant(F.from_json(text, f"{name} variant", OPTIONS)[name])
+    return F.when(F.ascii(fields[name]).between(ord("A"), ord("Z")) | (json_type == "STRING"), fields[name])

@@ -35,7 +35,8 @@ def liters(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The number cut toward zero, so ``200.0`` is 200; null outside 32 bits."""
-    return _decimal(text, "decimal(38,26)").try_cast("int")
+    # A direct cast to int would go by way of a double, and round a long run of nines up.
+    return _decimal(text, "decimal(38,26)").cast("bigint").try_cast("int")
 
 
 def _decimal(text: Column, decimal_type: str) -> Column:

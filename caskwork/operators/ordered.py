@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caskwork.operators.joins import estimated_bytes, join_null_safe
+from caskwork.operators.joins import estimated_bytes
 from caskwork.storage.scratch import materialize
 
 BLOCK = "_block"
@@ -31,9 +31,10 @@ def block_rows(rows: DataFrame) -> int:
     return int(configured) if configured else max(MIN_BLOCK_ROWS, math.isqrt(estimated_bytes(rows) // 100))
 
 
-def with_blocks(rows: DataFrame, position: str, size: int | None = None) -> DataFrame:
+def with_blocks(rows: DataFrame, position: str) -> DataFrame:
     """Add the block number of rows that have a whole-number position, such as a line number."""
-    return rows.withColumn(BLOCK, F.expr(f"{position} div {size or block_rows(rows)}"))
+    # A join on the block would add this filter to only one of its sides, which could then not share a shuffle.
+    return rows.withColumn(BLOCK, F.expr(f"{position} div {block_rows(rows)}")).where(F.isnotnull(BLOCK))
 
 
 def so_far(partition: Sequence[str], order: Sequence[str], including_current: bool = True) -> WindowSpec:
@@ -113,9 +114,9 @@ def frame_max(value: str, series: WindowSpec, length: int) -> Column:
 
 
 def split_heavy_keys(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of ordinary keys from those of keys that exceed one task's fair share, if any do.
+    """Separate the rows of ordinary keys from those of keys with over half a task's share, if any.
 
-    Fewer keys than there are tasks can exceed that share, which bounds the list collected here.
+    At most two keys per task can be that heavy, which bounds the list collected here.
     """
     settings = stored.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
@@ -123,8 +124,8 @@ def split_heavy_keys(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     key_hash = F.xxhash64(*keys)
     sizes = stored.groupBy(key_hash).count().where(F.col("count") > floor)
     largest = sizes.orderBy(F.desc("count")).limit(2 * tasks).collect()
-    fair_share = stored.count() / (2 * tasks) if largest else 0
-    heavy_hashes = [hashed for hashed, size in largest if size > fair_share]
+    half_share = stored.count() / (2 * tasks) if largest else 0
+    heavy_hashes = [hashed for hashed, size in largest if size > half_share]
     if not heavy_hashes:
         return stored, None
     is_heavy = key_hash.isin(heavy_hashes)
@@ -134,15 +135,17 @@ def split_heavy_keys(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 def _running_total_in_blocks(
     stored: DataFrame, weight: Column, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    # The serial number lets a run of equal rows span blocks. Range boundaries are sampled, so the blocks
-    # are written out once rather than drawn afresh by each consumer.
-    full_order, block_keys = [*order, "_serial"], [*keys, BLOCK]
-    ranged = stored.withColumn("_serial", F.monotonically_increasing_id()).repartitionByRange(
-        *keys, *full_order
-    )
-    blocked = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()), "ordered-blocks")
+    # The first serial number lets a run of equal rows span tasks; the second follows the sorted order. Range
+    # boundaries are sampled, so the result is written out once rather than drawn afresh by each consumer.
+    serial, sort_order = F.monotonically_increasing_id(), [*keys, *order, "_serial"]
+    ranged = stored.withColumn("_serial", serial).repartitionByRange(*sort_order)
+    ordered = materialize(ranged.sortWithinPartitions(*sort_order).withColumn("_serial", serial), "sorted-rows")
+
+    # As a struct, a null key matches itself in the join.
+    blocked = with_blocks(ordered, "_serial").withColumn("_key", F.struct(*keys))
+    block_keys = ["_key", BLOCK]
     totals = blocked.groupBy(*block_keys).agg(F.sum(weight).alias("_total"))
-    earlier = F.sum("_total").over(so_far(keys, [BLOCK])) - F.col("_total")
-    within = blocked.withColumn(name, F.sum(weight).over(so_far(block_keys, full_order)))
-    joined = join_null_safe(within, totals.select(*block_keys, earlier.alias("_earlier")), block_keys)
-    return joined.select(*stored.columns, (F.col("_earlier") + F.col(name)).alias(name))
+    earlier = F.sum("_total").over(so_far(["_key"], [BLOCK])) - F.col("_total")
+    total = F.col("_earlier") + F.sum(weight).over(so_far(block_keys, ["_serial"]))
+    joined = blocked.join(totals.select(*block_keys, earlier.alias("_earlier")), block_keys)
+    return joined.select(*stored.columns, total.alias(name))

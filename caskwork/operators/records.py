@@ -61,8 +61,8 @@ def recover_records(lines: DataFrame, n_columns: int, start_pattern: str, header
 
     An unmatched quote turns the rest of a file inside out, so counting cannot find the next record; only
     its looks can. ``start_pattern`` is a regular expression for them. It is not consulted before a file's
-    first fault, where counting is reliable. Returns ``path``, ``first_line_no``, ``record`` and ``status``:
-    'intact' before the first fault, 'recovered' after it, or 'damaged' for a line that is in no record.
+    first fault, where counting is reliable. Returns ``path``, ``first_line_no``, ``record``, ``valid`` (false
+    for a single line that is in no record) and ``recovered`` (true for a record found behind a fault).
     """
     repaired = repair_records(lines, n_columns, header)
     behind_fault = repaired.where("NOT valid").select(
@@ -72,10 +72,9 @@ def recover_records(lines: DataFrame, n_columns: int, start_pattern: str, header
     stretches = forward_fill(starts, "restart", ["path"], "line_no").fillna({"restart": -1})
     retried = repair_records(materialize(stretches, "faulty-tails"), n_columns, False, ["path", "restart"])
 
-    columns = ["path", "first_line_no", "record"]
-    intact = repaired.where("valid").select(*columns, F.lit("intact").alias("status"))
-    outcome = F.when(F.col("valid"), "recovered").otherwise("damaged")
-    return intact.unionByName(retried.select(*columns, outcome.alias("status")))
+    columns = ["path", "first_line_no", "record", "valid"]
+    intact = repaired.where("valid").select(*columns, F.lit(False).alias("recovered"))
+    return intact.unionByName(retried.select(*columns, F.col("valid").alias("recovered")))
 
 
 def separators_per_record(n_columns: int) -> int:

@@ -23,7 +23,8 @@ def similar_pairs(
     """
     lefts = _signatures(left, column, max_distance, within).withColumnRenamed(column, "left")
     rights = _signatures(right, column, max_distance, within).withColumnRenamed(column, "right")
-    candidates = lefts.join(rights, [*within, "signature"]).select("left", "right").distinct()
+    # The hint keeps Spark from broadcasting the signatures because the names they come from look small.
+    candidates = lefts.join(rights.hint("merge"), [*within, "signature"]).select("left", "right").distinct()
     return candidates.withColumn("distance", F.levenshtein("left", "right", max_distance)).where("distance >= 0")
 
 
@@ -60,14 +61,18 @@ def _signatures(names: DataFrame, column: str, edits: int, within: Sequence[str]
     distance is always measured on the whole names.
     """
     border = (edits + 1) * PIECE_LENGTH
-    deletions = f"array({column})"
+    length = F.length(column)
+    # Names multiply a hundredfold here, which Spark cannot foresee when it sizes the tasks.
+    names = names.repartition(names.sparkSession.sparkContext.defaultParallelism, *within, column)
+
+    # Each deletion lies left of the one before, so no set of positions comes twice. Position 0 deletes nothing.
+    short = names.where(length < border + edits).withColumns({"signature": F.col(column), "at": length + 1})
     for _ in range(edits):
-        shorter = "transform(sequence(0, length(text)), at -> left(text, at) || substr(text, at + 2))"
-        deletions = f"array_distinct(flatten(transform({deletions}, text -> {shorter})))"
+        short = short.withColumn("at", F.expr("explode(sequence(0, greatest(at - 1, 0)))")).withColumn(
+            "signature", F.expr("left(signature, at - 1) || substr(signature, at + 1)")
+        )
+
     starts = [(i, i * PIECE_LENGTH + shift) for i in range(edits + 1) for shift in range(-edits, edits + 1)]
     pieces = ", ".join(f"'{i}:' || substr({column}, {at + 1}, {PIECE_LENGTH})" for i, at in starts if at >= 0)
-    signatures = F.expr(
-        f"if(length({column}) < {border + edits}, {deletions}, array())"
-        f" || if(length({column}) >= {border}, array({pieces}), array())"
-    )
-    return names.select(*within, column, F.explode(signatures).alias("signature"))
+    long = names.where(length >= border).withColumn("signature", F.expr(f"explode(array({pieces}))"))
+    return short.drop("at").unionByName(long).select(*within, column, "signature")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskwork.plans.crime import downloads, sheets, text
-from caskwork.sources.tables import read_table
+from caskwork.sources.tables import read_table, read_to_parse
 from caskwork.storage.scratch import scratch_path
 
 HOME_STATE = "Veldora"
@@ -51,13 +51,13 @@ def archive_named_member_extract(spark: SparkSession, data_dir: str) -> DataFram
 
 def workbook_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the first sheet of every crime workbook as rows of text cells."""
-    rows, skipped = downloads.decode_sheets(read_table(spark, data_dir, "crime_downloads"), on_error="skip")
+    rows, skipped = downloads.decode_sheets(read_to_parse(spark, data_dir, "crime_downloads"), on_error="skip")
     skipped.write.parquet(scratch_path(spark, "skipped-workbooks"))
     return rows.drop("report_year")
 
 
 def crime_workbook_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the crime downloads of all years into the home state's crime table."""
-    fetched = read_table(spark, data_dir, "crime_downloads")
+    fetched = read_to_parse(spark, data_dir, "crime_downloads")
     tables = downloads.import_workbooks(fetched, HOME_STATE, scratch_path(spark, "crime"), on_error="skip")
     return tables.read("crime")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.plans.estimates import samples, sketches
 from caskwork.plans.quotes.loading import valid_quotes
-from caskwork.sources.tables import read_table, read_tables
+from caskwork.sources.tables import read_table, read_tables, read_to_parse
 from caskwork.storage.scratch import scratch_path
 
 
@@ -25,7 +25,7 @@ def approx_frequent_city_categories(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_drawdown_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the tail drawdown across the market in each month."""
-    return sketches.drawdown_quantiles(valid_quotes(read_table(spark, data_dir, "quote_json_lines")))
+    return sketches.drawdown_quantiles(valid_quotes(read_to_parse(spark, data_dir, "quote_json_lines")))
 
 
 def sampled_alcohol_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

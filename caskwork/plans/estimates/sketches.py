@@ -35,7 +35,7 @@ def category_reach(sales: DataFrame) -> DataFrame:
     keys = ["category_name", "year"]
     return yearly.groupingSets([keys, ["category_name"]], *keys).agg(
         F.sum("lines").alias("line_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in counted),
+        *(_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in counted),
     )
 
 
@@ -78,6 +78,12 @@ def frequent_pairs(sales: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which it saw its values. Merging it with
+    # itself makes the estimate depend on the set of values alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _percentiles(groups: GroupedData, value: Column, percents: Sequence[int], count: str) -> DataFrame:
     fractions = [percent / 100 for percent in percents]
     summary = groups.agg(

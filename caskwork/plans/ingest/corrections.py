@@ -88,12 +88,14 @@ def _stage_versions(versions: DataFrame, tables: TableSet) -> tuple[DataFrame, D
         touched = partitions_of(known, "sale_month")
         before = tables.read("current_lines", touched)
 
+    # Between equal versions the stored one stays, along with any further columns that it carries.
     carried = [name for name in versions.columns if name not in (KEY, *VERSION_ORDER)]
     newest = (
-        versions.unionByName(before.drop("sale_month"))
+        versions.unionByName(before.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
         .groupBy(KEY)
-        .agg(F.max(F.struct(*VERSION_ORDER, *carried)).alias("version"))
+        .agg(F.max(F.struct(*VERSION_ORDER, "is_stored", *carried)).alias("version"))
         .select(KEY, "version.*")
+        .drop("is_stored")
         .withColumn("sale_month", month)
     )
     tables.replace_partitions("current_lines", clustered(newest, "sale_month"), "sale_month", touched)

@@ -1,5 +1,7 @@
 """Sales exports whose records are broken over several lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,39 +18,34 @@ from caskwork.storage.scratch import materialize
 # A sales record begins with its identifier and a date in US or ISO form, either of them possibly quoted.
 SALES_RECORD_START = r'\A("?)[^",]+\1,"?(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})'
 
-
-def run_repair(
-    lines: DataFrame, output: str, n_columns: int = FIELD_COUNT, header: bool = True, ordered: bool = False
-) -> DataFrame:
-    """Write each file's records up to its first fault, and set its remaining lines aside; return both."""
-    files.require_new(lines.sparkSession, output)
-    records = repair_records(lines, n_columns, header)
-    _write_records(records.where("valid"), records.where("NOT valid"), output, ordered)
-    return records
-
-
-def run_salvage(
-    lines: DataFrame, output: str, n_columns: int = FIELD_COUNT, header: bool = True, ordered: bool = False
-) -> DataFrame:
-    """Write all valid records, carrying on past invalid ones, which are set aside; return both."""
-    files.require_new(lines.sparkSession, output)
-    records = materialize(salvage_records(lines, n_columns, header), "salvaged-records")
-    _write_records(records.where("valid"), records.where("NOT valid"), output, ordered)
-    return records
+AFTER_FAULT = {
+    "stop": repair_records,
+    "continue": salvage_records,
+    "search": partial(recover_records, start_pattern=SALES_RECORD_START),
+}
 
 
-def run_recovery(
+def run_repair(
     lines: DataFrame,
     output: str,
+    after_fault: str = "stop",
     n_columns: int = FIELD_COUNT,
     header: bool = True,
     ordered: bool = False,
-    start_pattern: str = SALES_RECORD_START,
 ) -> DataFrame:
-    """Write all whole records, also those behind a stray quote, and set damaged lines aside; return both."""
+    """Write the valid records as headerless text, one per line, and set the rest aside; return both.
+
+    After a faulty record the job can ``"stop"`` trusting the file, ``"continue"`` with the next line, or
+    ``"search"`` for the next line that begins like a sale. With ``ordered``, the part files keep the order
+    of the input.
+    """
+    if after_fault not in AFTER_FAULT:
+        raise ValueError(f"after_fault must be one of {tuple(AFTER_FAULT)}, not {after_fault!r}")
     files.require_new(lines.sparkSession, output)
-    records = materialize(recover_records(lines, n_columns, start_pattern, header), "recovered-records")
-    _write_records(records.where("status != 'damaged'"), records.where("status = 'damaged'"), output, ordered)
+    records = materialize(AFTER_FAULT[after_fault](lines, n_columns, header=header), "records")
+    valid = records.where("valid")
+    (valid.orderBy("path", "first_line_no") if ordered else valid).select("record").write.text(output)
+    records.where("NOT valid").write.parquet(rejects_beside(output))
     return records
 
 
@@ -62,9 +59,3 @@ def repaired_consumption(lines: DataFrame, lookup: DataFrame, rejects: str) -> D
     records = repair_records(lines, FIELD_COUNT)
     records.where("NOT valid").write.parquet(rejects)
     return daily_consumption(accepted(enrich_csv(as_lines(records), lookup, header=False), ENRICHED_FIELDS))
-
-
-def _write_records(good: DataFrame, bad: DataFrame, output: str, ordered: bool) -> None:
-    """One good record per line of headerless text, in the input's order on request."""
-    (good.orderBy("path", "first_line_no") if ordered else good).select("record").write.text(output)
-    bad.write.parquet(rejects_beside(output))

@@ -47,8 +47,8 @@ def overlapping_range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the portal's deliveries, a year of them at a time, into one current row per invoice line."""
     portal, destination = read_table(spark, data_dir, "liquor_lines"), scratch_path(spark, "current-lines")
-    dated = portal.withColumn("load_year", F.year(utc_day("loaded_at")))
-    deliveries = [dated.where(F.col("load_year") == year) for year in sorted(partitions_of(dated, "load_year"))]
+    years = partitions_of(portal.withColumn("year", F.year(utc_day("loaded_at"))), "year")
+    deliveries = [portal.where(~_loaded_before(year) & _loaded_before(year + 1)) for year in sorted(years)]
     return corrections.merge_deliveries(deliveries or [portal], destination)
 
 
@@ -56,25 +56,24 @@ def daily_consumption_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily city totals as known at the end of 2021, then refresh them with all that came later."""
     portal, lookup = read_tables(spark, data_dir, "liquor_lines", "strength_lookup")
     destination = scratch_path(spark, "daily-totals")
-    corrections.refresh_daily_totals(portal.where(_loaded_before(2022, 1)), lookup, destination)
-    tables = corrections.refresh_daily_totals(portal.where(~_loaded_before(2022, 1)), lookup, destination)
+    corrections.refresh_daily_totals(portal.where(_loaded_before(2022)), lookup, destination)
+    tables = corrections.refresh_daily_totals(portal.where(~_loaded_before(2022)), lookup, destination)
     return corrections.read_daily_totals(tables)
 
 
 def csv_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejoin the records of the multi-line exports, up to each file's first fault."""
-    return exports.run_repair(read_table(spark, data_dir, "wrapped_csv_lines"), scratch_path(spark, "repaired"))
+    return _repair(spark, data_dir, after_fault="stop")
 
 
 def csv_record_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejoin the records of the multi-line exports, carrying on past the invalid ones."""
-    return exports.run_salvage(read_table(spark, data_dir, "wrapped_csv_lines"), scratch_path(spark, "salvaged"))
+    return _repair(spark, data_dir, after_fault="continue")
 
 
 def csv_stray_quote_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejoin the records of the multi-line exports, finding the next true start after a stray quote."""
-    wrapped = read_table(spark, data_dir, "wrapped_csv_lines")
-    return exports.run_recovery(wrapped, scratch_path(spark, "recovered"))
+    return _repair(spark, data_dir, after_fault="search")
 
 
 def repaired_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +101,10 @@ def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.run_archive_expansion(sources, scratch_path(spark, "archive-members"))
 
 
-def _loaded_before(year: int, month: int) -> Column:
+def _repair(spark: SparkSession, data_dir: str, after_fault: str) -> DataFrame:
+    wrapped = read_table(spark, data_dir, "wrapped_csv_lines")
+    return exports.run_repair(wrapped, scratch_path(spark, "records"), after_fault)
+
+
+def _loaded_before(year: int, month: int = 1) -> Column:
     return F.col("loaded_at") < datetime.datetime(year, month, 1, tzinfo=datetime.UTC)

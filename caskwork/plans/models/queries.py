@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.plans.models import categories, forecast, risk, segments
 from caskwork.plans.quotes.loading import valid_quotes
-from caskwork.sources.tables import read_table, read_tables
+from caskwork.sources.tables import read_table, read_tables, read_to_parse
 
 TEST_YEAR = 2022
 
@@ -31,7 +31,7 @@ def city_consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drawdown_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether a symbol will stand 10% or more below its recent peak five quoted days later."""
-    return risk.predict_risk(valid_quotes(read_table(spark, data_dir, "quote_json_lines")), TEST_YEAR)
+    return risk.predict_risk(valid_quotes(read_to_parse(spark, data_dir, "quote_json_lines")), TEST_YEAR)
 
 
 def _sales_and_lookup(spark: SparkSession, data_dir: str) -> list[DataFrame]:

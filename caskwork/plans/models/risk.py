@@ -1,7 +1,7 @@
 """The chance that a symbol will be in deep drawdown a few quoted days from now."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +10,12 @@ from caskwork.plans.quotes.drawdown import STANDARD_FRAME, with_drawdowns
 from caskwork.storage.scratch import materialize
 
 VOLATILITY_DAYS = 20
+FEATURES = ("headroom", "lasting_headroom", "lasting_headroom_in_moves")
+GRID_STEP = 0.05
 
 
 def labelled_days(quotes: DataFrame, horizon: int) -> DataFrame:
-    """Each symbol's days whose outcome is known: ``label``, the ``label_day`` it is known on, and ``features``.
+    """Each symbol's days whose outcome is known: ``label``, the ``label_day`` it is known on, and ``FEATURES``.
 
     Features use no later quote. The most telling is the drawdown over a frame shorter by the horizon,
     since only peaks within that will still be in the frame on the label day.
@@ -39,20 +41,30 @@ def labelled_days(quotes: DataFrame, horizon: int) -> DataFrame:
         return F.asinh((F.col(drawdown) - DEEP_DRAWDOWN_PCT) / unit)
 
     volatility = F.col("volatility") + 0.5
-    features = F.array(headroom("drawdown", 5.0), headroom("lasting", 5.0), headroom("lasting", volatility))
-    return observed.where("label_day IS NOT NULL").select(
-        "symbol", "quote_day", "label", "label_day", features.alias("features")
-    )
+    features = [headroom("drawdown", 5.0), headroom("lasting", 5.0), headroom("lasting", volatility)]
+    labelled = observed.where("label_day IS NOT NULL").withColumns(dict(zip(FEATURES, features)))
+    return labelled.select("symbol", "quote_day", "label", "label_day", *FEATURES)
 
 
 def predict_risk(quotes: DataFrame, first_test_year: int, horizon: int = 5) -> DataFrame:
     """The ``probability`` of each ``label`` from a year on, by logistic regression on labels known before."""
     days = materialize(labelled_days(quotes, horizon), "labelled-days")
-    days = days.withColumn("features", array_to_vector("features"))
-    training = days.where(F.year("label_day") < first_test_year).withColumn("label", F.col("label").cast("double"))
+    intercept, slopes = _fit(days.where(F.year("label_day") < first_test_year))
+    log_odds = sum((slope * F.col(name) for name, slope in zip(FEATURES, slopes)), F.lit(intercept))
     tested = days.where(F.year("quote_day") >= first_test_year)
-    if training.isEmpty():
-        return tested.select("symbol", "quote_day", "label", F.lit(0.5).alias("probability"))
-    model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
-    probability = vector_to_array("probability")[1]
-    return model.transform(tested).select("symbol", "quote_day", "label", probability.alias("probability"))
+    return tested.select("symbol", "quote_day", "label", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+
+def _fit(training: DataFrame) -> tuple[float, list[float]]:
+    """Intercept and slopes; even odds if there is nothing to learn from.
+
+    Every day counts, but days are first tallied on a grid of feature values. The fit then iterates over a
+    bounded number of weighted cells rather than over the whole history.
+    """
+    cell = F.array(*(F.rint(F.col(name) / GRID_STEP) * GRID_STEP for name in FEATURES)).alias("cell")
+    cells = materialize(training.groupBy(cell, F.col("label").cast("double")).count(), "training-cells")
+    if cells.isEmpty():
+        return 0.0, []
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
+    model = regression.fit(cells.withColumn("features", array_to_vector("cell")))
+    return model.intercept, model.coefficients.toArray().tolist()

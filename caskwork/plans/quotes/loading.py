@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.functions.dates import midnight_millis, us_day
-from caskwork.functions.json import strict_object
+from caskwork.functions.json import is_one_object, object_fields, string_field
 from caskwork.functions.numbers import money
 from caskwork.operators.parsing import evaluate_once
 from caskwork.operators.validation import accepted
@@ -18,22 +18,21 @@ def check_quotes(lines: DataFrame) -> DataFrame:
     The ``reason`` is the first of 'bad_json', 'missing_field' (also for a symbol that is no string),
     'bad_date' and 'bad_close' to apply.
     """
-    # Read as a string, a bare 123 would pass for a symbol; a variant remembers its JSON type.
-    quote = strict_object(F.col("line"), "symbol variant, date string, close string")
-    symbol = F.col("quote.symbol")
+    line, quote = F.col("line"), F.col("quote")
     parsed = evaluate_once(
-        evaluate_once(lines, quote=quote),
-        symbol=F.when(F.schema_of_variant(symbol) == "STRING", symbol.cast("string")),
-        quote_day=us_day(F.col("quote.date")),
-        close=money(F.col("quote.close")),
+        evaluate_once(lines, quote=object_fields(line, ["symbol", "date", "close"])),
+        is_object=is_one_object(line, quote),
+        symbol=string_field(line, quote, "symbol"),
+        quote_day=us_day(quote["date"]),
+        close=money(quote["close"]),
     )
     reason = (
-        F.when(F.isnull("quote"), "bad_json")
+        F.when(~F.col("is_object"), "bad_json")
         .when(F.isnull("symbol") | F.isnull("quote.date") | F.isnull("quote.close"), "missing_field")
         .when(F.isnull("quote_day"), "bad_date")
         .when(F.isnull("close"), "bad_close")
     )
-    return parsed.withColumn("reason", reason).drop("quote")
+    return parsed.withColumn("reason", reason).drop("quote", "is_object")
 
 
 def valid_quotes(lines: DataFrame) -> DataFrame:

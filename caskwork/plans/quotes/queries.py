@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.plans.quotes import drawdown, loading, market
-from caskwork.sources.tables import read_table, read_tables
+from caskwork.sources.tables import read_table, read_tables, read_to_parse
 from caskwork.storage.scratch import scratch_path
 
 
 def quote_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the quote lines into a typed table, with a status that says why each reject failed."""
-    lines = read_table(spark, data_dir, "quote_json_lines")
+    lines = read_to_parse(spark, data_dir, "quote_json_lines")
     return loading.run_quote_load(lines, scratch_path(spark, "loaded-quotes"))
 
 
 def rolling_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every quote's fall from the highest of its symbol's last 25 closes, by way of the text report."""
     output = scratch_path(spark, "rolling-drawdown")
-    drawdown.run_rolling(read_table(spark, data_dir, "quote_json_lines"), output, on_error="drop")
+    drawdown.run_rolling(read_to_parse(spark, data_dir, "quote_json_lines"), output, on_error="drop")
     return drawdown.read_rolling(spark, output)
 
 
@@ -52,4 +52,4 @@ def quote_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.valid_quotes(read_table(spark, data_dir, "quote_json_lines"))
+    return loading.valid_quotes(read_to_parse(spark, data_dir, "quote_json_lines"))

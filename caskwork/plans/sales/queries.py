@@ -5,40 +5,40 @@ from pyspark.sql import DataFrame, SparkSession
 from caskwork.operators.validation import accepted
 from caskwork.plans.sales import audits, categories, consumption, enrichment, lines, places, strengths
 from caskwork.schemas import ENRICHED_FIELD_TYPES, ENRICHED_FIELDS, ddl
-from caskwork.sources.tables import read_table, read_tables
+from caskwork.sources.tables import read_table, read_tables, read_to_parse
 from caskwork.storage.delimited import read_delimited
 from caskwork.storage.scratch import scratch_path
 
 
 def category_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw CSV lines of each category, by way of the tab-separated report."""
-    csv_lines = read_table(spark, data_dir, "sales_csv_lines")
+    csv_lines = read_to_parse(spark, data_dir, "sales_csv_lines")
     folder = categories.run_category_counts(csv_lines, f"{scratch_path(spark, 'category-counts')}/", "drop")
     return read_delimited(spark, folder, categories.CATEGORY_COUNTS, "\t")
 
 
 def sales_alcohol_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw CSV line of a listed category its pure alcohol, by way of the five-column CSV output."""
-    csv_lines, lookup = read_tables(spark, data_dir, "sales_csv_lines", "strength_lookup")
+    csv_lines, lookup = _csv_and_lookup(spark, data_dir)
     folder = enrichment.run_enrichment(csv_lines, lookup, f"{scratch_path(spark, 'enriched-sales')}/", "drop")
     return read_delimited(spark, folder, ddl(ENRICHED_FIELD_TYPES))
 
 
 def daily_city_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the alcohol of the raw CSV lines per date and city, with alcohol per dollar."""
-    checked = enrichment.enrich_csv(*read_tables(spark, data_dir, "sales_csv_lines", "strength_lookup"))
+    checked = enrichment.enrich_csv(*_csv_and_lookup(spark, data_dir))
     output = scratch_path(spark, "daily-consumption")
     return consumption.run_daily_consumption(accepted(checked, ENRICHED_FIELDS), output)
 
 
 def sales_csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read sales CSV of either dialect into 24 columns, with date, dollars and litres typed."""
-    return lines.with_typed_fields(lines.whole_sales(read_table(spark, data_dir, "sales_csv_lines")))
+    return lines.with_typed_fields(lines.whole_sales(read_to_parse(spark, data_dir, "sales_csv_lines")))
 
 
 def sales_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty raw CSV lines, each with its place and reason."""
-    csv_lines = read_table(spark, data_dir, "sales_csv_lines")
+    csv_lines = read_to_parse(spark, data_dir, "sales_csv_lines")
     return lines.run_validation(csv_lines, scratch_path(spark, "validated-sales"))
 
 
@@ -59,7 +59,7 @@ def unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each sales file repeats from the files before it."""
-    return audits.overlapping_files(read_table(spark, data_dir, "sales_csv_lines"))
+    return audits.overlapping_files(read_to_parse(spark, data_dir, "sales_csv_lines"))
 
 
 def sales_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +123,9 @@ def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.spelling_groups(read_table(spark, data_dir, "liquor_lines"))
 
 
+def _csv_and_lookup(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_to_parse(spark, data_dir, "sales_csv_lines"), read_table(spark, data_dir, "strength_lookup")]
+
+
 def _sales_and_lookup(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "liquor_lines", "strength_lookup")

@@ -7,21 +7,23 @@ from caskwork.plans.crime.queries import HOME_STATE, crime_text_typed_load
 from caskwork.plans.sales.enrichment import enrich_csv
 from caskwork.plans.study import analysis, rates, run, towns
 from caskwork.schemas import ENRICHED_FIELDS
-from caskwork.sources.tables import read_table, read_tables
+from caskwork.sources.tables import read_table, read_tables, read_to_parse
 from caskwork.storage.scratch import scratch_path
 
 
 def city_year_crime_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each city's yearly alcohol per head, from the raw CSV lines, beside its ten crime rates."""
-    checked = enrich_csv(*read_tables(spark, data_dir, "sales_csv_lines", "strength_lookup"))
+    lookup = read_table(spark, data_dir, "strength_lookup")
+    checked = enrich_csv(read_to_parse(spark, data_dir, "sales_csv_lines"), lookup)
     crime = crime_text_typed_load(spark, data_dir)
     return rates.run_rates(accepted(checked, ENRICHED_FIELDS), crime, scratch_path(spark, "city-year-rates"))
 
 
 def downloads_to_rates_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw sales and crime downloads to the city-year rates."""
-    inputs = read_tables(spark, data_dir, "sales_archives", "crime_downloads", "strength_lookup")
-    return run.run_study(*inputs, HOME_STATE, scratch_path(spark, "study")).read("city_year_rates")
+    sales, lookup = read_tables(spark, data_dir, "sales_archives", "strength_lookup")
+    crime = read_to_parse(spark, data_dir, "crime_downloads")
+    return run.run_study(sales, crime, lookup, HOME_STATE, scratch_path(spark, "study")).read("city_year_rates")
 
 
 def city_year_rates_normalized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,64 +13,73 @@ from caskwork.storage.scratch import materialize
 # Abbreviations that place names commonly start with.
 ABBREVIATIONS = {"ST": "SAINT", "STE": "SAINTE", "MT": "MOUNT", "FT": "FORT"}
 ACCENTED, UNACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOUUUUY"
+FOOTNOTE_MARK = r"(?<=\p{L}) ?[0-9*†‡][0-9*†‡, ]*\z"
 SHORTEST_VARIANT = 4
 
 
 def town_key(name: Column | str) -> Column:
     """A place name without case, accents, punctuation or footnote marks, and with abbreviations spelt out."""
-    unmarked = F.regexp_replace(name_key(name), r"(?<=\p{L}) ?[0-9*†‡][0-9*†‡, ]*\z", "")
+    unmarked = F.regexp_replace(name_key(name), FOOTNOTE_MARK, "")
     key = F.trim(F.regexp_replace(F.translate(unmarked, ACCENTED, UNACCENTED), r"[-.'\s]+", " "))
     for short, full in ABBREVIATIONS.items():
         key = F.regexp_replace(key, rf"\A{short} ", f"{full} ")
     return key
 
 
+def crime_towns(crime: DataFrame) -> DataFrame:
+    """Each town's ``key``, and as ``crime_city`` its normalized name in the returns, unmarked if ever it is."""
+    named = crime.where(F.isnotnull("year") & F.coalesce(*CRIME_NUMBERS).isNotNull())
+    spellings = named.groupBy(name_key("city").alias("name")).count()
+    plainest = F.min_by("name", F.struct(F.col("name").rlike(FOOTNOTE_MARK), -F.col("count"), "name"))
+    return spellings.groupBy(town_key("name").alias("key")).agg(plainest.alias("crime_city")).where("key != ''")
+
+
 def match_cities(sales: DataFrame, crime: DataFrame) -> DataFrame:
     """For each normalized ``sales_city``: its lines, its ``crime_city``, the ``method`` and edit ``distance``.
 
-    ``crime_city`` is a ``town_key`` of the crime table. The first method that applies decides:
+    The first method that applies decides:
 
-    - 'exact': the name is the town's key as it stands;
-    - 'normalized': its own key is, or failing that the part of it before a comma;
+    - 'exact': the two names are equal;
+    - 'normalized': their ``town_key`` is, if need be without what follows a comma in the sales name;
     - 'postal': it is a misspelt or cut-off form of the commonest name in its zip code, and that matches;
-    - 'similar': exactly one town is a single edit away, and no other sales city matches that town;
+    - 'similar': of the towns that no sales city matches, exactly one is a single edit away;
     - 'unmatched'. Some towns file no return, and a wrong match would be worse than none.
     """
-    named = crime.where(F.isnotnull("year") & F.coalesce(*CRIME_NUMBERS).isNotNull())
-    towns = materialize(named.select(town_key("city").alias("key")).where("key != ''").distinct(), "towns")
+    towns = materialize(crime_towns(crime), "towns")
 
-    # A variant is looked up under its leader's key, so the two are matched, or left unmatched, together.
+    # A variant is also looked up under its leader's key, so the two end up matched, or unmatched, together.
     spellings = _with_postal_leader(postal_spellings(sales))
-    probes = F.array("key", _before_comma("key"), "leader_key", _before_comma("leader_key"))
-    found = (
-        spellings.select("*", F.posexplode(probes).alias("attempt", "probe"))
-        .join(towns.withColumnRenamed("key", "town"), F.col("probe") == F.col("town"), "left")
-        .groupBy(*spellings.columns)
-        .agg(F.min(F.when(F.isnotnull("town"), F.struct("attempt", "town"))).alias("first"))
+    keys = F.array("own_key", _before_comma("own_key"), "leader_key", _before_comma("leader_key"))
+    tried = (
+        spellings.select("*", F.posexplode(keys).alias("attempt", "key"))
+        .join(towns, "key", "left")
+        .groupBy("spelling", "line_count", "leader_key")
+        .agg(F.min(F.when(F.isnotnull("crime_city"), F.struct("attempt", "crime_city"))).alias("first"))
     )
-    found = materialize(found.select(*spellings.columns, "first.*"), "matched-cities")
+    found = materialize(tried.select("*", "first.*").drop("first"), "matched-cities")
 
-    open_names = found.where("town IS NULL").select(F.col("leader_key").alias("key")).distinct()
-    open_towns = towns.join(found.select(F.col("town").alias("key")).distinct(), "key", "left_anti")
+    open_names = found.where("crime_city IS NULL").select(F.col("leader_key").alias("key")).distinct()
+    open_towns = towns.join(found.select("crime_city").distinct(), "crime_city", "left_anti")
     near = (
         similar_pairs(open_names.where(F.length("key") >= SHORTEST_VARIANT), open_towns, "key", 1)
+        .join(towns, F.col("right") == F.col("key"))
         .groupBy(F.col("left").alias("leader_key"))
-        .agg(F.when(F.count("*") == 1, F.min("right")).alias("near_town"))
+        .agg(F.when(F.count("*") == 1, F.min("crime_city")).alias("near_town"))
     )
     method = (
-        F.when(F.col("town") == F.col("spelling"), "exact")
+        F.when(F.col("crime_city") == F.col("spelling"), "exact")
         .when(F.col("attempt") < 2, "normalized")
-        .when(F.isnotnull("town"), "postal")
+        .when(F.isnotnull("crime_city"), "postal")
         .when(F.isnotnull("near_town"), "similar")
         .otherwise("unmatched")
     )
-    town = F.coalesce("town", "near_town")
+    town = F.coalesce("crime_city", "near_town")
     return found.join(near, "leader_key", "left").select(
         F.col("spelling").alias("sales_city"),
         "line_count",
         town.alias("crime_city"),
         method.alias("method"),
-        F.levenshtein("key", town).alias("distance"),
+        F.levenshtein("spelling", town).alias("distance"),
     )
 
 
@@ -83,22 +92,23 @@ def reconciled_panel(sales: DataFrame, lookup: DataFrame, crime: DataFrame) -> D
         .groupBy("year", F.col("crime_city").alias("city"))
         .agg(F.sum("alcohol").alias("alcohol"))
     )
-    return join_returns(totals, usable_returns(crime.withColumn("city", town_key("city"))))
+    keyed = crime.withColumn("key", town_key("city")).join(crime_towns(crime), "key")
+    return join_returns(totals, usable_returns(keyed.withColumn("city", F.col("crime_city"))))
 
 
 def _with_postal_leader(postal: DataFrame) -> DataFrame:
-    """Per spelling: ``line_count``, ``key``, and as ``leader_key`` that of the name it is a variant of."""
+    """Per spelling: ``line_count``, ``own_key``, and as ``leader_key`` that of the name it is a variant of."""
     lines = F.col("line_count")
     leaders = postal.groupBy("zip_code").agg(F.min_by("spelling", F.struct(-lines, "spelling")).alias("leader"))
     main_zip = F.min_by("zip_code", F.struct(F.isnull("zip_code"), -lines, "zip_code"))
     spellings = postal.groupBy("spelling").agg(F.sum(lines).alias("line_count"), main_zip.alias("zip_code"))
     keyed = spellings.join(leaders, "zip_code", "left").select(
-        "spelling", "line_count", town_key("spelling").alias("key"), town_key("leader").alias("leader_key")
+        "spelling", "line_count", town_key("spelling").alias("own_key"), town_key("leader").alias("leader_key")
     )
-    cut_alike = F.left("leader_key", F.length("key") + 1)
-    edits = F.least(F.levenshtein("key", "leader_key"), F.levenshtein("key", cut_alike))
-    is_variant = (edits <= 2) & (F.length("key") >= SHORTEST_VARIANT)
-    return keyed.withColumn("leader_key", F.when(is_variant, F.col("leader_key")).otherwise(F.col("key")))
+    cut_alike = F.left("leader_key", F.length("own_key") + 1)
+    edits = F.least(F.levenshtein("own_key", "leader_key"), F.levenshtein("own_key", cut_alike))
+    is_variant = (edits <= 2) & (F.length("own_key") >= SHORTEST_VARIANT)
+    return keyed.withColumn("leader_key", F.when(is_variant, F.col("leader_key")).otherwise(F.col("own_key")))
 
 
 def _before_comma(name: str) -> Column:

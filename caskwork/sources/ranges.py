@@ -7,6 +7,7 @@ The endpoint answers two requests, both for an inclusive range of ISO days::
 """
 
 import datetime
+import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -73,14 +74,15 @@ class RangeSource:
 
         def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             options = (
-                csv.ReadOptions(column_names=list(fields), skip_rows=1, block_size=8 * 1024 * 1024),
+                csv.ReadOptions(column_names=list(fields), block_size=8 * 1024 * 1024),
                 csv.ParseOptions(newlines_in_values=True),
                 csv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string())),
             )
             for request in (row for batch in batches for row in batch.to_pylist()):
                 slice_start = pa.scalar(request.pop("slice_start"))
-                with self._open("rows", **request) as response:
-                    for rows in csv.open_csv(response, *options):
+                with io.BufferedReader(self._open("rows", **request)) as response:
+                    response.readline()
+                    for rows in csv.open_csv(response, *options) if response.peek() else ():
                         yield rows.append_column("slice_start", pa.repeat(slice_start, len(rows)))
 
         is_large = F.col("source_count") > rows_per_request

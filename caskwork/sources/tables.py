@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskwork.operators.parsing import spread
 from caskwork.schemas import TABLES
 
 
@@ -15,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw lines or files that is about to be decoded, shared among the cores even if small."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -12,7 +12,7 @@ from caskwork.plans.quotes.loading import QUOTE_COLUMNS, check_quotes, valid_quo
 from caskwork.storage.merge import clustered, merge
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
-from caskwork.streaming.runner import run_batches
+from caskwork.streaming.runner import lines_of, run_batches
 
 BOARD_BUCKETS = 16
 
@@ -28,7 +28,7 @@ def keep_drawdown_history(
     month = F.trunc("quote_day", "month").alias("quote_month")
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
-        arrived, rejects = separate(check_quotes(batch), QUOTE_COLUMNS)
+        arrived, rejects = separate(check_quotes(lines_of(batch)), QUOTE_COLUMNS)
         if "history" in tables:
             rows, revised_months = _revise(tables, arrived, n)
         else:
@@ -57,7 +57,7 @@ def keep_watchlist(
         return both.agg(F.sum("quote_count").alias("quote_count"), recent.alias("recent"))
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
-        quotes = materialize(batch, "quotes")
+        quotes = materialize(valid_quotes(lines_of(batch)), "quotes")
         # Spark applies the rank limit within each task before it shuffles, so a busy symbol stays small.
         latest = quotes.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= n)
         recent = F.sort_array(F.collect_list(F.struct(*QUOTE_ORDER)), asc=False)
@@ -69,7 +69,7 @@ def keep_watchlist(
         )
         merge(tables, "board", changes, "bucket", combine)
 
-    board = run_batches(valid_quotes(lines), destination, apply, every).read("board")
+    board = run_batches(lines, destination, apply, every).read("board")
     last, peak = F.get("recent", 0), F.array_max("recent.close")
     drawdown = drawdown_pct(last["close"], peak)
     return board.where(F.col("quote_count") >= n).select(

@@ -1,20 +1,46 @@
 """Reading arriving files, and applying each batch to stored tables exactly once."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskwork.operators.parsing import spread
 from caskwork.schemas import TABLES
+from caskwork.sources.archives import read_downloads
+from caskwork.sources.text import read_lines
 from caskwork.storage.table_set import TableSet
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+MAX_FILES_PER_BATCH = 10_000
+# By default Spark skips a file dated a week before the newest it has seen, as a copied backlog would be.
+MAX_FILE_AGE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or match a pattern, with the declared schema of a table."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    # By default Spark skips a file dated a week before the newest it has seen, as a copied backlog would be.
-    return spark.readStream.schema(TABLES[table]).options(maxFileAge="36500d", **limit).parquet(path)
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each raw file that arrives in a folder. Jobs on lines or downloads accept this too."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing).option("recursiveFileLookup", True)
+    limits = {"maxFileAge": MAX_FILE_AGE, "maxFilesPerTrigger": files_per_batch or MAX_FILES_PER_BATCH}
+    return reader.load(folder, **limits).select("path")
+
+
+def lines_of(batch: DataFrame) -> DataFrame:
+    """The numbered lines that a batch holds, or that the files it lists hold."""
+    return spread(batch) if "line" in batch.columns else read_lines(batch.sparkSession, _listed(batch))
+
+
+def downloads_of(batch: DataFrame) -> DataFrame:
+    """The downloads that a batch holds or lists."""
+    return batch if "content" in batch.columns else read_downloads(batch.sparkSession, _listed(batch))
 
 
 def run_batches(
@@ -44,4 +70,15 @@ def run_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
     writer.start(checkpointLocation=f"{destination.rstrip('/')}/_checkpoint").awaitTermination()
-    return TableSet(stream.sparkSession, destination)
+
+    tables = TableSet(stream.sparkSession, destination)
+    if "last_batch" not in tables.notes:
+        # Nothing has arrived yet; an empty batch gives readers empty tables rather than none.
+        apply(stream.sparkSession.createDataFrame([], stream.schema), tables)
+        tables.publish()
+    return tables
+
+
+def _listed(batch: DataFrame) -> list[str]:
+    """A batch's paths, as many as ``watch_folder`` allows, escaped so that none is read as a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]

@@ -20,14 +20,14 @@ from caskwork.schemas import ENRICHED_FIELDS, SALES_FIELDS
 from caskwork.storage.merge import add_totals, clustered, partitions_of, upsert
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
-from caskwork.streaming.runner import run_batches
+from caskwork.streaming.runner import downloads_of, lines_of, run_batches
 
 
 def keep_category_counts(lines: DataFrame, destination: str, every: str | None = None) -> DataFrame:
     """Keep the table ``category_counts`` current from CSV lines; unusable ones go to ``rejected_lines``."""
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
-        sales, rejects = separate(check_categories(batch), ["category_name"])
+        sales, rejects = separate(check_categories(lines_of(batch)), ["category_name"])
         counts = count_categories(sales)
         if "category_counts" in tables:
             both = counts.unionByName(tables.read("category_counts"))
@@ -120,4 +120,8 @@ def keep_city_year_rates(
 
 def keep_importing_downloads(downloads: DataFrame, destination: str, every: str | None = None) -> DataFrame:
     """Import each arriving bulk download once, as ``bulk.import_downloads`` does, and return the ledger."""
-    return run_batches(downloads, destination, stage_downloads, every).read("ledger")
+
+    def apply(batch: DataFrame, tables: TableSet) -> None:
+        stage_downloads(downloads_of(batch), tables)
+
+    return run_batches(downloads, destination, apply, every).read("ledger")
