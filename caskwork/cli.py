@@ -19,7 +19,7 @@ from caskwork.plans.sales.strengths import read_lookup
 from caskwork.plans.study import rates, run
 from caskwork.schemas import ENRICHED_FIELDS, TABLES
 from caskwork.session import build_session
-from caskwork.sources.archives import read_downloads
+from caskwork.sources.archives import read_downloads, read_zipped_lines
 from caskwork.sources.ranges import RangeSource
 from caskwork.sources.text import read_lines
 from caskwork.storage import files
@@ -151,12 +151,13 @@ def load_quotes(spark: SparkSession, args: Arguments) -> None:
         default="stop",
     ),
     option("--columns", "fields per record (default: %(default)s)", type=int, default=sales_lines.FIELD_COUNT),
+    option("--unzip", "read the .csv members of .zip inputs", action="store_true"),
     HEADER,
     ORDERED,
 )
 def repair_csv(spark: SparkSession, args: Arguments) -> None:
     """Rejoin records that run over several lines; the rest goes to <output>.rejects."""
-    lines = read_lines(spark, args.inputs)
+    lines = read_zipped_lines(spark, args.inputs, ".csv") if args.unzip else read_lines(spark, args.inputs)
     exports.run_repair(lines, args.output, args.after_fault, args.columns, args.header, args.ordered)
 
 

@@ -6,77 +6,52 @@ just a few counts per line to find the last record end in each block of lines. T
 text, once, into *chunks* cut at those ends; each holds whole records and is joined up on its own.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.functions.text import occurrences
 from caskwork.operators.joins import broadcast_if_small
-from caskwork.operators.ordered import BLOCK, forward_fill, so_far, with_blocks
+from caskwork.operators.ordered import BLOCK, so_far, with_blocks
 from caskwork.operators.parsing import skip_header
 from caskwork.storage.scratch import materialize
 
 CHUNK = "_chunk"
 
 
-def repair_records(
-    lines: DataFrame, n_columns: int, header: bool = True, keys: Sequence[str] = ("path",)
-) -> DataFrame:
+def repair_records(lines: DataFrame, n_columns: int, header: bool = True) -> DataFrame:
     """Join each file's lines into records, up to its first fault; return the lines from there on singly.
 
     Lines are joined without a separator until they hold ``n_columns - 1`` commas outside quotes. A record
     that then has more, or has a quote open, or never gets that far is a fault: nothing after it can be
-    trusted to start a record. Returns the keys, ``first_line_no``, ``record_no`` (from 0 per file; null
+    trusted to start a record. Returns ``path``, ``first_line_no``, ``record_no`` (from 0 per file; null
     for the single lines), ``record`` and ``valid``.
     """
     separators = separators_per_record(n_columns)
     counted = count_marks(lines, header)
-    chunked = cut_into_chunks(counted, _last_good_ends(counted, separators, keys), keys)
+    chunked = cut_into_chunks(counted, _last_good_ends(counted, separators))
 
-    in_chunk = so_far([*keys, CHUNK], ["line_no"])
+    in_chunk = so_far(["path", CHUNK], ["line_no"])
     starts_in_quotes = (F.sum("quotes").over(in_chunk) - F.col("quotes")) % 2 == 1
     commas = F.when(starts_in_quotes, F.col("commas_from_inside")).otherwise(F.col("commas_from_outside"))
     records = (
         chunked.where(F.isnotnull(CHUNK))
         .withColumn("commas", commas)
         .withColumn("commas_before", F.sum("commas").over(in_chunk) - F.col("commas"))
-        .groupBy(*keys, CHUNK, F.expr(f"{CHUNK} + commas_before div {separators}").alias("record_no"))
+        .groupBy("path", CHUNK, F.expr(f"{CHUNK} + commas_before div {separators}").alias("record_no"))
         .agg(
             F.min("line_no").alias("first_line_no"),
             F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"),
         )
     )
     valid = records.select(
-        *keys, "first_line_no", "record_no", F.array_join("lines.line", "").alias("record")
+        "path", "first_line_no", "record_no", F.array_join("lines.line", "").alias("record")
     ).withColumn("valid", F.lit(True))
     leftover = chunked.where(F.isnull(CHUNK)).select(
-        *keys, F.col("line_no").alias("first_line_no"), F.col("line").alias("record")
+        "path", F.col("line_no").alias("first_line_no"), F.col("line").alias("record")
     )
     return valid.unionByName(leftover.withColumn("valid", F.lit(False)), allowMissingColumns=True)
 
 
-def recover_records(lines: DataFrame, n_columns: int, start_pattern: str, header: bool = True) -> DataFrame:
-    """Repair records, and after a fault start afresh at every line that looks like a record's beginning.
-
-    An unmatched quote turns the rest of a file inside out, so counting cannot find the next record; only
-    its looks can. ``start_pattern`` is a regular expression for them. It is not consulted before a file's
-    first fault, where counting is reliable. Returns ``path``, ``first_line_no``, ``record``, ``valid`` (false
-    for a single line that is in no record) and ``recovered`` (true for a record found behind a fault).
-    """
-    repaired = repair_records(lines, n_columns, header)
-    behind_fault = repaired.where("NOT valid").select(
-        "path", F.col("first_line_no").alias("line_no"), F.col("record").alias("line")
-    )
-    starts = behind_fault.withColumn("restart", F.when(F.col("line").rlike(start_pattern), F.col("line_no")))
-    stretches = forward_fill(starts, "restart", ["path"], "line_no").fillna({"restart": -1})
-    retried = repair_records(materialize(stretches, "faulty-tails"), n_columns, False, ["path", "restart"])
-
-    columns = ["path", "first_line_no", "record", "valid"]
-    intact = repaired.where("valid").select(*columns, F.lit(False).alias("recovered"))
-    return intact.unionByName(retried.select(*columns, F.col("valid").alias("recovered")))
-
-
 def separators_per_record(n_columns: int) -> int:
     """The commas outside quotes in a whole record."""
     if n_columns < 2:
@@ -88,34 +63,34 @@ def count_marks(lines: DataFrame, header: bool) -> DataFrame:
     """Add each line's block, its quotes, and its unquoted commas if it starts outside or inside quotes."""
     from_outside = occurrences(F.regexp_replace("line", r'"[^"]*+"?', ""), ",")
     return (
-        with_blocks(skip_header(lines, header), "line_no")
+        with_blocks(skip_header(lines.select("path", "line_no", "line"), header), "line_no")
         .withColumns({"quotes": occurrences("line", '"'), "commas_from_outside": from_outside})
         .withColumn("commas_from_inside", occurrences("line", ",") - F.col("commas_from_outside"))
     )
 
 
-def cut_into_chunks(counted: DataFrame, block_ends: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cut_into_chunks(counted: DataFrame, block_ends: DataFrame) -> DataFrame:
     """Give each line the chunk of the block in which its record ends; null if it ends in none.
 
     ``block_ends`` has one row per block: ``last_end``, the line on which its last record ends, if any
     does, and a ``CHUNK`` number that grows from each block with an end to the next.
     """
     own = F.when(F.isnotnull("last_end"), F.col(CHUNK))
-    later = F.min(own).over(so_far(keys, [F.desc(BLOCK)], including_current=False))
+    later = F.min(own).over(so_far(["path"], [F.desc(BLOCK)], including_current=False))
     cuts = materialize(block_ends.withColumn("next_chunk", later), "record-ends")
     chunk = F.when(F.col("line_no") <= F.col("last_end"), F.col(CHUNK)).otherwise(F.col("next_chunk"))
-    joined = counted.join(broadcast_if_small(cuts), [*keys, BLOCK])
+    joined = counted.join(broadcast_if_small(cuts), ["path", BLOCK])
     return joined.withColumn(CHUNK, chunk).drop(BLOCK, "last_end", "next_chunk")
 
 
-def _last_good_ends(counted: DataFrame, separators: int, keys: Sequence[str]) -> DataFrame:
+def _last_good_ends(counted: DataFrame, separators: int) -> DataFrame:
     """Per block, the last record end before the file's first fault; chunks are named by their first record.
 
     Up to that fault every record has the same number of commas, so running totals locate all the ends.
     """
-    block_keys = [*keys, BLOCK]
+    block_keys = ["path", BLOCK]
     in_block = so_far(block_keys, ["line_no"])
-    earlier_blocks = so_far(keys, [BLOCK], including_current=False)
+    earlier_blocks = so_far(["path"], [BLOCK], including_current=False)
 
     # A block does not know yet whether it starts inside quotes, so it counts its commas both ways.
     flipped = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1

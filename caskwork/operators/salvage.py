@@ -8,6 +8,7 @@ summaries are chained to learn the true states, and the text is then cut into in
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +16,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskwork.operators.joins import broadcast_if_small
 from caskwork.operators.ordered import BLOCK
-from caskwork.operators.records import CHUNK, count_marks, cut_into_chunks, separators_per_record
+from caskwork.operators.parsing import split_csv
+from caskwork.operators.records import CHUNK, count_marks, cut_into_chunks, repair_records, separators_per_record
 from caskwork.session import ship_with_tasks
+from caskwork.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 
-def salvage_records(lines: DataFrame, n_columns: int, header: bool = True) -> DataFrame:
+def salvage_records(
+    lines: DataFrame, n_columns: int, header: bool = True, start_pattern: str | None = None
+) -> DataFrame:
     """Split each file's lines into records, so that every line is in exactly one.
 
     A record ends at the first line end where no quote is open and it has ``n_columns - 1`` or more commas
-    outside quotes; lines left at the file's end form an unfinished one. Returns ``path``,
-    ``first_line_no``, ``line_count``, ``record`` and ``valid`` (finished, and no comma too many).
+    outside quotes. It is cut short by the file's end, or by a line that matches ``start_pattern``. Returns
+    ``path``, ``first_line_no``, ``line_count``, ``record`` and ``valid`` (not cut short, no comma too many).
     """
     separators = separators_per_record(n_columns)
-    counted = count_marks(lines.select("path", "line_no", "line"), header)
+    restarts = F.col("line").rlike(start_pattern) if start_pattern else F.lit(False)
+    counted = count_marks(lines, header).withColumn("restarts", restarts)
     block_ends = (
         counted.drop("line")
         .groupBy("path", BLOCK)
@@ -42,51 +49,79 @@ def salvage_records(lines: DataFrame, n_columns: int, header: bool = True) -> Da
         .sortWithinPartitions("path", BLOCK)
         .mapInArrow(_chain_blocks, f"path string, {BLOCK} bigint, last_end bigint")
     )
-    chunked = cut_into_chunks(counted, block_ends.withColumn(CHUNK, F.col(BLOCK)), ["path"])
+    chunked = cut_into_chunks(counted, block_ends.withColumn(CHUNK, F.col(BLOCK)))
     return chunked.groupBy("path", CHUNK).applyInArrow(
         lambda chunk: _join_chunk(chunk, separators),
         "path string, first_line_no bigint, line_count bigint, record string, valid boolean",
     )
 
 
-def _possible_ends(lines: pa.Table, quote_open: int, separators: int) -> tuple[np.ndarray, ...]:
-    """Running comma counts, the lines that leave no quote open, and which of those would end the next record."""
-    quotes = lines["quotes"].to_numpy()
-    open_after = (quote_open + np.cumsum(quotes)) % 2
-    open_before = (open_after - quotes) % 2
-    commas = np.cumsum(np.where(open_before, lines["commas_from_inside"], lines["commas_from_outside"]))
-    closed = np.flatnonzero(open_after == 0)
-    return commas, closed, np.searchsorted(commas[closed], commas[closed] + separators)
+def recover_records(lines: DataFrame, n_columns: int, start_pattern: str, header: bool = True) -> DataFrame:
+    """Rejoin records, and after a file's first fault start afresh at every line that looks like a beginning.
+
+    An unmatched quote turns the rest of a file inside out, so counting cannot find the next record; only its
+    looks can, for which ``start_pattern`` is a regular expression. Before the first fault counting is
+    reliable, and a quoted line that happens to match is left alone. Returns ``path``, ``first_line_no``,
+    ``record``, ``valid``, and ``recovered`` for the valid records behind a fault.
+    """
+    repaired = materialize(repair_records(lines, n_columns, header), "repaired-records")
+    # Inside-out text can add up to the right number of commas by chance, but it is not sound CSV.
+    faulty = split_csv(repaired, {}, "record").where("NOT valid OR field_count IS NULL")
+    faults = materialize(faulty.groupBy("path").agg(F.min("first_line_no").alias("fault")), "first-faults")
+
+    intact = repaired.join(broadcast_if_small(faults), "path", "left").where("fault IS NULL OR first_line_no < fault")
+    tails = lines.join(broadcast_if_small(faults), "path").where("line_no >= fault")
+    retried = salvage_records(materialize(tails, "faulty-tails"), n_columns, False, start_pattern)
+    columns = ["path", "first_line_no", "record", "valid"]
+    return intact.select(*columns, F.lit(False).alias("recovered")).unionByName(
+        retried.select(*columns, F.col("valid").alias("recovered"))
+    )
+
+
+class _Scan(NamedTuple):
+    """What counting tells about a run of lines. Gap i lies before line i; the last gap is after all lines."""
+
+    commas: np.ndarray  # per gap: the unquoted commas before it
+    quote_open: np.ndarray  # per gap: whether the line before it leaves a quote open
+    breaks: np.ndarray  # the gaps at which a record may end
+    progress: np.ndarray  # per break: its commas, plus a whole record's for every restart up to there
+    following: np.ndarray  # per break: the index of the break that ends a record starting there
+
+
+def _scan(lines: pa.Table, open_at_entry: int, separators: int) -> _Scan:
+    quotes, restarts = lines["quotes"].to_numpy(), lines["restarts"].to_numpy()
+    quotes_before = open_at_entry + np.cumsum(quotes) - quotes
+    open_before = (quotes_before - np.maximum.accumulate(quotes_before * restarts)) % 2
+    commas = np.append(0, np.cumsum(np.where(open_before, lines["commas_from_inside"], lines["commas_from_outside"])))
+    quote_open = np.append(open_at_entry, (open_before + quotes) % 2)
+    forced = np.append(restarts, False)
+    breaks = np.flatnonzero(forced | (quote_open == 0))
+    progress = (commas + separators * np.cumsum(forced))[breaks]
+    return _Scan(commas, quote_open, breaks, progress, np.searchsorted(progress, progress + separators))
 
 
 def _summarize_block(block: pa.Table, separators: int) -> pa.Table:
     """For each state a block might start in: the state it ends in, and the line of its last record end."""
     block = block.sort_by("line_no")
+    line_nos = block["line_no"].to_numpy()
     entry_commas = np.arange(separators + 1)
-    exit_states = np.empty((separators + 1, 2), np.int32)
-    last_rows = np.full((separators + 1, 2), -1)
-    for quote_open in (0, 1):
-        commas, closed, following = _possible_ends(block, quote_open, separators)
+    exit_states, last_gaps = np.empty((separators + 1, 2), np.int32), np.full((separators + 1, 2), -1)
+    for open_at_entry in (0, 1):
+        scan = _scan(block, open_at_entry, separators)
+        count = len(scan.breaks)
         # Doubling the stride follows every chain of record ends to its last one in logarithmic time.
-        final = np.where(following < len(closed), following, np.arange(len(closed)))
-        for _ in range(len(closed).bit_length()):
+        final = np.where(scan.following < count, scan.following, np.arange(count))
+        for _ in range(count.bit_length()):
             final = final[final]
-        first = np.searchsorted(commas[closed], separators - entry_commas)
-        has_end = first < len(closed)
-        last = last_rows[:, quote_open]
-        last[has_end] = closed[final[first[has_end]]]
-        left_over = commas[-1] + np.where(has_end, -commas[last], entry_commas)
-        open_at_exit = (quote_open + pc.sum(block["quotes"]).as_py()) % 2
-        exit_states[:, quote_open] = 2 * np.minimum(left_over, separators) + open_at_exit
-    last_ends = block["line_no"].take(pa.array(last_rows.ravel(), mask=last_rows.ravel() < 0))
-    return pa.table(
-        {
-            "path": block["path"][:1],
-            BLOCK: block[BLOCK][:1],
-            "exit_states": [exit_states.ravel()],
-            "last_ends": pa.array([last_ends.to_pylist()], pa.list_(pa.int64())),
-        }
-    )
+        first = np.searchsorted(scan.progress, separators - entry_commas)
+        has_end, last = first < count, last_gaps[:, open_at_entry]
+        last[has_end] = scan.breaks[final[first[has_end]]]
+        left_over = scan.commas[-1] + np.where(has_end, -scan.commas[last], entry_commas)
+        exit_states[:, open_at_entry] = 2 * np.minimum(left_over, separators) + scan.quote_open[-1]
+    line_before_gap = np.append(line_nos[0] - 1, line_nos)
+    last_ends = pa.array(line_before_gap[last_gaps.ravel()], mask=last_gaps.ravel() < 0)
+    summary = {"exit_states": [exit_states.ravel()], "last_ends": pa.ListArray.from_arrays([0, len(last_ends)], last_ends)}
+    return pa.table({"path": block["path"][:1], BLOCK: block[BLOCK][:1], **summary})
 
 
 def _chain_blocks(summaries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,13 +140,11 @@ def _chain_blocks(summaries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _join_chunk(chunk: pa.Table, separators: int) -> pa.Table:
     """The records of a run of lines that starts with a record."""
     chunk = chunk.sort_by("line_no")
-    commas, closed, following = _possible_ends(chunk, 0, separators)
-    chain, following = [int(np.searchsorted(commas[closed], separators))], following.tolist()
-    while chain[-1] < len(closed):
+    scan = _scan(chunk, 0, separators)
+    chain, following = [0], scan.following.tolist()
+    while following[chain[-1]] < len(following):
         chain.append(following[chain[-1]])
-    ends = closed[chain[:-1]] + 1
-    bounds = np.unique(np.concatenate([[0], ends, [len(chunk)]]))
-    finished = np.arange(len(bounds) - 1) < len(ends)
+    bounds = np.unique(np.append(scan.breaks[chain], len(chunk)))
     pieces = pa.ListArray.from_arrays(bounds.astype(np.int32), chunk["line"].combine_chunks())
     return pa.table(
         {
@@ -119,6 +152,6 @@ def _join_chunk(chunk: pa.Table, separators: int) -> pa.Table:
             "first_line_no": chunk["line_no"].take(bounds[:-1]),
             "line_count": np.diff(bounds),
             "record": pc.binary_join(pieces, pa.scalar("", pieces.type.value_type)),
-            "valid": finished & (np.diff(commas[bounds[1:] - 1], prepend=0) == separators),
+            "valid": (np.diff(scan.commas[bounds]) == separators) & (scan.quote_open[bounds[1:]] == 0),
         }
     )

@@ -1,4 +1,4 @@
-"""Distinct counts, quantiles and frequent values from mergeable sketches."""
+"""Distinct counts, quantiles and frequent values, from summaries that tasks build apart and then merge."""
 
 from collections.abc import Sequence
 
@@ -11,8 +11,8 @@ from caskwork.operators.parsing import evaluate_once
 from caskwork.plans.quotes.drawdown import rolling
 from caskwork.plans.sales.enrichment import alcohol_lines
 
-# 2^14 registers give a standard error of 0.8%.
-REGISTER_BITS = 14
+# 2^13 registers give a standard error of 1.2%.
+REGISTER_BITS = 13
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
 
@@ -52,30 +52,15 @@ def drawdown_quantiles(quotes: DataFrame, percents: Sequence[int] = (1, 5, 50))
 
 
 def frequent_pairs(sales: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The pairs of exact city and category that hold at least ``min_share`` of the lines, in a single pass.
+    """The pairs of exact city and category that hold at least ``min_share`` of the lines that have both.
 
-    Counts are off by under a quarter of ``min_share`` of all lines, so no such pair is missed and none
-    with less than half that share is reported.
+    The counts happen to be exact. Tasks tally their own lines before the shuffle, which costs no more than
+    filling frequent-items sketches would, and those would all have to meet in a single task.
     """
-    # A frequent-items sketch that tracks m items is off by at most 3.5 / m of the total.
-    tracked, most_reported = int(16 / min_share), int(2 / min_share)
-    # Leading with the city's length keeps the two names apart whatever characters they hold.
-    pairs = sales.select(F.concat(F.length("city"), F.lit(":"), "city", "category_name").alias("pair"))
-    summary = pairs.where("pair IS NOT NULL").agg(
-        F.count("*").alias("total_lines"),
-        F.expr(f"approx_top_k(pair, {most_reported}, {tracked})").alias("top"),
-    )
-    frequent = summary.select("total_lines", F.inline("top")).where(
-        F.col("count") >= 0.75 * min_share * F.col("total_lines")
-    )
-    city_length = F.substring_index("item", ":", 1)
-    names = F.substr("item", F.length(city_length) + 2)
-    return frequent.select(
-        F.left(names, city_length.cast("int")).alias("city"),
-        F.substr(names, city_length.cast("int") + 1).alias("category_name"),
-        F.col("count").alias("estimated_count"),
-        "total_lines",
-    )
+    named = sales.where("city IS NOT NULL AND category_name IS NOT NULL")
+    counts = named.groupBy("city", "category_name").agg(F.count("*").alias("estimated_count"))
+    with_total = counts.withColumn("total_lines", counts.agg(F.sum("estimated_count")).scalar())
+    return with_total.where(F.col("estimated_count") / F.col("total_lines") >= min_share)
 
 
 def _estimate(sketch: Column) -> Column:

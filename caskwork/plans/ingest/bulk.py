@@ -7,7 +7,7 @@ from caskwork.operators.joins import broadcast_if_small
 from caskwork.operators.parsing import shape_fault
 from caskwork.plans.sales.lines import FIELD_COUNT, split_sales
 from caskwork.schemas import SALES_FIELDS
-from caskwork.sources.archives import text_pieces
+from caskwork.sources.archives import unpack_text
 from caskwork.storage.table_set import TableSet
 
 TABLE_COLUMNS = {
@@ -19,21 +19,12 @@ TABLE_COLUMNS = {
 
 
 def unpack_sales(downloads: DataFrame) -> DataFrame:
-    """Everything the downloads hold, each row marked with the ``table`` of ``TABLE_COLUMNS`` it belongs in.
-
-    Inflating a file cannot be shared between tasks, but parsing it costs far more and can: its pieces are
-    dealt out over the cluster first, so one huge download does not hold up the job.
-    """
-    pieces = text_pieces(downloads, ".csv").repartition("path", "member", "first_line_no")
-    lines = (
-        pieces.select("*", F.posexplode_outer("lines").alias("offset", "line"))
-        .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
-        .where("NOT line_no <=> 0")
-    )
+    """Everything the downloads hold, each row marked with the ``table`` of ``TABLE_COLUMNS`` it belongs in."""
+    lines = unpack_text(downloads, ".csv").where("NOT line_no <=> 0")
     kind, reason = F.col("kind"), shape_fault(FIELD_COUNT, FIELD_COUNT)
     table = (
         F.when(kind == "file", "sales_files")
-        .when(kind != "piece", "attempts")
+        .when(kind != "line", "attempts")
         .when(reason.isNull(), "sales")
         .otherwise("rejected_lines")
     )

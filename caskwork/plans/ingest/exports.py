@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.operators.records import recover_records, repair_records
-from caskwork.operators.salvage import salvage_records
+from caskwork.operators.records import repair_records
+from caskwork.operators.salvage import recover_records, salvage_records
 from caskwork.operators.validation import accepted, rejects_beside
 from caskwork.plans.sales.consumption import daily_consumption
 from caskwork.plans.sales.enrichment import enrich_csv

@@ -10,7 +10,7 @@ from caskwork.plans.sales.strengths import join_strength
 from caskwork.storage.scratch import materialize
 
 STORES_PER_TASK = 100_000
-MAX_STARTS = 10
+STARTS = 3
 
 
 def category_mixes(sales: DataFrame, lookup: DataFrame, min_lines: int) -> DataFrame:
@@ -58,9 +58,13 @@ def segment_stores(
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, starting again in the rare case that it leaves a cluster empty."""
-    for start in range(MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model
+    """The best of a few runs to convergence: the one that uses most clusters, then the tightest."""
+    runs = [
+        KMeans(k=k, seed=seed * STARTS + start, initSteps=2 + start, maxIter=100, tol=1e-5, predictionCol="cluster")
+        for start in range(STARTS)
+    ]
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        return k - sum(map(bool, model.summary.clusterSizes)), round(model.summary.trainingCost, 9)
+
+    return min((run.fit(points) for run in runs), key=shortcomings)

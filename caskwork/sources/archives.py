@@ -57,7 +57,7 @@ def expand_archives(downloads: DataFrame) -> DataFrame:
     """One row per file in each archive: ``member_no``, ``member``, ``size_bytes``, ``sha256`` and ``content``.
 
     Folders give no row but count in ``member_no``. A damaged archive gives one row with only ``damaged``
-    set. Members must fit in memory; ``text_pieces`` streams text of any size.
+    set. Members must fit in memory; ``unpack_text`` streams text of any size.
     """
 
     def members(download: dict) -> Iterator[dict]:
@@ -87,13 +87,12 @@ def extract_member(downloads: DataFrame, name: Column) -> DataFrame:
     return decode_downloads(downloads.withColumn("member", name), member, columns)
 
 
-def text_pieces(downloads: DataFrame, suffix: str) -> DataFrame:
-    """The UTF-8 text files among the downloads, cut into pieces of whole lines that any task can parse.
+def unpack_text(downloads: DataFrame, suffix: str) -> DataFrame:
+    """The lines of the UTF-8 text files among the downloads, spread over the cluster however large one is.
 
-    A path ending in ``.zip`` stands for its members ending in ``suffix``; any other is itself a text file.
-    ``kind`` tells three sorts of row apart: a 'piece' has ``member`` (null for a plain file),
-    ``first_line_no`` and ``lines``; each text file ends with a 'file' row giving its ``size_bytes``; and
-    each download ends with a row that is 'loaded' or 'damaged'.
+    A path ending in ``.zip`` stands for its members ending in ``suffix``; any other is itself a text file, and
+    has no ``member_no`` or ``member``. ``kind`` tells three sorts of row apart: a 'line' has its ``line_no``
+    and ``line``; a 'file' gives a text file's ``size_bytes``; and 'loaded' or 'damaged' is a download's outcome.
     """
 
     def pieces(download: dict) -> Iterator[dict]:
@@ -102,15 +101,25 @@ def text_pieces(downloads: DataFrame, suffix: str) -> DataFrame:
                 if archive is None:
                     yield {"kind": "damaged"}
                     return
-                for entry in archive.infolist():
+                for member_no, entry in enumerate(archive.infolist()):
                     if entry.orig_filename.endswith(suffix):
-                        yield from _cut_text(archive.open(entry), entry.orig_filename)
+                        member = {"member_no": member_no, "member": entry.orig_filename}
+                        yield from (member | row for row in _cut_text(archive.open(entry)))
         else:
-            yield from _cut_text(_open_download(download), None)
+            yield from _cut_text(_open_download(download))
         yield {"kind": "loaded"}
 
-    columns = "kind string, member string, first_line_no bigint, lines array<string>, size_bytes bigint"
-    return decode_downloads(downloads, pieces, columns)
+    columns = "kind string, member_no int, member string, first_line_no bigint, lines array<string>, size_bytes bigint"
+    # Inflating a file cannot be shared between tasks, but parsing it costs far more and can.
+    dealt = decode_downloads(downloads, pieces, columns).repartition("path", "member_no", "first_line_no")
+    lines = dealt.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no")).drop("first_line_no", "lines")
+
+
+def read_zipped_lines(spark: SparkSession, paths: Paths, suffix: str) -> DataFrame:
+    """Like ``read_lines``, but looking inside archives: a member's ``path`` is ``<archive>!<number>!<name>``."""
+    lines = unpack_text(read_downloads(spark, paths), suffix).where("kind = 'line'")
+    return lines.select(F.concat_ws("!", "path", "member_no", "member").alias("path"), "line_no", "line")
 
 
 def decode_downloads(downloads: DataFrame, decode: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
@@ -178,16 +187,16 @@ def _unpacked(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
     return {"size_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest(), "content": content}
 
 
-def _cut_text(stream: BinaryIO, member: str | None) -> Iterator[dict]:
+def _cut_text(stream: BinaryIO) -> Iterator[dict]:
     line_no = size = 0
     with stream:
         while piece := stream.read(PIECE_BYTES) + stream.readline():
             text = piece.decode(errors="replace").replace("\r\n", "\n")
             lines = text.removesuffix("\n").split("\n")
-            yield {"kind": "piece", "member": member, "first_line_no": line_no, "lines": lines}
+            yield {"kind": "line", "first_line_no": line_no, "lines": lines}
             line_no += len(lines)
             size += len(piece)
-    yield {"kind": "file", "member": member, "size_bytes": size}
+    yield {"kind": "file", "size_bytes": size}
 
 
 def _rough_size(value) -> int:

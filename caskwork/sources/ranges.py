@@ -2,7 +2,7 @@
 
 The endpoint answers two requests, both for an inclusive range of ISO days::
 
-    <address>/count?start=2020-01-01&end=2020-01-30            the number of rows, as text
+    <address>/count?start=2020-01-01&end=2020-01-30            the number of rows, bare or as a CSV cell
     <address>/rows?start=2020-01-01&end=2020-01-30&limit=123   the rows, as CSV with a header
 """
 
@@ -11,7 +11,6 @@ import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
-from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -44,17 +43,19 @@ def day_slices(spark: SparkSession, start: datetime.date, end: datetime.date, da
 
 @dataclass(frozen=True)
 class RangeSource:
-    """An endpoint. ``opener`` turns a URL into a binary stream; pass your own to add credentials."""
+    """An endpoint. Pass an ``opener`` of your own to add credentials, or templates for another URL layout."""
 
     address: str
     opener: Callable[[str], BinaryIO] = open_url
+    count_template: str = "{address}/count?start={start}&end={end}"
+    rows_template: str = "{address}/rows?start={start}&end={end}&limit={limit}"
 
     def count(self, slices: DataFrame) -> DataFrame:
         """Add the ``source_count`` that the endpoint reports for each slice."""
 
         def ask(start: datetime.date, end: datetime.date) -> int:
-            with self._open("count", start=start, end=end) as response:
-                return int(response.read())
+            with self._open(self.count_template, start=start, end=end) as response:
+                return int(response.read().split()[-1].strip(b'"'))
 
         def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -80,7 +81,7 @@ class RangeSource:
             )
             for request in (row for batch in batches for row in batch.to_pylist()):
                 slice_start = pa.scalar(request.pop("slice_start"))
-                with io.BufferedReader(self._open("rows", **request)) as response:
+                with io.BufferedReader(self._open(self.rows_template, **request)) as response:
                     response.readline()
                     for rows in csv.open_csv(response, *options) if response.peek() else ():
                         yield rows.append_column("slice_start", pa.repeat(slice_start, len(rows)))
@@ -97,5 +98,5 @@ class RangeSource:
         columns = ", ".join(f"{name} string" for name in fields)
         return spread.mapInArrow(fetch_batches, f"{columns}, slice_start date")
 
-    def _open(self, resource: str, **parameters) -> BinaryIO:
-        return self.opener(f"{self.address.rstrip('/')}/{resource}?{urlencode(parameters)}")
+    def _open(self, template: str, **parameters) -> BinaryIO:
+        return self.opener(template.format(address=self.address.rstrip("/"), **parameters))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 # Quotes are doubled inside quoted fields, spaces are data, and times are UTC.
 DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,6 +33,9 @@ def write_delimited(
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
-    """Read what ``write_delimited`` wrote. An empty field is '' in a text column and null in any other."""
+    """Read what ``write_delimited`` wrote.
+
+    An empty field is '' in a text column and null in any other. A byte order mark that starts a file is dropped.
+    """
     reader = spark.read.schema(schema).options(**DIALECT)
     return reader.csv(path, sep=sep, multiLine=True, mode="FAILFAST").fillna("")

@@ -1,6 +1,8 @@
 """Listing folders and keeping small notes on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,7 +55,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer created {path} first")
 
 
-def create_temporary_folder(spark: SparkSession, prefix: str) -> str:
+def create_application_folder(spark: SparkSession, prefix: str) -> str:
     """Create a uniquely named folder that is removed when the Spark application ends."""
     folder = unique_path(prefix)
     file_system, location = _locate(spark, folder)
@@ -62,6 +64,18 @@ def create_temporary_folder(spark: SparkSession, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder that is removed when the block ends."""
+    folder = unique_path(prefix)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,21 +5,32 @@ which goes when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.storage import files
 
 _application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet in this application's scratch folder."""
-    shared = _shared_folder(spark).rstrip("/")
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = files.create_temporary_folder(spark, f"{shared}/caskwork-")
-    return files.unique_path(f"{_application_folders[key]}/{purpose}-")
+    return files.unique_path(f"{_step_folder.get() or _application_folder(spark)}/{purpose}-")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block writes to scratch only until it ends, so that a job can run indefinitely."""
+    with files.temporary_folder(spark, f"{_application_folder(spark)}/step-") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,6 +44,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark).rstrip("/")
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = files.create_application_folder(spark, f"{shared}/caskwork-")
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

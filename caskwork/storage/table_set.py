@@ -8,9 +8,10 @@ subfolders that count::
     <folder>/_manifests/0000000007.json
 
 A job that stops before ``publish`` leaves readers with the previous tables and can simply run again.
-Nothing is ever deleted. One job at a time may write to a folder.
+Nothing is ever deleted; ``superseded_paths`` lists what may be. One job at a time may write to a folder.
 """
 
+import functools
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -34,11 +35,9 @@ class TableSet:
         self.folder = folder.rstrip("/")
         names = files.list_names(spark, f"{self.folder}/_manifests")
         self._version = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
-        manifest = json.loads(files.read_text(spark, self._manifest(self._version))) if self._version else {}
-        self._tables = manifest.get("tables", {})
-        self.notes = manifest.get("notes", {})
+        manifest = self._read_manifest(self._version)
+        self._tables, self.notes = manifest["tables"], manifest["notes"]
         self._last_written = {}
-        self._scans = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -47,6 +46,13 @@ class TableSet:
         """The Parquet folders that make up a table, for other tools to read."""
         return [f"{self.folder}/{part}" for part in self._tables[name]["parts"]]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that earlier manifests named and this one does not: no new reader needs them."""
+        earlier = (self._read_manifest(version)["tables"] for version in range(1, self._version))
+        once_live = {part for tables in earlier for table in tables.values() for part in table["parts"]}
+        published = self._read_manifest(self._version)["tables"].values()
+        return sorted(f"{self.folder}/{part}" for part in once_live.difference(*(t["parts"] for t in published)))
+
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
         parts = self._tables[name]["parts"]
@@ -90,6 +96,11 @@ class TableSet:
     def _manifest(self, version: int) -> str:
         return f"{self.folder}/_manifests/{version:010d}.json"
 
+    def _read_manifest(self, version: int) -> dict:
+        if not version:
+            return {"tables": {}, "notes": {}}
+        return json.loads(files.read_text(self.spark, self._manifest(version)))
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         part = files.unique_path(f"{name}/write=")
         rows.write.parquet(f"{self.folder}/{part}", partitionBy=partition_by)
@@ -110,14 +121,16 @@ class TableSet:
 
     def _scan(self, name: str, parts: list[str]) -> DataFrame:
         table = self._tables[name]
-        schema = StructType.fromDDL(table["schema"])
-        # Written folders never change, so their file listing can be reused.
-        key = (name, table["schema"], frozenset(parts))
-        if key not in self._scans:
-            options = {"basePath": f"{self.folder}/{name}"} if table["partition_by"] else {}
-            reader = self.spark.read.schema(schema).options(**options)
-            self._scans[key] = reader.parquet(*(f"{self.folder}/{part}" for part in parts))
-        return self._scans[key].select(*schema.names)
+        root = f"{self.folder}/{name}" if table["partition_by"] else None
+        return _read_folders(self.spark, table["schema"], root, *sorted(f"{self.folder}/{part}" for part in parts))
+
+
+@functools.lru_cache(maxsize=8)
+def _read_folders(spark: SparkSession, ddl: str, root: str | None, *folders: str) -> DataFrame:
+    """Written folders never change, so the file listing behind a recent scan can be reused."""
+    schema = StructType.fromDDL(ddl)
+    reader = spark.read.schema(schema)
+    return (reader.option("basePath", root) if root else reader).parquet(*folders).select(*schema.names)
 
 
 def _among(parts: list[str], partitions: Iterable) -> list[str]:

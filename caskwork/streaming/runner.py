@@ -9,6 +9,7 @@ from caskwork.operators.parsing import spread
 from caskwork.schemas import TABLES
 from caskwork.sources.archives import read_downloads
 from caskwork.sources.text import read_lines
+from caskwork.storage.scratch import short_lived_scratch
 from caskwork.storage.table_set import TableSet
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -56,22 +57,21 @@ def run_batches(
     keeps running. A batch's number is published in one step with its writes, so a batch that Spark
     replays after a stop is recognized and not applied twice.
     """
+    tables = TableSet(stream.sparkSession, destination)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        tables = TableSet(batch.sparkSession, destination)
         if batch_no <= tables.notes.get("last_batch", -1):
             # Spark only saves the state of a stateful stream if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch, tables)
+        with short_lived_scratch(batch.sparkSession):
+            apply(batch, tables)
         tables.notes["last_batch"] = batch_no
         tables.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
     writer.start(checkpointLocation=f"{destination.rstrip('/')}/_checkpoint").awaitTermination()
-
-    tables = TableSet(stream.sparkSession, destination)
     if "last_batch" not in tables.notes:
         # Nothing has arrived yet; an empty batch gives readers empty tables rather than none.
         apply(stream.sparkSession.createDataFrame([], stream.schema), tables)

@@ -127,7 +127,8 @@ def test_repaired_records_are_written_without_a_header(spark, run, tmp_path):
     run("repair-csv @broken.csv @stopped --columns 3 --ordered")
     assert lines_in(tmp_path / "stopped") == ['1,"xy",2', "3,p,4"]
     assert spark.read.parquet(f"{tmp_path}/stopped.rejects").count() == 2
-    run("repair-csv @broken.csv @continued --columns 3 --ordered --after-fault continue --no-header")
+    (tmp_path / "broken.zip").write_bytes(zip_of(("a.csv", (tmp_path / "broken.csv").read_bytes())))
+    run("repair-csv @broken.zip @continued --unzip --columns 3 --ordered --after-fault continue --no-header")
     assert lines_in(tmp_path / "continued") == ["a,b,c", '1,"xy",2', "3,p,4", "9,q,10"]
 
 

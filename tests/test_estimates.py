@@ -81,7 +81,7 @@ def test_frequent_pairs_miss_none_and_invent_none(spark, data_dir):
     assert_frequent_pairs(rows_of(queries.approx_frequent_city_categories(spark, data_dir)), counts)
 
 
-def test_frequent_pairs_hold_with_far_more_pairs_than_the_sketch_tracks(spark):
+def test_frequent_pairs_are_found_among_a_long_tail_of_rare_ones(spark):
     city = "if(id % 4 = 0, '1:' || floor(sqrt(id % 160001)), 'rare' || id) AS city"
     sales = spark.range(480_000).selectExpr(city, "'RUM' AS category_name")
     counts = Counter(rows_of(sales))

@@ -1,11 +1,12 @@
 """Rejoining multi-line records, on deliberately corrupted text that is made up for the tests."""
 
+import itertools
 import random
 
 import pytest
 
-from caskwork.operators.records import recover_records, repair_records
-from caskwork.operators.salvage import salvage_records
+from caskwork.operators.records import repair_records
+from caskwork.operators.salvage import recover_records, salvage_records
 from caskwork.plans.ingest.exports import SALES_RECORD_START
 from caskwork.plans.ingest.queries import csv_stray_quote_recovery
 from tests.support import plain
@@ -67,6 +68,24 @@ def test_recovery_loses_only_the_records_that_hold_a_fault(strained):
     assert "".join(row[2] for row in result) == "".join(text[1:])
 
 
+def test_recovery_is_not_fooled_by_inside_out_text_with_the_right_number_of_commas(spark):
+    text = ['1,5" nail,x', '2,"a,', 'b",y', "3,c,z"]
+    lines = lines_frame(spark, {"f": text})
+    assert repair_records(lines, 3, header=False).where("valid").first().record == text[0] + text[1]
+    result = recover_records(lines, 3, r"^\d,", header=False).select("record", "valid")
+    assert_same_rows(result, [(text[0], False), ('2,"a,b",y', True), ("3,c,z", True)])
+
+
+def test_forced_starts_cut_a_file_like_separate_files(strained):
+    files = random_files()
+    expected = []
+    for path, lines in files.items():
+        starts = sorted({0, len(lines), *(at for at, line in enumerate(lines) if line.startswith("1"))})
+        for first, end in itertools.pairwise(starts):
+            expected += plain.salvaged(numbered({path: lines})[first:end], 2, header=False)
+    assert_same_rows(salvage_records(lines_frame(strained, files), 3, False, start_pattern="^1"), expected)
+
+
 def test_recovery_of_the_sample_keeps_all_text_and_nearly_all_records(spark, sample_dir):
     result = sorted(rows_of(csv_stray_quote_recovery(spark, sample_dir)))
     files = plain.by_file(read_rows(sample_dir, "wrapped_csv_lines"))

@@ -57,21 +57,21 @@ def test_only_the_first_member_of_exactly_that_name_is_extracted(spark):
 
 
 @pytest.mark.parametrize("inline_limit", [0, archives.INLINE_LIMIT_BYTES], ids=["streamed", "inline"])
-def test_large_text_is_cut_into_pieces_of_whole_lines(spark, tmp_path, inline_limit):
+def test_one_large_file_is_unpacked_whole_and_shared_among_tasks(strained, tmp_path, inline_limit):
     lines = [f"{number},é" * 9 for number in range(20_000)]
     text = "\r\n".join(lines).encode()
     (tmp_path / "drop 100% (1).zip").write_bytes(zip_of(("a.csv", text)))
     (tmp_path / "cut.zip").write_bytes(zip_of(("a.csv", text))[:-40])
     (tmp_path / "plain.csv").write_bytes(text)
 
-    pieces = archives.text_pieces(archives.read_downloads(spark, str(tmp_path), inline_limit), ".csv")
-    rows = rows_of(pieces.selectExpr(FILE_NAME, "kind", "first_line_no", "lines", "size_bytes"))
+    unpacked = archives.unpack_text(archives.read_downloads(strained, str(tmp_path), inline_limit), ".csv")
+    rows = rows_of(unpacked.selectExpr(FILE_NAME, "kind", "line_no", "line", "size_bytes", "spark_partition_id()"))
     assert [row[1] for row in rows if row[0] == "cut.zip"] == ["damaged"]
     for name in ("drop 100% (1).zip", "plain.csv"):
-        cut = sorted(row[2:4] for row in rows if row[:2] == (name, "piece"))
-        assert len(cut) > 3
-        assert [entry for first, piece in cut for entry in enumerate(piece, first)] == list(enumerate(lines))
-        assert (name, "file", None, None, len(text)) in rows
+        found = [row for row in rows if row[:2] == (name, "line")]
+        assert sorted(row[2:4] for row in found) == list(enumerate(lines))
+        assert len({row[5] for row in found}) > 1
+        assert [row[4] for row in rows if row[:2] == (name, "file")] == [len(text)]
 
 
 def test_cells_keep_their_column_text_and_digits(spark):

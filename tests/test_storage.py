@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from caskwork.storage.delimited import read_delimited, write_delimited
 from caskwork.storage.merge import add_totals, upsert
-from caskwork.storage.scratch import materialize, scratch_path
+from caskwork.storage.scratch import materialize, scratch_path, short_lived_scratch
 from caskwork.storage.table_set import TableSet
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
@@ -36,11 +36,15 @@ def test_writes_are_invisible_until_published_and_then_appear_together(spark, tm
 def test_replacing_empties_the_named_partitions_and_deletes_no_file(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.append("t", frame(spark, [("kept", 1), ("old", 2), ("old", 3), ("old", None)], SCHEMA), "part")
-    files_before = set(tmp_path.rglob("*.parquet"))
+    tables.publish()
+    files_before, paths_before = set(tmp_path.rglob("*.parquet")), tables.paths("t")
     tables.replace_partitions("t", frame(spark, [("new", 1), ("new", 2)], SCHEMA), "part", [2, 3, None])
     assert_same_rows(tables.read("t"), [("kept", 1), ("new", 1), ("new", 2)])
     assert_same_rows(tables.read("t", [2, 3]), [("new", 2)])
     assert_same_rows(tables.read("t", []), [])
+    assert tables.superseded_paths() == []
+    tables.publish()
+    assert tables.superseded_paths() == [path for path in paths_before if not path.endswith("part=1")]
     assert files_before <= set(tmp_path.rglob("*.parquet"))
 
 
@@ -72,10 +76,10 @@ def test_merges_rewrite_only_the_partitions_they_touch(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(' \t\r\n",#\\aé𝒜', max_size=5), min_size=150, max_size=150), st.sampled_from(",\t"))
+@given(st.lists(st.text(' \t\r\n",#\\\0\ufeffaé𝒜', max_size=5), min_size=150, max_size=150), st.sampled_from(",\t"))
 def test_delimited_text_reads_back_unchanged(strained, texts, sep):
     time = datetime.datetime(2020, 3, 8, 2, 30, 0, 5000)
-    rows = [(text, time, Decimal("-1.500"), 0.1 + 0.2, text) for text in texts]
+    rows = [(text.lstrip("\ufeff"), time, Decimal("-1.500"), 0.1 + 0.2, text) for text in texts]
     rows.append(("", None, None, float("-inf"), ""))
     schema = "first string, time timestamp, amount decimal(29,3), ratio double, last string"
     folder = scratch_path(strained, "round-trip")
@@ -91,6 +95,14 @@ def test_scratch_lies_in_the_configured_shared_folder(spark, tmp_path):
     assert all(Path(file.removeprefix("file:")).is_relative_to(tmp_path) for file in stored.inputFiles())
 
 
+def test_short_lived_scratch_takes_only_its_own_files_with_it(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived_scratch(spark):
+        passing = materialize(lasting, "numbers").inputFiles()
+    assert passing and not any(Path(file.removeprefix("file:")).exists() for file in passing)
+    assert materialize(lasting, "numbers").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
