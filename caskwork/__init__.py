@@ -1,3 +1 @@
 """Spark jobs that load liquor sales, town crime returns and stock quotes, and study them together."""
-
-__version__ = "0.1.0"

@@ -35,7 +35,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     parse a line again for every field tested. It does not push filters below a generator.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn("_values", values).select("*", F.inline(F.array("_values"))).drop("_values")
 
 
 def split_csv(lines: DataFrame, positions: Mapping[str, int], column: str = "line") -> DataFrame:

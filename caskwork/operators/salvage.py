@@ -120,8 +120,14 @@ def _summarize_block(block: pa.Table, separators: int) -> pa.Table:
         exit_states[:, open_at_entry] = 2 * np.minimum(left_over, separators) + scan.quote_open[-1]
     line_before_gap = np.append(line_nos[0] - 1, line_nos)
     last_ends = pa.array(line_before_gap[last_gaps.ravel()], mask=last_gaps.ravel() < 0)
-    summary = {"exit_states": [exit_states.ravel()], "last_ends": pa.ListArray.from_arrays([0, len(last_ends)], last_ends)}
-    return pa.table({"path": block["path"][:1], BLOCK: block[BLOCK][:1], **summary})
+    return pa.table(
+        {
+            "path": block["path"][:1],
+            BLOCK: block[BLOCK][:1],
+            "exit_states": [exit_states.ravel()],
+            "last_ends": pa.ListArray.from_arrays([0, len(last_ends)], last_ends),
+        }
+    )
 
 
 def _chain_blocks(summaries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def with_closest_name(rows: DataFrame, key: str, vocabulary: DataFrame) -> DataF
 
     ``rows`` must be free of repeats. The vocabulary has a ``name`` and the ``key`` to compare for it. With
     no bound on the distance each row must see every entry, so entries travel packed in pages of bounded
-    size, and a row keeps only its best entry per page. A reference list normally fits a single page.
+    size, and a row keeps only its best entry per page. A lookup table normally fits a single page.
     """
     pages = max(1, math.ceil(estimated_bytes(vocabulary) / PAGE_BYTES))
     packed = vocabulary.groupBy(F.pmod(F.hash("name"), F.lit(pages)).alias("_page")).agg(

@@ -51,7 +51,7 @@ def run_repair(
 
 def as_lines(repaired: DataFrame) -> DataFrame:
     """The valid records of ``repair_records`` as the lines of files without headers."""
-    return repaired.where("valid").select("path", F.col("first_line_no").alias("line_no"), F.col("record").alias("line"))
+    return repaired.where("valid").selectExpr("path", "first_line_no AS line_no", "record AS line")
 
 
 def repaired_consumption(lines: DataFrame, lookup: DataFrame, rejects: str) -> DataFrame:

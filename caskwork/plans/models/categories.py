@@ -42,9 +42,9 @@ def predict_categories(sales: DataFrame, lookup: DataFrame, first_test_year: int
     commonest = F.min_by("label", F.struct(F.isnull("label"), -F.col("lines"), "label"))
     unseen = (
         labelled.groupBy("item_description")
-        .agg(F.sum("lines").alias("line_count"), commonest.alias("actual_category"), F.bool_or("trains").alias("trains"))
-        .where("NOT trains")
-        .drop("trains")
+        .agg(F.sum("lines").alias("line_count"), commonest.alias("actual_category"), F.bool_or("trains").alias("seen"))
+        .where("NOT seen")
+        .drop("seen")
     )
     clues = unseen.select("*", F.explode(F.array_append(words("item_description"), ANYTHING)).alias("word"))
     return (

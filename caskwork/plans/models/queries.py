@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.plans.models import categories, forecast, risk, segments
 from caskwork.plans.quotes.loading import valid_quotes
-from caskwork.sources.tables import read_table, read_tables, read_to_parse
+from caskwork.sources.tables import read_tables, read_to_parse
 
 TEST_YEAR = 2022
 

@@ -20,19 +20,20 @@ def check_quotes(lines: DataFrame) -> DataFrame:
     """
     line, quote = F.col("line"), F.col("quote")
     parsed = evaluate_once(
-        evaluate_once(lines, quote=object_fields(line, ["symbol", "date", "close"])),
+        lines.withColumn("quote", object_fields(line, ["symbol", "date", "close"])),
         is_object=is_one_object(line, quote),
+        has_values=quote["date"].isNotNull() & quote["close"].isNotNull(),
         symbol=string_field(line, quote, "symbol"),
         quote_day=us_day(quote["date"]),
         close=money(quote["close"]),
     )
     reason = (
         F.when(~F.col("is_object"), "bad_json")
-        .when(F.isnull("symbol") | F.isnull("quote.date") | F.isnull("quote.close"), "missing_field")
+        .when(F.isnull("symbol") | ~F.col("has_values"), "missing_field")
         .when(F.isnull("quote_day"), "bad_date")
         .when(F.isnull("close"), "bad_close")
     )
-    return parsed.withColumn("reason", reason).drop("quote", "is_object")
+    return parsed.withColumn("reason", reason).drop("quote", "is_object", "has_values")
 
 
 def valid_quotes(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.plans.quotes import drawdown, loading, market
-from caskwork.sources.tables import read_table, read_tables, read_to_parse
+from caskwork.sources.tables import read_tables, read_to_parse
 from caskwork.storage.scratch import scratch_path
 
 

@@ -55,12 +55,10 @@ def test_bulk_import_lands_each_download_once_and_retries_damaged_ones(spark, tm
     assert_same_rows(tables.read("sales_files").select("size_bytes"), sizes)
 
 
-@pytest.mark.parametrize(
-    "days", [("2020-1-1", "2020-01-31"), ("20200101", "20200131"), ("2020-02-30", "2020-03-01"), ("2020-02-01", "2020-01-31")]
-)
-def test_malformed_and_reversed_ranges_are_refused(days):
+@pytest.mark.parametrize("start", ["2020-1-1", "20200101", "2019-02-29", "2020-02-01"])
+def test_malformed_and_reversed_ranges_are_refused(start):
     with pytest.raises(ValueError):
-        date_ranges.parse_range(*days)
+        date_ranges.parse_range(start, "2020-01-31")
 
 
 def test_a_range_load_replaces_all_its_days_and_no_others(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Models beat their baselines on held-out rows, and never see what they are asked to predict."""
 
 import datetime
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd

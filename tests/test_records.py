@@ -30,7 +30,9 @@ def random_files():
 
 
 @pytest.mark.parametrize(("session", "header"), [("spark", True), ("strained", True), ("strained", False)])
-@pytest.mark.parametrize(("parallel", "sequential"), [(repair_records, plain.repaired), (salvage_records, plain.salvaged)])
+@pytest.mark.parametrize(
+    ("parallel", "sequential"), [(repair_records, plain.repaired), (salvage_records, plain.salvaged)]
+)
 def test_blocks_give_the_same_records_as_one_sequential_pass(request, session, header, parallel, sequential):
     files = random_files()
     result = parallel(lines_frame(request.getfixturevalue(session), files), 3, header)

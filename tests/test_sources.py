@@ -40,7 +40,7 @@ def test_member_names_are_only_data(spark, tmp_path):
     content = zip_of(("d/", b""), ("d/a.txt", b"one"), ("d/a.txt", b""), (escaping, b"two"))
     members = archives.expand_archives(downloads(spark, whole=content, cut=content[:-9]))
     whole = [(1, "d/a.txt", b"one"), (2, "d/a.txt", b""), (3, escaping, b"two")]
-    expected = [("whole", False, at, name, len(body), hashlib.sha256(body).hexdigest(), body) for at, name, body in whole]
+    expected = [("whole", False, *place, len(body), hashlib.sha256(body).hexdigest(), body) for *place, body in whole]
     assert_same_rows(members, [*expected, ("cut", True, None, None, None, None, None)])
     assert not list(tmp_path.iterdir())
 
