@@ -7,16 +7,17 @@ a partial aggregation and a join, so a node with very many neighbours is never g
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskwork.operators.joins import join_summary
 from caskwork.storage.scratch import materialize
 
 
 def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Pairs that connect all nodes sharing a key: each to the key's smallest node, not to every other."""
     smallest = rows.groupBy(*keys).agg(F.min(node).alias("right"))
-    return rows.join(smallest, list(keys)).select(F.col(node).alias("left"), "right")
+    return join_summary(rows, smallest, keys).select(F.col(node).alias("left"), "right")
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -28,7 +29,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     return nodes.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
-def _distinct_edges(rows: DataFrame, high, low) -> DataFrame:
+def _distinct_edges(rows: DataFrame, high: Column | str, low: Column | str) -> DataFrame:
     edges = rows.select(high, low).toDF("high", "low").where("high != low")
     return materialize(edges.distinct(), "edges")
 
@@ -36,14 +37,14 @@ def _distinct_edges(rows: DataFrame, high, low) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its lower end to that end's own smallest neighbour."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return _distinct_edges(edges.join(parents, "low", "left"), "high", F.coalesce("parent", "low"))
+    return _distinct_edges(join_summary(edges, parents, ["low"], "left"), "high", F.coalesce("parent", "low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its lower neighbours to the smallest of those neighbours."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return _distinct_edges(edges.join(parents, "high"), moved, "parent")
+    return _distinct_edges(join_summary(edges, parents, ["high"]), moved, "parent")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -32,3 +32,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over their keys, null ones too, in a way that lets a hot key be split.
+
+    A plain join would reuse the aggregate's shuffle, and adaptive execution only splits skewed partitions
+    that feed a join directly. Null-safe keys hash differently, so here both sides get a shuffle of their own.
+    """
+    return join_null_safe(rows, broadcast_if_small(summary), keys, how)

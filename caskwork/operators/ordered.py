@@ -19,16 +19,18 @@ BLOCK = "_block"
 # second is the number of rows up to which a key is never worth splitting.
 BLOCK_ROWS_SETTING = "spark.caskwork.blockRows"
 HEAVY_KEY_ROWS_SETTING = "spark.caskwork.heavyKeyRows"
-MIN_BLOCK_ROWS = 4096
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 2**12, 2**20
 DEFAULT_HEAVY_KEY_ROWS = 100_000
 
+STORED_BYTES_PER_ROW = 10
 LONGEST_PLAIN_FRAME = 32
 
 
 def block_rows(rows: DataFrame) -> int:
-    """Rows per block: about the root of the input size, so neither blocks nor their summaries grow large."""
-    configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
-    return int(configured) if configured else max(MIN_BLOCK_ROWS, math.isqrt(estimated_bytes(rows) // 100))
+    """Rows per block: about the root of the row count, so neither blocks nor their summaries grow large."""
+    if configured := rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None):
+        return int(configured)
+    return min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, math.isqrt(estimated_bytes(rows) // STORED_BYTES_PER_ROW)))
 
 
 def with_blocks(rows: DataFrame, position: str) -> DataFrame:
@@ -37,7 +39,9 @@ def with_blocks(rows: DataFrame, position: str) -> DataFrame:
     return rows.withColumn(BLOCK, F.expr(f"{position} div {block_rows(rows)}")).where(F.isnotnull(BLOCK))
 
 
-def so_far(partition: Sequence[str], order: Sequence[str], including_current: bool = True) -> WindowSpec:
+def so_far(
+    partition: Sequence[Column | str], order: Sequence[Column | str], including_current: bool = True
+) -> WindowSpec:
     """The frame of a partition's rows up to the current one."""
     last = Window.currentRow if including_current else -1
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

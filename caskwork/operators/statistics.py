@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskwork.operators.joins import join_summary
 from caskwork.operators.ordered import running_total
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
@@ -23,7 +24,7 @@ def median_of_counts(counted: DataFrame, keys: Sequence[str], value: str, count:
     Spark's own exact median keeps all of a group's distinct values in the memory of one task.
     """
     sizes = counted.groupBy(*keys).agg(F.sum(count).alias("_size"))
-    ranked = running_total(counted, F.col(count), keys, [value], "_through").join(sizes, list(keys))
+    ranked = join_summary(running_total(counted, F.col(count), keys, [value], "_through"), sizes, keys)
     half = F.col("_size") / 2
     middle = ranked.where((F.col("_through") >= half) & (F.col("_through") - F.col(count) <= half))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

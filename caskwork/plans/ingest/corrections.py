@@ -37,8 +37,9 @@ def refresh_daily_totals(delivery: DataFrame, lookup: DataFrame, destination: st
     """Merge a delivery into the table ``current_lines``, and adjust ``daily_totals`` to match.
 
     What superseded versions contributed is taken back and what replaces them is added, so only affected
-    days change. Each version keeps the strength it was counted with, so that taking it back stays exact if
-    the lookup changes later. Both tables are published together: a repeated refresh finds nothing to do.
+    days change, and only their months' files are rewritten. Each version keeps the strength it was counted
+    with, so that taking it back stays exact if the lookup changes later. Both tables are published together:
+    a repeated refresh finds nothing to do.
     """
     tables = TableSet(delivery.sparkSession, destination)
     before, after = _stage_versions(join_strength(_versions(delivery), lookup, "left"), tables)
@@ -84,7 +85,7 @@ def _stage_versions(versions: DataFrame, tables: TableSet) -> tuple[DataFrame, D
     month = F.trunc(utc_day("purchase_date"), "month")
     before, touched = versions.withColumn("sale_month", month).limit(0), []
     if "current_lines" in tables:
-        known = tables.read("current_lines").join(versions.select(KEY), KEY, "left_semi")
+        known = tables.read("current_lines").join(versions.select(KEY).distinct(), KEY, "left_semi")
         touched = partitions_of(known, "sale_month")
         before = tables.read("current_lines", touched)
 

@@ -77,4 +77,4 @@ def run_archive_expansion(sources: Mapping[str, DataFrame], destination: str) ->
     tables.overwrite("entries", expand_archives(downloads.where(F.col("path").endswith(".zip"))))
     tables.overwrite("damaged", tables.read("entries").where("damaged").select("source", "path"))
     tables.publish()
-    return tables.read("entries").where("NOT damaged").drop("damaged", "content")
+    return tables.read("entries").where("sha256 IS NOT NULL").drop("damaged", "offset", "content")

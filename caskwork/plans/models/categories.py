@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caskwork.functions.dates import sale_day
 from caskwork.functions.measures import ratio
 from caskwork.functions.text import words
-from caskwork.operators.joins import broadcast_if_small
+from caskwork.operators.joins import broadcast_if_small, join_summary
 from caskwork.plans.sales.lines import sale_measures
 from caskwork.plans.sales.strengths import join_strength
 from caskwork.storage.scratch import materialize
@@ -48,7 +48,7 @@ def predict_categories(sales: DataFrame, lookup: DataFrame, first_test_year: int
     )
     clues = unseen.select("*", F.explode(F.array_append(words("item_description"), ANYTHING)).alias("word"))
     return (
-        clues.join(_word_evidence(labelled.where("trains")), "word", "left")
+        join_summary(clues, _word_evidence(labelled.where("trains")), ["word"], "left")
         .groupBy(*unseen.columns, "label")
         .agg(F.sum("evidence").alias("score"))
         .groupBy(*unseen.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caskwork.functions.dates import sale_day
 from caskwork.functions.text import name_key
 from caskwork.operators.components import links_by_shared_key, with_component
+from caskwork.operators.joins import join_summary
 from caskwork.operators.parsing import evaluate_once
 from caskwork.operators.similarity import similar_pairs
 from caskwork.storage.scratch import materialize
@@ -52,7 +53,7 @@ def store_groups(sales: DataFrame) -> DataFrame:
     links = links_by_shared_key(marks, "store_number", ["city", "kind", "mark"])
     stores = with_component(sites.select("store_number").distinct(), "store_number", links, "group_id")
     sizes = stores.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return stores.join(sizes, "group_id").select("store_number", "group_id", "group_size")
+    return join_summary(stores, sizes, ["group_id"])
 
 
 def postal_spellings(sales: DataFrame) -> DataFrame:
@@ -71,4 +72,4 @@ def spelling_groups(sales: DataFrame, max_distance: int = 2) -> DataFrame:
         F.count("*").alias("group_size"),
         F.min_by("spelling", F.struct(-F.col("line_count"), "spelling")).alias("canonical_city"),
     )
-    return members.join(groups, "group").drop("group")
+    return join_summary(members, groups, ["group"]).drop("group")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.functions.text import name_key
+from caskwork.operators.joins import join_summary
 from caskwork.operators.similarity import similar_pairs
 from caskwork.plans.sales.places import postal_spellings
 from caskwork.plans.study.rates import join_returns, usable_returns, yearly_alcohol
@@ -99,10 +100,11 @@ def reconciled_panel(sales: DataFrame, lookup: DataFrame, crime: DataFrame) -> D
 def _with_postal_leader(postal: DataFrame) -> DataFrame:
     """Per spelling: ``line_count``, ``own_key``, and as ``leader_key`` that of the name it is a variant of."""
     lines = F.col("line_count")
-    leaders = postal.groupBy("zip_code").agg(F.min_by("spelling", F.struct(-lines, "spelling")).alias("leader"))
+    commonest = F.min_by("spelling", F.struct(-lines, "spelling"))
+    leaders = postal.where("zip_code IS NOT NULL").groupBy("zip_code").agg(commonest.alias("leader"))
     main_zip = F.min_by("zip_code", F.struct(F.isnull("zip_code"), -lines, "zip_code"))
     spellings = postal.groupBy("spelling").agg(F.sum(lines).alias("line_count"), main_zip.alias("zip_code"))
-    keyed = spellings.join(leaders, "zip_code", "left").select(
+    keyed = join_summary(spellings, leaders, ["zip_code"], "left").select(
         "spelling", "line_count", town_key("spelling").alias("own_key"), town_key("leader").alias("leader_key")
     )
     cut_alike = F.left("leader_key", F.length("own_key") + 1)

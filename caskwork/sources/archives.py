@@ -53,11 +53,11 @@ def read_downloads(spark: SparkSession, paths: Paths, inline_limit: int = INLINE
     return small.unionByName(large, allowMissingColumns=True)
 
 
-def expand_archives(downloads: DataFrame) -> DataFrame:
-    """One row per file in each archive: ``member_no``, ``member``, ``size_bytes``, ``sha256`` and ``content``.
+def expand_archives(downloads: DataFrame, part_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files in each archive, by ``member_no`` and ``member``, as ``content`` that starts at an ``offset``.
 
-    Folders give no row but count in ``member_no``. A damaged archive gives one row with only ``damaged``
-    set. Members must fit in memory; ``unpack_text`` streams text of any size.
+    A file takes one row per ``part_bytes``; its last row has the whole file's ``size_bytes`` and ``sha256``.
+    Folders give no row but count in ``member_no``. A damaged archive gives one row with only ``damaged`` set.
     """
 
     def members(download: dict) -> Iterator[dict]:
@@ -67,11 +67,11 @@ def expand_archives(downloads: DataFrame) -> DataFrame:
                 return
             for member_no, entry in enumerate(archive.infolist()):
                 if not entry.orig_filename.endswith("/"):
-                    place = {"damaged": False, "member_no": member_no, "member": entry.orig_filename}
-                    yield place | _unpacked(archive, entry)
+                    member = {"damaged": False, "member_no": member_no, "member": entry.orig_filename}
+                    yield from (member | part for part in _cut_bytes(archive.open(entry), part_bytes))
 
-    columns = "damaged boolean, member_no int, member string, size_bytes bigint, sha256 string, content binary"
-    return decode_downloads(downloads, members, columns)
+    described = "damaged boolean, member_no int, member string, size_bytes bigint, sha256 string"
+    return decode_downloads(downloads, members, f"{described}, offset bigint, content binary")
 
 
 def extract_member(downloads: DataFrame, name: Column) -> DataFrame:
@@ -170,7 +170,11 @@ def named_member(download: dict, name: str) -> dict:
         if archive is None:
             return {"status": "damaged"}
         entry = next((entry for entry in archive.infolist() if entry.orig_filename == name), None)
-        return {"status": "found"} | _unpacked(archive, entry) if entry else {"status": "missing"}
+        if entry is None:
+            return {"status": "missing"}
+        content = archive.read(entry)
+    digest = hashlib.sha256(content).hexdigest()
+    return {"status": "found", "size_bytes": len(content), "sha256": digest, "content": content}
 
 
 def _open_download(download: dict) -> BinaryIO:
@@ -182,9 +186,15 @@ def _open_download(download: dict) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(path), PIECE_BYTES)
 
 
-def _unpacked(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
-    content = archive.read(entry)
-    return {"size_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest(), "content": content}
+def _cut_bytes(stream: BinaryIO, part_bytes: int) -> Iterator[dict]:
+    with stream:
+        offset, part = 0, stream.read(part_bytes)
+        digest = hashlib.sha256(part)
+        while following := stream.read(part_bytes):
+            yield {"offset": offset, "content": part}
+            digest.update(following)
+            offset, part = offset + len(part), following
+    yield {"offset": offset, "content": part, "size_bytes": offset + len(part), "sha256": digest.hexdigest()}
 
 
 def _cut_text(stream: BinaryIO) -> Iterator[dict]:

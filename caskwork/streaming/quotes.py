@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caskwork.functions.dates import midnight_millis
 from caskwork.functions.measures import drawdown_pct, is_deep
+from caskwork.operators.joins import broadcast_if_small
 from caskwork.operators.ordered import so_far
 from caskwork.operators.validation import separate
 from caskwork.plans.quotes.drawdown import QUOTE_ORDER, STANDARD_FRAME, with_drawdowns
@@ -85,7 +86,8 @@ def keep_watchlist(
 
 def _revise(tables: TableSet, arrived: DataFrame, n: int) -> tuple[DataFrame, list]:
     """The stored months that arriving quotes affect, and the rows to put in their place, new ones included."""
-    changed = arrived.groupBy("symbol").agg(F.min("quote_day").alias("since"))
+    earliest = arrived.groupBy("symbol").agg(F.min("quote_day").alias("since"))
+    changed = broadcast_if_small(materialize(earliest, "changed-symbols"))
     is_revised = F.col("quote_month") >= F.trunc("since", "month")
     lead_in = F.when(~is_revised, F.col("count"))
     nearer = F.sum(lead_in).over(so_far(["symbol"], [F.desc("quote_month")], including_current=False))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from caskwork.catalog import QUERIES
-from caskwork.operators.joins import broadcast_if_small
+from caskwork.operators.joins import broadcast_if_small, join_summary
 from caskwork.operators.records import repair_records
 from caskwork.operators.validation import accepted
 from caskwork.plans.quotes.drawdown import rolling
@@ -44,6 +44,17 @@ def test_a_side_over_the_size_limit_is_not_broadcast(strained, sample_dir, plan_
     assert "Broadcast" not in plan_of(sales.join(broadcast_if_small(lookup, limit_bytes=100), "category_name"))
 
 
+def test_a_hot_key_is_split_when_rows_rejoin_their_aggregate(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1m")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    rows = session.range(1_500_000).selectExpr("if(id % 4 = 0, id, 1) AS key", "xxhash64(id) AS payload")
+    total = join_summary(rows, rows.groupBy("key").count(), ["key"]).selectExpr("count(*)", "max(payload % count)")
+    assert total.collect()[0][0] == 1_500_000
+    assert "skew=true" in plan_of(total)
+
+
 def test_ordinary_symbols_are_shuffled_once_for_their_drawdowns(spark, sample_dir, plan_of):
     quotes = valid_quotes(read_table(spark, sample_dir, "quote_json_lines"))
     assert "Python" not in plan_of(quotes)

@@ -38,13 +38,19 @@ def test_lines_are_numbered_alike_however_files_are_split(spark, tmp_path, split
 def test_member_names_are_only_data(spark, tmp_path):
     escaping = f"../../{tmp_path}/escaped.txt"
     content = zip_of(("d/", b""), ("d/a.txt", b"one"), ("d/a.txt", b""), (escaping, b"two"))
-    members = archives.expand_archives(downloads(spark, whole=content, cut=content[:-9]))
+    members = archives.expand_archives(downloads(spark, whole=content, cut=content[:-9])).drop("offset")
     whole = [(1, "d/a.txt", b"one"), (2, "d/a.txt", b""), (3, escaping, b"two")]
     expected = [("whole", False, *place, len(body), hashlib.sha256(body).hexdigest(), body) for *place, body in whole]
     assert_same_rows(members, [*expected, ("cut", True, None, None, None, None, None)])
     assert not list(tmp_path.iterdir())
 
 
+def test_a_large_member_comes_in_parts_with_one_digest(spark):
+    members = archives.expand_archives(downloads(spark, a=zip_of(("a", b"abcdef"))), part_bytes=3)
+    parts = [(0, b"abc", None, None), (3, b"def", 6, hashlib.sha256(b"abcdef").hexdigest())]
+    assert_same_rows(members.select("offset", "content", "size_bytes", "sha256"), parts)
+
+
 def test_only_the_first_member_of_exactly_that_name_is_extracted(spark):
     files = downloads(
         spark,
