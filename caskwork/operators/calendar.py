@@ -26,6 +26,7 @@ def join_latest_day(rows: DataFrame, day: str, daily: DataFrame, daily_day: str)
 
     final_day = daily.agg(F.max(daily_day)).scalar()
     probing = rows.withColumn("_covered_day", F.when(F.isnotnull(day), F.least(F.col(day), final_day)))
+    # Two dates per calendar day, however large the inputs.
     located = probing.join(F.broadcast(calendar), "_covered_day", "left").drop("_covered_day")
     return located.join(broadcast_if_small(daily), daily_day, "left")
 

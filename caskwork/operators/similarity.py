@@ -24,7 +24,7 @@ def similar_pairs(
     lefts = _signatures(left, column, max_distance, within).withColumnRenamed(column, "left")
     rights = _signatures(right, column, max_distance, within).withColumnRenamed(column, "right")
     # The hint keeps Spark from broadcasting the signatures because the names they come from look small.
-    candidates = lefts.join(rights.hint("merge"), [*within, "signature"]).select("left", "right").distinct()
+    candidates = lefts.join(rights.hint("merge"), ["signature", *within]).select("left", "right").distinct()
     return candidates.withColumn("distance", F.levenshtein("left", "right", max_distance)).where("distance >= 0")
 
 
@@ -75,4 +75,4 @@ def _signatures(names: DataFrame, column: str, edits: int, within: Sequence[str]
     starts = [(i, i * PIECE_LENGTH + shift) for i in range(edits + 1) for shift in range(-edits, edits + 1)]
     pieces = ", ".join(f"'{i}:' || substr({column}, {at + 1}, {PIECE_LENGTH})" for i, at in starts if at >= 0)
     long = names.where(length >= border).withColumn("signature", F.expr(f"explode(array({pieces}))"))
-    return short.drop("at").unionByName(long).select(*within, column, "signature")
+    return short.drop("at").unionByName(long).select(*within, column, F.xxhash64("signature").alias("signature"))

@@ -40,8 +40,8 @@ def with_typed_fields(sales: DataFrame) -> DataFrame:
     return sales.withColumns(dict(zip(text_fields, sale_measures().values())))
 
 
-def check_sales(lines: DataFrame, header: bool = True) -> DataFrame:
-    """Give each line after the header the first ``reason`` to distrust it; null if there is none."""
+def check_sales(lines: DataFrame) -> DataFrame:
+    """Give each line the first ``reason`` to distrust it as a sale; null if there is none."""
     fields = ["sale_date", "category_name", "sale_dollars", "volume_sold_liters"]
     measures = sale_measures()
     reason = (
@@ -52,17 +52,17 @@ def check_sales(lines: DataFrame, header: bool = True) -> DataFrame:
         .when(measures["purchase_date"].isNull(), "bad_date")
         .when(measures["price"].isNull(), "bad_price")
     )
-    return split_sales(lines, fields, header).withColumn("reason", reason).select(*REJECT_COLUMNS)
+    return split_sales(lines, fields, header=False).withColumn("reason", reason).select(*REJECT_COLUMNS)
 
 
 def run_validation(lines: DataFrame, output: str, header: bool = True) -> DataFrame:
-    """Sort lines into ``output/outcome=good`` and ``output/outcome=faulty``; return the faulty ones.
+    """Sort lines into the folders ``outcome=good``, ``faulty`` and ``header`` of ``output``; return the faulty.
 
-    A single write sends every line after the header to one folder or the other, so none can go missing.
+    A single write sends every line to exactly one of them, so together they are the input.
     """
-    checked = check_sales(lines, header).withColumn(
-        "outcome", F.when(F.isnull("reason"), "good").otherwise("faulty")
-    )
+    is_header = F.lit(header) & (F.col("line_no") == 0)
+    outcome = F.when(is_header, "header").when(F.isnull("reason"), "good").otherwise("faulty")
+    checked = check_sales(lines).withColumns({"outcome": outcome, "reason": F.when(~is_header, F.col("reason"))})
     checked.write.partitionBy("outcome").parquet(output)
     stored = lines.sparkSession.read.schema(checked.schema).parquet(output)
     return stored.where("outcome = 'faulty'").drop("outcome")

@@ -87,7 +87,7 @@ def extract_member(downloads: DataFrame, name: Column) -> DataFrame:
     return decode_downloads(downloads.withColumn("member", name), member, columns)
 
 
-def unpack_text(downloads: DataFrame, suffix: str) -> DataFrame:
+def unpack_text(downloads: DataFrame, suffix: str, fail_on_damage: bool = False) -> DataFrame:
     """The lines of the UTF-8 text files among the downloads, spread over the cluster however large one is.
 
     A path ending in ``.zip`` stands for its members ending in ``suffix``; any other is itself a text file, and
@@ -99,6 +99,8 @@ def unpack_text(downloads: DataFrame, suffix: str) -> DataFrame:
         if download["path"].endswith(".zip"):
             with open_archive(download) as archive:
                 if archive is None:
+                    if fail_on_damage:
+                        raise zipfile.BadZipFile(f"{download['path']} is damaged")
                     yield {"kind": "damaged"}
                     return
                 for member_no, entry in enumerate(archive.infolist()):
@@ -117,8 +119,11 @@ def unpack_text(downloads: DataFrame, suffix: str) -> DataFrame:
 
 
 def read_zipped_lines(spark: SparkSession, paths: Paths, suffix: str) -> DataFrame:
-    """Like ``read_lines``, but looking inside archives: a member's ``path`` is ``<archive>!<number>!<name>``."""
-    lines = unpack_text(read_downloads(spark, paths), suffix).where("kind = 'line'")
+    """Like ``read_lines``, but looking inside archives; a damaged one fails the job.
+
+    A member's ``path`` is ``<archive>!<member_no>!<member>``.
+    """
+    lines = unpack_text(read_downloads(spark, paths), suffix, fail_on_damage=True).where("kind = 'line'")
     return lines.select(F.concat_ws("!", "path", "member_no", "member").alias("path"), "line_no", "line")
 
 

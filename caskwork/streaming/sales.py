@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caskwork.functions.dates import sale_day
 from caskwork.functions.measures import pure_alcohol
 from caskwork.functions.text import without_quotes
-from caskwork.operators.joins import join_null_safe
+from caskwork.operators.joins import join_null_safe, join_summary
 from caskwork.operators.parsing import evaluate_once
 from caskwork.operators.validation import separate
 from caskwork.plans.ingest.bulk import stage_downloads
@@ -85,16 +85,19 @@ def keep_daily_consumption(
 def keep_distinct_sales(sales: DataFrame, destination: str, every: str | None = None) -> DataFrame:
     """Append to the table ``sales`` each line whose 24 fields have not been seen together before.
 
-    The table itself is the memory, so it is exact and never expires. Copies share their date, which means
-    that a batch only has to be compared with the months it has lines for.
+    The table itself is the memory, so it is exact and never expires. Copies share their date and identifier,
+    so a batch reads only the months it has lines for, and compares whole lines only for known identifiers.
     """
-    month = F.trunc(sale_day(F.col("sale_date")), "month").alias("sale_month")
+    month, key = F.trunc(sale_day(F.col("sale_date")), "month").alias("sale_month"), ["invoice_item_number"]
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
         unseen = batch.distinct()
         if "sales" in tables:
-            seen = tables.read("sales", partitions_of(batch, "sale_month")).select(*SALES_FIELDS)
-            unseen = join_null_safe(unseen, seen, SALES_FIELDS, "left_anti")
+            unseen = materialize(unseen, "delivered-lines")
+            stored = tables.read("sales", partitions_of(unseen, "sale_month")).select(*SALES_FIELDS)
+            known = join_null_safe(stored.select(*key).distinct(), unseen.select(*key).distinct(), key)
+            suspects = join_summary(stored, materialize(known, "known-identifiers"), key, "left_semi")
+            unseen = join_null_safe(unseen, suspects, SALES_FIELDS, "left_anti")
         tables.append("sales", clustered(unseen, "sale_month"), "sale_month")
 
     tables = run_batches(sales.select(*SALES_FIELDS, month), destination, apply, every)

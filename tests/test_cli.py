@@ -155,6 +155,7 @@ def test_downloads_become_a_crime_table_and_a_finished_study(spark, run, tmp_pat
         ("load-sales @sales @out --no-header", "", 8),
         ("validate-sales @sales @cut.csv @out", "outcome=good", 5),
         ("validate-sales @sales @cut.csv @out", "outcome=faulty", 2),
+        ("validate-sales @sales @cut.csv @out", "outcome=header", 3),
         ("load-quotes @quotes @cut.csv @out", "status=ok", 10),
     ],
 )

@@ -80,6 +80,12 @@ def test_one_large_file_is_unpacked_whole_and_shared_among_tasks(strained, tmp_p
         assert [row[4] for row in rows if row[:2] == (name, "file")] == [len(text)]
 
 
+def test_reading_zipped_lines_does_not_pass_over_a_damaged_archive(spark, tmp_path):
+    (tmp_path / "cut.zip").write_bytes(zip_of(("a.csv", "a,b"))[:-9])
+    with pytest.raises(Exception, match="cut.zip is damaged"):
+        archives.read_zipped_lines(spark, str(tmp_path), ".csv").where("line_no != 0").count()
+
+
 def test_cells_keep_their_column_text_and_digits(spark):
     shared = '<si><t xml:space="preserve"> a\n&amp;é </t></si><si><r><t>Ash</t></r><r><t>by</t></r>'
     shared += "<rPh><t>hint</t></rPh></si><si><t/></si><si><t>a_x000D_b_x005F_x000D_</t></si>"
