@@ -9,7 +9,7 @@ from caskwork.functions.dates import utc_day
 from caskwork.functions.measures import total_dollars, total_liters
 from caskwork.plans.ingest import bulk, corrections, date_ranges, exports, feeds
 from caskwork.plans.sales.lines import sale_measures
-from caskwork.sources.tables import read_table, read_tables
+from caskwork.sources.tables import read_table, read_tables, read_to_parse
 from caskwork.storage.merge import partitions_of
 from caskwork.storage.scratch import scratch_path
 
@@ -102,7 +102,7 @@ def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repair(spark: SparkSession, data_dir: str, after_fault: str) -> DataFrame:
-    wrapped = read_table(spark, data_dir, "wrapped_csv_lines")
+    wrapped = read_to_parse(spark, data_dir, "wrapped_csv_lines")
     return exports.run_repair(wrapped, scratch_path(spark, "records"), after_fault)
 
 

@@ -1,5 +1,8 @@
 """Segments of stores that buy a similar mix of categories."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from caskwork.plans.sales.strengths import join_strength
 from caskwork.storage.scratch import materialize
 
-STORES_PER_TASK = 100_000
+STORES_PER_TASK = 2000
+MAX_TASKS = 4096
 STARTS = 3
 
 
@@ -41,8 +45,9 @@ def segment_stores(
         return mixes.drop("mix").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     # The starting centres are drawn per partition, so the layout must follow from the data alone.
-    arranged = mixes.repartition(1 + stores // STORES_PER_TASK, "store_number").sortWithinPartitions("store_number")
-    points = arranged.withColumn("features", array_to_vector("mix")).persist()
+    tasks = min(MAX_TASKS, 1 + stores // STORES_PER_TASK)
+    arranged = mixes.repartition(tasks, "store_number").sortWithinPartitions("store_number")
+    points = arranged.select(array_to_vector("mix").alias("features")).persist()
     try:
         model = _fit(points, min(k, distinct_mixes), seed)
     finally:
@@ -67,4 +72,6 @@ def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return k - sum(map(bool, model.summary.clusterSizes)), round(model.summary.trainingCost, 9)
 
-    return min((run.fit(points) for run in runs), key=shortcomings)
+    with ThreadPoolExecutor(STARTS) as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(run.fit), points) for run in runs]
+        return min((fit.result() for fit in fits), key=shortcomings)
