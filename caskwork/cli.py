@@ -2,11 +2,14 @@
 
 import argparse
 import json
+import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.catalog import QUERIES
+from caskwork.errors import BadInputError, ReconciliationError
 from caskwork.operators import validation
 from caskwork.plans.crime import downloads as crime_downloads
 from caskwork.plans.crime.sheets import MULTI_STATE_FROM_YEAR
@@ -318,7 +321,15 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main() -> None:
+    """Run the command line. Faults of the arguments or the data end it with a message, not a traceback."""
+    try:
+        dispatch(sys.argv[1:])
+    except (BadInputError, ReconciliationError, FileExistsError, ValueError, SparkRuntimeException) as fault:
+        sys.exit(f"caskwork: {fault}")
+
+
+def dispatch(argv: Sequence[str]) -> None:
     """Run the subcommand that the arguments name."""
     parser = argparse.ArgumentParser(prog="caskwork", description="Spark jobs for sales, crime and quotes.")
     subcommands = parser.add_subparsers(metavar="command", required=True)

@@ -37,6 +37,11 @@ def crime_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.load_editions(rows, HOME_STATE, scratch_path(spark, "crime-editions"))
 
 
+def crime_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the towns that a reissued year adds, removes or revises, to check before it replaces the year."""
+    return sheets.edition_changes(read_table(spark, data_dir, "crime_sheet_rows"), HOME_STATE)
+
+
 def state_crime_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every state's rate per offence and year, to compare the home state with."""
     return sheets.rates_by_state(read_table(spark, data_dir, "crime_sheet_rows"))

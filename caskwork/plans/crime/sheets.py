@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caskwork.functions.measures import percent
 from caskwork.functions.text import empty_to_null, name_key
+from caskwork.operators.joins import join_summary
 from caskwork.operators.ordered import forward_fill
 from caskwork.plans.crime.text import with_crime_numbers
 from caskwork.schemas import CRIME_NUMBERS, OFFENCES
@@ -85,6 +86,23 @@ def load_editions(
     return tables.read("crime") if "crime" in tables else towns
 
 
+def edition_changes(rows: DataFrame, state: str, cutoff_year: int = MULTI_STATE_FROM_YEAR) -> DataFrame:
+    """The towns that a year's latest edition 'added', 'removed' or 'revised' compared with its first."""
+    towns = state_rows(rows, state, cutoff_year).where("is_town")
+    figures = materialize(towns.select("year", "edition", "city", *CRIME_NUMBERS), "editions")
+    bounds = figures.groupBy("year").agg(F.min("edition").alias("first"), F.max("edition").alias("latest"))
+    before, after = F.bool_or("in_first"), F.bool_or("in_latest")
+    differs = F.bool_or(F.col("in_first") != F.col("in_latest"))
+    return (
+        join_summary(figures, bounds.where("first < latest"), ["year"])
+        .groupBy("year", "city", *CRIME_NUMBERS)
+        .agg(F.expr("bool_or(edition = first) AS in_first"), F.expr("bool_or(edition = latest) AS in_latest"))
+        .groupBy("year", "city")
+        .agg(F.when(differs, F.when(~before, "added").when(~after, "removed").otherwise("revised")).alias("change"))
+        .where("change IS NOT NULL")
+    )
+
+
 def rates_by_state(rows: DataFrame, cutoff_year: int = MULTI_STATE_FROM_YEAR) -> DataFrame:
     """Each state's rate per 100 residents by offence, from the latest edition of each multi-state year."""
     newer = rows.where(F.col("report_year") >= cutoff_year)

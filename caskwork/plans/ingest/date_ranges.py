@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskwork.errors import ReconciliationError
-from caskwork.functions.dates import ISO_DAY, sale_day
-from caskwork.functions.measures import total_liters
+from caskwork.functions.dates import ISO_DAY, sale_day, utc_day
+from caskwork.functions.measures import percent, total_liters
 from caskwork.functions.numbers import liters
 from caskwork.operators.parsing import evaluate_once
 from caskwork.schemas import SALES_FIELDS
 from caskwork.sources.ranges import RangeSource, day_slices
-from caskwork.storage.merge import clustered
+from caskwork.storage.merge import balanced
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 
@@ -44,10 +44,11 @@ def load_range(source: DataFrame, start: str, end: str, destination: str) -> Dat
     first, last = parse_range(start, end)
     days = [first + datetime.timedelta(offset) for offset in range((last - first).days + 1)]
     wanted = sales_in_range(source, start, end)
-    source_count = wanted.count()
+    rows_per_day = dict(wanted.groupBy("sale_day").count().collect())
+    source_count = sum(rows_per_day.values())
 
     tables = TableSet(source.sparkSession, destination)
-    tables.replace_partitions("sales", clustered(wanted, "sale_day"), "sale_day", days)
+    tables.replace_partitions("sales", balanced(wanted, "sale_day", rows_per_day), "sale_day", days)
     landed_count = tables.read("sales", days).count()
     if landed_count != source_count:
         raise ReconciliationError(f"{start} to {end}: landed {landed_count} of {source_count} rows")
@@ -55,6 +56,20 @@ def load_range(source: DataFrame, start: str, end: str, destination: str) -> Dat
     return tables.read("sales")
 
 
+def delivery_lag(sales: DataFrame) -> DataFrame:
+    """Per sale month, the share of lines delivered within a week, a month and a quarter, and the longest wait.
+
+    It tells how far back a range has to be reloaded to pick up late lines.
+    """
+    dated = evaluate_once(sales, sale_day=sale_day(F.col("sale_date"))).where("sale_day IS NOT NULL")
+    lag = F.datediff(utc_day("loaded_at"), "sale_day")
+    return dated.groupBy(F.trunc("sale_day", "month").alias("sale_month")).agg(
+        F.count("*").alias("line_count"),
+        *(percent(F.count_if(lag <= days), F.count("*")).alias(f"within_{days}d_pct") for days in (7, 30, 90)),
+        F.max(lag).alias("longest_lag_days"),
+    )
+
+
 def extract_range(
     spark: SparkSession, source: RangeSource, start: str, end: str, slice_days: int, destination: str
 ) -> TableSet:

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caskwork.operators.records import repair_records
 from caskwork.operators.salvage import recover_records, salvage_records

@@ -44,6 +44,11 @@ def overlapping_range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each month's sales lines arrive, and so how far back a range reload has to reach."""
+    return date_ranges.delivery_lag(read_table(spark, data_dir, "liquor_lines"))
+
+
 def sales_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the portal's deliveries, a year of them at a time, into one current row per invoice line."""
     portal, destination = read_table(spark, data_dir, "liquor_lines"), scratch_path(spark, "current-lines")

@@ -16,6 +16,14 @@ WHERE sale_day BETWEEN '2020-01-01' AND '2020-12-31' AND (sale_day >= '2020-06-0
 GROUP BY 1
 """
 
+SALES_DELIVERY_LAG = f"""
+SELECT date_trunc('month', sale_day)::date AS sale_month, count(*) AS line_count,
+       100 * avg((days <= 7)::int) AS within_7d_pct, 100 * avg((days <= 30)::int) AS within_30d_pct,
+       100 * avg((days <= 90)::int) AS within_90d_pct, max(days)::int AS longest_lag_days
+FROM (SELECT sale_day, loaded_at::date - sale_day AS days FROM ({TYPED_PORTAL_LINES}))
+WHERE sale_day IS NOT NULL GROUP BY 1
+"""
+
 SALES_CORRECTION_UPSERT = f"""
 SELECT invoice_item_number, purchase_date, city, category_name, price, liters, loaded_at
 FROM ({TYPED_PORTAL_LINES})

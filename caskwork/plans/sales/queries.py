@@ -13,14 +13,14 @@ from caskwork.storage.scratch import scratch_path
 def category_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw CSV lines of each category, by way of the tab-separated report."""
     csv_lines = read_to_parse(spark, data_dir, "sales_csv_lines")
-    folder = categories.run_category_counts(csv_lines, f"{scratch_path(spark, 'category-counts')}/", "drop")
+    folder = categories.run_category_counts(csv_lines, scratch_path(spark, "category-counts") + "/", on_error="drop")
     return read_delimited(spark, folder, categories.CATEGORY_COUNTS, "\t")
 
 
 def sales_alcohol_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw CSV line of a listed category its pure alcohol, by way of the five-column CSV output."""
     csv_lines, lookup = _csv_and_lookup(spark, data_dir)
-    folder = enrichment.run_enrichment(csv_lines, lookup, f"{scratch_path(spark, 'enriched-sales')}/", "drop")
+    folder = enrichment.run_enrichment(csv_lines, lookup, scratch_path(spark, "enriched-sales") + "/", on_error="drop")
     return read_delimited(spark, folder, ddl(ENRICHED_FIELD_TYPES))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caskwork.functions.dates import sale_day, utc_day
 from caskwork.functions.measures import rate_per_100, ratio
 from caskwork.functions.text import name_key
-from caskwork.operators.joins import last_per_key
+from caskwork.operators.joins import join_summary, last_per_key
 from caskwork.operators.parsing import evaluate_once
 from caskwork.plans.sales.enrichment import city_alcohol_lines
 from caskwork.schemas import OFFENCES
@@ -24,8 +24,8 @@ def city_year_rates(enriched: DataFrame, crime: DataFrame) -> DataFrame:
     """
     year = F.year(utc_day("purchase_date")).alias("year")
     totals = enriched.groupBy(year, "city").agg(F.sum("pure_alcohol_volume").alias("alcohol"))
-    towns = crime.where("city != ''").withColumn("city", F.upper("city"))
-    return totals.join(towns, KEYS).select(*KEYS, *_rate_columns())
+    towns = crime.where("year IS NOT NULL AND city != ''").withColumn("city", F.upper("city"))
+    return join_summary(towns, totals, KEYS).select(*KEYS, *_rate_columns())
 
 
 def run_rates(enriched: DataFrame, crime: DataFrame, output: str) -> DataFrame:

@@ -93,7 +93,7 @@ def reconciled_panel(sales: DataFrame, lookup: DataFrame, crime: DataFrame) -> D
         .groupBy("year", F.col("crime_city").alias("city"))
         .agg(F.sum("alcohol").alias("alcohol"))
     )
-    keyed = crime.withColumn("key", town_key("city")).join(crime_towns(crime), "key")
+    keyed = join_summary(crime.withColumn("key", town_key("city")), crime_towns(crime), ["key"])
     return join_returns(totals, usable_returns(keyed.withColumn("city", F.col("crime_city"))))
 
 

@@ -1,14 +1,18 @@
 """Changing part of a stored table while rewriting only the partitions concerned."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.operators.joins import join_null_safe
+from caskwork.operators.ordered import block_rows
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 
+ROWS_PER_TASK = 10_000_000
+
 
 def partitions_of(rows: DataFrame, partition_by: str) -> list:
     """The distinct values of a partition column. There are only as many as days, months or buckets."""
@@ -20,6 +24,21 @@ def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
+def balanced(rows: DataFrame, partition_by: str, sizes: Mapping) -> DataFrame:
+    """Like ``clustered``, for known row counts per partition: a large one is salted over as many tasks as it needs.
+
+    This also evens out rows that compress too well for their shuffled bytes to look like much.
+    """
+    total = sum(sizes.values())
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / ROWS_PER_TASK))
+    share = max(block_rows(rows), total // (4 * tasks))
+    pieces = [F.lit(item) for value, size in sizes.items() if size > share for item in (value, math.ceil(size / share))]
+    if not pieces:
+        return rows.repartition(tasks, partition_by)
+    salt = F.monotonically_increasing_id() % F.try_element_at(F.create_map(*pieces), partition_by)
+    return rows.withColumn("_salt", salt).repartition(tasks, partition_by, "_salt").drop("_salt")
+
+
 def merge(
     tables: TableSet,
     name: str,

@@ -69,9 +69,9 @@ class TableSet:
     def append_routed(self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]]) -> None:
         """In a single pass, add each row to the unpartitioned table that its ``route`` column names.
 
-        ``columns`` maps every possible table to the columns it keeps.
+        ``columns`` maps every possible table to the columns it keeps. The files go in the first one's folder.
         """
-        parts = self._write("-".join(columns), rows, route)
+        parts = self._write(next(iter(columns)), rows, route)
         for name, kept in columns.items():
             self._register(name, rows.select(*kept).schema, None, _among(parts, [name]))
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from caskwork.cli import COMMANDS, main
+from caskwork.cli import COMMANDS, dispatch, main
 from caskwork.storage.table_set import TableSet
 from tests.support.builders import HEADER, csv_line, sale, workbook_of, write_table, zip_of
 from tests.support.compare import assert_same_rows
@@ -48,7 +48,7 @@ def run(spark, tmp_path, capsys):
     write_table(tmp_path / "portal/first.parquet", "liquor_lines", SALES + SALES[:1])
 
     def run_command(line):
-        main(line.replace("@", f"{tmp_path}/").split())
+        dispatch(line.replace("@", f"{tmp_path}/").split())
         return capsys.readouterr().out.strip()
 
     return run_command
@@ -193,7 +193,13 @@ def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, sample_dir):
     assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
 
 
+def test_a_fault_in_the_data_ends_the_program_with_a_message(run, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["caskwork", "count-categories", f"{tmp_path}/cut.csv", f"{tmp_path}/out/"])
+    with pytest.raises(SystemExit, match="caskwork: .*too_few_fields at line 1"):
+        main()
+
+
 def test_every_command_has_help():
     for name in COMMANDS:
         with pytest.raises(SystemExit, match="0"):
-            main([name, "--help"])
+            dispatch([name, "--help"])

@@ -3,6 +3,7 @@
 import datetime
 import io
 import itertools
+from collections import Counter
 from decimal import Decimal
 from urllib.parse import parse_qsl
 
@@ -70,9 +71,16 @@ def test_a_range_load_replaces_all_its_days_and_no_others(spark, tmp_path):
         assert_same_rows(table.select("invoice_item_number"), [("OLD1",), ("NEW3",), ("OLD4",)])
 
 
+def test_a_day_of_very_many_copies_is_written_by_many_tasks(strained, tmp_path):
+    source = portal(strained, *[sale(date="2020-01-01")] * 3000, *[sale(date="2020-01-02")] * 50)
+    table = date_ranges.load_range(source, "2020-01-01", "2020-01-02", str(tmp_path))
+    files_per_day = Counter(file.split("/")[-2] for file in table.inputFiles())
+    assert files_per_day["sale_day=2020-01-01"] > 4 and files_per_day["sale_day=2020-01-02"] == 1
+
+
 def test_a_range_that_lands_short_is_not_published(spark, tmp_path, monkeypatch):
     date_ranges.load_range(portal(spark, sale("OLD")), "2020-01-01", "2020-01-31", str(tmp_path))
-    monkeypatch.setattr(date_ranges, "clustered", lambda rows, _: rows.limit(1))
+    monkeypatch.setattr(date_ranges, "balanced", lambda rows, *_: rows.limit(1))
     with pytest.raises(ReconciliationError, match="landed 1 of 2"):
         date_ranges.load_range(portal(spark, sale("A"), sale("B")), "2020-01-01", "2020-01-31", str(tmp_path))
     assert_same_rows(TableSet(spark, str(tmp_path)).read("sales").select("invoice_item_number"), [("OLD",)])
