@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskwork.operators.joins import broadcast_if_small
 from caskwork.operators.ordered import block_rows, so_far
 from caskwork.storage.scratch import materialize
 
@@ -20,11 +21,12 @@ def stratified_sample(
     tickets are counted in buckets, and only the buckets that hold winners are shuffled. The stratum must
     not be null.
     """
-    block = block_rows(rows)
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "distinct-rows")
+    block = block_rows(counted)
     tickets = _each_copy(counted, block).select(
         *rows.columns, F.xxhash64(F.lit(seed), "_copy", *map(_null_marked, rows.columns)).alias("_ticket")
     )
+    # From 128 buckets per stratum for a small input to 32,768 for the largest.
     bucket_bits = max(1, block.bit_length() - 6)
     tickets = tickets.withColumn("_bucket", F.shiftright("_ticket", 64 - bucket_bits))
 
@@ -38,7 +40,8 @@ def stratified_sample(
         .where("_quota > 0")
     )
     place = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_ticket"))
-    winners = tickets.join(quotas, [stratum, "_bucket"]).withColumn("_place", place).where("_place <= _quota")
+    contenders = tickets.join(broadcast_if_small(materialize(quotas, "quotas")), [stratum, "_bucket"])
+    winners = contenders.withColumn("_place", place).where("_place <= _quota")
     weight = F.col("stratum_size") / F.col("sample_size")
     return winners.select(*rows.columns, "stratum_size", "sample_size", weight.alias("weight"))
 

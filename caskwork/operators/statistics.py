@@ -35,7 +35,7 @@ def with_mean_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     counted = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_ties")), "value-counts")
     ranked = running_total(counted, F.col("_ties"), keys, [value], "_through")
     rank = F.col("_through") - (F.col("_ties") - 1) / 2
-    return rows.join(ranked.select(*keys, value, rank.alias(name)), [*keys, value])
+    return rows.join(ranked.select(*keys, value, rank.alias(name)), [*keys, value], "left")
 
 
 def correlation(x: str, y: str) -> Column:

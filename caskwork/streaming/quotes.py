@@ -46,16 +46,17 @@ def keep_drawdown_history(
 def keep_watchlist(
     lines: DataFrame, destination: str, every: str | None = None, n: int = STANDARD_FRAME
 ) -> DataFrame:
-    """Keep each symbol's quote count and last n quotes in the table ``board``; return their latest drawdowns.
+    """Keep each symbol's latest drawdown and alert in the table ``board``; both are null before its nth quote.
 
-    A late quote either belongs among the last n or cannot matter, so nothing more has to be remembered.
+    The board also holds a symbol's last n quotes. A late quote either belongs among those or cannot matter, so
+    nothing more has to be remembered. Returns the symbols that have a drawdown.
     """
     newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, QUOTE_ORDER))
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, n)
         both = stored.unionByName(changes).groupBy("symbol", "bucket")
-        return both.agg(F.sum("quote_count").alias("quote_count"), recent.alias("recent"))
+        return _with_standing(both.agg(F.sum("quote_count").alias("quote_count"), recent.alias("recent")), n)
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
         quotes = materialize(valid_quotes(lines_of(batch)), "quotes")
@@ -68,24 +69,28 @@ def keep_watchlist(
             .join(latest.groupBy("symbol").agg(recent.alias("recent")), "symbol")
             .withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(BOARD_BUCKETS)))
         )
-        merge(tables, "board", changes, "bucket", combine)
+        merge(tables, "board", _with_standing(changes, n), "bucket", combine)
 
     board = run_batches(lines, destination, apply, every).read("board")
+    return board.where(F.col("quote_count") >= n).drop("recent", "bucket")
+
+
+def _with_standing(symbols: DataFrame, n: int) -> DataFrame:
     last, peak = F.get("recent", 0), F.array_max("recent.close")
-    drawdown = drawdown_pct(last["close"], peak)
-    return board.where(F.col("quote_count") >= n).select(
-        "symbol",
-        "quote_count",
-        last["quote_day"].alias("quote_day"),
-        last["close"].alias("close"),
-        peak.alias("peak_close"),
-        drawdown.alias("drawdown_pct"),
-        is_deep(drawdown).alias("alert"),
+    drawdown = F.when(F.col("quote_count") >= n, drawdown_pct(last["close"], peak))
+    return symbols.withColumns(
+        {
+            "quote_day": last["quote_day"],
+            "close": last["close"],
+            "peak_close": peak,
+            "drawdown_pct": drawdown,
+            "alert": is_deep(drawdown),
+        }
     )
 
 
 def _revise(tables: TableSet, arrived: DataFrame, n: int) -> tuple[DataFrame, list]:
-    """The stored months that arriving quotes affect, and the rows to put in their place, new ones included."""
+    """The rows to write, new ones included, and the stored months that they replace."""
     earliest = arrived.groupBy("symbol").agg(F.min("quote_day").alias("since"))
     changed = broadcast_if_small(materialize(earliest, "changed-symbols"))
     is_revised = F.col("quote_month") >= F.trunc("since", "month")

@@ -1,6 +1,8 @@
-"""Simulated stops."""
+"""Simulated stops and lost executors."""
 
 import itertools
+import threading
+from contextlib import contextmanager
 from unittest import mock
 
 from caskwork.storage.table_set import TableSet
@@ -20,6 +22,25 @@ def stop_after_publish(after=0):
     return _stop(after, publish_first=True)
 
 
+@contextmanager
+def losing_shuffle_outputs(spark, every_seconds=0.7, at_most=15):
+    """Make Spark forget all shuffle outputs again and again, as it does with those of a lost executor."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for _ in range(at_most):
+            if not finished.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 def _stop(after, publish_first):
     publish, calls = TableSet.publish, itertools.count()
 
