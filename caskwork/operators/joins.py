@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-
+from caskwork.operators.sizing import estimated_bytes
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from the input files' sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

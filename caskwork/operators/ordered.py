@@ -10,29 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caskwork.operators.joins import estimated_bytes
+from caskwork.operators.sizing import block_rows, heavy_key_rows, shuffle_tasks
 from caskwork.storage.scratch import materialize
 
 BLOCK = "_block"
-
-# Session settings. The first fixes the rows per block, which otherwise follow from the input's size. The
-# second is the number of rows up to which a key is never worth splitting.
-BLOCK_ROWS_SETTING = "spark.caskwork.blockRows"
-HEAVY_KEY_ROWS_SETTING = "spark.caskwork.heavyKeyRows"
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 2**12, 2**20
-DEFAULT_HEAVY_KEY_ROWS = 100_000
-
-STORED_BYTES_PER_ROW = 10
 LONGEST_PLAIN_FRAME = 32
 
 
-def block_rows(rows: DataFrame) -> int:
-    """Rows per block: about the root of the row count, so neither blocks nor their summaries grow large."""
-    if configured := rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None):
-        return int(configured)
-    return min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, math.isqrt(estimated_bytes(rows) // STORED_BYTES_PER_ROW)))
-
-
 def with_blocks(rows: DataFrame, position: str) -> DataFrame:
     """Add the block number of rows that have a whole-number position, such as a line number."""
     # A join on the block would add this filter to only one of its sides, which could then not share a shuffle.
@@ -122,9 +106,7 @@ def split_heavy_keys(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 
     At most two keys per task can be that heavy, which bounds the list collected here.
     """
-    settings = stored.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    floor = int(settings.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    tasks, floor = shuffle_tasks(stored.sparkSession), heavy_key_rows(stored.sparkSession)
     key_hash = F.xxhash64(*keys)
     sizes = stored.groupBy(key_hash).count().where(F.col("count") > floor)
     largest = sizes.orderBy(F.desc("count")).limit(2 * tasks).collect()

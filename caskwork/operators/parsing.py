@@ -5,28 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.operators.joins import estimated_bytes
-
 # One comma and the field after it, starting where the last match ended. Group 2 is the field without its
 # enclosing quotes. Matching stops for good at the first field that is only partly quoted.
 CSV_FIELD_PATTERN = r'\G,("?+)((?<=")(?:[^"]++|"")*+|[^",]*+)\1(?![^,])'
 END_OF_LINE = "\n"
 
-# Spark gives a task at least this much of a file, which in compressed text is seconds of parsing.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-NEGLIGIBLE_BYTES = 256 * 1024
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input of lines or files out to all cores if its own splits would leave most idle.
-
-    An input big enough to occupy the cluster is returned as it is, so this never adds a large shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not NEGLIGIBLE_BYTES < estimated_bytes(scan) < SMALLEST_SPLIT_BYTES * cores / 2:
-        return scan
-    return scan.repartition(cores, *(name for name in ("path", "line_no") if name in scan.columns))
-
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however many later filters mention them.

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskwork.operators.joins import broadcast_if_small
-from caskwork.operators.ordered import block_rows, so_far
+from caskwork.operators.ordered import so_far
+from caskwork.operators.sizing import block_rows
 from caskwork.storage.scratch import materialize
 
 

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.operators.joins import broadcast_if_small, estimated_bytes
+from caskwork.operators.joins import broadcast_if_small
+from caskwork.operators.sizing import estimated_bytes
 
 PIECE_LENGTH = 12
 PAGE_BYTES = 256 * 1024

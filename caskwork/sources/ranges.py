@@ -18,12 +18,12 @@ from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskwork.operators.sizing import heavy_key_rows
 from caskwork.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TIMEOUT_SECONDS = 600
-ROWS_PER_REQUEST = 5_000_000
 
 
 def open_url(url: str) -> BinaryIO:
@@ -64,15 +64,26 @@ class RangeSource:
 
         return slices.mapInArrow(count_batches, "slice_start date, slice_end date, source_count bigint")
 
-    def fetch(
-        self, counted: DataFrame, fields: Sequence[str], rows_per_request: int = ROWS_PER_REQUEST
-    ) -> DataFrame:
-        """The rows of counted slices: their fields as text, bound by position, and their ``slice_start``.
+    def fetch(self, counted: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """The rows of stored, counted slices: their fields as text, bound by position, and their ``slice_start``.
 
-        A slice with more than ``rows_per_request`` rows is fetched day by day so that tasks share it. No
-        request is limited to fewer rows than its whole slice holds.
+        A slice with more than a task's share of the rows is fetched day by day, and what arrives is dealt out
+        again in case most of it is one day's. No request is limited to fewer rows than its whole slice holds.
         """
-
+        tasks = counted.sparkSession.sparkContext.defaultParallelism
+        total, largest = counted.agg(F.sum("source_count"), F.max("source_count")).first()
+        share = max(heavy_key_rows(counted.sparkSession), total // tasks)
+        is_large = F.col("source_count") > share
+
+        whole = counted.where(~is_large).selectExpr("*", "slice_start AS start", "slice_end AS end")
+        rows = self._request(whole.repartition(tasks), fields)
+        if largest <= share:
+            return rows
+        daily = counted.where(is_large).withColumn("start", F.explode(F.sequence("slice_start", "slice_end")))
+        heavy = self._request(daily.withColumn("end", F.col("start")).repartition(tasks), fields)
+        return rows.unionByName(heavy.repartition(tasks))
+
+    def _request(self, ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
         def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             options = (
                 csv.ReadOptions(column_names=list(fields), block_size=8 * 1024 * 1024),
@@ -86,17 +97,10 @@ class RangeSource:
                     for rows in csv.open_csv(response, *options) if response.peek() else ():
                         yield rows.append_column("slice_start", pa.repeat(slice_start, len(rows)))
 
-        is_large = F.col("source_count") > rows_per_request
-        starts = F.when(is_large, F.sequence("slice_start", "slice_end")).otherwise(F.array("slice_start"))
-        end = F.when(is_large, F.col("start")).otherwise(F.col("slice_end"))
         # Asking for one row more than was counted reveals rows that the source gained in between.
-        limit = F.col("source_count") + 1
-        requests = counted.withColumn("start", F.explode(starts)).select(
-            "slice_start", "start", end.alias("end"), limit.alias("limit")
-        )
-        spread = requests.repartition(counted.sparkSession.sparkContext.defaultParallelism, "start")
+        requests = ranges.select("slice_start", "start", "end", (F.col("source_count") + 1).alias("limit"))
         columns = ", ".join(f"{name} string" for name in fields)
-        return spread.mapInArrow(fetch_batches, f"{columns}, slice_start date")
+        return requests.mapInArrow(fetch_batches, f"{columns}, slice_start date")
 
     def _open(self, template: str, **parameters) -> BinaryIO:
         return self.opener(template.format(address=self.address.rstrip("/"), **parameters))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskwork.operators.parsing import spread
+from caskwork.operators.sizing import spread
 from caskwork.schemas import TABLES
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.operators.joins import join_null_safe
-from caskwork.operators.ordered import block_rows
+from caskwork.operators.sizing import block_rows, shuffle_tasks
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 
@@ -30,7 +30,7 @@ def balanced(rows: DataFrame, partition_by: str, sizes: Mapping) -> DataFrame:
     This also evens out rows that compress too well for their shuffled bytes to look like much.
     """
     total = sum(sizes.values())
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / ROWS_PER_TASK))
+    tasks = max(shuffle_tasks(rows.sparkSession), math.ceil(total / ROWS_PER_TASK))
     share = max(block_rows(rows), total // (4 * tasks))
     pieces = [F.lit(item) for value, size in sizes.items() if size > share for item in (value, math.ceil(size / share))]
     if not pieces:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskwork.operators.parsing import spread
+from caskwork.operators.sizing import spread
 from caskwork.schemas import TABLES
 from caskwork.sources.archives import read_downloads
 from caskwork.sources.text import read_lines

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from caskwork.operators.ordered import BLOCK_ROWS_SETTING, HEAVY_KEY_ROWS_SETTING
+from caskwork.operators.sizing import BLOCK_ROWS_SETTING, HEAVY_KEY_ROWS_SETTING
 from caskwork.schemas import TABLES
 from caskwork.session import build_session
 from tests.support.awkward import awkward_tables

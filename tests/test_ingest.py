@@ -111,10 +111,10 @@ def test_slices_cover_the_range_once(spark, tmp_path, slice_days, counts):
     assert_same_rows(tables.read("extract").select("address"), [('1 "High",\nSt',)] * 14)
 
 
-def test_a_large_slice_is_fetched_day_by_day(spark):
+def test_a_large_slice_is_fetched_day_by_day(strained):
     source = endpoint()
-    counted = source.count(day_slices(spark, datetime.date(2020, 1, 1), datetime.date(2020, 1, 9), 30))
-    rows = source.fetch(counted, SALES_FIELDS, rows_per_request=5).selectExpr("sale_date", "spark_partition_id()")
+    counted = source.count(day_slices(strained, datetime.date(2020, 1, 1), datetime.date(2020, 1, 9), 30))
+    rows = source.fetch(counted, SALES_FIELDS).selectExpr("sale_date", "spark_partition_id()")
     days, tasks = zip(*rows_of(rows))
     assert sorted(days) == sorted([f"2020-01-0{day}" for day in range(1, 8)] * 2)
     assert len(set(tasks)) > 1
