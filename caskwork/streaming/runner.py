@@ -9,6 +9,7 @@ from caskwork.operators.sizing import spread
 from caskwork.schemas import TABLES
 from caskwork.sources.archives import read_downloads
 from caskwork.sources.text import read_lines
+from caskwork.storage import files
 from caskwork.storage.scratch import short_lived_scratch
 from caskwork.storage.table_set import TableSet
 
@@ -58,6 +59,9 @@ def run_batches(
     replays after a stop is recognized and not applied twice.
     """
     tables = TableSet(stream.sparkSession, destination)
+    checkpoint = f"{tables.folder}/_checkpoint"
+    if "last_batch" in tables.notes and not files.exists(stream.sparkSession, checkpoint):
+        raise ValueError(f"{checkpoint} is gone, so new batches could not be told from those already applied")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= tables.notes.get("last_batch", -1):
@@ -71,7 +75,7 @@ def run_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
-    writer.start(checkpointLocation=f"{destination.rstrip('/')}/_checkpoint").awaitTermination()
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
     if "last_batch" not in tables.notes:
         # Nothing has arrived yet; an empty batch gives readers empty tables rather than none.
         apply(stream.sparkSession.createDataFrame([], stream.schema), tables)

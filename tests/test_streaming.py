@@ -2,6 +2,7 @@
 
 import datetime
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,7 +13,7 @@ from caskwork.storage.table_set import TableSet
 from caskwork.streaming import queries, quotes, sales
 from caskwork.streaming import sql as streaming_sql
 from caskwork.streaming.runner import read_arrivals, watch_folder
-from tests.support.builders import numbered, quote_line, read_rows, write_table
+from tests.support.builders import HEADER, csv_line, numbered, quote_line, read_rows, sale, write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import BRUTE_FORCE, run_sql
 from tests.support.faults import stop_after_publish, stop_before_publish
@@ -81,3 +82,35 @@ def test_a_folder_in_which_nothing_has_arrived_gives_empty_tables(spark, tmp_pat
     (tmp_path / "in").mkdir()
     assert sales.keep_category_counts(watch_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/counts").isEmpty()
     assert sales.keep_importing_downloads(watch_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/sales").isEmpty()
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    destination = f"{tmp_path}/counts"
+
+    def deliver(batch_no):
+        draft = tmp_path / "draft.csv"
+        draft.write_text(f"{HEADER}\n{csv_line(sale())}\n")
+        draft.rename(tmp_path / f"in/{batch_no}.csv")
+        deadline = time.monotonic() + 120
+        while TableSet(spark, destination).notes.get("last_batch") != batch_no:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(sales.keep_category_counts, watch_folder(spark, f"{tmp_path}/in"), destination, "1 second")
+        try:
+            deliver(0)
+            deliver(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert_same_rows(job.result(), [("RUM", 2)])
+
+
+def test_tables_whose_checkpoint_is_gone_are_not_resumed(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    tables.notes["last_batch"] = 3
+    tables.publish()
+    with pytest.raises(ValueError, match="_checkpoint is gone"):
+        sales.keep_category_counts(watch_folder(spark, str(tmp_path)), str(tmp_path))
