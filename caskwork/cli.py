@@ -188,11 +188,13 @@ def import_range(spark: SparkSession, args: Arguments) -> None:
     DESTINATION,
     *DAY_RANGE,
     option("--slice-days", "days per request (default: %(default)s)", type=int, default=30),
+    option("--count-url", "count request (default: %(default)s)", default=RangeSource.count_template),
+    option("--rows-url", "rows request (default: %(default)s)", default=RangeSource.rows_template),
     option("--land", "also replace the range's days in the sales table", action="store_true"),
 )
 def extract_range(spark: SparkSession, args: Arguments) -> None:
     """Backfill a range of days from an endpoint in slices, reconciling each slice's row count."""
-    source = RangeSource(args.address)
+    source = RangeSource(args.address, count_template=args.count_url, rows_template=args.rows_url)
     tables = date_ranges.extract_range(spark, source, args.start, args.end, args.slice_days, args.destination)
     if args.land:
         extracted = tables.read("extract").drop("slice_start")

@@ -27,7 +27,7 @@ TIMEOUT_SECONDS = 600
 
 
 def open_url(url: str) -> BinaryIO:
-    """The body of an HTTP response."""
+    """The body of the response to a URL."""
     return urlopen(url, timeout=TIMEOUT_SECONDS)
 
 

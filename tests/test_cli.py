@@ -132,6 +132,16 @@ def test_repaired_records_are_written_without_a_header(spark, run, tmp_path):
     assert lines_in(tmp_path / "continued") == ["a,b,c", '1,"xy",2', "3,p,4", "9,q,10"]
 
 
+def test_a_range_is_extracted_from_urls_and_landed_by_day(spark, run, tmp_path):
+    for day, rows in {"2020-01-02": SALES[:2], "2020-01-03": SALES[2:5]}.items():
+        (tmp_path / f"{day}.count").write_text(f'"count"\n"{len(rows)}"\n')
+        (tmp_path / f"{day}.rows").write_text("\n".join([HEADER, *map(csv_line, rows)]))
+    urls = "--count-url {address}/{start}.count --rows-url {address}/{start}.rows"
+    run(f"extract-range file://@ @out --start 2020-01-02 --end 2020-01-03 --slice-days 1 --land {urls}")
+    landed = TableSet(spark, f"{tmp_path}/out").read("sales").selectExpr("invoice_item_number", "day(sale_day)")
+    assert_same_rows(landed, [("I1", 2), ("I2", 2), ("I3", 3), ("I4", 3), ("I5", 3)])
+
+
 def test_downloads_become_a_crime_table_and_a_finished_study(spark, run, tmp_path):
     (tmp_path / "crime/2020").mkdir(parents=True)
     workbook = workbook_of([["Veldora", "Ashby", 200, 10]])
