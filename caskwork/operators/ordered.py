@@ -82,7 +82,9 @@ def trailing_max(
     home, furthest = F.expr(f"position div {size}"), F.expr(f"(position + {reach}) div {size}")
     numbered = _running_total_in_blocks(heavy, F.lit(1), keys, order, "position")
     padded = numbered.withColumn(BLOCK, F.explode(F.sequence(home, furthest)))
-    framed = padded.withColumns(maxima(Window.partitionBy(*keys, BLOCK).orderBy("position")))
+    # A heavy key's rows compress so well that adaptive execution would merge its blocks back into few tasks.
+    dealt = padded.repartition(shuffle_tasks(stored.sparkSession), *keys, BLOCK)
+    framed = dealt.withColumns(maxima(Window.partitionBy(*keys, BLOCK).orderBy("position")))
     return result.unionByName(framed.where(F.col(BLOCK) == home).drop(BLOCK))
 
 

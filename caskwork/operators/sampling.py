@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caskwork.operators.joins import broadcast_if_small
 from caskwork.operators.ordered import so_far
-from caskwork.operators.sizing import block_rows
+from caskwork.operators.sizing import block_rows, shuffle_tasks
 from caskwork.storage.scratch import materialize
 
 
@@ -54,9 +54,9 @@ def _each_copy(counted: DataFrame, block: int) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(block)))
     )
     last = F.least("_copies", F.col("_first") + (block - 1))
-    return few.unionByName(many.repartition(*many.columns)).withColumn(
-        "_copy", F.explode(F.sequence("_first", last))
-    )
+    # The task count is fixed because these few rows give adaptive execution no hint of what they expand to.
+    dealt = many.repartition(shuffle_tasks(counted.sparkSession), *many.columns)
+    return few.unionByName(dealt).withColumn("_copy", F.explode(F.sequence("_first", last)))
 
 
 def _null_marked(column: str) -> Column:
