@@ -12,7 +12,7 @@ HOME_STATE = "Veldora"
 
 def crime_text_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the crime text into typed columns, turning bad fields into nulls."""
-    return text.parse_crime_lines(read_table(spark, data_dir, "crime_csv_lines"))
+    return text.parse_crime_lines(read_to_parse(spark, data_dir, "crime_csv_lines"))
 
 
 def crime_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
