@@ -52,9 +52,10 @@ class RangeSource:
 
     def count(self, slices: DataFrame) -> DataFrame:
         """Add the ``source_count`` that the endpoint reports for each slice."""
+        request_count = self._requester(self.count_template)
 
         def ask(start: datetime.date, end: datetime.date) -> int:
-            with self._open(self.count_template, start=start, end=end) as response:
+            with request_count(start=start, end=end) as response:
                 return int(response.read().split()[-1].strip(b'"'))
 
         def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +85,8 @@ class RangeSource:
         return rows.unionByName(heavy.repartition(tasks))
 
     def _request(self, ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
+        request_rows = self._requester(self.rows_template)
+
         def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             options = (
                 csv.ReadOptions(column_names=list(fields), block_size=8 * 1024 * 1024),
@@ -92,7 +95,7 @@ class RangeSource:
             )
             for request in (row for batch in batches for row in batch.to_pylist()):
                 slice_start = pa.scalar(request.pop("slice_start"))
-                with io.BufferedReader(self._open(self.rows_template, **request)) as response:
+                with io.BufferedReader(request_rows(**request)) as response:
                     response.readline()
                     for rows in csv.open_csv(response, *options) if response.peek() else ():
                         yield rows.append_column("slice_start", pa.repeat(slice_start, len(rows)))
@@ -102,5 +105,7 @@ class RangeSource:
         columns = ", ".join(f"{name} string" for name in fields)
         return requests.mapInArrow(fetch_batches, f"{columns}, slice_start date")
 
-    def _open(self, template: str, **parameters) -> BinaryIO:
-        return self.opener(template.format(address=self.address.rstrip("/"), **parameters))
+    def _requester(self, template: str) -> Callable[..., BinaryIO]:
+        """A function for tasks to call. It leaves out ``self``, whose class needs modules that workers lack."""
+        opener, address = self.opener, self.address.rstrip("/")
+        return lambda **parameters: opener(template.format(address=address, **parameters))

@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -11,14 +12,16 @@ from tests.support.builders import write_table
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import this package from their folder, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
