@@ -64,16 +64,28 @@ def create_application_folder(spark: SparkSession, prefix: str) -> str:
     return folder
 
 
+class OwnFolder:
+    """A uniquely named folder for this run to fill, which it may therefore also remove."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self._spark, self.path = spark, unique_path(prefix)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Create a uniquely named folder that is removed when the block ends."""
-    folder = unique_path(prefix)
-    file_system, location = _locate(spark, folder)
+    folder = OwnFolder(spark, prefix)
+    file_system, location = _locate(spark, folder.path)
     file_system.mkdirs(location)
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def _locate(spark: SparkSession, path: str):

@@ -8,18 +8,22 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.storage import files
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_materialized: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet in this application's scratch folder."""
-    return files.unique_path(f"{_step_folder.get() or _application_folder(spark)}/{purpose}-")
+    return files.unique_path(_prefix(spark, purpose))
 
 
 @contextmanager
@@ -37,11 +41,35 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and return them as a Parquet scan.
 
     This cuts the lineage, lets several consumers share the work, and gives the optimizer their true size.
+    Nothing needs the job's shuffle files afterwards, so they are released at once.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.OwnFolder(spark, _prefix(spark, purpose))
+    with _releasing_shuffle_files(spark):
+        rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in stored:
+        _materialized.pop(table).remove()
+
+
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _prefix(spark: SparkSession, purpose: str) -> str:
+    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-"
 
 
 def _application_folder(spark: SparkSession) -> str:
