@@ -22,6 +22,8 @@ SYMBOL_PATTERN = "[#*$%&|<>]"
 PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits and sentence punctuation. White space, plain letters and "anything else" are classes too.
 RARER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?¡¿…'"()\p{Pd}\p{Pi}\p{Pf}]""")
+# Most documents have no digit, yet a date or a telephone number is no flaw. So references allow this share.
+DIGIT_CLASS, LEAST_DIGIT_SHARE = 1, 0.01
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -62,7 +64,8 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Lan
     long_enough = texts.where(F.length("text") >= max(1, rules.min_chars_to_compare))
     shares = evaluate_once(long_enough, shares=_shares(_char_counts(F.col("text"))))
     # An exact median keeps a count per distinct value, so rounding bounds its memory.
-    medians = (F.median(F.round(F.col("shares")[at], 3)) for at in range(len(RARER_CLASSES) + 3))
+    medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(len(RARER_CLASSES) + 3)]
+    medians[DIGIT_CLASS] = F.greatest(medians[DIGIT_CLASS], F.lit(LEAST_DIGIT_SHARE))
     chars = shares.rollup("lang").agg(
         (F.grouping("lang") == 1).alias("is_corpus"), F.count("*").alias("docs"), F.array(*medians).alias("medians")
     )
