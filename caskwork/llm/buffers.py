@@ -26,6 +26,30 @@ class Words(NamedTuple):
     offsets: np.ndarray  # text i has the words from offsets[i] up to offsets[i + 1]
 
 
+class Groups:
+    """The positions of an array grouped by their value. ``keys`` has the distinct values in ascending order."""
+
+    def __init__(self, values: np.ndarray):
+        self._order = np.argsort(values)
+        ordered = values[self._order]
+        self._starts = run_starts(ordered)
+        self.keys, self.sizes = ordered[self._starts], np.diff(self._starts, append=len(values))
+
+    def reduce(self, operation: np.ufunc, by_position: np.ndarray) -> np.ndarray:
+        """One aggregate per group."""
+        return operation.reduceat(by_position[self._order], self._starts)
+
+    def expand(self, by_group: np.ndarray) -> np.ndarray:
+        """Give every position the value of its group."""
+        by_position = np.empty(len(self._order), by_group.dtype)
+        by_position[self._order] = np.repeat(by_group, self.sizes)
+        return by_position
+
+    def numbers(self) -> np.ndarray:
+        """For every position, the number of smaller distinct values."""
+        return self.expand(np.arange(len(self.keys)))
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slice batches so that each has about ``chunk_bytes`` in a column; a longer value stays whole."""
     for batch in batches:

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskwork.llm import mixing, packing, quality, settings, sharding, simhash, topk
-from caskwork.llm.documents import keyed_texts
+from caskwork.llm import language_model, mixing, packing, quality, settings, sharding, simhash, topk
+from caskwork.llm.documents import keyed_texts, word_count, words
+from caskwork.llm.line_dedup import remove_repeated_lines
+from caskwork.llm.passage_dedup import remove_repeated_passages
+from caskwork.llm.suffix_dedup import remove_repeated_bytes
+from caskwork.operators.parsing import evaluate_once
 from caskwork.operators.sizing import spread
 from caskwork.sources.tables import table_path
 
@@ -30,6 +34,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that equal or resemble an earlier line."""
+    return remove_repeated_lines(read_documents(spark, data_dir), settings.LINE_MAX_EDITS)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each query embedding, the other embeddings with the highest inner products."""
     embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
@@ -38,6 +47,30 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_inner_products(vectors, asked, settings.NEIGHBOURS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of all documents outside one held-out fold."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % settings.FOLDS).eqNullSafe(settings.HELD_OUT_FOLD)
+    model = language_model.train_model(docs.where(~held_out), settings.NGRAM_ORDER)
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier document, and a digest of the others."""
+    cut = remove_repeated_bytes(read_documents(spark, data_dir), settings.REPEAT_BYTES)
+    n_bytes = F.octet_length("text").cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if there were one more."""
     content = F.col("text").cast("binary")
@@ -56,6 +89,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(read_documents(spark, data_dir))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier document, and a digest of the others."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir), settings.PASSAGE_WORDS)
+    cut = evaluate_once(cut, kept_words=words("kept"))
+    n_words = F.when(F.size("spans") > 0, word_count("text")).otherwise(F.size("kept_words"))
+    return cut.withColumn("n_words", n_words).select(
+        "doc_id",
+        "n_words",
+        (F.col("n_words") - F.size("kept_words")).alias("n_removed"),
+        F.sha2(F.concat_ws(" ", "kept_words"), 256).alias("kept_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near duplicates."""
     docs = read_documents(spark, data_dir)
