@@ -15,6 +15,7 @@ from caskwork.plans.crime import downloads as crime_downloads
 from caskwork.plans.crime.sheets import MULTI_STATE_FROM_YEAR
 from caskwork.plans.crime.text import parse_crime_lines
 from caskwork.plans.ingest import bulk, corrections, date_ranges, exports, feeds
+from caskwork.plans.ingest.sales_table import read_imported_sales
 from caskwork.plans.quotes import drawdown, loading
 from caskwork.plans.sales import categories, consumption, enrichment
 from caskwork.plans.sales import lines as sales_lines
@@ -22,10 +23,12 @@ from caskwork.plans.sales.strengths import read_lookup
 from caskwork.plans.study import rates, run
 from caskwork.schemas import ENRICHED_FIELDS, TABLES
 from caskwork.session import build_session
-from caskwork.sources.archives import read_downloads, read_zipped_lines
+from caskwork.sources.archives import read_zipped_lines
+from caskwork.sources.downloads import read_downloads
 from caskwork.sources.ranges import RangeSource
-from caskwork.sources.text import read_lines
+from caskwork.sources.text import read_lines, scan_lines
 from caskwork.storage import files
+from caskwork.storage.table_set import TableSet
 from caskwork.streaming import quotes as quote_streams
 from caskwork.streaming import sales as sales_streams
 from caskwork.streaming.runner import read_arrivals, watch_folder
@@ -51,6 +54,7 @@ def command(*options: Option) -> Callable:
 
 
 INPUTS = option("inputs", "files or folders to read", nargs="+")
+SALES_INPUTS = option("inputs", "files or folders to read, or one importer's destination", nargs="+")
 OUTPUT = option("output", "folder to create; it must not exist")
 OUTPUT_PREFIX = option("output", "start of the output folder's path; a unique suffix is added and printed")
 DESTINATION = option("destination", "folder of the stored tables")
@@ -71,7 +75,7 @@ DAY_RANGE = (
     option("--end", "last day, included", required=True),
 )
 ENRICHED_INPUT = (
-    option("--lookup", "the inputs are raw sales CSV, to enrich with this strength file"),
+    option("--lookup", "the inputs are raw or imported sales, to enrich with this strength file"),
     option("--legacy", "the inputs are enriched sales in the older unquoted format", action="store_true"),
     HEADER,
     NORMALIZE,
@@ -93,27 +97,27 @@ WATCH_OPTIONS = (
 )
 
 
-@command(INPUTS, OUTPUT_PREFIX, HEADER, ORDERED, ON_BAD_LINE)
+@command(SALES_INPUTS, OUTPUT_PREFIX, HEADER, ORDERED, ON_BAD_LINE)
 def count_categories(spark: SparkSession, args: Arguments) -> None:
-    """Count sales CSV lines per category, as tab-separated text."""
-    lines = read_lines(spark, args.inputs)
+    """Count sales lines per category, as tab-separated text."""
+    lines = _sales_input(spark, args.inputs)
     print(categories.run_category_counts(lines, args.output, args.on_error, args.header, args.ordered))
 
 
-@command(INPUTS, OUTPUT_PREFIX, LOOKUP, HEADER, NORMALIZE, ON_BAD_LINE)
+@command(SALES_INPUTS, OUTPUT_PREFIX, LOOKUP, HEADER, NORMALIZE, ON_BAD_LINE)
 def enrich_sales(spark: SparkSession, args: Arguments) -> None:
-    """Give sales CSV lines their pure alcohol, as five-column CSV."""
-    lines, lookup = read_lines(spark, args.inputs), read_lookup(spark, args.lookup)
+    """Give sales lines their pure alcohol, as five-column CSV."""
+    lines, lookup = _sales_input(spark, args.inputs), read_lookup(spark, args.lookup)
     print(enrichment.run_enrichment(lines, lookup, args.output, args.on_error, args.header, args.normalize_keys))
 
 
-@command(INPUTS, OUTPUT, *ENRICHED_INPUT)
+@command(SALES_INPUTS, OUTPUT, *ENRICHED_INPUT)
 def daily_consumption(spark: SparkSession, args: Arguments) -> None:
     """Total the alcohol of enriched sales per date and city, as CSV."""
     consumption.run_daily_consumption(_enriched_sales(spark, args), args.output)
 
 
-@command(INPUTS, OUTPUT, option("--crime", "crime text files", nargs="+", required=True), *ENRICHED_INPUT)
+@command(SALES_INPUTS, OUTPUT, option("--crime", "crime text files", nargs="+", required=True), *ENRICHED_INPUT)
 def city_year_rates(spark: SparkSession, args: Arguments) -> None:
     """Put each city's yearly alcohol per head, from enriched sales, beside its crime rates, as CSV."""
     rates.run_rates(_enriched_sales(spark, args), parse_crime_lines(read_lines(spark, args.crime)), args.output)
@@ -122,7 +126,7 @@ def city_year_rates(spark: SparkSession, args: Arguments) -> None:
 @command(INPUTS, OUTPUT, FRAME, ORDERED, ON_BAD_LINE)
 def rolling_drawdown(spark: SparkSession, args: Arguments) -> None:
     """Give each JSON quote's fall from its symbol's recent peak, as tab-separated text."""
-    drawdown.run_rolling(read_lines(spark, args.inputs), args.output, args.n, args.on_error, args.ordered)
+    drawdown.run_rolling(scan_lines(spark, args.inputs), args.output, args.n, args.on_error, args.ordered)
 
 
 @command(INPUTS, OUTPUT, HEADER)
@@ -172,9 +176,10 @@ def unpack_archives(spark: SparkSession, args: Arguments) -> None:
 
 @command(INPUTS, DESTINATION)
 def import_sales(spark: SparkSession, args: Arguments) -> None:
-    """Land bulk sales downloads, zipped or plain, that have not been landed yet."""
+    """Land bulk sales downloads, zipped or plain, that are new or have changed."""
     tables = bulk.import_downloads(read_downloads(spark, args.inputs), args.destination)
-    print(f"{tables.read('ledger', ['damaged']).count()} damaged downloads in the ledger")
+    outcomes = dict(tables.read_last_write("attempts").groupBy("status").count().collect())
+    print(f"{outcomes.get('loaded', 0)} loaded and {outcomes.get('damaged', 0)} damaged downloads")
 
 
 @command(option("inputs", "Parquet files or folders of portal rows", nargs="+"), DESTINATION, *DAY_RANGE)
@@ -344,11 +349,22 @@ def dispatch(argv: Sequence[str]) -> None:
     args.function(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _sales_input(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The sales table if the input is an importer's destination, else the lines of the text files."""
+    if not any(TableSet.exists_at(spark, path) for path in paths):
+        return scan_lines(spark, paths)
+    if len(paths) > 1:
+        raise ValueError("an importer's destination must be the only input")
+    return read_imported_sales(spark, paths[0])
+
+
 def _enriched_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     files.require_new(spark, args.output)
     if args.legacy:
         return enrichment.read_legacy_enriched(spark, args.inputs)
-    lines = read_lines(spark, args.inputs)
+    lines = _sales_input(spark, args.inputs)
+    if not args.lookup and "line" not in lines.columns:
+        raise ValueError("imported sales need --lookup to be enriched")
     if not args.lookup:
         return enrichment.parse_enriched(lines)
     checked = enrichment.enrich_csv(lines, read_lookup(spark, args.lookup), args.header, args.normalize_keys)

@@ -10,17 +10,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from caskwork.operators.joins import join_summary
 from caskwork.operators.sizing import block_rows, heavy_key_rows, shuffle_tasks
 from caskwork.storage.scratch import materialize
 
 BLOCK = "_block"
 LONGEST_PLAIN_FRAME = 32
+FEW_BLOCKS = 64
+# Column metadata by which a source promises that its positions skip no number.
+GAPLESS = {"gapless": True}
 
 
-def with_blocks(rows: DataFrame, position: str) -> DataFrame:
-    """Add the block number of rows that have a whole-number position, such as a line number."""
+def with_blocks(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Add the block number of rows that have a whole-number position in their key, such as a line number.
+
+    A block is a fixed range of positions. Where a key's positions skip so far that it has many blocks and they
+    are mostly empty, neighbouring ones are merged until they hold a block's worth of rows.
+    """
+    size = block_rows(rows)
+    blocked = rows.withColumn(BLOCK, F.expr(f"{position} div {size}"))
+    is_gapless = rows.schema[position].metadata == GAPLESS
+    if not is_gapless and (blocked.agg(F.max(BLOCK) - F.min(BLOCK)).first()[0] or 0) > FEW_BLOCKS:
+        blocked = _merge_sparse_blocks(blocked, keys, size)
     # A join on the block would add this filter to only one of its sides, which could then not share a shuffle.
-    return rows.withColumn(BLOCK, F.expr(f"{position} div {block_rows(rows)}")).where(F.isnotnull(BLOCK))
+    return blocked.where(F.isnotnull(BLOCK))
 
 
 def so_far(
@@ -34,7 +47,7 @@ def so_far(
 def forward_fill(rows: DataFrame, column: str, keys: Sequence[str], position: str) -> DataFrame:
     """Replace nulls in a column by its last non-null value at an earlier position of the same key."""
     block_keys = [*keys, BLOCK]
-    blocked = with_blocks(rows, position)
+    blocked = with_blocks(rows, keys, position)
     closing = blocked.groupBy(*block_keys).agg(
         F.max_by(column, F.when(F.isnotnull(column), F.col(position))).alias(column)
     )
@@ -120,6 +133,19 @@ def split_heavy_keys(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return stored.where(~is_heavy), stored.where(is_heavy)
 
 
+def _merge_sparse_blocks(blocked: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    sizes = materialize(blocked.groupBy(*keys, BLOCK).agg(F.count("*").alias("_rows")), "block-sizes")
+    is_sparse = (F.count("*") > FEW_BLOCKS) & (F.avg("_rows") < size / 2)
+    sparse = sizes.groupBy(*keys).agg(is_sparse.alias("_sparse")).where("_sparse")
+    if sparse.isEmpty():
+        return blocked
+    thin = materialize(join_summary(sizes, sparse, keys, "left_semi"), "sparse-blocks")
+    totals = running_total(thin, F.col("_rows"), keys, [BLOCK], "_total")
+    merged = materialize(totals.select(*keys, BLOCK, F.expr(f"_total div {size} AS _merged")), "merged-blocks")
+    joined = join_summary(blocked, merged, [*keys, BLOCK], "left")
+    return joined.withColumn(BLOCK, F.coalesce("_merged", BLOCK)).drop("_merged")
+
+
 def _running_total_in_blocks(
     stored: DataFrame, weight: Column, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
@@ -130,7 +156,8 @@ def _running_total_in_blocks(
     ordered = materialize(ranged.sortWithinPartitions(*sort_order).withColumn("_serial", serial), "sorted-rows")
 
     # As a struct, a null key matches itself in the join.
-    blocked = with_blocks(ordered, "_serial").withColumn("_key", F.struct(*keys))
+    blocked = with_blocks(ordered.withMetadata("_serial", GAPLESS), keys, "_serial")
+    blocked = blocked.withColumn("_key", F.struct(*keys))
     block_keys = ["_key", BLOCK]
     totals = blocked.groupBy(*block_keys).agg(F.sum(weight).alias("_total"))
     earlier = F.sum("_total").over(so_far(["_key"], [BLOCK])) - F.col("_total")

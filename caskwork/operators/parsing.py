@@ -46,4 +46,5 @@ def shape_fault(min_fields: int, max_fields: int | None = None) -> Column:
 
 def skip_header(lines: DataFrame, header: bool = True) -> DataFrame:
     """Drop each file's first line, whatever it holds, if the files have headers."""
-    return lines.where(F.col("line_no") != 0) if header else lines
+    place = [name for name in ("split_start", "line_no") if name in lines.columns]
+    return lines.where(" OR ".join(f"{name} != 0" for name in place)) if header else lines

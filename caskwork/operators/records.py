@@ -63,7 +63,7 @@ def count_marks(lines: DataFrame, header: bool) -> DataFrame:
     """Add each line's block, its quotes, and its unquoted commas if it starts outside or inside quotes."""
     from_outside = occurrences(F.regexp_replace("line", r'"[^"]*+"?', ""), ",")
     return (
-        with_blocks(skip_header(lines.select("path", "line_no", "line"), header), "line_no")
+        with_blocks(skip_header(lines.select("path", "line_no", "line"), header), ["path"], "line_no")
         .withColumns({"quotes": occurrences("line", '"'), "commas_from_outside": from_outside})
         .withColumn("commas_from_inside", occurrences("line", ",") - F.col("commas_from_outside"))
     )

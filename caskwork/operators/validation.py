@@ -1,7 +1,7 @@
 """What becomes of input lines that a job cannot use.
 
 The functions here take *checked* lines: ``path``, ``line_no``, ``line``, any parsed columns, and a
-``reason`` that is null for a good line.
+``reason`` that is null for a good line. Lines from ``scan_lines`` also have their ``split_start``.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskwork.sources.text import with_file_line_numbers
 from caskwork.storage.scratch import materialize
 
 ERROR_MODES = ("fail", "drop")
@@ -20,36 +21,41 @@ def accepted(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checked.where(F.isnull("reason")).select(*columns)
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The place, text and reason of each bad line."""
-    return checked.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+def separate(checked: DataFrame, columns: Sequence[str], counted: bool = False) -> tuple[DataFrame, DataFrame]:
+    """From a single pass over the text: ``accepted``, and the place, text and reason of each bad line.
 
-
-def separate(checked: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Return ``accepted`` and ``rejected`` from a single pass over the text.
-
-    Only the wanted columns are staged, and the text only of bad lines.
+    Only the wanted columns are staged, and the text only of bad lines. If ``counted``, equal good lines are
+    staged and returned as one row with their ``count``.
     """
-    reject = F.when(F.isnotnull("reason"), F.struct(*REJECT_COLUMNS))
-    staged = materialize(checked.select(*columns, reject.alias("reject")), "checked-lines")
-    return staged.where("reject IS NULL").drop("reject"), staged.where("reject IS NOT NULL").select("reject.*")
+    splits = [name for name in checked.columns if name == "split_start"]
+    reject = F.when(F.isnotnull("reason"), F.struct(*REJECT_COLUMNS, *splits))
+    rows = checked.select(*columns, reject.alias("reject"))
+    staged = materialize(rows.groupBy(*rows.columns).count() if counted else rows, "checked-lines")
+    good, bad = staged.where("reject IS NULL").drop("reject"), staged.where("reject IS NOT NULL").select("reject.*")
+    if splits:
+        bad = with_file_line_numbers(bad.withMetadata("split_start", checked.schema["split_start"].metadata))
+    return good, bad
 
 
 def fail_on_reject(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of all lines, in a plan that fails at a bad line and says where it is."""
-    complaint = F.raise_error(F.format_string("%s at line %d of %s", "reason", "line_no", "path"))
+    split_start = F.col("split_start") if "split_start" in checked.columns else F.lit(0)
+    counted_from = F.when(split_start > 0, F.format_string("the lines that begin after byte %d", split_start))
+    place = F.concat_ws(" of ", F.concat(F.lit("line "), F.col("line_no").cast("string")), counted_from, "path")
+    complaint = F.raise_error(F.format_string("%s at %s", "reason", place))
     row = F.when(F.isnull("reason"), F.struct(*columns)).otherwise(complaint)
     # As the input of a generator, the check runs before any later filter could discard the line.
     return checked.select(F.inline(F.array(row)))
 
 
-def screen(checked: DataFrame, columns: Sequence[str], on_error: str, rejects: str) -> DataFrame:
+def screen(checked: DataFrame, columns: Sequence[str], on_error: str, rejects: str, counted: bool = False) -> DataFrame:
     """The good lines. Bad ones fail the job (``"fail"``) or go to the new folder ``rejects`` (``"drop"``)."""
     if on_error not in ERROR_MODES:
         raise ValueError(f"on_error must be one of {ERROR_MODES}, not {on_error!r}")
     if on_error == "fail":
-        return fail_on_reject(checked, columns)
-    good, bad = separate(checked, columns)
+        good = fail_on_reject(checked, columns)
+        return good.groupBy(*columns).count() if counted else good
+    good, bad = separate(checked, columns, counted)
     bad.write.parquet(rejects)
     return good
 

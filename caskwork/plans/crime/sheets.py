@@ -87,16 +87,17 @@ def load_editions(
 
 
 def edition_changes(rows: DataFrame, state: str, cutoff_year: int = MULTI_STATE_FROM_YEAR) -> DataFrame:
-    """The towns that a year's latest edition 'added', 'removed' or 'revised' compared with its first."""
+    """The towns that a year's latest edition 'added', 'removed' or 'revised' compared with the one it replaces."""
     towns = state_rows(rows, state, cutoff_year).where("is_town")
     figures = materialize(towns.select("year", "edition", "city", *CRIME_NUMBERS), "editions")
-    bounds = figures.groupBy("year").agg(F.min("edition").alias("first"), F.max("edition").alias("latest"))
-    before, after = F.bool_or("in_first"), F.bool_or("in_latest")
-    differs = F.bool_or(F.col("in_first") != F.col("in_latest"))
+    editions = F.sort_array(F.collect_set("edition"), asc=False)
+    bounds = figures.groupBy("year").agg(F.get(editions, 1).alias("prior"), F.get(editions, 0).alias("latest"))
+    before, after = F.bool_or("in_prior"), F.bool_or("in_latest")
+    differs = F.bool_or(F.col("in_prior") != F.col("in_latest"))
     return (
-        join_summary(figures, bounds.where("first < latest"), ["year"])
+        join_summary(figures, bounds.where("prior IS NOT NULL"), ["year"])
         .groupBy("year", "city", *CRIME_NUMBERS)
-        .agg(F.expr("bool_or(edition = first) AS in_first"), F.expr("bool_or(edition = latest) AS in_latest"))
+        .agg(F.expr("bool_or(edition = prior) AS in_prior"), F.expr("bool_or(edition = latest) AS in_latest"))
         .groupBy("year", "city")
         .agg(F.when(differs, F.when(~before, "added").when(~after, "removed").otherwise("revised")).alias("change"))
         .where("change IS NOT NULL")

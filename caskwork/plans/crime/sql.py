@@ -62,12 +62,13 @@ SELECT * EXCLUDE (path, row_no) FROM ({HOME_STATE_TOWNS}) QUALIFY edition = max(
 CRIME_EDITION_CHANGES = f"""
 WITH towns AS (
     SELECT year, edition, city, list_sort(list(DISTINCT [{", ".join(CRIME_NUMBERS)}]::varchar)) AS figures,
-           min(edition) OVER (PARTITION BY year) AS earliest, max(edition) OVER (PARTITION BY year) AS latest
+           dense_rank() OVER (PARTITION BY year ORDER BY edition DESC) AS age,
+           edition > min(edition) OVER (PARTITION BY year) AS replaces_one
     FROM ({HOME_STATE_TOWNS}) GROUP BY 1, 2, 3
 )
 SELECT year, city, CASE WHEN a.figures IS NULL THEN 'added' WHEN b.figures IS NULL THEN 'removed'
                    ELSE 'revised' END AS change
-FROM (FROM towns WHERE edition = earliest) a FULL JOIN (FROM towns WHERE edition = latest) b USING (year, city)
+FROM (FROM towns WHERE age = 2) a FULL JOIN (FROM towns WHERE age = 1 AND replaces_one) b USING (year, city)
 WHERE a.figures IS DISTINCT FROM b.figures
 """
 

@@ -3,60 +3,86 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskwork.functions.dates import sale_day
 from caskwork.operators.joins import broadcast_if_small
 from caskwork.operators.parsing import shape_fault
-from caskwork.plans.sales.lines import FIELD_COUNT, split_sales
+from caskwork.plans.ingest.date_ranges import is_range_loaded
+from caskwork.plans.ingest.sales_table import SALES, as_landed
+from caskwork.plans.sales.lines import FIELD_COUNT, as_csv_line, split_sales
 from caskwork.schemas import SALES_FIELDS
 from caskwork.sources.archives import unpack_text
+from caskwork.sources.downloads import with_version
+from caskwork.storage import days
+from caskwork.storage.merge import partitions_of
+from caskwork.storage.scratch import discard, materialize
 from caskwork.storage.table_set import TableSet
 
-TABLE_COLUMNS = {
-    "sales": ("path", "member", "line_no", *SALES_FIELDS),
+SIDE_TABLES = {
     "rejected_lines": ("path", "member", "line_no", "line", "reason"),
     "sales_files": ("path", "member", "size_bytes"),
-    "attempts": ("path", "status"),
+    "attempts": ("path", "status", "version"),
 }
 
 
 def unpack_sales(downloads: DataFrame) -> DataFrame:
-    """Everything the downloads hold, each row marked with the ``table`` of ``TABLE_COLUMNS`` it belongs in."""
-    lines = unpack_text(downloads, ".csv").where("NOT line_no <=> 0")
+    """Everything the downloads hold, each row marked with its ``table``: 'sales' or one of ``SIDE_TABLES``."""
+    lines = unpack_text(with_version(downloads), ".csv").where("NOT line_no <=> 0")
     kind, reason = F.col("kind"), shape_fault(FIELD_COUNT, FIELD_COUNT)
+    is_outcome = kind.isin("loaded", "damaged")
     table = (
         F.when(kind == "file", "sales_files")
-        .when(kind != "line", "attempts")
-        .when(reason.isNull(), "sales")
+        .when(is_outcome, "attempts")
+        .when(reason.isNull(), SALES)
         .otherwise("rejected_lines")
     )
     return split_sales(lines, header=False).select(
         table.alias("table"),
-        *TABLE_COLUMNS["sales"],
+        "path",
+        "member",
+        "line_no",
+        *SALES_FIELDS,
+        sale_day(F.col("sale_date")).alias("sale_day"),
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
         reason.alias("reason"),
         "size_bytes",
-        F.when(kind.isin("loaded", "damaged"), kind).alias("status"),
+        F.when(is_outcome, kind).alias("status"),
+        F.when(is_outcome, F.col("version")).alias("version"),
     )
 
 
 def stage_downloads(downloads: DataFrame, tables: TableSet) -> None:
-    """Write the downloads that the ``ledger`` does not list as loaded, and enter them in it.
+    """Write the downloads that the ``ledger`` does not list as loaded in this version, and enter them in it.
 
-    A download is known by its path. One that was damaged is tried again, in case it was fetched anew.
+    A damaged download is tried again each time. One that has changed under its path replaces its earlier rows,
+    unless it is now damaged; then they stay, and only ``attempts`` tells of it.
     """
-    if "ledger" in tables:
-        loaded = tables.read("ledger", ["loaded"]).select("path")
-        downloads = downloads.join(broadcast_if_small(loaded), "path", "left_anti")
-    tables.append_routed(unpack_sales(downloads), "table", TABLE_COLUMNS)
-
-    entries = _ledger_entries(tables)
-    if "ledger" in tables:
-        retried = tables.read_last_write("attempts")
-        entries = entries.unionByName(tables.read("ledger", ["damaged"]).join(retried, "path", "left_anti"))
+    downloads, changed = with_version(downloads), None
+    if "ledger" not in tables:
+        unpacked = staged = materialize(unpack_sales(downloads), "unpacked-sales")
+    else:
+        loaded = tables.read("ledger", ["loaded"])
+        due = downloads.join(loaded, ["path", "version"], "left_anti").select("path")
+        due = downloads.join(broadcast_if_small(materialize(due, "due-downloads")), "path", "left_semi")
+        unpacked = staged = materialize(unpack_sales(due), "unpacked-sales")
+        changed = materialize(staged.where("status = 'loaded'").join(loaded, "path").select("path"), "changed")
+        if not changed.isEmpty():
+            _withdraw(changed, tables)
+            unpacked = _without_replaced_days(staged, changed, tables)
+
+    sales = unpacked.where(F.col("table") == SALES)
+    days.append_days(tables, SALES, as_landed(sales, "bulk"), days.rows_per_day(sales))
+    tables.append_routed(unpacked.where(F.col("table") != SALES).drop(*SALES_FIELDS), "table", SIDE_TABLES)
+
+    entries = _ledger_entries(unpacked)
+    if changed is not None:
+        untried = tables.read("ledger", ["damaged"]).join(tables.read_last_write("attempts"), "path", "left_anti")
+        entries = entries.join(tables.read("ledger", ["loaded"]), "path", "left_anti").unionByName(untried)
     tables.replace_partitions("ledger", entries, "status", ["damaged"])
+    discard(staged)
 
 
 def import_downloads(downloads: DataFrame, destination: str) -> TableSet:
-    """Land the sound 24-field lines of new downloads, as text, in the table ``sales``.
+    """Land the sound 24-field lines of new and changed downloads in the shared table ``sales``.
 
     ``rejected_lines`` takes the other lines, ``sales_files`` each file's unpacked size, ``attempts`` the
     outcome of every try, and ``ledger`` each download's status and counts. All are published in one step,
@@ -64,20 +90,34 @@ def import_downloads(downloads: DataFrame, destination: str) -> TableSet:
     """
     tables = TableSet(downloads.sparkSession, destination)
     stage_downloads(downloads, tables)
+    tables.compact()
     tables.publish()
     return tables
 
 
-def _ledger_entries(tables: TableSet) -> DataFrame:
-    """Counted from what was really written, so the ledger cannot disagree with the tables."""
-    written = tables.read_last_write("attempts")
-    for name in ("sales_files", "sales", "rejected_lines"):
-        rows = tables.read_last_write(name).select("path", F.lit(name).alias("table"))
-        written = written.unionByName(rows, allowMissingColumns=True)
+def _withdraw(paths: DataFrame, tables: TableSet) -> None:
+    """Take all that came from some loaded downloads out of the tables."""
+    theirs = tables.read(SALES).join(broadcast_if_small(paths), "path", "left_semi")
+    days.remove_rows(tables, SALES, paths, partitions_of(theirs, days.PERIOD))
+    for name, partition_by in {"rejected_lines": None, "sales_files": None, "ledger": "status"}.items():
+        tables.overwrite(name, tables.read(name).join(broadcast_if_small(paths), "path", "left_anti"), partition_by)
+
+
+def _without_replaced_days(unpacked: DataFrame, changed: DataFrame, tables: TableSet) -> DataFrame:
+    """Set aside a changed download's sales on days that a range load has replaced, so they do not come back."""
+    marked = unpacked.join(broadcast_if_small(changed.withColumn("changed", F.lit(True))), "path", "left")
+    comes_back = F.col("changed") & (F.col("table") == SALES) & is_range_loaded(F.col("sale_day"), tables)
+    rejected = {"table": F.lit("rejected_lines"), "line": as_csv_line(), "reason": F.lit("day_replaced")}
+    return marked.withColumns({n: F.when(comes_back, value).otherwise(F.col(n)) for n, value in rejected.items()})
+
+
+def _ledger_entries(unpacked: DataFrame) -> DataFrame:
+    """Counted from the very rows that the tables are written from, so the ledger cannot disagree with them."""
     table = F.col("table")
-    return written.groupBy("path").agg(
+    return unpacked.groupBy("path").agg(
         F.when(F.bool_or(F.col("status") == "damaged"), "damaged").otherwise("loaded").alias("status"),
         F.count_if(table == "sales_files").cast("int").alias("sales_files"),
-        F.count_if(table == "sales").alias("landed_lines"),
+        F.count_if(table == SALES).alias("landed_lines"),
         F.count_if(table == "rejected_lines").alias("rejected_lines"),
+        F.max("version").alias("version"),
     )

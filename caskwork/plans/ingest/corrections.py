@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from caskwork.functions.dates import utc_day
 from caskwork.functions.measures import pure_alcohol, ratio
+from caskwork.operators.joins import broadcast_if_small
 from caskwork.plans.sales.lines import sale_measures
 from caskwork.plans.sales.strengths import join_strength
-from caskwork.storage.merge import add_totals, clustered, partitions_of
+from caskwork.storage import days
+from caskwork.storage.merge import partitions_of
+from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 
 KEY = "invoice_item_number"
 VERSION_ORDER = ("loaded_at", "liters", "price", "purchase_date", "city", "category_name")
 CURRENT_COLUMNS = (KEY, "purchase_date", "city", "category_name", "price", "liters", "loaded_at")
+TOTALS = ("line_count", "alcohol", "dollars")
+MOST_ADJUSTMENTS = 16
 
 
 def merge_deliveries(deliveries: Sequence[DataFrame], destination: str) -> DataFrame:
@@ -29,6 +34,7 @@ def merge_deliveries(deliveries: Sequence[DataFrame], destination: str) -> DataF
     tables = TableSet(deliveries[0].sparkSession, destination)
     for delivery in deliveries:
         _stage_versions(_versions(delivery), tables)
+        tables.compact()
         tables.publish()
     return tables.read("current_lines").select(*CURRENT_COLUMNS)
 
@@ -36,10 +42,10 @@ def merge_deliveries(deliveries: Sequence[DataFrame], destination: str) -> DataF
 def refresh_daily_totals(delivery: DataFrame, lookup: DataFrame, destination: str) -> TableSet:
     """Merge a delivery into the table ``current_lines``, and adjust ``daily_totals`` to match.
 
-    What superseded versions contributed is taken back and what replaces them is added, so only affected
-    days change, and only their months' files are rewritten. Each version keeps the strength it was counted
-    with, so that taking it back stays exact if the lookup changes later. Both tables are published together:
-    a repeated refresh finds nothing to do.
+    What superseded versions contributed is taken back and what replaces them is added, as one signed row for
+    each affected day and city; no other day's totals are written. Now and then the adjustments are summed up
+    again. Each version keeps the strength it was counted with, so that taking it back stays exact if the lookup
+    changes later. Both tables are published together: a repeated refresh finds nothing to do.
     """
     tables = TableSet(delivery.sparkSession, destination)
     before, after = _stage_versions(join_strength(_versions(delivery), lookup, "left"), tables)
@@ -48,7 +54,7 @@ def refresh_daily_totals(delivery: DataFrame, lookup: DataFrame, destination: st
     sign, alcohol = F.col("sign"), pure_alcohol(F.col("liters"), F.col("abv_pct"))
     changes = (
         signed.where(F.isnotnull("purchase_date") & alcohol.isNotNull())
-        .groupBy(utc_day("purchase_date").alias("sale_day"), "city", "sale_month")
+        .groupBy("sale_day", "city")
         .agg(
             F.sum(sign).alias("line_count"),
             F.sum(_with_sign(sign, alcohol)).alias("alcohol"),
@@ -56,14 +62,18 @@ def refresh_daily_totals(delivery: DataFrame, lookup: DataFrame, destination: st
         )
         .where("line_count != 0 OR alcohol != 0 OR dollars != 0")
     )
-    add_totals(tables, "daily_totals", changes, ["sale_day", "city"], "sale_month", count="line_count")
+    if "daily_totals" not in tables or not after.isEmpty():
+        tables.append("daily_totals", changes)
+    if len(tables.paths("daily_totals")) >= MOST_ADJUSTMENTS:
+        tables.overwrite("daily_totals", _summed(tables.read("daily_totals")).to(tables.read("daily_totals").schema))
+    tables.compact()
     tables.publish()
     return tables
 
 
 def read_daily_totals(tables: TableSet) -> DataFrame:
     """Lines, alcohol and alcohol per dollar for each ``sale_day`` and exact ``city``, as last refreshed."""
-    return tables.read("daily_totals").select(
+    return _summed(tables.read("daily_totals")).select(
         "sale_day",
         "city",
         "line_count",
@@ -72,35 +82,36 @@ def read_daily_totals(tables: TableSet) -> DataFrame:
     )
 
 
+def _summed(adjustments: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in TOTALS)
+    return adjustments.groupBy("sale_day", "city").agg(*sums).where("line_count != 0")
+
+
 def _versions(delivery: DataFrame) -> DataFrame:
-    return delivery.withColumns(sale_measures()).select(KEY, *VERSION_ORDER)
+    """The newest version of each line in a delivery."""
+    newest = delivery.withColumns(sale_measures()).groupBy(KEY).agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
+    return newest.select(KEY, "version.*").withColumn("sale_day", utc_day("purchase_date"))
 
 
 def _stage_versions(versions: DataFrame, tables: TableSet) -> tuple[DataFrame, DataFrame]:
-    """Write versions into ``current_lines``; return the rows taken out of the table and those put in.
+    """Write the versions that win into ``current_lines``; return the rows that they supersede, and themselves.
 
-    Only the months that hold an earlier version of a delivered line are rewritten. Lines for any other
-    month are appended to it.
+    Only delivered lines are compared. A version that is older than the stored one, or equal, changes nothing,
+    and only the periods that hold a superseded row are rewritten.
     """
-    month = F.trunc(utc_day("purchase_date"), "month")
-    before, touched = versions.withColumn("sale_month", month).limit(0), []
+    after = materialize(versions, "delivered-versions")
+    before = after.limit(0)
     if "current_lines" in tables:
-        known = tables.read("current_lines").join(versions.select(KEY).distinct(), KEY, "left_semi")
-        touched = partitions_of(known, "sale_month")
-        before = tables.read("current_lines", touched)
-
-    # Between equal versions the stored one stays, along with any further columns that it carries.
-    carried = [name for name in versions.columns if name not in (KEY, *VERSION_ORDER)]
-    newest = (
-        versions.unionByName(before.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-        .groupBy(KEY)
-        .agg(F.max(F.struct(*VERSION_ORDER, "is_stored", *carried)).alias("version"))
-        .select(KEY, "version.*")
-        .drop("is_stored")
-        .withColumn("sale_month", month)
-    )
-    tables.replace_partitions("current_lines", clustered(newest, "sale_month"), "sale_month", touched)
-    return before, tables.read_last_write("current_lines")
+        keys = broadcast_if_small(after.select(KEY))
+        periods = partitions_of(tables.read("current_lines").join(keys, KEY, "left_semi"), days.PERIOD)
+        known = tables.read("current_lines", periods).join(keys, KEY, "left_semi")
+        known = known.select(KEY, F.struct(*VERSION_ORDER).alias("to_beat"), F.struct("*").alias("stored"))
+        wins = F.isnull("to_beat") | (F.struct(*VERSION_ORDER) > F.col("to_beat"))
+        winners = materialize(after.join(known, KEY, "left").where(wins).drop("to_beat"), "winning-versions")
+        before, after = winners.where("stored IS NOT NULL").select("stored.*"), winners.select(*after.columns)
+        days.remove_rows(tables, "current_lines", before.select(KEY), partitions_of(before, days.PERIOD))
+    days.append_days(tables, "current_lines", after, days.rows_per_day(after))
+    return before.select(*after.columns), after
 
 
 def _with_sign(sign: Column, amount: Column) -> Column:

@@ -1,9 +1,11 @@
 """Loading sales one inclusive range of days at a time."""
 
 import datetime
+import operator
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskwork.errors import ReconciliationError
@@ -11,12 +13,15 @@ from caskwork.functions.dates import ISO_DAY, sale_day, utc_day
 from caskwork.functions.measures import percent, total_liters
 from caskwork.functions.numbers import liters
 from caskwork.operators.parsing import evaluate_once
+from caskwork.plans.ingest.sales_table import SALES, as_landed
 from caskwork.schemas import SALES_FIELDS
 from caskwork.sources.ranges import RangeSource, day_slices
-from caskwork.storage.merge import balanced
+from caskwork.storage import days
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 
+MOST_YEARS_TO_TEST = 32
+
 
 def parse_range(start: str, end: str) -> tuple[datetime.date, datetime.date]:
     """Two ``yyyy-MM-dd`` days, the first not after the second."""
@@ -29,31 +34,48 @@ def parse_range(start: str, end: str) -> tuple[datetime.date, datetime.date]:
 
 
 def sales_in_range(source: DataFrame, start: str, end: str) -> DataFrame:
-    """The sales dated on a day of the range, at any time of day, with that ``sale_day``."""
+    """The sales dated on a day of the range, at any time of day, with that ``sale_day``.
+
+    A source that has a typed ``sale_day``, as a column or a partition, is pruned by it. Otherwise a test on the
+    text, which every date of the range passes, goes to the scan, and only what passes it is parsed.
+    """
     first, last = parse_range(start, end)
-    dated = evaluate_once(source, sale_day=sale_day(F.col("sale_date")))
-    return dated.where(F.col("sale_day").between(first, last))
+    if ("sale_day", "date") not in source.dtypes:
+        text, years = F.col("sale_date"), range(first.year, last.year + 1)
+        if len(years) <= MOST_YEARS_TO_TEST:
+            in_iso_form = text.between(start, f"{end}T24")
+            source = source.where(reduce(operator.or_, (text.endswith(f"/{year:04d}") for year in years), in_iso_form))
+        source = evaluate_once(source.drop("sale_day"), sale_day=sale_day(text))
+    return source.where(F.col("sale_day").between(first, last))
 
 
-def load_range(source: DataFrame, start: str, end: str, destination: str) -> DataFrame:
-    """Replace every day of the range in the table ``sales`` by the source's rows, and return the table.
+def load_range(source: DataFrame, start: str, end: str, destination: str, load_no: int | None = None) -> DataFrame:
+    """Replace every day of the range in the shared table ``sales`` by the source's rows, and return the table.
 
-    Other days are not touched, and a day for which the source has no rows ends up empty, so overlapping or
-    repeated loads count nothing twice. Nothing is published unless as many rows landed as the source holds.
+    That holds whichever importer wrote the day. Other days and undated rows stay, and a day for which the source
+    has no rows ends up empty, so overlapping or repeated loads count nothing twice. Nothing is published unless
+    as many rows landed as the source holds.
     """
-    first, last = parse_range(start, end)
-    days = [first + datetime.timedelta(offset) for offset in range((last - first).days + 1)]
-    wanted = sales_in_range(source, start, end)
-    rows_per_day = dict(wanted.groupBy("sale_day").count().collect())
-    source_count = sum(rows_per_day.values())
+    wanted = sales_in_range(source, start, end).select(*SALES_FIELDS, "sale_day", F.lit(load_no).alias("load_no"))
+    sizes = days.rows_per_day(wanted)
 
     tables = TableSet(source.sparkSession, destination)
-    tables.replace_partitions("sales", balanced(wanted, "sale_day", rows_per_day), "sale_day", days)
-    landed_count = tables.read("sales", days).count()
+    if SALES in tables:
+        days.clear_days(tables, SALES, *parse_range(start, end))
+    days.append_days(tables, SALES, as_landed(wanted, "range"), sizes)
+    landed_count, source_count = tables.read_last_write(SALES).count(), sum(sizes.values())
     if landed_count != source_count:
         raise ReconciliationError(f"{start} to {end}: landed {landed_count} of {source_count} rows")
+    tables.notes["ranges"] = _merged([*tables.notes.get("ranges", []), [start, end]])
+    tables.compact()
     tables.publish()
-    return tables.read("sales")
+    return tables.read(SALES)
+
+
+def is_range_loaded(day: Column, tables: TableSet) -> Column:
+    """Whether a range load has replaced that day in a destination."""
+    tests = (day.between(*parse_range(*loaded)) for loaded in tables.notes.get("ranges", []))
+    return F.array_contains(F.array(F.lit(False), *tests), True)
 
 
 def delivery_lag(sales: DataFrame) -> DataFrame:
@@ -95,3 +117,14 @@ def extract_range(
         )
     tables.publish()
     return tables
+
+
+def _merged(ranges: list[list[str]]) -> list[list[str]]:
+    """The same days as the fewest ranges."""
+    merged = []
+    for start, end in sorted(ranges):
+        if merged and (datetime.date.fromisoformat(start) - datetime.date.fromisoformat(merged[-1][1])).days <= 1:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from caskwork.functions.dates import utc_day
 from caskwork.functions.measures import total_dollars, total_liters
-from caskwork.plans.ingest import bulk, corrections, date_ranges, exports, feeds
+from caskwork.plans.ingest import bulk, corrections, date_ranges, exports, feeds, history
+from caskwork.plans.ingest.sales_table import read_imported_sales
 from caskwork.plans.sales.lines import sale_measures
 from caskwork.sources.tables import read_table, read_tables, read_to_parse
 from caskwork.storage.merge import partitions_of
@@ -26,16 +27,15 @@ def date_range_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the portal's sales of 2020 into a table of days, checked against the portal's row count."""
     portal = read_table(spark, data_dir, "liquor_lines")
     landed = date_ranges.load_range(portal, "2020-01-01", "2020-12-31", scratch_path(spark, "sales"))
-    described = ["invoice_item_number", "store_number", "city", "category_name"]
+    described = ["invoice_item_number", F.col("store_number").cast("bigint"), "city", "category_name"]
     return landed.withColumns(sale_measures()).select("sale_day", *described, "price", "liters")
 
 
 def overlapping_range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first half of 2020 as known at its end, then June to December over it; total each day."""
     portal, destination = read_table(spark, data_dir, "liquor_lines"), scratch_path(spark, "sales")
-    known_in_june = portal.where(_loaded_before(2020, 7)).withColumn("load_no", F.lit(1))
-    date_ranges.load_range(known_in_june, "2020-01-01", "2020-06-30", destination)
-    stored = date_ranges.load_range(portal.withColumn("load_no", F.lit(2)), "2020-06-01", "2020-12-31", destination)
+    date_ranges.load_range(portal.where(_loaded_before(2020, 7)), "2020-01-01", "2020-06-30", destination, load_no=1)
+    stored = date_ranges.load_range(portal, "2020-06-01", "2020-12-31", destination, load_no=2)
     measures = sale_measures()
     return stored.groupBy("sale_day", "load_no").agg(
         F.count("*").alias("line_count"),
@@ -44,6 +44,14 @@ def overlapping_range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_sales_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history in bulk, then top up its last half year by date range, in one sales table."""
+    sales = read_imported_sales(spark, history.import_history(spark, data_dir))
+    typed = sales.fillna("").withColumns(sale_measures())
+    described = ["store_name", "city", "category_name", "price", "liters"]
+    return typed.select("origin", "invoice_item_number", "purchase_date", "sale_day", *described)
+
+
 def sales_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each month's sales lines arrive, and so how far back a range reload has to reach."""
     return date_ranges.delivery_lag(read_table(spark, data_dir, "liquor_lines"))

@@ -36,8 +36,9 @@ def run_category_counts(
 ) -> str:
     """Write ``category<TAB>count`` lines to ``output`` plus a unique suffix, and return that folder."""
     folder = files.unique_path(output)
-    sales = screen(check_categories(lines, header), ["category_name"], on_error, rejects_beside(folder))
-    write_delimited(count_categories(sales), folder, "\t", order_by=["category_name"] if ordered else [])
+    checked = check_categories(lines, header)
+    counts = screen(checked, ["category_name"], on_error, rejects_beside(folder), counted=True)
+    write_delimited(counts, folder, "\t", order_by=["category_name"] if ordered else [])
     return folder
 
 

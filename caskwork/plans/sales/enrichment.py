@@ -44,7 +44,7 @@ def city_alcohol_lines(sales: DataFrame, lookup: DataFrame, normalize_keys: bool
 def enrich_csv(
     lines: DataFrame, lookup: DataFrame, header: bool = True, normalize_keys: bool = False
 ) -> DataFrame:
-    """Turn sales CSV lines into checked lines that have the five enriched fields.
+    """Turn sales CSV lines, or imported sales, into checked lines that have the five enriched fields.
 
     Double quotes are removed from every field. A line of an unlisted category is left out; it is no fault.
     A line gets a ``reason`` if it is unsound, ends before its litres, or has a listed category but

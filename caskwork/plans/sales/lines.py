@@ -10,13 +10,28 @@ from caskwork.functions.numbers import dollars, liters
 from caskwork.operators.parsing import shape_fault, skip_header, split_csv
 from caskwork.operators.validation import REJECT_COLUMNS
 from caskwork.schemas import SALES_FIELDS
+from caskwork.storage.delimited import DIALECT
 
 FIELD_COUNT = len(SALES_FIELDS)
 
 
 def split_sales(lines: DataFrame, fields: Sequence[str] = SALES_FIELDS, header: bool = True) -> DataFrame:
-    """The lines after the header, with ``field_count`` and the text of the named sales fields."""
-    return split_csv(skip_header(lines, header), {name: SALES_FIELDS.index(name) for name in fields})
+    """The lines after the header, with ``field_count`` and the text of the named sales fields.
+
+    Imported sales, which have their fields already and no header, are accepted too and come out alike.
+    """
+    if "line" in lines.columns:
+        return split_csv(skip_header(lines, header), {name: SALES_FIELDS.index(name) for name in fields})
+    # Only unreadable litres can get an imported sale rejected, so no other needs spelling out as a line.
+    line = F.when(sale_measures()["liters"].isNull(), as_csv_line())
+    path = F.coalesce("path", F.concat(F.lit("invoice item "), "invoice_item_number"))
+    texts = {name: F.coalesce(name, F.lit("")) for name in fields}
+    return lines.withColumns({"path": path, "line": line, "field_count": F.lit(FIELD_COUNT), **texts})
+
+
+def as_csv_line() -> Column:
+    """A sale's 24 fields as one line of CSV."""
+    return F.to_csv(F.struct(*SALES_FIELDS), DIALECT)
 
 
 def whole_sales(lines: DataFrame, fields: Sequence[str] = SALES_FIELDS, header: bool = True) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.operators.validation import accepted
 from caskwork.plans.crime.queries import HOME_STATE, crime_text_typed_load
+from caskwork.plans.ingest.history import import_history
+from caskwork.plans.ingest.sales_table import read_imported_sales
 from caskwork.plans.sales.enrichment import enrich_csv
 from caskwork.plans.study import analysis, rates, run, towns
 from caskwork.schemas import ENRICHED_FIELDS
@@ -26,6 +28,13 @@ def downloads_to_rates_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.run_study(sales, crime, lookup, HOME_STATE, scratch_path(spark, "study")).read("city_year_rates")
 
 
+def imported_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run counts, enrichment, daily consumption and city-year rates on the table that the importers filled."""
+    sales = read_imported_sales(spark, import_history(spark, data_dir))
+    lookup, crime = read_table(spark, data_dir, "strength_lookup"), crime_text_typed_load(spark, data_dir)
+    return run.run_reports(sales, lookup, crime, scratch_path(spark, "reports"), on_error="drop")
+
+
 def city_year_rates_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the alcohol and crime panel with names normalized on both sides, so that case loses no sales."""
     return rates.store_panel(_panel(spark, data_dir), scratch_path(spark, "panel"))

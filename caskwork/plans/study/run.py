@@ -2,19 +2,20 @@
 
 import time
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.functions.dates import sale_timestamp
-from caskwork.functions.text import without_quotes
+from caskwork.operators.validation import accepted, separate
 from caskwork.plans.crime.downloads import stage_workbooks
 from caskwork.plans.ingest.bulk import stage_downloads
-from caskwork.plans.sales.categories import count_categories
-from caskwork.plans.sales.consumption import daily_consumption
-from caskwork.plans.sales.enrichment import alcohol_lines
-from caskwork.plans.study.rates import city_year_rates
+from caskwork.plans.sales.categories import CATEGORY_COUNTS, count_categories, run_category_counts
+from caskwork.plans.sales.consumption import daily_consumption, run_daily_consumption
+from caskwork.plans.sales.enrichment import enrich_csv, run_enrichment
+from caskwork.plans.study.rates import city_year_rates, run_rates
 from caskwork.schemas import ENRICHED_FIELDS
+from caskwork.storage.delimited import read_delimited
 from caskwork.storage.table_set import TableSet
 
 
@@ -24,8 +25,8 @@ def run_study(
     """Run the stages that the destination does not hold yet; use a new destination for new inputs.
 
     Each stage is published as the table of its name, together with its row count and duration in
-    ``notes["stages"]``. Unusable input does not stop the run: see the tables ``ledger`` and
-    ``rejected_lines`` for sales, and ``skipped_files`` and ``rejected_rows`` for crime.
+    ``notes["stages"]``. Unusable input does not stop the run: see the tables ``ledger``, ``rejected_lines``
+    and ``rejected_sales`` for sales, and ``skipped_files`` and ``rejected_rows`` for crime.
     """
     tables = TableSet(sales_downloads.sparkSession, destination)
     finished = tables.notes.setdefault("stages", {})
@@ -40,16 +41,34 @@ def run_study(
     def derive(name: str, compute: Callable[..., DataFrame], *inputs: str) -> None:
         run_stage(name, lambda: tables.overwrite(name, compute(*map(tables.read, inputs))))
 
+    def enrich() -> None:
+        enriched, rejects = separate(enrich_csv(tables.read("sales"), lookup), ENRICHED_FIELDS)
+        tables.overwrite("enriched_sales", enriched)
+        tables.overwrite("rejected_sales", rejects)
+
     run_stage("sales", lambda: stage_downloads(sales_downloads, tables))
     run_stage("crime", lambda: stage_workbooks(crime_downloads, state, tables, on_error="skip"))
     derive("category_counts", count_categories, "sales")
-    derive("enriched_sales", lambda sales: _enrich(sales, lookup), "sales")
+    run_stage("enriched_sales", enrich)
     derive("daily_consumption", daily_consumption, "enriched_sales")
     derive("city_year_rates", city_year_rates, "enriched_sales", "crime")
     return tables
 
 
-def _enrich(sales: DataFrame, lookup: DataFrame) -> DataFrame:
-    unquoted = sales.withColumns({name: without_quotes(name) for name in ("store_name", "city", "category_name")})
-    derived = {"purchase_date": sale_timestamp(F.col("sale_date")), "pure_alcohol_volume": F.col("alcohol")}
-    return alcohol_lines(unquoted, lookup, dated=False).withColumns(derived).select(*ENRICHED_FIELDS)
+def run_reports(sales: DataFrame, lookup: DataFrame, crime: DataFrame, output: str, on_error: str = "fail") -> DataFrame:
+    """Run the four sales jobs on CSV lines or imported sales, each into its own subfolder of ``output``.
+
+    Returns the three reports as written, stacked and told apart by ``report``.
+    """
+    run_enrichment(sales, lookup, f"{output}/enriched/", on_error)
+    enriched = accepted(enrich_csv(sales, lookup), ENRICHED_FIELDS)
+    counts = run_category_counts(sales, f"{output}/categories/", on_error)
+    reports = {
+        "categories": read_delimited(sales.sparkSession, counts, CATEGORY_COUNTS, "\t"),
+        "daily": run_daily_consumption(enriched, f"{output}/daily"),
+        "rates": run_rates(enriched, crime, f"{output}/rates"),
+    }
+    labelled = (rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    keys = ["report", "category_name", "sales_count", "purchase_date", "year", "city"]
+    return stacked.select(*keys, *stacked.drop(*keys).columns)

@@ -1,12 +1,11 @@
 """Downloads, zipped or plain, unpacked on the executors.
 
-The functions here take *downloads*: rows with a ``path`` and its binary ``content``, which may be null
-for a file that the task should stream from storage instead. Member names are only ever data: nothing is
-extracted to disk. A *damaged* archive is one that cannot be read in full; it yields none of its members.
+The functions here take downloads as ``caskwork.sources.downloads`` describes them. Member names are only ever
+data: nothing is extracted to disk. A *damaged* archive is one that cannot be read in full, such as an empty
+file; it yields none of its members.
 """
 
 import hashlib
-import io
 import lzma
 import struct
 import zipfile
@@ -14,21 +13,21 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caskwork.operators.ordered import GAPLESS
+from caskwork.operators.sizing import shuffle_tasks
 from caskwork.session import ship_with_tasks
-from caskwork.sources.text import Paths, path_list
+from caskwork.sources.downloads import open_download, read_downloads
+from caskwork.sources.text import Paths
 
 ship_with_tasks(__name__)
 
-INLINE_LIMIT_BYTES = 64 * 1024 * 1024
 PIECE_BYTES = 256 * 1024
 BATCH_BYTES = 8 * 1024 * 1024
 
@@ -39,20 +38,13 @@ DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
 
 
-def read_downloads(spark: SparkSession, paths: Paths, inline_limit: int = INLINE_LIMIT_BYTES) -> DataFrame:
-    """Files, and folders to any depth, as downloads. Files above the limit are left to be streamed."""
-    listed = spark.read.format("binaryFile").load(path_list(paths), recursiveFileLookup=True)
-    small = listed.where(F.col("length") <= inline_limit).select("path", "content")
-    large = listed.where(F.col("length") > inline_limit).select("path")
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def expand_archives(downloads: DataFrame, part_bytes: int = BATCH_BYTES) -> DataFrame:
     """The files in each archive, by ``member_no`` and ``member``, as ``content`` that starts at an ``offset``.
 
@@ -108,7 +100,7 @@ def unpack_text(downloads: DataFrame, suffix: str, fail_on_damage: bool = False)
                         member = {"member_no": member_no, "member": entry.orig_filename}
                         yield from (member | row for row in _cut_text(archive.open(entry)))
         else:
-            yield from _cut_text(_open_download(download))
+            yield from _cut_text(open_download(download))
         yield {"kind": "loaded"}
 
     columns = "kind string, member_no int, member string, first_line_no bigint, lines array<string>, size_bytes bigint"
@@ -124,15 +116,19 @@ def read_zipped_lines(spark: SparkSession, paths: Paths, suffix: str) -> DataFra
     A member's ``path`` is ``<archive>!<member_no>!<member>``.
     """
     lines = unpack_text(read_downloads(spark, paths), suffix, fail_on_damage=True).where("kind = 'line'")
-    return lines.select(F.concat_ws("!", "path", "member_no", "member").alias("path"), "line_no", "line")
+    path = F.concat_ws("!", "path", "member_no", "member").alias("path")
+    return lines.select(path, "line_no", "line").withMetadata("line_no", GAPLESS)
 
 
 def decode_downloads(downloads: DataFrame, decode: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
-    """Turn each download into rows of the given columns, which follow all of its own but ``content``.
+    """Turn each download into rows of the given columns, which follow its own but ``content`` and ``address``.
 
     Rows leave the task in batches of bounded size, however much a download unpacks to.
     """
-    schema = StructType([*downloads.drop("content").schema, *StructType.fromDDL(columns)])
+    if "address" in downloads.columns:
+        # A listing is tiny, so its size says nothing about how many tasks its files deserve.
+        downloads = downloads.repartition(shuffle_tasks(downloads.sparkSession), "path")
+    schema = StructType([*downloads.drop("content", "address").schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +151,14 @@ def decode_downloads(downloads: DataFrame, decode: Callable[[dict], Iterable[dic
 @contextmanager
 def open_archive(download: dict) -> Iterator[zipfile.ZipFile | None]:
     """A download as an archive whose members have all passed their checksums; None if it is damaged."""
-    # A storage error while streaming says nothing about the archive, and must fail the task so it is retried.
-    damage = DAMAGE if download["content"] is None else (*DAMAGE, OSError)
-    with _open_download(download) as stream:
+    with open_download(download) as stream:
         try:
             archive = zipfile.ZipFile(stream)
             for entry in archive.infolist():
                 with archive.open(entry) as member:
                     while member.read(PIECE_BYTES):
                         pass
-        except damage:
+        except DAMAGE:
             archive = None
         yield archive
 
@@ -182,15 +176,6 @@ def named_member(download: dict, name: str) -> dict:
     return {"status": "found", "size_bytes": len(content), "sha256": digest, "content": content}
 
 
-def _open_download(download: dict) -> BinaryIO:
-    if download["content"] is not None:
-        return io.BytesIO(download["content"])
-    # Spark writes local paths as file:/x and S3 paths as s3a://x, and escapes neither.
-    address = download["path"].removeprefix("file:").replace("s3a://", "s3://", 1)
-    file_system, path = fs.FileSystem.from_uri(address if address.startswith("/") else quote(address, ":/@"))
-    return io.BufferedReader(file_system.open_input_file(path), PIECE_BYTES)
-
-
 def _cut_bytes(stream: BinaryIO, part_bytes: int) -> Iterator[dict]:
     with stream:
         offset, part = 0, stream.read(part_bytes)

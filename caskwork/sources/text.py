@@ -1,22 +1,32 @@
-"""Text files as numbered lines."""
+"""Text files as lines that know their place. Large files are read in parallel splits and never shuffled."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskwork.operators.joins import broadcast_if_small
-from caskwork.operators.ordered import so_far
+from caskwork.operators.ordered import GAPLESS, so_far
+from caskwork.operators.sizing import SMALLEST_SPLIT_BYTES, estimated_bytes
 from caskwork.storage.scratch import materialize
 
 Paths = str | Sequence[str]
 
+SPLIT_KEYS = ["path", "split_start"]
+ROWS_PER_TASK_ID = 2**33  # monotonically_increasing_id counts a task's rows below this
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several, as a list without repeats."""
     return [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
 
 
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Paths of files, escaped so that none is read as a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def read_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each ``line`` of some files, and of folders to any depth. Lines end in LF or CRLF."""
     value = F.col("value")
@@ -24,25 +34,63 @@ def read_text(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True).select(line.alias("line"))
 
 
+def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The lines of ``read_text`` in a single pass, for jobs that need a line's place only if they reject it.
+
+    Each has its file's ``path``, the byte at which its split begins, ``split_start``, and its ``line_no`` within
+    that split, from 0. A header is therefore line 0 of split 0.
+    """
+    return _scan_splits(spark, paths)
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of ``read_text``, each with its file's ``path`` and its ``line_no`` in it, from 0.
+    """The lines of ``read_text``, each with its file's ``path`` and its ``line_no`` in the file, from 0.
+
+    Files of several splits are read once more beforehand, to count the lines of each split.
+    """
+    lines = scan_lines(spark, paths)
+    return _add_earlier_lines(lines, paths).withMetadata("line_no", GAPLESS)
+
+
+def with_file_line_numbers(stored: DataFrame) -> DataFrame:
+    """Give some stored lines of ``scan_lines`` their numbers in the file, counting only where that is needed."""
+    # No more paths than the input has files, which Spark has listed in this process already.
+    later = [unquote(row.path) for row in stored.where("split_start > 0").select("path").distinct().collect()]
+    return _add_earlier_lines(stored, literal_paths(later)) if later else stored.drop("split_start")
+
+
+def _add_earlier_lines(lines: DataFrame, paths: Paths) -> DataFrame:
+    split_bytes = lines.schema["split_start"].metadata["split_bytes"]
+    sizes = _scan_splits(lines.sparkSession, paths, split_bytes).groupBy(*SPLIT_KEYS).count()
+    earlier = F.sum("count").over(so_far(["path"], ["split_start"], including_current=False))
+    offsets = materialize(sizes.select(F.xxhash64(*SPLIT_KEYS).alias("split"), earlier.alias("earlier")), "splits")
+    # At most two numbers for each task of the scan: less than Spark itself keeps to describe that task.
+    numbered = lines.join(F.broadcast(offsets), F.xxhash64(*SPLIT_KEYS) == F.col("split"), "left")
+    line_no = F.col("line_no") + F.zeroifnull("earlier")
+    return numbered.withColumn("line_no", line_no).drop("split_start", "split", "earlier")
+
+
+def _scan_splits(spark: SparkSession, paths: Paths, split_bytes: int | None = None) -> DataFrame:
+    """Read one split per task, so that a row's number in its task is its number in the split.
 
-    Large files are read in parallel splits and the text is never shuffled: a first pass counts the lines
-    of each split, which tells the second where each split's numbers start.
+    Given the split size of an earlier scan, this reads only the files that it split. A scan takes its split
+    size from the session that made it, so one of its own keeps the size fixed when the cluster grows or shrinks.
     """
-    split_keys = ["path", "split_start"]
-    scanned = read_text(spark, paths).select(
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    lines = read_text(own, paths)
+    if split_bytes:
+        lines = lines.where(F.col("_metadata.file_size") > split_bytes)
+    else:
+        per_core = max(SMALLEST_SPLIT_BYTES, estimated_bytes(lines) // spark.sparkContext.defaultParallelism)
+        split_bytes = min(per_core, own._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    own.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    own.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    own.conf.unset("spark.sql.files.maxPartitionNum")
+    placed = lines.select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
+        F.col("_metadata.file_block_start").alias("split_start", metadata={"split_bytes": split_bytes}),
+        (F.monotonically_increasing_id() % ROWS_PER_TASK_ID).alias("line_no"),
         "line",
     )
-    sizes = scanned.groupBy(*split_keys).agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
-    first_line_no = F.sum("size").over(so_far(["path"], ["split_start"])) - F.col("size")
-    splits = materialize(sizes.withColumn("first_line_no", first_line_no), "text-splits")
-
-    offset = F.col("serial") - F.col("first_serial")
-    changed = F.raise_error(F.format_string("%s was split differently when it was read again", "path"))
-    line_no = F.when((offset >= 0) & (offset < F.col("size")), F.col("first_line_no") + offset)
-    numbered = scanned.join(broadcast_if_small(splits), split_keys, "left")
-    return numbered.select("path", line_no.otherwise(changed).alias("line_no"), "line")
+    # A union belongs to the session of its first side, which the optimizer then drops for being empty.
+    return spark.createDataFrame([], placed.schema).limit(0).union(placed)

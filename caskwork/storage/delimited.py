@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Quotes are doubled inside quoted fields, spaces are data, and times are UTC.
@@ -29,13 +30,20 @@ def write_delimited(
     With ``order_by``, the part files in name order hold the rows in that order, at the cost of a shuffle.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.write.mode("errorifexists").options(**DIALECT).partitionBy(*partition_by).csv(path, sep=sep)
+    fields = rows.drop(*partition_by)
+    if fields.dtypes[0][1] != "string":
+        ordered.write.options(**DIALECT).partitionBy(*partition_by).csv(path, sep=sep)
+        return
+    # Readers drop a U+FEFF that starts a file, so a first field that begins with one is put in quotes.
+    line = F.to_csv(F.struct(*fields.columns), DIALECT | {"sep": sep})
+    guarded = F.regexp_replace(line, f"\\A\ufeff[^{sep}]*", '"$0"').alias("_line")
+    ordered.select(guarded, *partition_by).write.partitionBy(*partition_by).text(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
     """Read what ``write_delimited`` wrote.
 
-    An empty field is '' in a text column and null in any other. A byte order mark that starts a file is dropped.
+    An empty field is '' in a text column and null in any other.
     """
     reader = spark.read.schema(schema).options(**DIALECT)
     return reader.csv(path, sep=sep, multiLine=True, mode="FAILFAST").fillna("")

@@ -19,6 +19,12 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
+def resolve_mounts(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, if a mount table such as ``viewfs`` stands in front of it."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def unique_path(prefix: str) -> str:
     """The prefix followed by a random suffix. End the prefix with a slash to get a subfolder."""
     return f"{prefix}{uuid.uuid4()}"

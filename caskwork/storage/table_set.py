@@ -4,15 +4,17 @@ Overwriting partitions in place exposes half-finished loads, cannot empty a part
 tables in step. So every write goes to a new subfolder, and a small manifest, written last, names the
 subfolders that count::
 
-    <folder>/sales/write=<id>/sale_day=2020-01-02/part-*.parquet
+    <folder>/sales/write=<id>/period=2020-01-02/part-*.parquet
     <folder>/_manifests/0000000007.json
 
 A job that stops before ``publish`` leaves readers with the previous tables and can simply run again.
-Nothing is ever deleted; ``superseded_paths`` lists what may be. One job at a time may write to a folder.
+Nothing is ever deleted; ``superseded_paths`` lists what may be, and manifests must stay. One job at a time may
+write to a folder.
 """
 
 import functools
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from pyspark.sql.types import StructType
 from caskwork.storage import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PARTS_PER_MERGE = 16
+MERGED = "merged-"  # a subfolder's name has this once for every merge that its rows have been through
 
 
 class TableSet:
@@ -33,8 +37,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        names = files.list_names(spark, f"{self.folder}/_manifests")
-        self._version = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        self._version = self._latest_version()
         manifest = self._read_manifest(self._version)
         self._tables, self.notes = manifest["tables"], manifest["notes"]
         self._last_written = {}
@@ -42,6 +45,11 @@ class TableSet:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @staticmethod
+    def exists_at(spark: SparkSession, folder: str) -> bool:
+        """Whether a path is a folder of stored tables."""
+        return files.exists(spark, f"{folder}/_manifests")
+
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for other tools to read."""
         return [f"{self.folder}/{part}" for part in self._tables[name]["parts"]]
@@ -87,12 +95,38 @@ class TableSet:
         """Empty the given partitions, then add the rows to whichever partitions they belong to."""
         self._register(name, rows.schema, partition_by, self._write(name, rows, partition_by), partitions)
 
+    def compact(self) -> None:
+        """Merge a partition's parts whenever enough of them have been merged equally often before.
+
+        However many appends a table sees, its parts and the rewrites of any row grow only logarithmically.
+        """
+        for name, table in self._tables.items():
+            peers = defaultdict(list)
+            for part in table["parts"]:
+                peers[part.count(MERGED), table["partition_by"] and part.rpartition("=")[2]].append(part)
+            due = defaultdict(list)
+            for (merges, _), parts in peers.items():
+                if len(parts) >= PARTS_PER_MERGE:
+                    due[merges] += parts
+            for merges, parts in due.items():
+                merged = self._write(name, self._scan(name, parts), table["partition_by"], MERGED * (merges + 1))
+                table["parts"] = sorted({*table["parts"], *merged} - set(parts))
+
     def publish(self) -> None:
         """Make all writes so far, and the notes, visible to other readers in one step."""
         manifest = json.dumps({"tables": self._tables, "notes": self.notes})
         files.create_text(self.spark, self._manifest(self._version + 1), manifest)
         self._version += 1
 
+    def _latest_version(self) -> int:
+        """Versions are consecutive, so bisection finds the last without listing them all."""
+        known, step = 0, 1
+        while files.exists(self.spark, self._manifest(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * files.exists(self.spark, self._manifest(known + step))
+        return known
+
     def _manifest(self, version: int) -> str:
         return f"{self.folder}/_manifests/{version:010d}.json"
 
@@ -101,8 +135,8 @@ class TableSet:
             return {"tables": {}, "notes": {}}
         return json.loads(files.read_text(self.spark, self._manifest(version)))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        part = files.unique_path(f"{name}/write=")
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, label: str = "") -> list[str]:
+        part = files.unique_path(f"{name}/write={label}")
         rows.write.parquet(f"{self.folder}/{part}", partitionBy=partition_by)
         if not partition_by:
             return [part]

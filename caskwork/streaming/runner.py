@@ -1,14 +1,13 @@
 """Reading arriving files, and applying each batch to stored tables exactly once."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caskwork.operators.sizing import spread
 from caskwork.schemas import TABLES
-from caskwork.sources.archives import read_downloads
-from caskwork.sources.text import read_lines
+from caskwork.sources.downloads import read_downloads
+from caskwork.sources.text import literal_paths, scan_lines
 from caskwork.storage import files
 from caskwork.storage.scratch import short_lived_scratch
 from caskwork.storage.table_set import TableSet
@@ -32,17 +31,24 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(listing).option("recursiveFileLookup", True)
     limits = {"maxFileAge": MAX_FILE_AGE, "maxFilesPerTrigger": files_per_batch or MAX_FILES_PER_BATCH}
-    return reader.load(folder, **limits).select("path")
+    return reader.load(folder, **limits).select("path").withMetadata("path", {"folder": folder})
 
 
 def lines_of(batch: DataFrame) -> DataFrame:
-    """The numbered lines that a batch holds, or that the files it lists hold."""
-    return spread(batch) if "line" in batch.columns else read_lines(batch.sparkSession, _listed(batch))
+    """The lines that a batch holds, or that the files it lists hold."""
+    return spread(batch) if "line" in batch.columns else scan_lines(batch.sparkSession, _listed(batch))
 
 
 def downloads_of(batch: DataFrame) -> DataFrame:
-    """The downloads that a batch holds or lists."""
-    return batch if "content" in batch.columns else read_downloads(batch.sparkSession, _listed(batch))
+    """The downloads that a batch holds or lists.
+
+    An empty file sets off a batch but is not listed in it, so each batch takes the folder's empty files too.
+    """
+    if "content" in batch.columns:
+        return batch
+    spark, folder = batch.sparkSession, batch.schema["path"].metadata["folder"]
+    empty = read_downloads(spark, folder).where("version = 'empty'")
+    return read_downloads(spark, _listed(batch)).unionByName(empty).distinct()
 
 
 def run_batches(
@@ -71,6 +77,7 @@ def run_batches(
         with short_lived_scratch(batch.sparkSession):
             apply(batch, tables)
         tables.notes["last_batch"] = batch_no
+        tables.compact()
         tables.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -84,5 +91,5 @@ def run_batches(
 
 
 def _listed(batch: DataFrame) -> list[str]:
-    """A batch's paths, as many as ``watch_folder`` allows, escaped so that none is read as a pattern."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]
+    """A batch's paths, which are no more than ``watch_folder`` allows."""
+    return literal_paths(row.path for row in batch.collect())

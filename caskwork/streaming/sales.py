@@ -10,7 +10,7 @@ from caskwork.operators.joins import join_null_safe, join_summary
 from caskwork.operators.parsing import evaluate_once
 from caskwork.operators.validation import separate
 from caskwork.plans.ingest.bulk import stage_downloads
-from caskwork.plans.sales.categories import check_categories, count_categories
+from caskwork.plans.sales.categories import check_categories
 from caskwork.plans.sales.consumption import consumption_columns
 from caskwork.plans.sales.enrichment import alcohol_lines
 from caskwork.plans.sales.lines import sale_measures
@@ -27,8 +27,8 @@ def keep_category_counts(lines: DataFrame, destination: str, every: str | None =
     """Keep the table ``category_counts`` current from CSV lines; unusable ones go to ``rejected_lines``."""
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
-        sales, rejects = separate(check_categories(lines_of(batch)), ["category_name"])
-        counts = count_categories(sales)
+        counts, rejects = separate(check_categories(lines_of(batch)), ["category_name"], counted=True)
+        counts = counts.withColumnRenamed("count", "sales_count")
         if "category_counts" in tables:
             both = counts.unionByName(tables.read("category_counts"))
             counts = both.groupBy("category_name").agg(F.sum("sales_count").alias("sales_count"))
@@ -127,4 +127,4 @@ def keep_importing_downloads(downloads: DataFrame, destination: str, every: str
     def apply(batch: DataFrame, tables: TableSet) -> None:
         stage_downloads(downloads_of(batch), tables)
 
-    return run_batches(downloads, destination, apply, every).read("ledger")
+    return run_batches(downloads, destination, apply, every).read("ledger").drop("version")

@@ -1,5 +1,6 @@
 """The results of the exact queries that SQL cannot state, each computed by brute force from a data folder."""
 
+import datetime
 import hashlib
 import itertools
 import math
@@ -8,8 +9,9 @@ from collections import Counter, defaultdict
 import duckdb
 import numpy as np
 
+from caskwork.plans.crime.sql import CRIME_TEXT_TYPED_LOAD
 from caskwork.plans.study.sql import CITY_YEAR_RATES_NORMALIZED
-from caskwork.schemas import OFFENCES, SALES_FIELDS, TABLES
+from caskwork.schemas import CRIME_FIELDS, OFFENCES, SALES_FIELDS, TABLES
 from tests.support import plain
 from tests.support.builders import read_rows
 
@@ -90,14 +92,54 @@ def crime_workbook_import(data_dir):
                 yield download["report_year"], cells[0], *numbers
 
 
-def downloads_to_rates_run(data_dir):
+def shared_sales_table_load(data_dir):
+    def in_range(time):
+        return time and datetime.datetime(2022, 7, 1) <= time < datetime.datetime(2023, 1, 1)
+
+    portal = ([row[name] for name in SALES_FIELDS] for row in read_rows(data_dir, "liquor_lines"))
+    for origin, rows in {"bulk": (fields for *_, fields in archived_sales(data_dir)), "range": portal}.items():
+        for f in rows:
+            time, texts = plain.sale_time(f[1]), (f[at] or "" for at in (3, 5, 11))
+            if bool(in_range(time)) == (origin == "range"):
+                yield origin, f[0], time, time and time.date(), *texts, plain.dollars(f[21]), plain.liters(f[22])
+
+
+def _enriched(data_dir, sales):
+    """The time, city, price and alcohol of those (time, city, category, price, litres) that can be enriched."""
     lookup = sorted(read_rows(data_dir, "strength_lookup"), key=lambda entry: entry["line_no"])
     strengths = {entry["category_name"]: entry["abv_pct"] for entry in lookup}
+    for time, city, category, price, liters in sales:
+        if liters is not None and category.replace('"', "") in strengths:
+            yield time, city.replace('"', ""), price, liters * strengths[category.replace('"', "")]
+
+
+def imported_sales_reports(data_dir):
+    sales = [(row[2], *row[5:]) for row in shared_sales_table_load(data_dir)]
+    for category, count in Counter(row[2] for row in sales).items():
+        yield "categories", category, count, *[None] * 16
+    days = defaultdict(list)
+    for time, city, *amounts in _enriched(data_dir, sales):
+        days[time, city].append(amounts)
+    for (time, city), amounts in days.items():
+        price, alcohol = map(total, zip(*amounts))
+        per_dollar = float(alcohol) / float(price) if price else None
+        yield "daily", None, None, time, None, city, float(alcohol), per_dollar, *[None] * 11
+    crime = run_sql(data_dir, f"SELECT {', '.join(CRIME_FIELDS)} FROM ({CRIME_TEXT_TYPED_LOAD})")
+    for year, city, *rates in _rates(data_dir, sales, crime):
+        yield "rates", None, None, None, year, city, None, None, *rates
+
+
+def downloads_to_rates_run(data_dir):
+    sales = ((row[4], *row[6:]) for row in bulk_archive_import(data_dir))
+    return _rates(data_dir, sales, crime_workbook_import(data_dir))
+
+
+def _rates(data_dir, sales, crime):
     alcohol = defaultdict(int)
-    for *_, time, _, city, category, _, liters in bulk_archive_import(data_dir):
-        if time and liters is not None and category.replace('"', "") in strengths:
-            alcohol[time.year, city.replace('"', "")] += liters * strengths[category.replace('"', "")]
-    for year, city, population, *counts in crime_workbook_import(data_dir):
+    for time, city, _, amount in _enriched(data_dir, sales):
+        if time:
+            alcohol[time.year, city] += amount
+    for year, city, population, *counts in crime:
         if city and (year, city.upper()) in alcohol:
             per_head = float(alcohol[year, city.upper()]) / population if population else None
             rates = [count / (population / 100) if population and count is not None else None for count in counts]
@@ -191,7 +233,9 @@ BRUTE_FORCE = {
         crime_workbook_import,
         csv_record_salvage,
         downloads_to_rates_run,
+        imported_sales_reports,
         sales_feeds_union,
+        shared_sales_table_load,
         stream_archive_import,
         unmatched_categories,
         workbook_sheet_rows,

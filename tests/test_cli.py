@@ -93,6 +93,28 @@ def test_enriched_sales_feed_the_daily_and_yearly_reports(run, tmp_path):
     assert sorted(lines_in(tmp_path / "rates")) == rates
 
 
+def test_the_four_jobs_run_on_what_the_importers_landed(run, tmp_path):
+    assert run("import-sales @sales @tables") == "2 loaded and 0 damaged downloads"
+    run("import-range @portal @tables --start 2020-01-02 --end 2020-01-02")
+
+    counts = run("count-categories @tables @counts- --ordered")
+    assert lines_in(counts) == ['""\t1', "GIN\t1", "MALT, AGED\t1", "RUM\t3", "Rum\t1"]
+    assert len(lines_in(run("enrich-sales @tables @enriched/ --lookup @lookup.csv"))) == 5
+    run("daily-consumption @tables @daily --lookup @lookup.csv")
+    assert min(lines_in(tmp_path / "daily")) == "2020-01-02T00:00:00.000,ASHBY,220.0,2.0"
+    run("city-year-rates @tables @rates --lookup @lookup.csv --crime @crime.csv")
+    assert min(lines_in(tmp_path / "rates")).startswith("2020,ASHBY,1.1,5.0,")
+
+
+def test_imported_sales_with_unreadable_litres_fail_unless_dropped(spark, run, tmp_path):
+    write_table(tmp_path / "portal/second.parquet", "liquor_lines", [sale("I9", liters="n/a")])
+    run("import-range @portal @tables --start 2020-01-02 --end 2020-01-02")
+    with pytest.raises(Exception, match="bad_volume at invoice item I9"):
+        run("enrich-sales @tables @out/ --lookup @lookup.csv")
+    folder = run("enrich-sales @tables @out/ --lookup @lookup.csv --on-error drop")
+    assert spark.read.parquet(f"{folder}.rejects").first().line == csv_line(sale("I9", liters="n/a"))
+
+
 def test_normalized_keys_keep_mixed_case_sales(run, tmp_path):
     run("city-year-rates @sales @rates --lookup @lookup.csv --normalize-keys --crime @crime.csv")
     assert min(lines_in(tmp_path / "rates")).startswith("2020,ASHBY,0.95,")

@@ -15,6 +15,7 @@ from caskwork.plans.ingest import bulk, corrections, date_ranges
 from caskwork.plans.study.run import run_study
 from caskwork.schemas import SALES_FIELDS
 from caskwork.sources.ranges import RangeSource, day_slices
+from caskwork.storage import days
 from caskwork.storage.table_set import TableSet
 from tests.support.builders import HEADER, csv_line, lookup_frame, sale, table_frame, workbook_of, zip_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -46,10 +47,11 @@ def test_bulk_import_lands_each_download_once_and_retries_damaged_ones(spark, tm
     again = {"a.zip": files["a.zip"], "b.zip": zip_of(("b.csv", sales_text("B1")))}
     tables = bulk.import_downloads(sales_downloads(spark, again), str(tmp_path))
 
-    assert tables.read("sales").columns == ["path", "member", "line_no", *SALES_FIELDS]
+    provenance = ["origin", "path", "member", "line_no", "load_no"]
+    assert tables.read("sales").columns == [*provenance, *SALES_FIELDS, "sale_day", "period"]
     assert_same_rows(tables.read("sales").select("invoice_item_number"), [("A1",), ("A2",), ("B1",)])
     ledger = [("a.zip", "loaded", 1, 2, 1), ("b.zip", "loaded", 1, 1, 1), ("c.zip", "damaged", 0, 0, 0)]
-    assert_same_rows(tables.read("ledger"), ledger)
+    assert_same_rows(tables.read("ledger").drop("version"), ledger)
     rejects = [(f"{name}.zip", f"{name}.csv", at, "cut,short", "too_few_fields") for name, at in [("a", 3), ("b", 2)]]
     assert_same_rows(tables.read("rejected_lines"), rejects)
     sizes = [(len(sales_text("A1", "A2")),), (len(sales_text("B1")),)]
@@ -71,16 +73,49 @@ def test_a_range_load_replaces_all_its_days_and_no_others(spark, tmp_path):
         assert_same_rows(table.select("invoice_item_number"), [("OLD1",), ("NEW3",), ("OLD4",)])
 
 
+def test_every_form_of_date_is_in_its_range(spark):
+    inside = ["12/31/2019", "1/1/2020", "01/01/2020", "2019-12-31", "2020-01-01T23:59:59", "2020-01-01T00:00:00.000"]
+    outside = ["12/30/2019", "2020-01-02", "2020-01-01T24:00:00", " 1/1/2020", "1/1/20", None]
+    source = portal(spark, *(sale(date=date) for date in inside + outside))
+    found = date_ranges.sales_in_range(source, "2019-12-31", "2020-01-01")
+    assert_same_rows(found.select("sale_date"), [(date,) for date in inside])
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"], ids=["by month", "by day"])
+def test_a_range_replaces_bulk_days_for_good_and_a_changed_download_replaces_its_rows(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+
+    def load_bulk(**dates):
+        lines = [csv_line(sale(invoice, date)) for invoice, date in dates.items() for _ in range(3)]
+        files = {"a.csv": "\n".join([HEADER, *lines]).encode(), "other.csv": sales_text("OTHER")}
+        return bulk.import_downloads(sales_downloads(spark, files), str(tmp_path))
+
+    def landed():
+        return Counter(rows_of(TableSet(spark, str(tmp_path)).read("sales").select("origin", "invoice_item_number")))
+
+    history = {"KEPT": "1/4/2020", "REPLACED": "1/5/2020", "EMPTIED": "2020-02-01", "UNDATED": "?"}
+    load_bulk(**history)
+    date_ranges.load_range(portal(spark, sale("NEW", "2020-01-05")), "2020-01-05", "2020-02-01", str(tmp_path))
+    load_bulk(**history)
+    expected = {("bulk", "KEPT"): 3, ("bulk", "UNDATED"): 3, ("bulk", "OTHER"): 1, ("range", "NEW"): 1}
+    assert landed() == expected
+
+    tables = load_bulk(**history, ADDED="3/3/2020")
+    assert landed() == expected | {("bulk", "ADDED"): 3}
+    ledger = [("a.csv", "loaded", 1, 9, 6), ("other.csv", "loaded", 1, 1, 1)]
+    assert_same_rows(tables.read("ledger").drop("version"), ledger)
+
+
 def test_a_day_of_very_many_copies_is_written_by_many_tasks(strained, tmp_path):
     source = portal(strained, *[sale(date="2020-01-01")] * 3000, *[sale(date="2020-01-02")] * 50)
     table = date_ranges.load_range(source, "2020-01-01", "2020-01-02", str(tmp_path))
     files_per_day = Counter(file.split("/")[-2] for file in table.inputFiles())
-    assert files_per_day["sale_day=2020-01-01"] > 4 and files_per_day["sale_day=2020-01-02"] == 1
+    assert files_per_day["period=2020-01-01"] > 4 and files_per_day["period=2020-01-02"] == 1
 
 
 def test_a_range_that_lands_short_is_not_published(spark, tmp_path, monkeypatch):
     date_ranges.load_range(portal(spark, sale("OLD")), "2020-01-01", "2020-01-31", str(tmp_path))
-    monkeypatch.setattr(date_ranges, "balanced", lambda rows, *_: rows.limit(1))
+    monkeypatch.setattr(days, "balanced", lambda rows, *_: rows.limit(1))
     with pytest.raises(ReconciliationError, match="landed 1 of 2"):
         date_ranges.load_range(portal(spark, sale("A"), sale("B")), "2020-01-01", "2020-01-31", str(tmp_path))
     assert_same_rows(TableSet(spark, str(tmp_path)).read("sales").select("invoice_item_number"), [("OLD",)])
@@ -88,8 +123,8 @@ def test_a_range_that_lands_short_is_not_published(spark, tmp_path, monkeypatch)
 
 def endpoint(miscount=0):
     """A source with two sales on each of the first seven days of 2020, whose counts may be off."""
-    days = [f"2020-01-0{day}" for day in range(1, 8)]
-    lines = [(day, csv_line(sale(date=day, address='1 "High",\nSt'))) for day in days * 2]
+    week = [f"2020-01-0{day}" for day in range(1, 8)]
+    lines = [(day, csv_line(sale(date=day, address='1 "High",\nSt'))) for day in week * 2]
     header = HEADER
 
     def answer(url):
@@ -115,8 +150,8 @@ def test_a_large_slice_is_fetched_day_by_day(strained):
     source = endpoint()
     counted = source.count(day_slices(strained, datetime.date(2020, 1, 1), datetime.date(2020, 1, 9), 30))
     rows = source.fetch(counted, SALES_FIELDS).selectExpr("sale_date", "spark_partition_id()")
-    days, tasks = zip(*rows_of(rows))
-    assert sorted(days) == sorted([f"2020-01-0{day}" for day in range(1, 8)] * 2)
+    dates, tasks = zip(*rows_of(rows))
+    assert sorted(dates) == sorted([f"2020-01-0{day}" for day in range(1, 8)] * 2)
     assert len(set(tasks)) > 1
 
 
@@ -158,12 +193,37 @@ def test_a_refresh_takes_back_old_versions_and_survives_a_stop(spark, tmp_path):
     after = corrections.refresh_daily_totals(corrected, lookup, str(tmp_path))
     totals = corrections.read_daily_totals(after).selectExpr("string(sale_day)", "* EXCEPT (sale_day, city)")
     assert_same_rows(totals, [("2020-01-04", 1, 100, None), ("2020-02-02", 1, 150, 5), ("2020-05-05", 1, 60, 2)])
-    assert [path[-10:] for path in {*before.paths("daily_totals")} & {*after.paths("daily_totals")}] == ["2020-05-01"]
+    assert {*before.paths("daily_totals")} < {*after.paths("daily_totals")}
 
     repeated = corrections.refresh_daily_totals(corrected, lookup, str(tmp_path))
     assert repeated.paths("daily_totals") == after.paths("daily_totals")
 
 
+def test_a_correction_writes_only_its_two_days_and_a_resend_nothing(strained, tmp_path):
+    def refresh(*rows):
+        return corrections.refresh_daily_totals(portal(strained, *rows), lookup_frame(strained, ("RUM", 40)), str(tmp_path))
+
+    month = [sale(f"{day}-{line}", f"1/{day}/2020") for day in range(1, 7) for line in range(4)]
+    before = refresh(*month)
+    resent = refresh(*month[:9])
+    assert all(resent.paths(name) == before.paths(name) for name in ("current_lines", "daily_totals"))
+
+    after = refresh(sale("2-0", "1/5/2020", loaded_at=datetime.datetime(2020, 9, 1)))
+    written = after.read_last_write("daily_totals").selectExpr("day(sale_day)", "line_count", "alcohol")
+    assert_same_rows(written, [(2, -1, -60), (5, 1, 60)])
+    rewritten = {*before.paths("current_lines")} - {*after.paths("current_lines")}
+    assert [path[-10:] for path in rewritten] == ["2020-01-02"]
+    counts = corrections.read_daily_totals(after).selectExpr("day(sale_day)", "line_count")
+    assert_same_rows(counts, enumerate([4, 3, 4, 4, 5, 4], 1))
+
+
+def test_adjustments_are_summed_up_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "MOST_ADJUSTMENTS", 2)
+    for invoice in "ABC":
+        tables = corrections.refresh_daily_totals(portal(spark, sale(invoice)), lookup_frame(spark, ("RUM", 40)), str(tmp_path))
+    assert_same_rows(tables.read("daily_totals").drop("sale_day"), [("ASHBY", 3, 180, 90)])
+
+
 def multi_state_archive(*towns):
     rows = [["Otherland", "Elsewhere", 1], ["VELDORA", "Title"], *([None, town, 200, 10] for town in towns)]
     return zip_of(("city_offenses_2020.xlsx", workbook_of(rows)))
@@ -220,6 +280,26 @@ def test_editions_can_be_loaded_again_after_a_stop(spark, tmp_path):
     assert_same_rows(table, [(2018, 1, "Ashby", 1), (2019, 2, "Ashby", 2)])
 
 
+def test_the_latest_edition_is_compared_with_the_one_it_replaces(spark):
+    rows = sheet_rows(
+        spark,
+        (2018, 1, [["Only", "1"]]),
+        (2019, 1, [["Reverted", "1"]]),
+        (2019, 2, [["Reverted", "2"], ["Removed", "1"], ["Same", "1"]]),
+        (2019, 3, [["Reverted", "1"], ["Added", "1"], ["Same", "1"]]),
+    )
+    expected = [(2019, "Added", "added"), (2019, "Removed", "removed"), (2019, "Reverted", "revised")]
+    assert_same_rows(sheets.edition_changes(rows, "Veldora"), expected)
+
+
+def test_the_study_reports_listed_sales_with_unreadable_litres(spark, tmp_path):
+    lines = [csv_line(sale(liters=liters, category=name)) for name, liters in [("RUM", "1"), ("RUM", "n/a"), ("TEA", "")]]
+    sales = sales_downloads(spark, {"a.csv": "\n".join([HEADER, *lines]).encode()})
+    tables = run_study(sales, crime_downloads(spark), lookup_frame(spark, ("RUM", 40)), "Veldora", str(tmp_path))
+    assert tables.read("enriched_sales").count() == 1
+    assert_same_rows(tables.read("rejected_sales").drop("line"), [("a.csv", 2, "bad_volume")])
+
+
 def test_the_study_resumes_after_a_stop_at_every_stage(spark, tmp_path):
     sales = sales_downloads(spark, {"a.csv": sales_text("A1", "A2")})
     inputs = sales, crime_downloads(spark, (2020, multi_state_archive("Ashby"))), lookup_frame(spark, ("RUM", 40))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskwork.operators.calendar import join_latest_day
-from caskwork.operators.ordered import forward_fill, running_total, split_heavy_keys, trailing_max
+from caskwork.operators.ordered import BLOCK, forward_fill, running_total, split_heavy_keys, trailing_max, with_blocks
 from caskwork.storage.scratch import materialize
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -98,3 +98,14 @@ def test_join_latest_day_never_looks_ahead(spark):
     joined = join_latest_day(rows, "day", daily, "known").select("day", "value")
     expected = [(1, None), (5, "first"), (6, "first"), (6, "first"), (9, "last"), (30, "last"), (None, None)]
     assert_same_rows(joined, [(day(number), value) for number, value in expected])
+
+
+def test_positions_that_skip_far_still_give_few_and_bounded_blocks(spark):
+    sparse = spark.range(100_000).selectExpr("'sparse' AS path", "id * 5000 AS line_no")
+    dense = spark.range(20_000).selectExpr("'dense' AS path", "if(id = 0, 1000000000000, id) AS line_no")
+    rows = materialize(sparse.union(dense), "lines")
+    sizes = rows_of(with_blocks(rows, ["path"], "line_no").groupBy("path", BLOCK).count())
+    assert len(sizes) == 25 + 6 and max(size for _, _, size in sizes) == 4096
+
+    labelled = rows.where("path = 'sparse'").selectExpr("*", "if(line_no % 70000000 = 0, line_no, null) AS label")
+    assert forward_fill(labelled, "label", ["path"], "line_no").where("NOT label <=> line_no - line_no % 70000000").isEmpty()

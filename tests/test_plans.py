@@ -8,12 +8,14 @@ from caskwork.catalog import QUERIES
 from caskwork.operators.joins import broadcast_if_small, join_summary
 from caskwork.operators.records import repair_records
 from caskwork.operators.validation import accepted
+from caskwork.plans.ingest.date_ranges import sales_in_range
 from caskwork.plans.quotes.drawdown import rolling
 from caskwork.plans.quotes.loading import valid_quotes
 from caskwork.plans.sales.enrichment import enrich_csv
 from caskwork.schemas import ENRICHED_FIELDS
 from caskwork.sources.tables import read_table, read_tables
-from caskwork.sources.text import read_lines
+from caskwork.sources.text import read_lines, scan_lines
+from tests.support.builders import lookup_frame
 
 
 @pytest.fixture
@@ -66,9 +68,27 @@ def test_repair_shuffles_the_text_once_and_by_chunk(spark, sample_dir, plan_of):
     assert len(shuffle_keys(plan)) == 1 and re.search(r"hashpartitioning\(path#\d+, _chunk", plan)
 
 
-def test_numbering_lines_does_not_shuffle_them(spark, tmp_path, plan_of):
+def test_numbering_lines_does_not_shuffle_them(strained, tmp_path, plan_of):
     (tmp_path / "a.txt").write_text("a\nb\n")
-    assert shuffle_keys(plan_of(read_lines(spark, str(tmp_path)))) == []
+    assert shuffle_keys(plan_of(read_lines(strained, str(tmp_path)))) == []
+
+
+def test_enriching_text_files_takes_one_scan_and_no_job_before_it(strained, tmp_path, plan_of):
+    (tmp_path / "a.txt").write_text("a\nb\n")
+    jobs = strained.sparkContext.statusTracker().getJobIdsForGroup
+    earlier = set(jobs())
+    checked = enrich_csv(scan_lines(strained, str(tmp_path)), lookup_frame(strained, ("RUM", 40)))
+    plan = plan_of(accepted(checked, ENRICHED_FIELDS))
+    assert set(jobs()) <= earlier
+    assert len(re.findall(r"\) Scan text", plan)) == 1 and shuffle_keys(plan) == ["category_name"]
+
+
+def test_a_range_is_tested_in_the_scan(spark, sample_dir, tmp_path, plan_of):
+    in_range = sales_in_range(read_table(spark, sample_dir, "liquor_lines"), "2020-03-02", "2020-03-04")
+    assert re.search(r"PushedFilters: .*2020-03-02.*StringEndsWith\(sale_date,/2020\)", plan_of(in_range))
+    in_range.write.partitionBy("sale_day").parquet(f"{tmp_path}/days")
+    one_day = sales_in_range(spark.read.parquet(f"{tmp_path}/days"), "2020-03-03", "2020-03-03")
+    assert re.search(r"PartitionFilters: .*sale_day#\d+ >= 2020-03-03", plan_of(one_day))
 
 
 def test_top_stores_are_ranked_within_tasks_before_the_shuffle(spark, sample_dir, plan_of):

@@ -6,8 +6,11 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from caskwork.operators.parsing import skip_header
+from caskwork.operators.validation import fail_on_reject, separate
 from caskwork.sources import archives
-from caskwork.sources.text import read_lines
+from caskwork.sources.downloads import read_downloads
+from caskwork.sources.text import read_lines, scan_lines
 from caskwork.sources.workbooks import first_sheet_rows
 from tests.support.builders import frame, workbook_from_xml, zip_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -35,6 +38,30 @@ def test_lines_are_numbered_alike_however_files_are_split(spark, tmp_path, split
     assert_same_rows(lines.selectExpr(FILE_NAME, "line_no", "line"), expected)
 
 
+def test_numbering_survives_a_change_of_parallelism_and_split_size(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("".join(f"{number}\n" for number in range(2000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    lines = read_lines(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    session.conf.set("spark.sql.files.minPartitionNum", 2)
+    assert lines.sparkSession is session
+    assert_same_rows(lines.drop("path"), [(number, str(number)) for number in range(2000)])
+
+
+def test_a_single_scan_drops_only_the_header_and_numbers_its_rejects(spark, tmp_path):
+    text = ["header", *("bad" if number in (3, 1500) else "good" for number in range(1, 2000))]
+    (tmp_path / "100% [a].txt").write_text("\n".join(text))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    checked = skip_header(scan_lines(session, str(tmp_path))).selectExpr("*", "nullif(line, 'good') AS reason")
+    good, bad = separate(checked, ["line"], counted=True)
+    assert_same_rows(good, [("good", 1997)])
+    assert_same_rows(bad.drop("path"), [(3, "bad", "bad"), (1500, "bad", "bad")])
+    with pytest.raises(Exception, match="bad at line 100 of the lines that begin after byte 7000 of"):
+        fail_on_reject(checked.where("split_start > 0"), ["line"]).collect()
+
+
 def test_member_names_are_only_data(spark, tmp_path):
     escaping = f"../../{tmp_path}/escaped.txt"
     content = zip_of(("d/", b""), ("d/a.txt", b"one"), ("d/a.txt", b""), (escaping, b"two"))
@@ -62,15 +89,16 @@ def test_only_the_first_member_of_exactly_that_name_is_extracted(spark):
     assert_same_rows(extracted, [("twice", "found", b"first"), ("similar", "missing", None), ("text", "damaged", None)])
 
 
-@pytest.mark.parametrize("inline_limit", [0, archives.INLINE_LIMIT_BYTES], ids=["streamed", "inline"])
-def test_one_large_file_is_unpacked_whole_and_shared_among_tasks(strained, tmp_path, inline_limit):
+@pytest.mark.parametrize("streamed", [True, False], ids=["streamed", "inline"])
+def test_one_large_file_is_unpacked_whole_and_shared_among_tasks(strained, tmp_path, streamed):
     lines = [f"{number},é" * 9 for number in range(20_000)]
     text = "\r\n".join(lines).encode()
     (tmp_path / "drop 100% (1).zip").write_bytes(zip_of(("a.csv", text)))
     (tmp_path / "cut.zip").write_bytes(zip_of(("a.csv", text))[:-40])
     (tmp_path / "plain.csv").write_bytes(text)
 
-    unpacked = archives.unpack_text(archives.read_downloads(strained, str(tmp_path), inline_limit), ".csv")
+    inline = downloads(strained, **{file.name: file.read_bytes() for file in tmp_path.iterdir()})
+    unpacked = archives.unpack_text(read_downloads(strained, str(tmp_path)) if streamed else inline, ".csv")
     rows = rows_of(unpacked.selectExpr(FILE_NAME, "kind", "line_no", "line", "size_bytes", "spark_partition_id()"))
     assert [row[1] for row in rows if row[0] == "cut.zip"] == ["damaged"]
     for name in ("drop 100% (1).zip", "plain.csv"):

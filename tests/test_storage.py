@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from caskwork.storage.delimited import read_delimited, write_delimited
 from caskwork.storage.merge import add_totals, upsert
-from caskwork.storage.scratch import materialize, scratch_path, short_lived_scratch
+from caskwork.storage.scratch import discard, materialize, scratch_path, short_lived_scratch
 from caskwork.storage.table_set import TableSet
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
@@ -79,7 +79,7 @@ def test_merges_rewrite_only_the_partitions_they_touch(spark, tmp_path):
 @given(st.lists(st.text(' \t\r\n",#\\\0\ufeffaé𝒜', max_size=5), min_size=150, max_size=150), st.sampled_from(",\t"))
 def test_delimited_text_reads_back_unchanged(strained, texts, sep):
     time = datetime.datetime(2020, 3, 8, 2, 30, 0, 5000)
-    rows = [(text.lstrip("\ufeff"), time, Decimal("-1.500"), 0.1 + 0.2, text) for text in texts]
+    rows = [(text, time, Decimal("-1.500"), 0.1 + 0.2, text) for text in texts]
     rows.append(("", None, None, float("-inf"), ""))
     schema = "first string, time timestamp, amount decimal(29,3), ratio double, last string"
     folder = scratch_path(strained, "round-trip")
@@ -87,6 +87,32 @@ def test_delimited_text_reads_back_unchanged(strained, texts, sep):
     assert_same_rows(read_delimited(strained, folder, schema, sep), rows, tolerance=0)
 
 
+def test_a_key_that_begins_with_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    write_delimited(frame(spark, [("\ufeffRUM", 1)], SCHEMA), f"{tmp_path}/out", "\t")
+    assert_same_rows(read_delimited(spark, f"{tmp_path}/out", SCHEMA, "\t"), [("\ufeffRUM", 1)])
+
+
+def test_many_appends_leave_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("caskwork.storage.table_set.PARTS_PER_MERGE", 3)
+    for number in range(10):
+        tables = TableSet(spark, str(tmp_path))
+        tables.append("t", frame(spark, [(str(number), number // 9)], SCHEMA), "part")
+        tables.compact()
+        tables.publish()
+    assert sorted(path[-6:] for path in tables.paths("t")) == ["part=0", "part=1"]
+    assert_same_rows(tables.read("t"), [(str(number), number // 9) for number in range(10)])
+
+
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    stored = materialize(spark.range(3), "numbers")
+    stored.write.parquet(f"{tmp_path}/own")
+    written = stored.inputFiles()
+    discard(stored)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in written)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(f"{tmp_path}/own"))
+
+
 def test_scratch_lies_in_the_configured_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
