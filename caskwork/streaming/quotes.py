@@ -10,12 +10,14 @@ from caskwork.operators.ordered import so_far
 from caskwork.operators.validation import separate
 from caskwork.plans.quotes.drawdown import QUOTE_ORDER, STANDARD_FRAME, with_drawdowns
 from caskwork.plans.quotes.loading import QUOTE_COLUMNS, check_quotes, valid_quotes
-from caskwork.storage.merge import clustered, merge
+from caskwork.storage.merge import add_totals, clustered, merge, partitions_of
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 from caskwork.streaming.runner import lines_of, run_batches
 
 BOARD_BUCKETS = 16
+SYMBOL_MONTH = ["symbol", "quote_month"]
+HISTORY_COLUMNS = (*QUOTE_COLUMNS, "drawdown_pct", "quote_month")
 
 
 def keep_drawdown_history(
@@ -23,20 +25,22 @@ def keep_drawdown_history(
 ) -> DataFrame:
     """Keep every quote and its rolling drawdown in the table ``history``; bad lines go to ``rejected_lines``.
 
-    A late quote takes its place by date, and its symbol's rows from that day on are revised. The small
-    table ``monthly_counts`` tells how many months back their frames reach, so a batch reads no older ones.
+    A late quote takes its place by date, and can change only the n - 1 rows after it. The small table
+    ``monthly_counts`` tells how many months that reaches forward, and their frames back. A batch reads no other
+    months, and rewrites only those in which a row is new or different.
     """
-    month = F.trunc("quote_day", "month").alias("quote_month")
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
         arrived, rejects = separate(check_quotes(lines_of(batch)), QUOTE_COLUMNS)
+        arrived = arrived.withColumn("quote_month", F.trunc("quote_day", "month"))
         if "history" in tables:
             rows, revised_months = _revise(tables, arrived, n)
         else:
             rows, revised_months = with_drawdowns(arrived, {"drawdown_pct": n}, stored=True), []
-        history = clustered(rows.select(*QUOTE_COLUMNS, "drawdown_pct", month), "quote_month")
+        history = clustered(rows.select(*HISTORY_COLUMNS), "quote_month")
         tables.replace_partitions("history", history, "quote_month", revised_months)
-        tables.append("monthly_counts", arrived.groupBy("symbol", month).count())
+        counts = arrived.groupBy(*SYMBOL_MONTH, F.year("quote_month").alias("quote_year")).count()
+        add_totals(tables, "monthly_counts", counts, SYMBOL_MONTH, "quote_year", count="count")
         tables.append("rejected_lines", rejects)
 
     framed = run_batches(lines, destination, apply, every).read("history").where("drawdown_pct IS NOT NULL")
@@ -91,22 +95,28 @@ def _with_standing(symbols: DataFrame, n: int) -> DataFrame:
 
 def _revise(tables: TableSet, arrived: DataFrame, n: int) -> tuple[DataFrame, list]:
     """The rows to write, new ones included, and the stored months that they replace."""
-    earliest = arrived.groupBy("symbol").agg(F.min("quote_day").alias("since"))
-    changed = broadcast_if_small(materialize(earliest, "changed-symbols"))
-    is_revised = F.col("quote_month") >= F.trunc("since", "month")
-    lead_in = F.when(~is_revised, F.col("count"))
-    nearer = F.sum(lead_in).over(so_far(["symbol"], [F.desc("quote_month")], including_current=False))
-    reach = (
-        tables.read("monthly_counts")
-        .join(changed, "symbol")
-        .withColumn("nearer_quotes", F.zeroifnull(nearer))
-        .where(is_revised | (F.col("nearer_quotes") < n - 1))
-        .agg(F.collect_set("quote_month"), F.collect_set(F.when(is_revised, F.col("quote_month"))))
+    reach = materialize(_reach(tables.read("monthly_counts"), arrived, n), "reach")
+    revisable = broadcast_if_small(reach.where("revisable"))
+    nearby = tables.read("history", partitions_of(reach, "quote_month")).join(broadcast_if_small(reach), SYMBOL_MONTH)
+
+    recomputed = with_drawdowns(nearby.select(*arrived.columns).union(arrived), {"drawdown_pct": n})
+    recomputed = materialize(recomputed.join(revisable, SYMBOL_MONTH).select(*HISTORY_COLUMNS), "recomputed")
+    months = partitions_of(recomputed.exceptAll(nearby.select(*HISTORY_COLUMNS)), "quote_month")
+    unchanged = tables.read("history", months).join(revisable, SYMBOL_MONTH, "left_anti")
+    return recomputed.where(F.col("quote_month").isin(months)).unionByName(unchanged), months
+
+
+def _reach(monthly_counts: DataFrame, arrived: DataFrame, n: int) -> DataFrame:
+    """The months of each symbol that are within a frame of a new quote; those from it on are ``revisable``."""
+    new = arrived.select(*SYMBOL_MONTH, F.lit(True).alias("is_new")).distinct()
+    months = monthly_counts.join(new, "symbol", "left_semi").join(new, SYMBOL_MONTH, "full").fillna(0, "count")
+    forward, backward = so_far(["symbol"], ["quote_month"]), so_far(["symbol"], [F.desc("quote_month")])
+    end, start = F.col("end"), F.col("end") - F.col("count")
+    since_new = start - F.max(F.when(F.col("is_new"), end)).over(forward)
+    until_new = F.min(F.when(F.col("is_new"), start)).over(backward) - end
+    return (
+        months.withColumn("end", F.sum("count").over(forward))
+        .withColumns({"revisable": F.col("is_new") | (since_new < n - 1), "leads_in": until_new < n - 1})
+        .where("revisable OR leads_in")
+        .select(*SYMBOL_MONTH, "revisable")
     )
-    needed_months, revised_months = reach.first()
-
-    context = tables.read("history", needed_months).select(*QUOTE_COLUMNS).unionByName(arrived)
-    recomputed = with_drawdowns(context.join(changed, "symbol"), {"drawdown_pct": n}).where("quote_day >= since")
-    stored = tables.read("history", revised_months).join(changed, "symbol", "left")
-    unchanged = stored.where("since IS NULL OR quote_day < since")
-    return recomputed.unionByName(unchanged, allowMissingColumns=True), revised_months

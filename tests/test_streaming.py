@@ -78,6 +78,22 @@ def test_a_late_quote_revises_later_rows_and_leaves_earlier_months_alone(spark,
     assert after.read("rejected_lines").count() == 2
 
 
+def test_one_late_quote_in_five_years_rewrites_only_the_months_of_its_frames(spark, tmp_path):
+    def deliver(name, closes):
+        lines = [quote_line(symbol, day, close) for symbol, day, close in closes]
+        write_table(tmp_path / f"quote_json_lines.parquet/{name}.parquet", "quote_json_lines", numbered({name: lines}))
+        stream = read_arrivals(spark, f"{tmp_path}/quote_json_lines.parquet", "quote_json_lines")
+        return quotes.keep_drawdown_history(stream, f"{tmp_path}/out"), TableSet(spark, f"{tmp_path}/out")
+
+    (tmp_path / "quote_json_lines.parquet").mkdir()
+    calendar = [datetime.date(2018, 1, 1) + datetime.timedelta(offset) for offset in range(1826)]
+    _, before = deliver("first", [(symbol, day, 10 + day.day) for symbol in "AB" for day in calendar if day.weekday() < 5])
+    history, after = deliver("late", [("A", datetime.date(2018, 3, 10), 99)])
+    assert sorted(path[-10:-3] for path in {*before.paths("history")} - {*after.paths("history")}) == ["2018-03", "2018-04"]
+    assert_same_rows(history, rows_of(QUERIES["rolling_drawdown"](spark, str(tmp_path))))
+    assert after.read("monthly_counts").count() == 120
+
+
 def test_a_folder_in_which_nothing_has_arrived_gives_empty_tables(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert sales.keep_category_counts(watch_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/counts").isEmpty()
