@@ -19,14 +19,18 @@ def stratified_sample(
     Adds ``stratum_size``, ``sample_size`` and ``weight``, their quotient. Each row draws a ticket by hashing
     its values, its number among identical rows and the seed, so the sample does not depend on row order
     and a retried task draws the same one. The lowest tickets win. To find them without sorting a stratum,
-    tickets are counted in buckets, and only the buckets that hold winners are shuffled. The stratum must
-    not be null.
+    tickets are counted in buckets. The draw works on 96-bit hashes of the rows, and whole rows are shuffled
+    only if they win. The stratum must not be null.
     """
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "distinct-rows")
+    values, identity = [_null_marked(name) for name in rows.columns], [stratum, "_hash", "_check"]
+    hashed = rows.withColumns({"_hash": F.xxhash64(*values), "_check": F.hash(*values)})
+
+    def ticket(copy: Column) -> Column:
+        return F.xxhash64(F.lit(seed), copy.cast("bigint"), "_hash", "_check")
+
+    counted = materialize(hashed.groupBy(*identity).agg(F.count("*").alias("_copies")), "distinct-rows")
     block = block_rows(counted)
-    tickets = _each_copy(counted, block).select(
-        *rows.columns, F.xxhash64(F.lit(seed), "_copy", *map(_null_marked, rows.columns)).alias("_ticket")
-    )
+    tickets = _each_copy(counted, block).select(*identity, "_copy", ticket(F.col("_copy")).alias("_ticket"))
     # From 128 buckets per stratum for a small input to 32,768 for the largest.
     bucket_bits = max(1, block.bit_length() - 6)
     tickets = tickets.withColumn("_bucket", F.shiftright("_ticket", 64 - bucket_bits))
@@ -42,9 +46,15 @@ def stratified_sample(
     )
     place = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_ticket"))
     contenders = tickets.join(broadcast_if_small(materialize(quotas, "quotas")), [stratum, "_bucket"])
-    winners = contenders.withColumn("_place", place).where("_place <= _quota")
-    weight = F.col("stratum_size") / F.col("sample_size")
-    return winners.select(*rows.columns, "stratum_size", "sample_size", weight.alias("weight"))
+    winners = materialize(contenders.withColumn("_place", place).where("_place <= _quota"), "winners")
+
+    # A row can tell by itself whether its first copy won. Only those that won with a later one are looked up.
+    cuts = materialize(winners.groupBy(stratum).agg(F.max("_ticket").alias("_cut")), "cuts")
+    later = materialize(winners.groupBy(*identity).agg(F.min("_copy").alias("_won")).where("_won > 1"), "later-wins")
+    marked = hashed.join(broadcast_if_small(cuts), stratum).join(broadcast_if_small(later), identity, "left")
+    fetched = marked.where((ticket(F.lit(1)) <= F.col("_cut")) | F.isnotnull("_won")).select(*hashed.columns)
+    weight = (F.col("stratum_size") / F.col("sample_size")).alias("weight")
+    return fetched.distinct().join(winners, identity).select(*rows.columns, "stratum_size", "sample_size", weight)
 
 
 def _each_copy(counted: DataFrame, block: int) -> DataFrame:

@@ -15,7 +15,7 @@ from caskwork.plans.sales.lines import sale_measures
 from caskwork.plans.sales.strengths import join_strength
 from caskwork.storage.scratch import materialize
 
-# Something that every description or category has, so that each gets an answer without any known word.
+# A clue that every category has, so that each gets an estimate without any known word.
 ANYTHING = "*"
 # How far a category's own word frequencies are trusted over those of all categories together.
 OWN_FREQUENCY_ODDS = 2.0
@@ -46,14 +46,19 @@ def predict_categories(sales: DataFrame, lookup: DataFrame, first_test_year: int
         .where("NOT seen")
         .drop("seen")
     )
-    clues = unseen.select("*", F.explode(F.array_append(words("item_description"), ANYTHING)).alias("word"))
-    return (
-        join_summary(clues, _word_evidence(labelled.where("trains")), ["word"], "left")
-        .groupBy(*unseen.columns, "label")
-        .agg(F.sum("evidence").alias("score"))
-        .groupBy(*unseen.columns)
-        .agg(F.min_by("label", F.struct(F.isnull("label"), -F.col("score"), "label")).alias("predicted_category"))
+    priors, evidence = _naive_bayes(labelled.where("trains"))
+    clues = unseen.select("item_description", F.explode(words("item_description")).alias("word"))
+    best = (
+        join_summary(clues, evidence, ["word"])
+        .groupBy("item_description", "label", "prior")
+        .agg(F.sum("evidence").alias("evidence"))
+        .groupBy("item_description")
+        .agg(F.min(F.struct((-F.col("evidence") - F.col("prior")).alias("cost"), "label")).alias("best"))
     )
+    # Of the labels for which no word speaks, only the commonest can win.
+    fallback = priors.agg(F.min(F.struct((-F.col("prior")).alias("cost"), "label"))).scalar()
+    predicted = F.least("best", fallback).label.alias("predicted_category")
+    return unseen.join(best, "item_description", "left").select(*unseen.columns, predicted)
 
 
 def estimate_strengths(sales: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -93,21 +98,22 @@ def estimate_strengths(sales: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def _word_evidence(examples: DataFrame) -> DataFrame:
-    """Per word and label, the log of how much likelier the label makes the word; its name is an example too.
+def _naive_bayes(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each label's ``prior``, and per word and label the log of how much likelier the label makes the word.
 
-    Evidence is a decimal, so that sums, and with them ties, do not depend on the order of rows.
+    A label's name is an example too. Scores are decimals, so that sums, and with them ties, do not depend on
+    the order of rows.
     """
     names = examples.select("label").distinct().withColumn("item_description", F.col("label"))
     texts = examples.select("label", "item_description").unionByName(names)
-    uses = texts.select("label", F.explode(F.array_append(words("item_description"), ANYTHING)).alias("word"))
-    counts = materialize(uses.groupBy("word", "label").agg(F.count("*").alias("uses")), "word-counts")
-
-    label_sizes = counts.where(F.col("word") == ANYTHING).select("label", F.col("uses").alias("label_texts"))
+    label_sizes = materialize(texts.groupBy("label").agg(F.count("*").alias("label_texts")), "label-sizes")
     all_texts = label_sizes.agg(F.sum("label_texts")).scalar()
+    priors = label_sizes.withColumn("prior", (F.col("label_texts") / all_texts).cast("decimal(18,9)"))
+
+    uses = texts.select("label", F.explode(words("item_description")).alias("word"))
+    counts = materialize(uses.groupBy("word", "label").agg(F.count("*").alias("uses")), "word-counts")
     word_totals = counts.groupBy("word").agg(F.sum("uses").alias("word_uses"))
     lift = (F.col("uses") / F.col("label_texts")) / (F.col("word_uses") / all_texts)
-    prior = F.col("label_texts") / all_texts
-    evidence = F.when(F.col("word") == ANYTHING, prior).otherwise(F.log1p(OWN_FREQUENCY_ODDS * lift))
-    joined = counts.join(word_totals, "word").join(broadcast_if_small(label_sizes), "label")
-    return joined.select("word", "label", evidence.cast("decimal(18,9)").alias("evidence"))
+    evidence = F.log1p(OWN_FREQUENCY_ODDS * lift).cast("decimal(18,9)").alias("evidence")
+    joined = counts.join(word_totals, "word").join(broadcast_if_small(priors), "label")
+    return priors, joined.select("word", "label", "prior", evidence)

@@ -16,6 +16,7 @@ ABBREVIATIONS = {"ST": "SAINT", "STE": "SAINTE", "MT": "MOUNT", "FT": "FORT"}
 ACCENTED, UNACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOUUUUY"
 FOOTNOTE_MARK = r"(?<=\p{L}) ?[0-9*†‡][0-9*†‡, ]*\z"
 SHORTEST_VARIANT = 4
+MOST_EDITS, LETTERS_PER_EDIT = 2, 3
 
 
 def town_key(name: Column | str) -> Column:
@@ -41,7 +42,8 @@ def match_cities(sales: DataFrame, crime: DataFrame) -> DataFrame:
     The first method that applies decides:
 
     - 'exact': the two names are equal;
-    - 'normalized': their ``town_key`` is, if need be without what follows a comma in the sales name;
+    - 'normalized': their ``town_key`` is, if need be without what follows a comma in the sales name, unless
+      that shorter name is itself a sales city and only in other zip codes;
     - 'postal': it is a misspelt or cut-off form of the commonest name in its zip code, and that matches;
     - 'similar': of the towns that no sales city matches, exactly one is a single edit away;
     - 'unmatched'. Some towns file no return, and a wrong match would be worse than none.
@@ -49,11 +51,17 @@ def match_cities(sales: DataFrame, crime: DataFrame) -> DataFrame:
     towns = materialize(crime_towns(crime), "towns")
 
     # A variant is also looked up under its leader's key, so the two end up matched, or unmatched, together.
-    spellings = _with_postal_leader(postal_spellings(sales))
+    postal = postal_spellings(sales)
     keys = F.array("own_key", _before_comma("own_key"), "leader_key", _before_comma("leader_key"))
+    places = postal.select(town_key("spelling").alias("key"), "zip_code").distinct()
+    is_another_place = (F.col("key") != F.col("own_key")) & F.col("sells") & F.isnull("sells_here")
     tried = (
-        spellings.select("*", F.posexplode(keys).alias("attempt", "key"))
+        _with_postal_leader(postal)
+        .select("*", F.posexplode(keys).alias("attempt", "key"))
+        .join(places.withColumn("sells_here", F.lit(True)), ["key", "zip_code"], "left")
+        .join(places.select("key", F.lit(True).alias("sells")).distinct(), "key", "left")
         .join(towns, "key", "left")
+        .withColumn("crime_city", F.when(is_another_place, None).otherwise(F.col("crime_city")))
         .groupBy("spelling", "line_count", "leader_key")
         .agg(F.min(F.when(F.isnotnull("crime_city"), F.struct("attempt", "crime_city"))).alias("first"))
     )
@@ -98,18 +106,19 @@ def reconciled_panel(sales: DataFrame, lookup: DataFrame, crime: DataFrame) -> D
 
 
 def _with_postal_leader(postal: DataFrame) -> DataFrame:
-    """Per spelling: ``line_count``, ``own_key``, and as ``leader_key`` that of the name it is a variant of."""
+    """Per spelling: its lines, main ``zip_code``, ``own_key``, and the ``leader_key`` that it is a variant of."""
     lines = F.col("line_count")
     commonest = F.min_by("spelling", F.struct(-lines, "spelling"))
     leaders = postal.where("zip_code IS NOT NULL").groupBy("zip_code").agg(commonest.alias("leader"))
     main_zip = F.min_by("zip_code", F.struct(F.isnull("zip_code"), -lines, "zip_code"))
     spellings = postal.groupBy("spelling").agg(F.sum(lines).alias("line_count"), main_zip.alias("zip_code"))
-    keyed = join_summary(spellings, leaders, ["zip_code"], "left").select(
-        "spelling", "line_count", town_key("spelling").alias("own_key"), town_key("leader").alias("leader_key")
+    keyed = join_summary(spellings, leaders, ["zip_code"], "left").withColumns(
+        {"own_key": town_key("spelling"), "leader_key": town_key("leader")}
     )
     cut_alike = F.left("leader_key", F.length("own_key") + 1)
     edits = F.least(F.levenshtein("own_key", "leader_key"), F.levenshtein("own_key", cut_alike))
-    is_variant = (edits <= 2) & (F.length("own_key") >= SHORTEST_VARIANT)
+    allowed = F.least(F.lit(MOST_EDITS), F.floor(F.length("own_key") / LETTERS_PER_EDIT))
+    is_variant = (edits <= allowed) & (F.length("own_key") >= SHORTEST_VARIANT)
     return keyed.withColumn("leader_key", F.when(is_variant, F.col("leader_key")).otherwise(F.col("own_key")))
 
 

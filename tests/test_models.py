@@ -173,3 +173,11 @@ def test_cities_are_matched_by_the_surest_method_and_otherwise_left_alone(spark)
     panel = towns.reconciled_panel(sales, lookup_frame(spark, ("RUM", 40)), crime)
     lines = {"BIRCHMONT": 12, "SAINT ORRIN": 3, "CAFÉ HILL": 4, "ELMSTOW3": 3, "FENWICK": 3}
     assert_same_rows(panel.select("city", "total_alcohol"), [(town, 60 * count) for town, count in lines.items()])
+
+
+def test_towns_with_like_names_are_kept_apart(spark):
+    cities = [*[("OAKLAND", "1")] * 2, ("OAKS", "1"), ("DUNMERE", "2"), ("DUNMERE, NORTH", "3"), ("DUNMERE, VL", "2")]
+    sales = table_frame(spark, "liquor_lines", [sale(city=city, zip_code=zip_code) for city, zip_code in cities])
+    crime = parse_crime_lines(lines_frame(spark, {"f": ["2020,Oakland,100,1", "2020,Dunmere,100,1"]}))
+    matched = dict(rows_of(towns.match_cities(sales, crime).select("sales_city", "crime_city")))
+    assert matched == {"OAKLAND": "OAKLAND", "OAKS": None, "DUNMERE": "DUNMERE", "DUNMERE, NORTH": None, "DUNMERE, VL": "DUNMERE"}
