@@ -85,9 +85,8 @@ def _search_by_repairs(lines: DataFrame, max_edits: int, node_limit: int) -> Dat
     Close lines thus end up with equal variants or together in a small node, after a number of steps that is
     logarithmic in the size of the crowd.
     """
-    zero = F.lit(0)
-    active = lines.select("hash", "first", F.col("line").alias("text"), zero.cast("bigint").alias("node"))
-    active = active.withColumns({"edits": zero, "cost": zero})
+    active = lines.select("hash", "first", F.col("line").alias("text"))
+    active = active.withColumns({"node": _node(F.lit(0)), "edits": F.lit(0), "cost": F.lit(0)})
     variants, settled = [], []
     while True:
         pivots = materialize(_pivots(active, node_limit, len(variants)), "pivots")
@@ -144,10 +143,14 @@ def _descend(rows: DataFrame, max_edits: int) -> DataFrame:
     for _ in range(max_edits):
         rows = evaluate_once(rows.select("hash", "first", "pivot", F.inline(offspring)), at=leaves_pivot)
     goes_on = has_edits_left & (at < F.length(text))
-    node, signature = F.xxhash64(F.left(text, at + 1)).alias("node"), F.xxhash64(text).alias("signature")
+    node, signature = _node(at + 1).alias("node"), F.xxhash64(text).alias("signature")
     return rows.select("hash", "first", F.when(goes_on, text).alias("text"), node, "edits", "cost", signature)
 
 
+def _node(prefix_length: Column) -> Column:
+    return F.xxhash64(F.left("text", prefix_length))
+
+
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     ordered = pairs.where("hash != other").select(F.least("hash", "other"), F.greatest("hash", "other"))
     return materialize(ordered.toDF("hash", "other").distinct(), "line-pairs")
