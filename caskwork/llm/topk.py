@@ -49,14 +49,14 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors, queries = materialize(_usable(vectors), "vectors"), materialize(_usable(queries), "queries")
+    queries = materialize(_usable(queries), "queries")
     shards, blocks = max(1, math.ceil(vectors.count() / shard_rows)), max(1, math.ceil(queries.count() / block_rows))
 
     def build(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         tree = KDTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()), leaf_rows)
         return pa.table({"shard": [key[0].as_py()], "tree": [tree.to_bytes()]})
 
-    trees = vectors.groupBy(bucket(shards, "vec_id")).applyInArrow(build, "shard bigint, tree binary")
+    trees = _usable(vectors).groupBy(bucket(shards, "vec_id")).applyInArrow(build, "shard bigint, tree binary")
     trees = materialize(trees, "kd-trees")
     queries = queries.select(F.col("vec_id").alias("query_id"), "vector", bucket(blocks, "vec_id").alias("block"))
     first_shard = F.col("block") % shards
@@ -149,7 +149,7 @@ def _search(trees: DataFrame, queries: DataFrame, shards: Column, k: int) -> Dat
                 ]
                 yield pa.RecordBatch.from_pylist(hits, HIT)
 
-    # These few rows are hours of work, so they are not left to be merged into one task by their size.
+    # These few rows stand for much work, so they are not left to be merged into one task by their size.
     tasks = shuffle_tasks(trees.sparkSession)
     blocks = queries.groupBy("block").agg(F.collect_list(F.struct("query_id", "vector", "bar")).alias("queries"))
     visits = blocks.select(F.explode(shards).alias("shard"), "queries").repartition(tasks, "shard")
