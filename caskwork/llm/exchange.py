@@ -3,6 +3,10 @@
 A *block* is a bounded group of rows. It reduces its keys to the distinct ones, so a hot key costs one entry per
 block, and sends each *shard* of the key space a single compressed packet of them. Spark shuffles the packets.
 Entries are columns of 64-bit integers: a matrix with one row per field and one column per entry.
+
+With very many shards, a block would have only a few entries for each. They then travel by way of *relays*: a
+relay gathers what some blocks have for a *span* of shards, and deals it out to narrower spans. No sender has
+more than ``FAN_OUT`` receivers, so packets stay large and every group bounded, whatever the corpus's size.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caskwork.llm.buffers import offsets_of, run_starts
+from caskwork.llm.documents import bucket
 from caskwork.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+FAN_OUT = 2**9
 PACKET_DDL = "block bigint, shard bigint, entries bigint, payload binary"
 PACKET = pa.schema({"block": pa.int64(), "shard": pa.int64(), "entries": pa.int64(), "payload": pa.binary()})
 
@@ -26,6 +33,7 @@ Fields = Sequence[np.ndarray]
 
 def consult(
     blocks: DataFrame,
+    shards: int,
     ask: Callable[[pa.Table], tuple[np.ndarray, Fields]],
     answer: Callable[..., Fields],
     conclude: Callable[[pa.Table, np.ndarray | None], pa.Table],
@@ -34,40 +42,62 @@ def consult(
 ) -> DataFrame:
     """Let each group of rows with one ``block`` put questions to the shards, and go on with the answers.
 
-    ``ask`` gives a block's questions and their shards, in ascending order of shard. ``answer`` gets all the
-    questions to one shard, followed by that ``shard``'s rows of ``knowledge`` if given. ``conclude`` gets the
-    block again, perhaps in another row order, and the answers in the order asked; None if it asked nothing.
+    ``ask`` gives a block's questions and their shards, in ascending order of shard, out of ``shards``
+    consecutive ones. ``answer`` gets all the questions to one shard, followed by that ``shard``'s rows of
+    ``knowledge`` if given. ``conclude`` gets the block again, perhaps in another row order, and the answers in
+    the order asked; None if it asked nothing.
     """
+    span = first_span(shards)
 
     def send(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        return to_packets(key[0].as_py(), *ask(block))
+        return to_packets(key[0].as_py(), *ask(block), span)
 
     def reply(packets: pa.Table, *known: pa.Table) -> pa.Table:
-        if not len(packets):
-            return PACKET.empty_table()
-        answers, cuts = answer(from_packets(packets), *known), offsets_of(packets["entries"].to_numpy())
-        payloads = [pack([field[start:end] for field in answers]) for start, end in pairwise(cuts)]
-        return pa.table([packets["block"], packets["shard"], packets["entries"], payloads], schema=PACKET)
+        return _replies(packets, answer(from_packets(packets), *known)) if len(packets) else PACKET.empty_table()
 
     def receive(block: pa.Table, packets: pa.Table) -> pa.Table:
         return conclude(block, from_packets(packets.sort_by("shard")) if len(packets) else None)
 
-    questions = blocks.groupBy("block").applyInArrow(send, PACKET_DDL).groupBy("shard")
-    if knowledge is None:
-        replies = questions.applyInArrow(lambda packets: reply(packets), PACKET_DDL)
+    questions = blocks.groupBy("block").applyInArrow(send, PACKET_DDL)
+    if span > 1:
+        replies = consult(_to_relays(questions, span), span, _forward, answer, _hand_back, PACKET_DDL, knowledge)
+    elif knowledge is None:
+        replies = questions.groupBy("shard").applyInArrow(lambda packets: reply(packets), PACKET_DDL)
     else:
-        informed = questions.cogroup(knowledge.groupBy("shard"))
+        informed = questions.groupBy("shard").cogroup(knowledge.groupBy("shard"))
         replies = informed.applyInArrow(lambda packets, known: reply(packets, known), PACKET_DDL)
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
 
 
+def deliver(packets: DataFrame, span: int) -> DataFrame:
+    """Relay packets that need no answer, and were made for spans of shards, until each is for one ``shard``."""
+    if span == 1:
+        return packets
+    narrower = first_span(span)
+
+    def send(key: tuple[pa.Scalar], relay: pa.Table) -> pa.Table:
+        return to_packets(key[0].as_py(), *_forward(relay), narrower)
+
+    return deliver(_to_relays(packets, span).groupBy("block").applyInArrow(send, PACKET_DDL), narrower)
+
+
+def first_span(shards: int) -> int:
+    """For how many consecutive shards a block's packet is made."""
+    span = 1
+    while span * FAN_OUT < shards:
+        span *= FAN_OUT
+    return span
+
+
 def hash_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shards of unsigned 64-bit hashes. Each shard is a range, so sorted hashes are in order of shard."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def to_packets(block: int, shards: np.ndarray, fields: Fields) -> pa.Table:
-    """One packet for each run of entries that go to the same shard."""
+def to_packets(block: int, shards: np.ndarray, fields: Fields, span: int) -> pa.Table:
+    """One packet for each run of entries that go to the same span. For a relay, entries end with their shard."""
+    if span > 1:
+        shards, fields = shards - shards % span, [*fields, shards]
     rows = [
         {"block": block, "shard": shards[a], "entries": b - a, "payload": pack([field[a:b] for field in fields])}
         for a, b in pairwise([*run_starts(shards), len(shards)])
@@ -92,3 +122,27 @@ def unpack(payload: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8)
     planes = planes.reshape(payload[0], 8, len(planes) // (8 * payload[0]))
     return np.stack([planes[:, byte] for byte in range(8)], axis=2).view("<i8")[:, :, 0]
+
+
+def _replies(packets: pa.Table, answers: Fields) -> pa.Table:
+    cuts = pairwise(offsets_of(packets["entries"].to_numpy()))
+    payloads = [pack([field[start:end] for field in answers]) for start, end in cuts]
+    return pa.table([packets["block"], packets["shard"], packets["entries"], payloads], schema=PACKET)
+
+
+def _to_relays(packets: DataFrame, span: int) -> DataFrame:
+    """A span has as many relays as shards, so a relay gets about a shard's worth. It then acts as a block."""
+    relay = F.col("shard") + bucket(span, "sender")
+    return packets.withColumnRenamed("block", "sender").withColumn("block", relay)
+
+
+def _forward(relay: pa.Table) -> tuple[np.ndarray, Fields]:
+    entries = from_packets(relay.sort_by("sender"))
+    *fields, shards = entries[:, np.argsort(entries[-1], kind="stable")]
+    return shards, fields
+
+
+def _hand_back(relay: pa.Table, answers: np.ndarray) -> pa.Table:
+    relay, in_turn = relay.sort_by("sender"), np.empty_like(answers)
+    in_turn[:, np.argsort(from_packets(relay)[-1], kind="stable")] = answers
+    return _replies(relay.drop_columns("block").rename_columns({"sender": "block"}), in_turn)

@@ -16,13 +16,14 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.llm.buffers import Groups, combine, flatten, hash_values, in_chunks, run_starts, split_words
 from caskwork.llm.count_filter import CountFilter, typical_count
 from caskwork.llm.documents import KEY, bucket, groups_needed, keyed_texts
-from caskwork.llm.exchange import PACKET_DDL, consult, from_packets, hash_shard, to_packets
+from caskwork.llm.exchange import PACKET_DDL, consult, deliver, first_span, from_packets, hash_shard, to_packets
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
 
@@ -59,14 +60,16 @@ def train_model(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) ->
         raise ValueError("the order must be at least 1")
     texts = keyed_texts(docs).select("text")
     shards = groups_needed(texts, F.octet_length("text"), BLOCKS_PER_SHARD * block_bytes // max(1, order - 1))
+    span = first_span(shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text", block_bytes):
             grams = _Ngrams(chunk["text"], order)
             keys, is_word = grams.groups.keys, grams.groups.reduce(np.maximum, np.nonzero(grams.exists)[0] == 0)
-            yield from to_packets(0, hash_shard(keys, shards), [keys, grams.groups.sizes, is_word]).to_batches()
+            fields, sender = [keys, grams.groups.sizes, is_word], TaskContext.get().partitionId()
+            yield from to_packets(sender, hash_shard(keys, shards), fields, span).to_batches()
 
-    table = texts.mapInArrow(count, PACKET_DDL).groupBy("shard").applyInArrow(_build_shard, SHARD)
+    table = deliver(texts.mapInArrow(count, PACKET_DDL), span).groupBy("shard").applyInArrow(_build_shard, SHARD)
     table = materialize(table, "ngram-filters")
     size = sum(F.length(name).cast("bigint") for name in ("cells", "words", "counts"))
     totals = table.agg(F.sum("tokens"), F.sum(F.expr("length(words) div 8")), F.sum(size)).first()
@@ -113,7 +116,7 @@ def score_texts(
         return score(block, _Ngrams(block["text"], order), answers)
 
     block = bucket(groups_needed(texts, F.octet_length("text"), block_bytes), *KEY).alias("block")
-    return consult(texts.select(block, "doc_id", "text"), ask, answer, conclude, SCORE, model.table)
+    return consult(texts.select(block, "doc_id", "text"), shards, ask, answer, conclude, SCORE, model.table)
 
 
 class _Ngrams:

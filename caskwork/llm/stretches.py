@@ -53,9 +53,11 @@ def shared_stretches(docs: DataFrame, windows: Windows, block_bytes: int = BLOCK
         raise ValueError("a window needs a length of at least 1")
     texts = keyed_texts(docs).drop("doc_id")
     blocks = groups_needed(texts, F.octet_length("text"), block_bytes)
+    shards = -(-blocks // BLOCKS_PER_SHARD)
     found = consult(
         texts.withColumn("block", bucket(blocks, *KEY)),
-        partial(_list_anchors, windows, -(-blocks // BLOCKS_PER_SHARD)),
+        shards,
+        partial(_list_anchors, windows, shards),
         _find_homes,
         partial(_cut_stretches, windows),
         "doc bigint, digest bigint, start bigint, home bigint, content binary",

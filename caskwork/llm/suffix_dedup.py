@@ -73,14 +73,15 @@ def _match_suffixes(stretches: DataFrame, length: int, block_size: int) -> DataF
         offset = min(covered, length - covered)
         covered += offset
         bounds = _range_bounds(blocks, offset, block_size)
-        ranged = blocks.join(broadcast_if_small(bounds), "family", "left")
+        most_ranges = 1 + (bounds.agg(F.max(F.size("bounds"))).first()[0] or 0)
+        sort_pairs = partial(consult, blocks.join(broadcast_if_small(bounds), "family", "left"), most_ranges)
         if covered == length:
             ask, conclude = partial(_list_owners, offset), partial(_cut_matches, offset, length)
             schema = "stretch binary, doc bigint, match_start bigint, match_end bigint"
-            matches = materialize(consult(ranged, ask, _earliest_owners, conclude, schema), "suffix-matches")
+            matches = materialize(sort_pairs(ask, _earliest_owners, conclude, schema), "suffix-matches")
             discard(blocks, bounds)
             return matches
-        reranked = _store(consult(ranged, partial(_list_pairs, offset), _rank_pairs, partial(_rerank, offset), BLOCK))
+        reranked = _store(sort_pairs(partial(_list_pairs, offset), _rank_pairs, partial(_rerank, offset), BLOCK))
         discard(blocks, bounds)
         blocks = reranked
 

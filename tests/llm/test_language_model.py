@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from caskwork.llm import language_model
+from caskwork.llm import exchange, language_model
 from caskwork.llm.count_filter import CountFilter, typical_count
 from tests.llm import plain
 from tests.llm.support import frame, odd_rows, prose
@@ -21,7 +21,9 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     assert typical_count(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]
 
 
-def test_exact_counts_are_right_and_a_model_too_large_to_broadcast_scores_the_same(spark):
+@pytest.mark.parametrize("fan_out", [exchange.FAN_OUT, 2], ids=["direct", "relayed"])
+def test_exact_counts_are_right_and_a_model_too_large_to_broadcast_scores_the_same(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     rows = odd_rows() + [(at, prose(at, 60)) for at in range(20)]
     training = rows[1::2]
     model = language_model.train_model(frame(spark, training), order=3, block_bytes=9000)

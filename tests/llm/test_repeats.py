@@ -68,6 +68,13 @@ def test_automata_remove_exactly_the_repeated_words(spark, rows, length, block_b
     assert_same_rows([(row["doc_id"], split(row["kept"])) for row in result], expected)
 
 
+def test_relays_change_nothing(spark, monkeypatch):
+    rows = patchwork(6, 12)
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
+    expected = [(doc_id, len(data) - len(gone)) for doc_id, data, gone in plain.covered_units(rows, str.encode, 30)]
+    assert_same_rows(remove_repeated_bytes(frame(spark, rows), 30, 200).selectExpr("doc_id", "length(kept)"), expected)
+
+
 def test_a_passage_one_word_short_stays_and_the_layout_around_a_cut_is_kept(strained):
     passage = prose("shared", 50).split()
     rows = [(1, " ".join(passage)), (2, "Before\t" + "\n".join(passage) + "  after"), (3, " ".join(passage[1:]) + " x")]
