@@ -117,7 +117,8 @@ def _pivots(active: DataFrame, node_limit: int, depth: int) -> DataFrame:
         shared = F.aggregate(others, F.lit(0.0), lambda total, other: total + common_prefix(text, other))
         return F.struct(shared.alias("shared"), text.alias("text"))
 
-    return nodes.where(F.col("size") > node_limit).select("node", F.array_max(F.transform("drawn", rated)).text.alias("pivot"))
+    pivot = F.array_max(F.transform("drawn", rated)).text
+    return nodes.where(F.col("size") > node_limit).select("node", pivot.alias("pivot"))
 
 
 def _descend(rows: DataFrame, max_edits: int) -> DataFrame:

@@ -46,14 +46,14 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int, cell_limit: int) -
     rows = keyed_rows(docs).join(broadcast_if_small(removals), KEY, "left")
     rows = evaluate_once(rows, lines=F.split(F.coalesce("row.text", F.lit("")), "\n"))
     removed, exact = F.coalesce("removed", F.array()), F.coalesce("exact", F.lit(0)).cast("bigint")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed), lambda at: F.get("lines", at))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     return evaluate_once(
         rows,
         n_lines=F.size("lines").cast("bigint"),
         n_exact=exact,
         n_near=F.size(removed) - exact,
         removed_lines=removed,
-        kept_text=F.concat_ws("\n", kept),
+        kept_text=F.concat_ws("\n", F.transform(kept, lambda at: F.get("lines", at))),
     )
 
 

@@ -17,7 +17,7 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.llm.buffers import combine, flatten, hash_values, in_chunks, ranges, split_words, window_hashes
@@ -74,11 +74,12 @@ def recurring_phrases(stretches: DataFrame, length: int) -> DataFrame:
         (F.bool_or(F.isnull("context")) | (F.min("context") != F.max("context"))).alias("branches"),
         F.min(F.struct("number", "at")).alias("place"),
     )
-    tiles = windows.where((F.col("owner") < F.col("last_doc")) & (F.col("branches") | (F.col("place.at") % length == 0)))
+    tiles = windows.where("owner < last_doc").where(F.col("branches") | (F.col("place.at") % length == 0))
     tiles = tiles.groupBy("place.number").agg(F.collect_list(F.struct("place.at", "owner")).alias("tiles"))
 
-    def spell(tokens, tile):
-        return F.struct(tile.owner.alias("owner"), F.concat_ws(" ", F.slice(tokens, tile.at + 1, length)).alias("phrase"))
+    def spell(tokens: Column, tile: Column) -> Column:
+        phrase = F.concat_ws(" ", F.slice(tokens, tile.at + 1, length))
+        return F.struct(tile.owner.alias("owner"), phrase.alias("phrase"))
 
     spelt = let(words(F.col("content").cast("string")), lambda found: F.transform("tiles", lambda t: spell(found, t)))
     phrases = materialize(distinct.join(tiles, "number").select("home", F.inline(spelt)), "phrases")

@@ -107,3 +107,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        packed_pieces,
+        source_mix,
+        deduplicated_lines,
+        nearest_vectors,
+        language_model_scores,
+        deduplicated_bytes,
+        shard_manifest,
+        quality_report,
+        deduplicated_passages,
+        simhash_groups,
+    )
+}

@@ -59,7 +59,7 @@ def test_held_out_scores_are_near_those_of_exact_counts_and_notice_word_order(sp
     pairs = Counter(pair for text in training for pair in bigrams(text))
     singles, exact = Counter(token for text in training for token in plain.tokens(text)), 0
     for before, token in bigrams(texts[0]):
-        weight = language_model.MAX_ORDER_WEIGHT * singles[before] / (singles[before] + language_model.HALF_WEIGHT_COUNT)
+        weight = language_model.MAX_ORDER_WEIGHT / (1 + language_model.HALF_WEIGHT_COUNT / singles[before])
         lower = (singles[token] + 1) / (singles.total() + len(singles) + 1)
         exact += math.log10(weight * pairs[before, token] / singles[before] + (1 - weight) * lower)
     assert ordered.score == pytest.approx(exact, rel=0.05)

@@ -26,7 +26,8 @@ def test_the_banded_check_equals_levenshtein_and_close_lines_share_a_cell(spark,
     a, b = F.col("a"), F.col("b")
     probes, index = (segment_keys(text, F.length(text), max_edits) for text in (a, b))
     meets = F.arrays_overlap(probes, F.slice(index, 1, max_edits + 1))
-    for x, y, distance, close, met in pairs.select(a, b, F.levenshtein(a, b), within_edits(a, b, max_edits), meets).collect():
+    judged = pairs.select(a, b, F.levenshtein(a, b), within_edits(a, b, max_edits), meets)
+    for x, y, distance, close, met in judged.collect():
         assert close == (distance <= max_edits), (x, y)
         assert met or not close or not len(x) >= len(y) > max_edits, (x, y)
 
@@ -38,8 +39,8 @@ def test_the_first_of_equal_or_close_lines_stays(spark):
         (1, f"{notice}\n\nYes.\n{notice}"),
         (3, notice.replace("2019", "1999") + "!"),
     ]
-    result = {row.pop("doc_id"): tuple(row.values()) for row in records(line_dedup.remove_repeated_lines(frame(spark, rows), 2))}
-    assert result == {
+    result = records(line_dedup.remove_repeated_lines(frame(spark, rows), 2))
+    assert {row.pop("doc_id"): tuple(row.values()) for row in result} == {
         1: (4, 1, 0, [3], f"{notice}\n\nYes."),
         2: (5, 1, 1, [0, 2], "\nA line of its own, said once.\nYet."),
         3: (1, 0, 0, [], rows[2][1]),
