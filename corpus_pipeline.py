@@ -6,11 +6,14 @@ never repeats an earlier stage. Nulls, empty texts, repeated rows and extra colu
 ``caskwork.llm`` describe; no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskwork.llm import line_dedup, mixing, packing, quality, settings, simhash
 from caskwork.llm.queries import read_documents
+from caskwork.session import build_session
 from caskwork.storage.scratch import discard, materialize
 
 
@@ -40,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and return its pieces, with their token ids and their places in the sequences."""
-    return packing.pack_documents(docs, settings.tokenizer_path(), settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
+    window, end_id = settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID
+    return packing.pack_documents(docs, settings.tokenizer_path(), window, end_id)
 
 
 STAGES = [
@@ -61,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             discard(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, de-duplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to create for the packed pieces; it must not exist")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
