@@ -55,7 +55,9 @@ def run_study(
     return tables
 
 
-def run_reports(sales: DataFrame, lookup: DataFrame, crime: DataFrame, output: str, on_error: str = "fail") -> DataFrame:
+def run_reports(
+    sales: DataFrame, lookup: DataFrame, crime: DataFrame, output: str, on_error: str = "fail"
+) -> DataFrame:
     """Run the four sales jobs on CSV lines or imported sales, each into its own subfolder of ``output``.
 
     Returns the three reports as written, stacked and told apart by ``report``.

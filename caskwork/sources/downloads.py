@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 
 BUFFER_BYTES = 256 * 1024
 # The file systems from which tasks can stream: Spark's name for each, and PyArrow's.
-STREAMING_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+STREAMING_SCHEMES = {name: name for name in ("file", "hdfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
 
 
 class StorageError(Exception):

@@ -47,7 +47,8 @@ def outcomes(ledger):
 
 
 def test_files_and_rows_of_bytes_give_the_same_ledger(spark, folder, tmp_path):
-    for at, fetched in enumerate([read_downloads(spark, str(folder)), frame(spark, FILES.items(), "path string, content binary")]):
+    inline = frame(spark, FILES.items(), "path string, content binary")
+    for at, fetched in enumerate([read_downloads(spark, str(folder)), inline]):
         assert_same_rows(outcomes(import_downloads(fetched, f"{tmp_path}/{at}").read("ledger")), LEDGER)
 
 

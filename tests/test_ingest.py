@@ -200,8 +200,10 @@ def test_a_refresh_takes_back_old_versions_and_survives_a_stop(spark, tmp_path):
 
 
 def test_a_correction_writes_only_its_two_days_and_a_resend_nothing(strained, tmp_path):
+    lookup = lookup_frame(strained, ("RUM", 40))
+
     def refresh(*rows):
-        return corrections.refresh_daily_totals(portal(strained, *rows), lookup_frame(strained, ("RUM", 40)), str(tmp_path))
+        return corrections.refresh_daily_totals(portal(strained, *rows), lookup, str(tmp_path))
 
     month = [sale(f"{day}-{line}", f"1/{day}/2020") for day in range(1, 7) for line in range(4)]
     before = refresh(*month)
@@ -219,8 +221,9 @@ def test_a_correction_writes_only_its_two_days_and_a_resend_nothing(strained, tm
 
 def test_adjustments_are_summed_up_now_and_then(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corrections, "MOST_ADJUSTMENTS", 2)
+    lookup = lookup_frame(spark, ("RUM", 40))
     for invoice in "ABC":
-        tables = corrections.refresh_daily_totals(portal(spark, sale(invoice)), lookup_frame(spark, ("RUM", 40)), str(tmp_path))
+        tables = corrections.refresh_daily_totals(portal(spark, sale(invoice)), lookup, str(tmp_path))
     assert_same_rows(tables.read("daily_totals").drop("sale_day"), [("ASHBY", 3, 180, 90)])
 
 
@@ -293,7 +296,7 @@ def test_the_latest_edition_is_compared_with_the_one_it_replaces(spark):
 
 
 def test_the_study_reports_listed_sales_with_unreadable_litres(spark, tmp_path):
-    lines = [csv_line(sale(liters=liters, category=name)) for name, liters in [("RUM", "1"), ("RUM", "n/a"), ("TEA", "")]]
+    lines = map(csv_line, [sale(), sale(liters="n/a"), sale(category="TEA", liters="")])
     sales = sales_downloads(spark, {"a.csv": "\n".join([HEADER, *lines]).encode()})
     tables = run_study(sales, crime_downloads(spark), lookup_frame(spark, ("RUM", 40)), "Veldora", str(tmp_path))
     assert tables.read("enriched_sales").count() == 1

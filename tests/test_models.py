@@ -180,4 +180,5 @@ def test_towns_with_like_names_are_kept_apart(spark):
     sales = table_frame(spark, "liquor_lines", [sale(city=city, zip_code=zip_code) for city, zip_code in cities])
     crime = parse_crime_lines(lines_frame(spark, {"f": ["2020,Oakland,100,1", "2020,Dunmere,100,1"]}))
     matched = dict(rows_of(towns.match_cities(sales, crime).select("sales_city", "crime_city")))
-    assert matched == {"OAKLAND": "OAKLAND", "OAKS": None, "DUNMERE": "DUNMERE", "DUNMERE, NORTH": None, "DUNMERE, VL": "DUNMERE"}
+    apart = {"OAKS": None, "DUNMERE, NORTH": None}
+    assert matched == {"OAKLAND": "OAKLAND", "DUNMERE": "DUNMERE", "DUNMERE, VL": "DUNMERE", **apart}

@@ -108,4 +108,5 @@ def test_positions_that_skip_far_still_give_few_and_bounded_blocks(spark):
     assert len(sizes) == 25 + 6 and max(size for _, _, size in sizes) == 4096
 
     labelled = rows.where("path = 'sparse'").selectExpr("*", "if(line_no % 70000000 = 0, line_no, null) AS label")
-    assert forward_fill(labelled, "label", ["path"], "line_no").where("NOT label <=> line_no - line_no % 70000000").isEmpty()
+    filled = forward_fill(labelled, "label", ["path"], "line_no")
+    assert filled.count() == 100_000 and filled.where("NOT label <=> line_no - line_no % 70000000").isEmpty()

@@ -87,9 +87,11 @@ def test_one_late_quote_in_five_years_rewrites_only_the_months_of_its_frames(spa
 
     (tmp_path / "quote_json_lines.parquet").mkdir()
     calendar = [datetime.date(2018, 1, 1) + datetime.timedelta(offset) for offset in range(1826)]
-    _, before = deliver("first", [(symbol, day, 10 + day.day) for symbol in "AB" for day in calendar if day.weekday() < 5])
+    weekdays = [day for day in calendar if day.weekday() < 5]
+    _, before = deliver("first", [(symbol, day, 10 + day.day) for symbol in "AB" for day in weekdays])
     history, after = deliver("late", [("A", datetime.date(2018, 3, 10), 99)])
-    assert sorted(path[-10:-3] for path in {*before.paths("history")} - {*after.paths("history")}) == ["2018-03", "2018-04"]
+    rewritten = {*before.paths("history")} - {*after.paths("history")}
+    assert sorted(path[-10:-3] for path in rewritten) == ["2018-03", "2018-04"]
     assert_same_rows(history, rows_of(QUERIES["rolling_drawdown"](spark, str(tmp_path))))
     assert after.read("monthly_counts").count() == 120
 
