@@ -8,6 +8,7 @@ a reduction tree does so for a bounded group and hands its one undecided documen
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -92,25 +93,23 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 def _round_up_tree(units: DataFrame, nodes: int, fan_in: int, seed: int) -> DataFrame:
     """The units whose chance ``held / full`` is rounded up. What is undecided at a root goes to the nearer end."""
     winners = []
-    while True:
+    while not winners or nodes > 1:
+        if winners:
+            units, nodes = units.withColumn("node", F.expr(f"node div {fan_in}")), math.ceil(nodes / fan_in)
+        winners.append(units.where("held > 0 AND held = full").select(*UNIT))
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(len(winners)), *KEY), 11) / 2.0**53
         undecided = units.where("held > 0 AND held < full").withColumn("draw", draw)
-        decided = units.where("held > 0 AND held = full")
-        units = undecided.groupBy("source", "node").applyInArrow(_trade_chances, undecided.schema)
-        units = materialize(units.where("held > 0"), "rounded")
-        winners.append(decided)
-        if nodes == 1:
-            break
-        units, nodes = units.withColumn("node", F.expr(f"node div {fan_in}")), math.ceil(nodes / fan_in)
-    result = units.where("2 * held >= full").select(*UNIT)
-    for decided in winners:
-        result = result.union(decided.select(*UNIT))
-    return result
+        traded = undecided.groupBy("source", "node").applyInArrow(_trade_chances, undecided.schema)
+        units = materialize(traded.where("held > 0"), "rounded")
+    return reduce(DataFrame.union, winners, units.where("2 * held >= full").select(*UNIT))
 
 
 def _trade_chances(node: pa.Table) -> pa.Table:
-    """Decide all units of a node but one. Every trade keeps the total, and each unit's holding on average."""
-    node = node.sort_by([("digest", "ascending"), ("doc", "ascending")])
+    """Decide all units of a node but one. Every trade keeps the total, and each unit's holding on average.
+
+    The largest units trade first, so that the one left undecided tends to be small.
+    """
+    node = node.sort_by([("full", "descending"), ("digest", "ascending"), ("doc", "ascending")])
     full, held, draw = (node[name].to_pylist() for name in ("full", "held", "draw"))
     pivot = 0
     for other in range(1, len(held)):
