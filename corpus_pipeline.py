@@ -42,9 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its pieces, with their token ids and their places in the sequences."""
+    """Tokenize every row and return its pieces, with their token ids, a checksum and their places."""
     window, end_id = settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID
-    return packing.pack_documents(docs, settings.tokenizer_path(), window, end_id)
+    pieces = packing.pack_documents(docs, settings.tokenizer_path(), window, end_id)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
