@@ -5,6 +5,7 @@ which goes when the application ends.
 """
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,6 +20,9 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _materialized: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
+# Per session, the setting as each write in progress found it. The last one to end restores the first value.
+_earlier_cleanup: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -60,12 +64,14 @@ def discard(*stored: DataFrame) -> None:
 
 @contextmanager
 def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    with _cleanup_lock:
+        _earlier_cleanup.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, _earlier_cleanup[spark].pop())
 
 
 def _prefix(spark: SparkSession, purpose: str) -> str:
