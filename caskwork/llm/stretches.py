@@ -65,9 +65,9 @@ def shared_stretches(docs: DataFrame, windows: Windows, block_bytes: int = BLOCK
     return materialize(found.withColumn("stretch", F.unhex(F.left(F.sha2("content", 256), F.lit(32)))), "stretches")
 
 
-def distinct_stretches(stretches: DataFrame) -> DataFrame:
+def distinct_stretches(stretches: DataFrame, *carried: str) -> DataFrame:
     """Each content once, with the ``first_doc`` and ``last_doc`` that have it, so that copies cost nothing more."""
-    return stretches.groupBy("home", "stretch").agg(
+    return stretches.groupBy("home", "stretch", *carried).agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), F.any_value("content").alias("content")
     )
 

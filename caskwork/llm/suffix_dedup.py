@@ -8,10 +8,11 @@ that then still share a rank begin with the same string, and the earliest docume
 Only suffixes that can have a match are sorted: those of the distinct stretches that ``stretches`` keeps.
 Stretches with different homes never match, so homes are dealt into *families* that are ranked side by side.
 A family's positions lie in blocks and its ranks in ranges, each of bounded size however large the family is.
+A pass needs about ten bytes of scratch space per position, so the families take turns in a few *waves*.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ ship_with_tasks(__name__)
 SEED_BYTES = 8
 BLOCKS_PER_FAMILY = 64
 SAMPLES_PER_RANGE = 16
+WAVES = 3
 
 # A block lists its stretches, the distinct ``ranks`` of its suffixes in ascending order, and for each position
 # its ``labels``: 0 if it has dropped out, else the number of its rank in that list, from 1.
@@ -47,28 +49,32 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int, block_bytes: int = B
     or among rows with the same id, stay. Null, empty and shorter texts lose nothing.
     """
     stretches = shared_stretches(docs, Windows(min_length, in_words=False), block_bytes)
-    matches = _match_suffixes(stretches, min_length, max(1, block_bytes // 4))
+    block_size = max(1, block_bytes // 4)
+    families = groups_needed(stretches, F.length("content"), BLOCKS_PER_FAMILY * block_size)
+    dealt = stretches.withColumn("family", bucket(families, "home"))
+    waves = [
+        _match_suffixes(dealt.where(F.col("family") % WAVES == wave), min_length, block_size)
+        for wave in range(min(WAVES, families))
+    ]
+    matches = reduce(DataFrame.union, waves)
 
     places = stretches.select(*KEY, "stretch", "start", (F.col("start") + F.length("content")).alias("end"))
     firsts = stretches.groupBy("stretch").agg(F.min("doc").alias("first_doc"))
     copies = join_null_safe(places, firsts, ["stretch"]).where("doc > first_doc").select(*KEY, "start", "end")
     parts = places.join(matches, ["stretch", "doc"]).selectExpr(*KEY, "start + match_start", "start + match_end")
     spans = merge_spans(copies.union(parts))
-    discard(stretches, matches)
+    discard(stretches, *waves)
     return cut_out(docs, spans)
 
 
 def _match_suffixes(stretches: DataFrame, length: int, block_size: int) -> DataFrame:
     """The ranges of each distinct stretch that repeat a document before the stretch's own first one."""
-    families = groups_needed(stretches, F.length("content"), BLOCKS_PER_FAMILY * block_size)
     # Near copies lie together, so that a block sends their common pairs once.
     order = ["family", "home", "stretch"]
-    laid_out = distinct_stretches(stretches).withColumn("family", bucket(families, "home"))
-    laid_out = laid_out.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid_out = distinct_stretches(stretches, "family").repartitionByRange(*order).sortWithinPartitions(*order)
 
     covered = min(SEED_BYTES, length)
-    blocks = laid_out.mapInArrow(partial(_seed_blocks, covered, block_size), BLOCK)
-    blocks = _store(blocks)
+    blocks = _store(laid_out.mapInArrow(partial(_seed_blocks, covered, block_size), BLOCK))
     while True:
         offset = min(covered, length - covered)
         covered += offset
