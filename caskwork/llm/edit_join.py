@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.llm.edit_distance import common_prefix, within_edits
-from caskwork.operators.joins import broadcast_if_small, join_null_safe
+from caskwork.operators.joins import broadcast_if_small, join_null_safe, join_summary
 from caskwork.operators.parsing import evaluate_once
 from caskwork.storage.scratch import materialize
 
@@ -64,7 +64,7 @@ def near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, cell_lim
     wanted = candidates.select(F.explode(F.array("hash", "other")).alias("hash"), F.lit(False).alias("is_crowded"))
     wanted = wanted.union(probes.join(crowded, "cell", "left_semi").select("hash", F.lit(True)))
     wanted = materialize(wanted.groupBy("hash").agg(F.bool_or("is_crowded").alias("is_crowded")), "wanted-lines")
-    texts = lines.join(broadcast_if_small(wanted), "hash").groupBy(*LINE_ID, "is_crowded")
+    texts = join_summary(lines, wanted, ["hash"]).groupBy(*LINE_ID, "is_crowded")
     texts = materialize(texts.agg(F.min("place").alias("first"), F.any_value("line").alias("line")), "line-texts")
 
     if not (in_crowds := texts.where("is_crowded")).isEmpty():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caskwork.llm.documents import KEY, WORD_PATTERN, keyed_rows, keyed_texts
 from caskwork.llm.edit_join import CELL_LIMIT, LINE_ID, near_repeats, segment_keys
-from caskwork.operators.joins import broadcast_if_small
+from caskwork.operators.joins import broadcast_if_small, join_null_safe
 from caskwork.operators.parsing import evaluate_once
 from caskwork.storage.scratch import discard, materialize
 
@@ -73,7 +73,7 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, cell_limit: int)
     near = near_repeats(distinct, lines, max_edits, cell_limit).withColumn("is_near", F.lit(True))
     verdicts = distinct.join(broadcast_if_small(materialize(near, "near-lines")), LINE_ID, "left")
     verdicts = verdicts.where("copies > 1 OR is_near").select(*LINE_ID, "first", "is_near")
-    removed = lines.drop("line").join(verdicts, LINE_ID).where("place > first OR is_near")
+    removed = join_null_safe(lines.drop("line"), verdicts, LINE_ID).where("place > first OR is_near")
     exact = F.when(F.col("place") > F.col("first"), F.col("place.number"))
     removals = removed.groupBy("place.doc", "place.digest").agg(
         F.array_sort(F.collect_set("place.number")).alias("removed"), F.size(F.collect_set(exact)).alias("exact")
