@@ -1,6 +1,6 @@
 """Array helpers for the tasks that work on the bytes of many texts at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -39,6 +39,10 @@ class Groups:
         """One aggregate per group."""
         return operation.reduceat(by_position[self._order], self._starts)
 
+    def pick(self, by_position: np.ndarray) -> np.ndarray:
+        """The value at one position of each group."""
+        return by_position[self._order[self._starts]]
+
     def expand(self, by_group: np.ndarray) -> np.ndarray:
         """Give every position the value of its group."""
         by_position = np.empty(len(self._order), by_group.dtype)
@@ -128,7 +132,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def _fold_windows(values: np.ndarray, length: int, merge) -> np.ndarray:
+def _fold_windows(values: np.ndarray, length: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Merge two windows, which may overlap, into one of up to twice the length until it is long enough."""
     covered = 1
     while covered < length:

@@ -1,16 +1,19 @@
-"""Shuffling keys that are too many to be rows: one per word, or per byte, of a corpus.
+"""Grouping keys that are too many to be rows: one per word, or per byte, of a corpus.
 
-A *block* is a bounded group of rows. It reduces its keys to the distinct ones, so a hot key costs one entry per
-block, and sends each *shard* of the key space a single compressed packet of them. Spark shuffles the packets.
-Entries are columns of 64-bit integers: a matrix with one row per field and one column per entry.
+A *block* is a bounded group of rows. It reduces its keys to the distinct ones, and sends each *shard* of the key
+space a single compressed packet of them. Spark shuffles the packets. An entry is a few 64-bit integers, its
+*fields*: first its key, then values by which entries with one key are merged.
 
 With very many shards, a block would have only a few entries for each. They then travel by way of *relays*: a
-relay gathers what some blocks have for a *span* of shards, and deals it out to narrower spans. No sender has
-more than ``FAN_OUT`` receivers, so packets stay large and every group bounded, whatever the corpus's size.
+relay merges what some blocks have for a *span* of shards, and deals it out to narrower spans. No sender has
+more than ``FAN_OUT`` receivers, and even the hottest key is one entry per sender. So packets stay large and
+every group stays bounded, whatever the size of the corpus.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.llm.buffers import offsets_of, run_starts
+from caskwork.llm.buffers import Groups, offsets_of, run_starts
 from caskwork.llm.documents import bucket
 from caskwork.session import ship_with_tasks
 
@@ -31,9 +34,24 @@ PACKET = pa.schema({"block": pa.int64(), "shard": pa.int64(), "entries": pa.int6
 Fields = Sequence[np.ndarray]
 
 
+class Route(NamedTuple):
+    """How entries travel: for how many consecutive shards a packet is made, and how each value is merged."""
+
+    span: int
+    merges: tuple[np.ufunc, ...]
+
+
+def route_to(shards: int, *merges: np.ufunc) -> Route:
+    """The route for blocks that each send to at most so many consecutive shards."""
+    span = 1
+    while span * FAN_OUT < shards:
+        span *= FAN_OUT
+    return Route(span, merges)
+
+
 def consult(
     blocks: DataFrame,
-    shards: int,
+    route: Route,
     ask: Callable[[pa.Table], tuple[np.ndarray, Fields]],
     answer: Callable[..., Fields],
     conclude: Callable[[pa.Table, np.ndarray | None], pa.Table],
@@ -42,25 +60,26 @@ def consult(
 ) -> DataFrame:
     """Let each group of rows with one ``block`` put questions to the shards, and go on with the answers.
 
-    ``ask`` gives a block's questions and their shards, in ascending order of shard, out of ``shards``
-    consecutive ones. ``answer`` gets all the questions to one shard, followed by that ``shard``'s rows of
-    ``knowledge`` if given. ``conclude`` gets the block again, perhaps in another row order, and the answers in
-    the order asked; None if it asked nothing.
+    ``ask`` gives the shards of a block's questions, which must be ascending, and their fields. ``answer`` gets
+    a shard's merged questions in order of key, followed by that ``shard``'s rows of ``knowledge`` if given.
+    ``conclude`` gets the block again, perhaps in another row order, and the answers in the order asked; None if
+    it asked nothing.
     """
-    span = first_span(shards)
-
-    def send(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        return to_packets(key[0].as_py(), *ask(block), span)
 
     def reply(packets: pa.Table, *known: pa.Table) -> pa.Table:
-        return _replies(packets, answer(from_packets(packets), *known)) if len(packets) else PACKET.empty_table()
+        if not len(packets):
+            return PACKET.empty_table()
+        groups, merged = merge_packets(packets, route.merges)
+        return _replies(packets, groups, answer(merged, *known))
 
     def receive(block: pa.Table, packets: pa.Table) -> pa.Table:
-        return conclude(block, from_packets(packets.sort_by("shard")) if len(packets) else None)
+        return conclude(block, _entries(packets.sort_by("shard")) if len(packets) else None)
 
-    questions = blocks.groupBy("block").applyInArrow(send, PACKET_DDL)
-    if span > 1:
-        replies = consult(_to_relays(questions, span), span, _forward, answer, _hand_back, PACKET_DDL, knowledge)
+    questions = _send(blocks, route, ask)
+    if route.span > 1:
+        relays, onward = _to_relays(questions, route)
+        forward, hand_back = partial(_forward, route), partial(_hand_back, route)
+        replies = consult(relays, onward, forward, answer, hand_back, PACKET_DDL, knowledge)
     elif knowledge is None:
         replies = questions.groupBy("shard").applyInArrow(lambda packets: reply(packets), PACKET_DDL)
     else:
@@ -69,24 +88,12 @@ def consult(
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
 
 
-def deliver(packets: DataFrame, span: int) -> DataFrame:
-    """Relay packets that need no answer, and were made for spans of shards, until each is for one ``shard``."""
-    if span == 1:
-        return packets
-    narrower = first_span(span)
-
-    def send(key: tuple[pa.Scalar], relay: pa.Table) -> pa.Table:
-        return to_packets(key[0].as_py(), *_forward(relay), narrower)
-
-    return deliver(_to_relays(packets, span).groupBy("block").applyInArrow(send, PACKET_DDL), narrower)
-
-
-def first_span(shards: int) -> int:
-    """For how many consecutive shards a block's packet is made."""
-    span = 1
-    while span * FAN_OUT < shards:
-        span *= FAN_OUT
-    return span
+def deliver(packets: DataFrame, route: Route) -> DataFrame:
+    """Relay packets that need no answer until each is for a single ``shard``."""
+    while route.span > 1:
+        relays, onward = _to_relays(packets, route)
+        packets, route = _send(relays, onward, partial(_forward, route)), onward
+    return packets
 
 
 def hash_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -94,10 +101,10 @@ def hash_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def to_packets(block: int, shards: np.ndarray, fields: Fields, span: int) -> pa.Table:
+def to_packets(block: int, route: Route, shards: np.ndarray, fields: Fields) -> pa.Table:
     """One packet for each run of entries that go to the same span. For a relay, entries end with their shard."""
-    if span > 1:
-        shards, fields = shards - shards % span, [*fields, shards]
+    if route.span > 1:
+        shards, fields = shards - shards % route.span, [*fields, shards]
     rows = [
         {"block": block, "shard": shards[a], "entries": b - a, "payload": pack([field[a:b] for field in fields])}
         for a, b in pairwise([*run_starts(shards), len(shards)])
@@ -105,9 +112,14 @@ def to_packets(block: int, shards: np.ndarray, fields: Fields, span: int) -> pa.
     return pa.Table.from_pylist(rows, PACKET)
 
 
-def from_packets(packets: pa.Table) -> np.ndarray:
-    """The entries of one or more packets."""
-    return np.concatenate([unpack(payload.as_py()) for payload in packets["payload"]], axis=1)
+def merge_packets(packets: pa.Table, merges: Sequence[np.ufunc]) -> tuple[Groups, Fields]:
+    """Sort the entries of some packets by key; return how they were grouped, and one merged entry per key."""
+    entries = _entries(packets)
+    key_fields = len(entries) - len(merges)
+    groups = Groups(entries[0])
+    for field in entries[1:key_fields]:
+        groups = Groups(groups.numbers() << 32 | Groups(field).numbers())
+    return groups, [*map(groups.pick, entries[:key_fields]), *map(groups.reduce, merges, entries[key_fields:])]
 
 
 def pack(fields: Fields) -> bytes:
@@ -118,31 +130,43 @@ def pack(fields: Fields) -> bytes:
 
 
 def unpack(payload: bytes) -> np.ndarray:
-    """The signed matrix that was packed."""
+    """The fields that were packed, as the rows of a signed matrix."""
     planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8)
     planes = planes.reshape(payload[0], 8, len(planes) // (8 * payload[0]))
     return np.stack([planes[:, byte] for byte in range(8)], axis=2).view("<i8")[:, :, 0]
 
 
-def _replies(packets: pa.Table, answers: Fields) -> pa.Table:
-    cuts = pairwise(offsets_of(packets["entries"].to_numpy()))
-    payloads = [pack([field[start:end] for field in answers]) for start, end in cuts]
+def _send(blocks: DataFrame, route: Route, ask: Callable[[pa.Table], tuple[np.ndarray, Fields]]) -> DataFrame:
+    def send(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        return to_packets(key[0].as_py(), route, *ask(block))
+
+    return blocks.groupBy("block").applyInArrow(send, PACKET_DDL)
+
+
+def _entries(packets: pa.Table) -> np.ndarray:
+    return np.concatenate([unpack(payload.as_py()) for payload in packets["payload"]], axis=1)
+
+
+def _replies(packets: pa.Table, groups: Groups, answers: Fields) -> pa.Table:
+    by_entry, cuts = list(map(groups.expand, answers)), offsets_of(packets["entries"].to_numpy())
+    payloads = [pack([field[start:end] for field in by_entry]) for start, end in pairwise(cuts)]
     return pa.table([packets["block"], packets["shard"], packets["entries"], payloads], schema=PACKET)
 
 
-def _to_relays(packets: DataFrame, span: int) -> DataFrame:
+def _to_relays(packets: DataFrame, route: Route) -> tuple[DataFrame, Route]:
     """A span has as many relays as shards, so a relay gets about a shard's worth. It then acts as a block."""
-    relay = F.col("shard") + bucket(span, "sender")
-    return packets.withColumnRenamed("block", "sender").withColumn("block", relay)
+    relay = F.col("shard") + bucket(route.span, "sender")
+    return packets.withColumnRenamed("block", "sender").withColumn("block", relay), route_to(route.span, *route.merges)
 
 
-def _forward(relay: pa.Table) -> tuple[np.ndarray, Fields]:
-    entries = from_packets(relay.sort_by("sender"))
-    *fields, shards = entries[:, np.argsort(entries[-1], kind="stable")]
-    return shards, fields
+def _forward(route: Route, relay: pa.Table) -> tuple[np.ndarray, Fields]:
+    _, (*fields, shards) = merge_packets(relay, [*route.merges, np.minimum])
+    order = np.argsort(shards, kind="stable")
+    return shards[order], [field[order] for field in fields]
 
 
-def _hand_back(relay: pa.Table, answers: np.ndarray) -> pa.Table:
-    relay, in_turn = relay.sort_by("sender"), np.empty_like(answers)
-    in_turn[:, np.argsort(from_packets(relay)[-1], kind="stable")] = answers
-    return _replies(relay.drop_columns("block").rename_columns({"sender": "block"}), in_turn)
+def _hand_back(route: Route, relay: pa.Table, answers: np.ndarray) -> pa.Table:
+    groups, (*_, shards) = merge_packets(relay, [*route.merges, np.minimum])
+    by_key = np.empty_like(answers)
+    by_key[:, np.argsort(shards, kind="stable")] = answers
+    return _replies(relay.drop_columns("block").rename_columns({"sender": "block"}), groups, by_key)

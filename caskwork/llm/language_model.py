@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from caskwork.llm.buffers import Groups, combine, flatten, hash_values, in_chunks, run_starts, split_words
 from caskwork.llm.count_filter import CountFilter, typical_count
 from caskwork.llm.documents import KEY, bucket, groups_needed, keyed_texts
-from caskwork.llm.exchange import PACKET_DDL, consult, deliver, first_span, from_packets, hash_shard, to_packets
+from caskwork.llm.exchange import PACKET_DDL, Fields, consult, deliver, hash_shard, merge_packets, route_to, to_packets
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
 
@@ -34,6 +34,7 @@ BLOCKS_PER_SHARD = 4
 BROADCAST_LIMIT_BYTES = 2**28
 BROADCAST_PARTS = 16
 END_MARK = 0
+COUNT_MERGES = (np.add, np.maximum)  # of an n-gram's count, and of whether it is a single token
 
 # An order gets at most this share of the probability, and half of that once its context was seen so often.
 MAX_ORDER_WEIGHT, HALF_WEIGHT_COUNT = 0.7, 20
@@ -60,16 +61,16 @@ def train_model(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) ->
         raise ValueError("the order must be at least 1")
     texts = keyed_texts(docs).select("text")
     shards = groups_needed(texts, F.octet_length("text"), BLOCKS_PER_SHARD * block_bytes // max(1, order - 1))
-    span = first_span(shards)
+    route = route_to(shards, *COUNT_MERGES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text", block_bytes):
             grams = _Ngrams(chunk["text"], order)
             keys, is_word = grams.groups.keys, grams.groups.reduce(np.maximum, np.nonzero(grams.exists)[0] == 0)
             fields, sender = [keys, grams.groups.sizes, is_word], TaskContext.get().partitionId()
-            yield from to_packets(sender, hash_shard(keys, shards), fields, span).to_batches()
+            yield from to_packets(sender, route, hash_shard(keys, shards), fields).to_batches()
 
-    table = deliver(texts.mapInArrow(count, PACKET_DDL), span).groupBy("shard").applyInArrow(_build_shard, SHARD)
+    table = deliver(texts.mapInArrow(count, PACKET_DDL), route).groupBy("shard").applyInArrow(_build_shard, SHARD)
     table = materialize(table, "ngram-filters")
     size = sum(F.length(name).cast("bigint") for name in ("cells", "words", "counts"))
     totals = table.agg(F.sum("tokens"), F.sum(F.expr("length(words) div 8")), F.sum(size)).first()
@@ -105,18 +106,18 @@ def score_texts(
 
         return texts.select("doc_id", "text").mapInArrow(score_locally, SCORE)
 
-    def ask(block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    def ask(block: pa.Table) -> tuple[np.ndarray, Fields]:
         keys = _Ngrams(block["text"], order).groups.keys
         return hash_shard(keys, shards), [keys]
 
-    def answer(questions: np.ndarray, rows: pa.Table) -> np.ndarray:
+    def answer(questions: Fields, rows: pa.Table) -> np.ndarray:
         return _look_up(_load_shard(rows.to_pylist()[0]) if len(rows) else None, questions[0].view(np.uint64))
 
     def conclude(block: pa.Table, answers: np.ndarray) -> pa.Table:
         return score(block, _Ngrams(block["text"], order), answers)
 
     block = bucket(groups_needed(texts, F.octet_length("text"), block_bytes), *KEY).alias("block")
-    return consult(texts.select(block, "doc_id", "text"), shards, ask, answer, conclude, SCORE, model.table)
+    return consult(texts.select(block, "doc_id", "text"), route_to(shards), ask, answer, conclude, SCORE, model.table)
 
 
 class _Ngrams:
@@ -142,22 +143,21 @@ class _Ngrams:
 
 
 def _build_shard(packets: pa.Table) -> pa.Table:
-    keys, partial_counts, is_word = from_packets(packets)
-    grams = Groups(keys.view(np.uint64))
-    counts, is_word = grams.reduce(np.add, partial_counts), grams.reduce(np.maximum, is_word) == 1
+    _, (keys, counts, is_word) = merge_packets(packets, COUNT_MERGES)
+    words, word_counts = keys[is_word == 1], counts[is_word == 1]
     return pa.table({
         "shard": packets["shard"][:1],
-        "cells": [CountFilter.build(grams.keys, counts).cells.tobytes()],
-        "words": [grams.keys[is_word].astype("<u8").tobytes()],
-        "counts": [counts[is_word].astype("<u8").tobytes()],
-        "tokens": [counts[is_word].sum()],
+        "cells": [CountFilter.build(keys.view(np.uint64), counts).cells.tobytes()],
+        "words": [words.tobytes()],
+        "counts": [word_counts.tobytes()],
+        "tokens": [word_counts.sum()],
     })
 
 
 def _load_shard(row: Mapping) -> tuple[np.ndarray, ...]:
     """A stored shard as plain arrays, which workers can receive without this library."""
     cells, words, counts = (np.frombuffer(row[name], "<u8") for name in ("cells", "words", "counts"))
-    return cells, words, counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return cells, words.view("<i8"), counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _look_up(shard: tuple[np.ndarray, ...] | None, keys: np.ndarray) -> np.ndarray:
@@ -168,8 +168,8 @@ def _look_up(shard: tuple[np.ndarray, ...] | None, keys: np.ndarray) -> np.ndarr
     cells, words, counts = shard
     answers[0] = CountFilter(cells).levels(keys)
     if len(words):
-        at = np.searchsorted(words[:-1], keys)
-        answers[1] = np.where(words[at] == keys, counts[at], 0)
+        at = np.searchsorted(words[:-1], keys.view(np.int64))
+        answers[1] = np.where(words[at] == keys.view(np.int64), counts[at], 0)
     return answers
 
 

@@ -27,7 +27,7 @@ from caskwork.llm.buffers import (
     window_minima,
 )
 from caskwork.llm.documents import KEY, bucket, groups_needed, keyed_texts
-from caskwork.llm.exchange import consult, hash_shard
+from caskwork.llm.exchange import Fields, consult, hash_shard, route_to
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
 
@@ -56,7 +56,7 @@ def shared_stretches(docs: DataFrame, windows: Windows, block_bytes: int = BLOCK
     shards = -(-blocks // BLOCKS_PER_SHARD)
     found = consult(
         texts.withColumn("block", bucket(blocks, *KEY)),
-        shards,
+        route_to(shards, np.minimum, np.maximum),
         partial(_list_anchors, windows, shards),
         _find_homes,
         partial(_cut_stretches, windows),
@@ -105,19 +105,16 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, windows: Windows) -> _Ru
     return _Runs(spread, rows[inside], starts[inside], ends[inside], words)
 
 
-def _list_anchors(windows: Windows, shards: int, block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+def _list_anchors(windows: Windows, shards: int, block: pa.Table) -> tuple[np.ndarray, Fields]:
     runs = _anchor_runs(*flatten(block["text"]), windows)
     anchors, docs = Groups(runs.anchors), block["doc"].to_numpy()[runs.rows]
     first, last = anchors.reduce(np.minimum, docs), anchors.reduce(np.maximum, docs)
-    return hash_shard(anchors.keys, shards), [anchors.keys, first, first < last]
+    return hash_shard(anchors.keys, shards), [anchors.keys, first, last]
 
 
-def _find_homes(questions: np.ndarray) -> list[np.ndarray]:
-    keys, docs, shared_in_block = questions
-    anchors = Groups(keys)
-    home = anchors.reduce(np.minimum, docs)
-    shared = (home < anchors.reduce(np.maximum, docs)) | anchors.reduce(np.maximum, shared_in_block)
-    return [anchors.expand(shared), anchors.expand(home * shared)]
+def _find_homes(anchors: Fields) -> Fields:
+    _, first, last = anchors
+    return [first < last, first * (first < last)]
 
 
 def _cut_stretches(windows: Windows, block: pa.Table, answers: np.ndarray | None) -> pa.Table:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from caskwork.llm.buffers import Groups, flatten, in_chunks, offsets_of, ranges, run_starts
 from caskwork.llm.documents import KEY, bucket, groups_needed
-from caskwork.llm.exchange import consult, pack, unpack
+from caskwork.llm.exchange import Fields, consult, pack, route_to, unpack
 from caskwork.llm.spans import cut_out, merge_spans
 from caskwork.llm.stretches import BLOCK_BYTES, Windows, distinct_stretches, shared_stretches
 from caskwork.operators.joins import broadcast_if_small, join_null_safe
@@ -35,10 +35,12 @@ SEED_BYTES = 8
 BLOCKS_PER_FAMILY = 64
 SAMPLES_PER_RANGE = 16
 WAVES = 3
+LOW_HALF = 2**32 - 1
 
 # A block lists its stretches, the distinct ``ranks`` of its suffixes in ascending order, and for each position
 # its ``labels``: 0 if it has dropped out, else the number of its rank in that list, from 1.
 BLOCK = "family bigint, stretches array<binary>, docs array<bigint>, lengths array<bigint>, ranks binary, labels binary"
+MATCH = "stretch binary, doc bigint, match_start bigint, match_end bigint"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -80,17 +82,22 @@ def _match_suffixes(stretches: DataFrame, length: int, block_size: int) -> DataF
         covered += offset
         bounds = _range_bounds(blocks, offset, block_size)
         most_ranges = 1 + (bounds.agg(F.max(F.size("bounds"))).first()[0] or 0)
-        sort_pairs = partial(consult, blocks.join(broadcast_if_small(bounds), "family", "left"), most_ranges)
+        ranged = blocks.join(broadcast_if_small(bounds), "family", "left")
         if covered == length:
-            ask, conclude = partial(_list_owners, offset), partial(_cut_matches, offset, length)
-            schema = "stretch binary, doc bigint, match_start bigint, match_end bigint"
-            matches = materialize(sort_pairs(ask, _earliest_owners, conclude, schema), "suffix-matches")
-            discard(blocks, bounds)
-            return matches
-        reranked = _store(sort_pairs(partial(_list_pairs, offset), _rank_pairs, partial(_rerank, offset), BLOCK))
+            break
+        route = route_to(most_ranges, np.add, np.minimum)
+        ask, conclude = partial(_count_pairs, offset), partial(_rerank, offset)
+        reranked = _store(consult(ranged, route, ask, _rank_pairs, conclude, BLOCK))
         discard(blocks, bounds)
         blocks = reranked
 
+    # The last pass needs no new ranks, only the earliest document in each run of equal pairs.
+    route, ask = route_to(most_ranges, np.minimum), partial(_list_owners, offset)
+    matches = consult(ranged, route, ask, lambda pairs: pairs[-1:], partial(_cut_matches, offset, length), MATCH)
+    matches = materialize(matches, "suffix-matches")
+    discard(blocks, bounds)
+    return matches
+
 
 def _store(blocks: DataFrame) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "suffix-ranks")
@@ -104,7 +111,7 @@ def _range_bounds(blocks: DataFrame, offset: int, range_size: int) -> DataFrame:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             pairs = np.sort(_label_pairs(block, offset)[1])
             phase = np.random.default_rng(block["block"][0].as_py()).integers(stride)
-            left, right = _rank_pairs_of(block, pairs[run_starts(pairs)[phase::stride]])
+            left, right = _ranks_of(block, pairs[run_starts(pairs)[phase::stride]])
             yield pa.record_batch({"family": pa.repeat(block["family"][0], len(left)), "left": left, "right": right})
 
     samples = blocks.mapInArrow(sample, "family bigint, left bigint, right bigint")
@@ -148,37 +155,32 @@ def _label_pairs(block: pa.Table | pa.RecordBatch, offset: int) -> tuple[np.ndar
     return positions, (left << 32 | right)[positions]
 
 
-def _rank_pairs_of(block: pa.Table | pa.RecordBatch, label_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ranks_of(block: pa.Table | pa.RecordBatch, label_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     (ranks,) = unpack(block["ranks"][0].as_py())
-    return ranks[(label_pairs >> 32) - 1], ranks[(label_pairs & 0xFFFFFFFF) - 1]
+    return ranks[(label_pairs >> 32) - 1], ranks[(label_pairs & LOW_HALF) - 1]
 
 
-def _address(block: pa.Table, label_pairs: np.ndarray, detail: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Questions that take a block's sorted pairs, each with a detail, to their ranges."""
-    left, right = _rank_pairs_of(block, label_pairs)
+def _range_of(block: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of a block's sorted pairs, its family above the number of its range there."""
     cuts = []
     for bound in block["bounds"][0].as_py() or []:
         start, end = np.searchsorted(left, bound["left"]), np.searchsorted(left, bound["left"], "right")
         cuts.append(start + np.searchsorted(right[start:end], bound["right"]))
     numbers = np.repeat(np.arange(len(cuts) + 1), np.diff([0, *cuts, len(left)]))
-    return block["family"][0].as_py() << 32 | numbers, [left, right, detail, numbers]
-
-
-def _sorted_pairs(left: np.ndarray, right: np.ndarray) -> Groups:
-    return Groups(Groups(left).numbers() << 32 | Groups(right).numbers())
+    return block["family"][0].as_py() << 32 | numbers
 
 
-def _list_pairs(offset: int, block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    pairs, counts = np.unique(_label_pairs(block, offset)[1], return_counts=True)
-    return _address(block, pairs, counts > 1)
+def _count_pairs(offset: int, block: pa.Table) -> tuple[np.ndarray, Fields]:
+    label_pairs, counts = np.unique(_label_pairs(block, offset)[1], return_counts=True)
+    left, right = _ranks_of(block, label_pairs)
+    shards = _range_of(block, left, right)
+    return shards, [left, right, np.minimum(counts, 2), shards & LOW_HALF]
 
 
-def _rank_pairs(questions: np.ndarray) -> list[np.ndarray]:
+def _rank_pairs(sorted_pairs: Fields) -> Fields:
     """New ranks: the range's number above the place within it, or 0 for a pair that only one suffix has."""
-    left, right, repeated_in_block, numbers = questions
-    pairs = _sorted_pairs(left, right)
-    is_repeated = pairs.sizes + pairs.reduce(np.maximum, repeated_in_block) > 1
-    return [pairs.expand((numbers[0] << 32 | np.cumsum(is_repeated)) * is_repeated)]
+    _, _, counts, range_numbers = sorted_pairs
+    return [(range_numbers << 32 | np.cumsum(counts > 1)) * (counts > 1)]
 
 
 def _rerank(offset: int, block: pa.Table, answers: np.ndarray | None) -> pa.Table:
@@ -199,16 +201,11 @@ def _owners(block: pa.Table, positions: np.ndarray) -> tuple[np.ndarray, np.ndar
     return numbers, block["docs"][0].values.to_numpy()[numbers]
 
 
-def _list_owners(offset: int, block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+def _list_owners(offset: int, block: pa.Table) -> tuple[np.ndarray, Fields]:
     positions, label_pairs = _label_pairs(block, offset)
     pairs = Groups(label_pairs)
-    return _address(block, pairs.keys, pairs.reduce(np.minimum, _owners(block, positions)[1]))
-
-
-def _earliest_owners(questions: np.ndarray) -> list[np.ndarray]:
-    left, right, docs, _ = questions
-    pairs = _sorted_pairs(left, right)
-    return [pairs.expand(pairs.reduce(np.minimum, docs))]
+    left, right = _ranks_of(block, pairs.keys)
+    return _range_of(block, left, right), [left, right, pairs.reduce(np.minimum, _owners(block, positions)[1])]
 
 
 def _cut_matches(offset: int, length: int, block: pa.Table, answers: np.ndarray | None) -> pa.Table:
