@@ -72,7 +72,8 @@ def run_archive_expansion(sources: Mapping[str, DataFrame], destination: str) ->
 
     Returns the members without their content.
     """
-    downloads = stack({name: rows.select("path", "content") for name, rows in sources.items()}, "source")
+    bare = {name: rows.select(rows.colRegex("`path|content|address`")) for name, rows in sources.items()}
+    downloads = stack(bare, "source")
     tables = TableSet(downloads.sparkSession, destination)
     tables.overwrite("entries", expand_archives(downloads.where(F.col("path").endswith(".zip"))))
     tables.overwrite("damaged", tables.read("entries").where("damaged").select("source", "path"))
