@@ -6,6 +6,7 @@ on its own, without a shuffle of any text, by its Jensen-Shannon distances from
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,9 +74,10 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Lan
     chars = materialize(chars, "character-references")
 
     counts = texts.where("lang IS NOT NULL").select("lang", F.explode(words("text")).alias("word"))
+    is_plain = F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]+\z")
     counts = counts.groupBy("lang", "word").count()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    plain = counts.where(F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]+\z")).withColumn("place", place)
+    plain = evaluate_once(counts, is_plain=is_plain).where("is_plain").withColumn("place", place)
     top = plain.where(F.col("place") <= rules.common_words).groupBy("lang")
     top = top.agg(F.array_sort(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
     common = top.join(counts.groupBy("lang").agg(F.sum("count").alias("total")), "lang").select(
@@ -128,7 +130,8 @@ def _judge(docs: DataFrame, rules: QualityRules, references: LanguageReferences)
     rows = evaluate_once(rows.join(broadcast_if_small(references.by_language), "lang", "left"), words=words(text))
     char_shares = F.coalesce("char_shares", F.lit(references.corpus_char_shares).cast("array<double>"))
     char_distance = jensen_shannon_distance(_shares(_char_counts(text)), char_shares)
-    word_distance = jensen_shannon_distance(_shares(_word_counts(tokens, F.col("common_words"))), F.col("word_shares"))
+    word_counts = _with_rest(_common_word_counts(text, F.col("common_words")), F.size(tokens))
+    word_distance = jensen_shannon_distance(_shares(word_counts), F.col("word_shares"))
     measured = evaluate_once(
         rows,
         n_chars=F.length(text),
@@ -170,13 +173,14 @@ def _char_counts(text: Column) -> Column:
     return let(F.regexp_replace(text, rf"[a-z\s{PLAIN_LETTERS}]+", ""), count)
 
 
-def _word_counts(tokens: Column, common: Column) -> Column:
-    """How often each common word occurs, and how often any other."""
+def _common_word_counts(text: Column, common: Column) -> Column:
+    """How often each common word occurs. They consist of letters, so they can stand in a pattern as they are."""
+    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(r")(?!\S)"))
 
     def count(hits: Column) -> Column:
         return F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
 
-    return _with_rest(let(F.filter(tokens, lambda word: F.array_contains(common, word)), count), F.size(tokens))
+    return let(F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, 1), count)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -185,22 +189,31 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """The words that lie in a three-word window which has an equal one; sorting puts those side by side."""
+    """The words that lie in a three-word window which has an equal one.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (window.words == F.get(ordered, at - 1).words) | (window.words == F.get(ordered, at + 1).words)
+    Sorting puts equal windows side by side. It is done first on numbers that hold a window's hash above its
+    start, and then on the words of only those windows that share a hash.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [tokens[start], tokens[start + 1], tokens[start + 2]]
+
+    def with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(ordered: Column, own: Column, at: Column) -> Column:
+            return (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda window: F.sequence(window.start, window.start + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return let(F.sort_array(entries), lambda ordered: F.filter(ordered, lambda own, at: has_twin(ordered, own, at)))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(numbered), covered))
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
-    return let(F.transform(firsts, lambda word, at: F.concat_ws(" ", word, tokens[at + 1], tokens[at + 2])), count)
+    starts = F.sequence(F.lit(0), F.size(tokens) - 3)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 31).bitwiseOR(start))
+    suspects = F.transform(with_twin(hashed, lambda number: F.shiftright(number, 31)), spelt)
+    repeated = with_twin(suspects, lambda entry: entry.words)
+    spans = F.transform(repeated, lambda entry: F.sequence(entry.start, entry.start + 2))
+    return F.when(F.size(tokens) > 3, F.size(F.array_distinct(F.flatten(spans)))).otherwise(0)
 
 
 def _total(values: Column) -> Column:
