@@ -2,12 +2,13 @@
 
 Rows have a ``sale_day``, which may be null, and are partitioned by ``period``. A day with a block of rows or
 more is a period of its own. Smaller days share the period of their month, so that a thin history does not
-become thousands of tiny files. Replacing a day thus never rewrites more than those few neighbours.
+become thousands of tiny files. Replacing a day rewrites only those neighbours, and any of them that has grown
+large in the meantime then moves to a period of its own.
 """
 
 import datetime
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ def rows_per_day(rows: DataFrame) -> dict[datetime.date | None, int]:
     return dict(rows.groupBy(DAY).count().collect())
 
 
-def append_days(tables: TableSet, name: str, rows: DataFrame, sizes: Mapping[datetime.date | None, int]) -> None:
-    """Add rows to a table, given their ``rows_per_day``."""
+def append_days(
+    tables: TableSet, name: str, rows: DataFrame, sizes: Mapping[datetime.date | None, int], emptied: Iterable[str] = ()
+) -> None:
+    """Add rows to a table, given their ``rows_per_day``, in place of any ``emptied`` periods."""
     least = block_rows(rows)
     large_days = {str(day) for day, size in sizes.items() if day and size >= least}
     period_sizes = Counter()
@@ -36,7 +39,7 @@ def append_days(tables: TableSet, name: str, rows: DataFrame, sizes: Mapping[dat
     day_text = F.col(DAY).cast("string")
     period = F.when(day_text.isin(large_days), day_text).otherwise(F.left(day_text, F.lit(7)))
     placed = rows.withColumn(PERIOD, F.coalesce(period, F.lit("undated")))
-    tables.append(name, balanced(placed, PERIOD, period_sizes), PERIOD)
+    tables.replace_partitions(name, balanced(placed, PERIOD, period_sizes), PERIOD, emptied)
 
 
 def clear_days(tables: TableSet, name: str, first: datetime.date, last: datetime.date) -> None:
@@ -44,7 +47,7 @@ def clear_days(tables: TableSet, name: str, first: datetime.date, last: datetime
     days = [first + datetime.timedelta(offset) for offset in range((last - first).days + 1)]
     periods = {str(day) for day in days} | {str(day)[:7] for day in days}
     neighbours = tables.read(name, {str(first)[:7], str(last)[:7]}).where(~F.col(DAY).between(first, last))
-    tables.replace_partitions(name, neighbours, PERIOD, periods)
+    append_days(tables, name, neighbours, rows_per_day(neighbours), emptied=periods)
 
 
 def remove_rows(tables: TableSet, name: str, keys: DataFrame, periods: Sequence[str]) -> None:
