@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 
@@ -31,6 +32,15 @@ def records(result):
     return result.toArrow().to_pylist()
 
 
+def side_by_side(check, cases):
+    """Call ``check`` with each tuple of arguments. Small jobs mostly wait, so they run at the same time."""
+    with ThreadPoolExecutor(4) as pool:
+        for name, outcome in {name: pool.submit(check, *case) for name, case in cases.items()}.items():
+            if fault := outcome.exception():
+                fault.add_note(f"in the case: {name}")
+                raise fault
+
+
 def assert_extra_columns_survive(rows):
     assert all(row[name] == f"own {name}" for row in rows for name in CLASHING)
 

@@ -8,7 +8,7 @@ from caskwork.llm import line_dedup
 from caskwork.llm.edit_distance import within_edits
 from caskwork.llm.edit_join import segment_keys
 from tests.llm import plain
-from tests.llm.support import assert_extra_columns_survive, frame, odd_rows, records
+from tests.llm.support import assert_extra_columns_survive, frame, odd_rows, records, side_by_side
 
 
 def mutated(draw, text, edits, alphabet="abé𝔘"):
@@ -47,14 +47,17 @@ def test_the_first_of_equal_or_close_lines_stays(spark):
     }
 
 
-@pytest.mark.parametrize(("max_edits", "cell_limit"), [(2, 1000), (2, 4), (3, 12)])
-def test_crowded_or_not_the_join_equals_brute_force(spark, max_edits, cell_limit):
-    draw = random.Random(cell_limit)
+def test_crowded_or_not_the_join_equals_brute_force(spark):
     templates = ["posted by a guest, page 00", "abababababababab", "é𝔘 short one"]
-    lines = [mutated(draw, draw.choice(templates), draw.randint(1, 6), "ab01é") for _ in range(240)]
-    rows = [(doc_id, "\n".join(lines[doc_id::60])) for doc_id in range(60)]
-    result = line_dedup.remove_repeated_lines(frame(spark, rows), max_edits, min_chars=11, cell_limit=cell_limit)
-    assert {row["doc_id"]: row["removed_lines"] for row in records(result)} == plain.repeated_lines(rows, max_edits, 11)
+
+    def check(max_edits, cell_limit):
+        draw = random.Random(cell_limit)
+        lines = [mutated(draw, draw.choice(templates), draw.randint(1, 6), "ab01é") for _ in range(240)]
+        rows = [(doc_id, "\n".join(lines[doc_id::60])) for doc_id in range(60)]
+        result = records(line_dedup.remove_repeated_lines(frame(spark, rows), max_edits, 11, cell_limit))
+        assert {row["doc_id"]: row["removed_lines"] for row in result} == plain.repeated_lines(rows, max_edits, 11)
+
+    side_by_side(check, {"no crowd": (2, 1000), "crowded": (2, 4), "crowded, three edits": (3, 12)})
 
 
 def test_odd_rows_stay_unless_they_lose_every_word(strained):

@@ -53,3 +53,12 @@ def test_a_filtering_stage_takes_odd_rows_on_its_own(spark, name, kept):
     rows = records(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), ""))
     assert len(rows) == kept
     assert_extra_columns_survive(rows)
+
+
+def test_mixing_and_packing_take_odd_rows_on_their_own(spark):
+    docs = documents(spark, odd_rows())
+    mixed = records(corpus_pipeline.mix_sources(spark, docs, ""))
+    assert Counter(row["doc_id"] for row in mixed if row["source"] != "web") == {-5: 3, None: 3}
+    assert_extra_columns_survive(mixed)
+    pieces = records(corpus_pipeline.pack_sequences(spark, docs, ""))
+    assert Counter(row["doc_id"] for row in pieces if row["start"] == 0) == Counter(row[0] for row in odd_rows())

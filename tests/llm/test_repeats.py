@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -11,7 +10,7 @@ from caskwork.llm import exchange
 from caskwork.llm.passage_dedup import remove_repeated_passages
 from caskwork.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import plain
-from tests.llm.support import frame, odd_rows, patchwork, prose, records, split
+from tests.llm.support import frame, odd_rows, patchwork, prose, records, side_by_side, split
 from tests.support.compare import assert_same_rows
 
 
@@ -31,41 +30,41 @@ def test_packed_fields_come_back(entries):
     assert np.array_equal(exchange.unpack(exchange.pack(fields)), fields)
 
 
-@pytest.mark.parametrize(
-    ("rows", "length", "block_bytes"),
-    [
-        pytest.param([*odd_rows(), long_near_copy()], 50, 2**17, id="odd rows"),
-        pytest.param(patchwork(0, 25), 50, 600, id="many families and ranges"),
-        pytest.param(two_letter_rows(), 19, 200, id="two letters"),
-        pytest.param(patchwork(1, 4), 5, 2**22, id="shorter than the seed"),
-    ],
-)
-def test_suffix_ranks_remove_exactly_the_repeated_bytes(spark, rows, length, block_bytes):
-    result = records(remove_repeated_bytes(frame(spark, rows), length, block_bytes))
-    expected = [
-        (doc_id, bytes(b for at, b in enumerate(data) if at not in gone), sum(at - 1 not in gone for at in gone))
-        for doc_id, data, gone in plain.covered_units(rows, str.encode, length)
-    ]
-    assert any(spans for _, _, spans in expected)
-    assert_same_rows([(row["doc_id"], row["kept"], len(row["spans"])) for row in result], expected)
-
-
-@pytest.mark.parametrize(
-    ("rows", "length", "block_bytes"),
-    [
-        pytest.param([*odd_rows(), long_near_copy()], 50, 2**17, id="odd rows"),
-        pytest.param(patchwork(2, 40), 7, 900, id="many shards and lanes"),
-        pytest.param(two_letter_rows(), 9, 200, id="two words"),
-    ],
-)
-def test_automata_remove_exactly_the_repeated_words(spark, rows, length, block_bytes):
-    result = records(remove_repeated_passages(frame(spark, rows), length, block_bytes))
-    expected = [
-        (doc_id, [word for at, word in enumerate(words) if at not in gone])
-        for doc_id, words, gone in plain.covered_units(rows, split, length)
-    ]
-    assert any(row["spans"] for row in result)
-    assert_same_rows([(row["doc_id"], split(row["kept"])) for row in result], expected)
+def test_suffix_ranks_remove_exactly_the_repeated_bytes(spark):
+    def check(rows, length, block_bytes):
+        result = records(remove_repeated_bytes(frame(spark, rows), length, block_bytes))
+        expected = [
+            (doc_id, bytes(b for at, b in enumerate(data) if at not in gone), sum(at - 1 not in gone for at in gone))
+            for doc_id, data, gone in plain.covered_units(rows, str.encode, length)
+        ]
+        assert any(spans for _, _, spans in expected)
+        assert_same_rows([(row["doc_id"], row["kept"], len(row["spans"])) for row in result], expected)
+
+    cases = {
+        "odd rows": ([*odd_rows(), long_near_copy()], 50, 2**17),
+        "many families and ranges": (patchwork(0, 25), 50, 600),
+        "two letters": (two_letter_rows(), 19, 200),
+        "shorter than the seed": (patchwork(1, 4), 5, 2**22),
+    }
+    side_by_side(check, cases)
+
+
+def test_automata_remove_exactly_the_repeated_words(spark):
+    def check(rows, length, block_bytes):
+        result = records(remove_repeated_passages(frame(spark, rows), length, block_bytes))
+        expected = [
+            (doc_id, [word for at, word in enumerate(words) if at not in gone])
+            for doc_id, words, gone in plain.covered_units(rows, split, length)
+        ]
+        assert any(row["spans"] for row in result)
+        assert_same_rows([(row["doc_id"], split(row["kept"])) for row in result], expected)
+
+    cases = {
+        "odd rows": ([*odd_rows(), long_near_copy()], 50, 2**17),
+        "many shards and lanes": (patchwork(2, 40), 7, 900),
+        "two words": (two_letter_rows(), 9, 200),
+    }
+    side_by_side(check, cases)
 
 
 def test_relays_change_nothing(spark, monkeypatch):
