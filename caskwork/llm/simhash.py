@@ -45,9 +45,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int, segments: int = 2) -> DataFrame:
     """Exactly one row of each group that ``near_duplicate_groups`` finds: the earliest, and once if repeated."""
     members = _with_leaders(docs, shingle_words, max_distance, segments)
-    leaders = materialize(members.where(F.struct(*KEY) == F.col("leader")).groupBy(*KEY).count(), "leaders")
-    rows, single, repeated = keyed_rows(docs), leaders.where("count = 1"), leaders.where("count > 1")
-    kept = rows.join(broadcast_if_small(single), KEY, "left_semi")
+    counted = members.groupBy(*KEY, (F.struct(*KEY) == F.col("leader")).alias("leads")).count()
+    surplus = materialize(counted.where("count > 1 OR NOT leads"), "near-duplicates")
+    rows, repeated = keyed_rows(docs), surplus.where("leads")
+    kept = rows.join(broadcast_if_small(surplus), KEY, "left_anti")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(broadcast_if_small(repeated), KEY, "left_semi").dropDuplicates(KEY))
     return kept.select("row.*")
