@@ -41,7 +41,7 @@ def test_trading_keeps_the_total_and_every_chance():
     totals, runs = Counter(), 3000
     for _ in range(runs):
         node = {"doc": range(5), "digest": range(5), "full": full, "held": held, "draw": [draw.random() for _ in full]}
-        after = mixing._trade_chances(pa.table(node))["held"].to_pylist()
+        after = mixing._trade_chances(pa.table(node)).sort_by("doc")["held"].to_pylist()
         assert sum(after) == sum(held) and sum(0 < now < most for now, most in zip(after, full)) <= 1
         totals.update(dict(enumerate(after)))
     assert [totals[at] / runs / most for at, most in enumerate(full)] == pytest.approx([0.3] * 5, abs=0.03)
