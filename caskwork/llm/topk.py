@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskwork.llm.documents import LAST_ID, bucket
+from caskwork.operators.parsing import evaluate_once
 from caskwork.operators.sizing import shuffle_tasks
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
@@ -29,6 +30,7 @@ ship_with_tasks(__name__)
 HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 # Hits are compared as (negated score, id), least first. Every real hit comes before this one.
 NO_BAR = (LAST_ID, LAST_ID)
+MAX_SCORE = 9e18  # just below 2 ** 63
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
@@ -127,8 +129,9 @@ class KDTree(NamedTuple):
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    limit = F.sqrt(9e18 / F.greatest(F.size("vector"), F.lit(1)))
+    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").alias("given"))
+    rows = evaluate_once(rows, vector=F.col("given").cast("array<bigint>"))
+    limit = F.sqrt(MAX_SCORE / F.greatest(F.size("vector"), F.lit(1)))
     sound = rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.between(-limit, limit)))
     return sound.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
