@@ -10,7 +10,6 @@ the probes travel to it. The scores are the same either way.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched, pairwise
 
 import numpy as np
@@ -54,6 +53,11 @@ class NgramModel:
     vocabulary: int
     size_bytes: int
 
+    @property
+    def add_one_total(self) -> int:
+        """All tokens, after adding one for each known token and one for the unknown ones."""
+        return self.tokens + self.vocabulary + 1
+
 
 def train_model(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> NgramModel:
     """Count the n-grams up to ``order`` in all documents. Repeated rows count again; no rows give an empty model."""
@@ -86,25 +90,34 @@ def score_texts(
     down to add-one unigrams. ``base_score`` is a yardstick from add-one unigrams with exact counts. A null or
     empty text is the end mark alone. An empty model gives every text probability 1.
     """
-    texts, order, shards = keyed_texts(docs), model.order, model.shards
-    score = partial(_score, model.tokens + model.vocabulary + 1)
-
-    if model.size_bytes <= broadcast_limit:
-        # Fetched and sent in parts, so that the process which submits the job never holds the whole model.
-        fetched = batched(model.table.toLocalIterator(), -(-shards // BROADCAST_PARTS))
-        context = docs.sparkSession.sparkContext
-        parts = [context.broadcast({row.shard: _load_shard(row) for row in rows}) for rows in fetched]
-
-        def score_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = {number: shard for part in parts for number, shard in part.value.items()}
-            for chunk in in_chunks(batches, "text", block_bytes):
-                grams = _Ngrams(chunk["text"], order)
-                keys, numbers = grams.groups.keys, hash_shard(grams.groups.keys, shards)
-                runs = pairwise([*run_starts(numbers), len(keys)])
-                answers = [_look_up(held.get(numbers[start]), keys[start:end]) for start, end in runs]
-                yield from score(chunk, grams, np.concatenate(answers, axis=1)).to_batches()
-
-        return texts.select("doc_id", "text").mapInArrow(score_locally, SCORE)
+    score = _score_by_broadcast if model.size_bytes <= broadcast_limit else _score_by_probes
+    return score(keyed_texts(docs), model, block_bytes)
+
+
+def _score_by_broadcast(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+    order, shards, total = model.order, model.shards, model.add_one_total
+    # Fetched and sent in parts, so that the process which submits the job never holds the whole model.
+    fetched = batched(model.table.toLocalIterator(), -(-shards // BROADCAST_PARTS))
+    parts = [texts.sparkSession.sparkContext.broadcast({r.shard: _load_shard(r) for r in rows}) for rows in fetched]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {number: shard for part in parts for number, shard in part.value.items()}
+        # Half blocks leave the worker more room for the model.
+        for chunk in in_chunks(batches, "text", -(-block_bytes // 2)):
+            grams = _Ngrams(chunk["text"], order)
+            keys, numbers = grams.groups.keys, hash_shard(grams.groups.keys, shards)
+            runs = pairwise([*run_starts(numbers), len(keys)])
+            answers = [_look_up(held.get(numbers[start]), keys[start:end]) for start, end in runs]
+            yield from _score(total, chunk, grams, np.concatenate(answers, axis=1)).to_batches()
+
+    scores = materialize(texts.select("doc_id", "text").mapInArrow(score, SCORE), "scores")
+    for part in parts:
+        part.destroy()
+    return scores
+
+
+def _score_by_probes(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+    order, shards, total = model.order, model.shards, model.add_one_total
 
     def ask(block: pa.Table) -> tuple[np.ndarray, Fields]:
         keys = _Ngrams(block["text"], order).groups.keys
@@ -114,7 +127,7 @@ def score_texts(
         return _look_up(_load_shard(rows.to_pylist()[0]) if len(rows) else None, questions[0].view(np.uint64))
 
     def conclude(block: pa.Table, answers: np.ndarray) -> pa.Table:
-        return score(block, _Ngrams(block["text"], order), answers)
+        return _score(total, block, _Ngrams(block["text"], order), answers)
 
     block = bucket(groups_needed(texts, F.octet_length("text"), block_bytes), *KEY).alias("block")
     return consult(texts.select(block, "doc_id", "text"), route_to(shards), ask, answer, conclude, SCORE, model.table)
