@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskwork.functions.text import occurrences
-from caskwork.llm.documents import WHITESPACE, WORD_PATTERN, let, words
+from caskwork.llm.documents import WORD_PATTERN, let, words
 from caskwork.operators.joins import broadcast_if_small
 from caskwork.operators.parsing import evaluate_once
 from caskwork.storage.scratch import materialize
@@ -48,10 +48,10 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class LanguageReferences:
-    """What prose looks like: a row per language, and the character shares of the whole corpus, if it has any."""
+    """What prose looks like: stored tables of each language's common words and of its character classes."""
 
-    by_language: DataFrame
-    corpus_char_shares: list[float] | None
+    words: DataFrame
+    chars: DataFrame
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageReferences:
@@ -61,34 +61,8 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Lan
     words are the most frequent lower-case ones, ties going to the first in code point order. A language
     with fewer than ``min_reference_docs`` documents long enough to compare has no reference.
     """
-    texts = docs.select(F.col("lang").cast("string"), "text")
-    long_enough = texts.where(F.length("text") >= max(1, rules.min_chars_to_compare))
-    shares = evaluate_once(long_enough, shares=_shares(_char_counts(F.col("text"))))
-    # An exact median keeps a count per distinct value, so rounding bounds its memory.
-    medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(len(RARER_CLASSES) + 3)]
-    medians[DIGIT_CLASS] = F.greatest(medians[DIGIT_CLASS], F.lit(LEAST_DIGIT_SHARE))
-    chars = shares.rollup("lang").agg(
-        (F.grouping("lang") == 1).alias("is_corpus"), F.count("*").alias("docs"), F.array(*medians).alias("medians")
-    )
-    chars = chars.where(F.col("docs") >= rules.min_reference_docs).withColumn("char_shares", _shares(F.col("medians")))
-    chars = materialize(chars, "character-references")
-
-    counts = texts.where("lang IS NOT NULL").select("lang", F.explode(words("text")).alias("word"))
-    is_plain = F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]+\z")
-    counts = counts.groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    plain = evaluate_once(counts, is_plain=is_plain).where("is_plain").withColumn("place", place)
-    top = plain.where(F.col("place") <= rules.common_words).groupBy("lang")
-    top = top.agg(F.array_sort(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
-    common = top.join(counts.groupBy("lang").agg(F.sum("count").alias("total")), "lang").select(
-        "lang",
-        F.col("top.word").alias("common_words"),
-        _shares(_with_rest(F.col("top.count"), F.col("total"))).alias("word_shares"),
-    )
-
-    by_language = chars.where("lang IS NOT NULL").select("lang", "char_shares").join(common, "lang", "left")
-    corpus = chars.where("is_corpus").first()
-    return LanguageReferences(materialize(by_language, "language-references"), corpus and corpus.char_shares)
+    counted = _with_char_counts(docs.select(F.col("lang").cast("string"), "text"), F.col("text"))
+    return LanguageReferences(_fit_words(docs, rules), _fit_chars(counted, rules))
 
 
 def assess_quality(
@@ -102,16 +76,20 @@ def assess_quality(
     too short to compare or has no reference. A text whose ``lang`` is null or has no reference is compared by
     its characters alone, with the whole corpus. A distance exactly at its limit passes.
     """
-    judged = _judge(docs, rules, references or fit_references(docs, rules))
+    measured = _measure(docs, rules, references.words if references else _fit_words(docs, rules))
     doc_id = F.col("row.doc_id").cast("bigint").alias("doc_id")
-    return judged.select(doc_id, *COUNTS, "base_failed", "kept", "reason", "char_distance", "word_distance")
+    # Stored without the texts, the measurements also serve to fit the character references.
+    measured = materialize(measured.select(doc_id, "*").drop("row"), "quality-measures")
+    judged = _judge(measured, rules, references.chars if references else _fit_chars(measured, rules))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "reason", "char_distance", "word_distance")
 
 
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), references: LanguageReferences | None = None
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged."""
-    return _judge(docs, rules, references or fit_references(docs, rules)).where("kept").select("row.*")
+    references = references or fit_references(docs, rules)
+    return _judge(_measure(docs, rules, references.words), rules, references.chars).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -124,35 +102,73 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
-def _judge(docs: DataFrame, rules: QualityRules, references: LanguageReferences) -> DataFrame:
-    text, tokens, n_words = F.coalesce("row.text", F.lit("")), F.col("words"), F.col("n_words")
+def _fit_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each language's ``common_words`` and their ``word_shares``, followed by the share of all other words."""
+    uses = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), F.explode(words("text")).alias("word"))
+    counts = uses.groupBy("lang", "word").count()
+    plain = evaluate_once(counts, is_plain=F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]+\z")).where("is_plain")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = plain.withColumn("place", place).where(F.col("place") <= rules.common_words).groupBy("lang")
+    top = top.agg(F.array_sort(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
+    common = top.join(counts.groupBy("lang").agg(F.sum("count").alias("total")), "lang").select(
+        "lang",
+        F.col("top.word").alias("common_words"),
+        _shares(_with_rest(F.col("top.count"), F.col("total"))).alias("word_shares"),
+    )
+    return materialize(common, "word-references")
+
+
+def _fit_chars(counted: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``char_shares`` of each language with enough documents, and of all together where ``is_corpus``."""
+    long_enough = counted.where(F.col("n_chars") >= max(1, rules.min_chars_to_compare)).select("lang", "char_counts")
+    shares = evaluate_once(long_enough, shares=_shares(F.col("char_counts")))
+    # An exact median keeps a count per distinct value, so rounding bounds its memory.
+    medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(len(RARER_CLASSES) + 3)]
+    medians[DIGIT_CLASS] = F.greatest(medians[DIGIT_CLASS], F.lit(LEAST_DIGIT_SHARE))
+    typical = shares.rollup("lang").agg(
+        (F.grouping("lang") == 1).alias("is_corpus"), F.count("*").alias("docs"), F.array(*medians).alias("medians")
+    )
+    typical = typical.where(F.col("docs") >= rules.min_reference_docs)
+    return materialize(typical.withColumn("char_shares", _shares(F.col("medians"))), "character-references")
+
+
+def _measure(docs: DataFrame, rules: QualityRules, word_references: DataFrame) -> DataFrame:
+    """Each whole ``row`` with everything that takes a look at its text."""
+    text, tokens = F.coalesce("row.text", F.lit("")), F.col("words")
     rows = docs.select(F.col("lang").cast("string"), F.struct("*").alias("row"))
-    rows = evaluate_once(rows.join(broadcast_if_small(references.by_language), "lang", "left"), words=words(text))
-    char_shares = F.coalesce("char_shares", F.lit(references.corpus_char_shares).cast("array<double>"))
-    char_distance = jensen_shannon_distance(_shares(_char_counts(text)), char_shares)
+    rows = evaluate_once(rows.join(broadcast_if_small(word_references), "lang", "left"), words=words(text))
+    rows = _with_char_counts(evaluate_once(rows, windows=_sorted_windows(tokens)), text)
     word_counts = _with_rest(_common_word_counts(text, F.col("common_words")), F.size(tokens))
     word_distance = jensen_shannon_distance(_shares(word_counts), F.col("word_shares"))
-    measured = evaluate_once(
-        rows,
-        n_chars=F.length(text),
-        n_words=F.size(tokens).cast("bigint"),
-        word_chars=F.length(F.concat_ws("", tokens)).cast("bigint"),
-        n_symbols=F.regexp_count(text, F.lit(SYMBOL_PATTERN)).cast("bigint"),
-        n_dup_lines=_repeated_lines(text).cast("bigint"),
-        n_repeat_words=_repeated_words(tokens).cast("bigint"),
-        char_distance=F.when(F.length(text) >= rules.min_chars_to_compare, char_distance),
-        word_distance=F.when(F.size(tokens) >= rules.min_words_to_compare, word_distance),
-    )
-
-    is_short = n_words < rules.min_words
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    measures = {
+        "n_words": F.size(tokens).cast("bigint"),
+        "word_chars": (F.col("n_chars") - F.element_at("non_letters", -1)).cast("bigint"),
+        "n_symbols": F.regexp_count("residue", F.lit(SYMBOL_PATTERN)).cast("bigint"),
+        "n_dup_lines": _repeated_lines(text).cast("bigint"),
+        "n_repeat_words": _repeated_words(tokens, F.col("windows")).cast("bigint"),
+        "word_distance": F.when(F.size(tokens) >= rules.min_words_to_compare, word_distance),
+        "word_limit": _limit(rules.max_word_distance, F.size("word_shares"), F.size(tokens)),
+    }
+    return evaluate_once(rows, **measures).select("row", "lang", "n_chars", "char_counts", *measures)
+
+
+def _judge(measured: DataFrame, rules: QualityRules, char_references: DataFrame) -> DataFrame:
+    corpus = char_references.where("is_corpus").first()
+    char_shares = F.coalesce("char_shares", F.lit(corpus and corpus.char_shares).cast("array<double>"))
+    char_distance = jensen_shannon_distance(_shares(F.col("char_counts")), char_shares)
+    measured = measured.join(broadcast_if_small(char_references), "lang", "left").withColumns({
+        "char_distance": F.when(F.col("n_chars") >= rules.min_chars_to_compare, char_distance),
+        "word_distance": F.when(F.isnotnull("char_shares"), F.col("word_distance")),
+    })
+
+    is_short = F.col("n_words") < rules.min_words
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     char_limit = _limit(rules.max_char_distance, F.size(char_shares), F.col("n_chars"))
-    word_limit = _limit(rules.max_word_distance, F.size("word_shares"), n_words)
     reason = (
         F.when(is_short, "too_short")
         .when(is_repetitive, "repetitive")
         .when(F.col("char_distance") > char_limit, "unusual_characters")
-        .when(F.col("word_distance") > word_limit, "unusual_words")
+        .when(F.col("word_distance") > F.col("word_limit"), "unusual_words")
     )
     return measured.withColumns({"base_failed": is_short | is_repetitive, "reason": reason, "kept": reason.isNull()})
 
@@ -162,25 +178,28 @@ def _limit(distance: float, bins: Column, draws: Column) -> Column:
     return F.sqrt(distance**2 + 2 * F.try_divide(bins - 1, draws * (8 * math.log(2))))
 
 
-def _char_counts(text: Column) -> Column:
-    """Characters per class. The rarer classes are counted in the little that the two main ones leave."""
-
-    def count(residue: Column) -> Column:
-        rarer = F.array(*(F.regexp_count(residue, F.lit(pattern)) for pattern in RARER_CLASSES))
-        spaces = sum(occurrences(text, space) for space in WHITESPACE)
-        return _with_rest(F.array_append(_with_rest(rarer, F.length(residue)), spaces.cast("double")), F.length(text))
+def _with_char_counts(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``n_chars`` and the ``char_counts``: those of ``non_letters``, white space last, and then of letters.
 
-    return let(F.regexp_replace(text, rf"[a-z\s{PLAIN_LETTERS}]+", ""), count)
+    Most classes are counted in the short ``residue`` that a-z and spaces leave of a text.
+    """
+    rows = evaluate_once(rows, n_chars=F.length(text), residue=F.regexp_replace(text, "[a-z ]+", ""))
+    *rarer, breaks = (F.regexp_count("residue", F.lit(pattern)) for pattern in (*RARER_CLASSES, r"\s"))
+    others = F.regexp_count("residue", F.lit(rf"[^\s{PLAIN_LETTERS}{''.join(RARER_CLASSES)}]"))
+    rows = evaluate_once(rows, non_letters=F.array(*rarer, others, breaks + occurrences(text, " ")))
+    return rows.withColumn("char_counts", _with_rest(F.col("non_letters"), F.col("n_chars")))
 
 
 def _common_word_counts(text: Column, common: Column) -> Column:
     """How often each common word occurs. They consist of letters, so they can stand in a pattern as they are."""
     pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(r")(?!\S)"))
+    hits = F.concat_ws("><", F.lit(""), F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, 1), F.lit(""))
 
-    def count(hits: Column) -> Column:
-        return F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+    def count(marked: Column, word: Column) -> Column:
+        shortened = F.replace(marked, F.concat(F.lit("<"), word, F.lit(">")), F.concat(word, F.lit(">")))
+        return F.octet_length(marked) - F.octet_length(shortened)
 
-    return let(F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, 1), count)
+    return let(hits, lambda marked: F.transform(common, lambda word: count(marked, word)))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -188,32 +207,35 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """The words that lie in a three-word window which has an equal one.
+def _sorted_windows(tokens: Column) -> Column:
+    """A number per three-word window, its hash above its start. Sorted, equal windows lie side by side."""
 
-    Sorting puts equal windows side by side. It is done first on numbers that hold a window's hash above its
-    start, and then on the words of only those windows that share a hash.
-    """
+    def number(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, tokens[start + 1], tokens[start + 2]), 31).bitwiseOR(start)
 
-    def window(start: Column) -> list[Column]:
-        return [tokens[start], tokens[start + 1], tokens[start + 2]]
+    return F.sort_array(F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))), number))
 
-    def with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
-        def has_twin(ordered: Column, own: Column, at: Column) -> Column:
-            return (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
 
-        return let(F.sort_array(entries), lambda ordered: F.filter(ordered, lambda own, at: has_twin(ordered, own, at)))
+def _repeated_words(tokens: Column, windows: Column) -> Column:
+    """The words in windows that have an equal one. Those that share a hash are compared word for word."""
 
     def spelt(number: Column) -> Column:
         start = number.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-
-    starts = F.sequence(F.lit(0), F.size(tokens) - 3)
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 31).bitwiseOR(start))
-    suspects = F.transform(with_twin(hashed, lambda number: F.shiftright(number, 31)), spelt)
-    repeated = with_twin(suspects, lambda entry: entry.words)
-    spans = F.transform(repeated, lambda entry: F.sequence(entry.start, entry.start + 2))
-    return F.when(F.size(tokens) > 3, F.size(F.array_distinct(F.flatten(spans)))).otherwise(0)
+        return F.struct(F.concat_ws(" ", *(tokens[start + at] for at in range(3))).alias("words"), start.alias("start"))
+
+    suspects = F.array_distinct(_like_a_neighbour(windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0))
+    repeated = _like_a_neighbour(F.sort_array(F.transform(suspects, spelt)), lambda a, b: a.words == b.words)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda w: F.sequence(w.start, w.start + 2)))))
+
+
+def _like_a_neighbour(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both entries of every adjacent pair that is alike."""
+
+    def scan(own: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(own)), lambda at: alike(F.get(own, at), F.get(own, at + 1)))
+        return F.flatten(F.transform(places, lambda at: F.array(own[at], own[at + 1])))
+
+    return let(entries, scan)
 
 
 def _total(values: Column) -> Column:
