@@ -136,13 +136,14 @@ def _measure(docs: DataFrame, rules: QualityRules, word_references: DataFrame) -
     """Each whole ``row`` with everything that takes a look at its text."""
     text, tokens = F.coalesce("row.text", F.lit("")), F.col("words")
     rows = docs.select(F.col("lang").cast("string"), F.struct("*").alias("row"))
-    rows = evaluate_once(rows.join(broadcast_if_small(word_references), "lang", "left"), words=words(text))
+    rows = rows.join(broadcast_if_small(word_references), "lang", "left")
+    rows = evaluate_once(rows, words=words(text), uses=_common_word_uses(text, F.col("common_words")))
     rows = _with_char_counts(evaluate_once(rows, windows=_sorted_windows(tokens)), text)
-    word_counts = _with_rest(_common_word_counts(text, F.col("common_words")), F.size(tokens))
+    word_counts = _with_rest(F.transform("common_words", lambda word: _count_uses(F.col("uses"), word)), F.size(tokens))
     word_distance = jensen_shannon_distance(_shares(word_counts), F.col("word_shares"))
     measures = {
         "n_words": F.size(tokens).cast("bigint"),
-        "word_chars": (F.col("n_chars") - F.element_at("non_letters", -1)).cast("bigint"),
+        "word_chars": (F.col("n_chars") - F.col("n_spaces")).cast("bigint"),
         "n_symbols": F.regexp_count("residue", F.lit(SYMBOL_PATTERN)).cast("bigint"),
         "n_dup_lines": _repeated_lines(text).cast("bigint"),
         "n_repeat_words": _repeated_words(tokens, F.col("windows")).cast("bigint"),
@@ -179,27 +180,30 @@ def _limit(distance: float, bins: Column, draws: Column) -> Column:
 
 
 def _with_char_counts(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``n_chars`` and the ``char_counts``: those of ``non_letters``, white space last, and then of letters.
+    """Add ``n_chars``, ``n_spaces`` and the ``char_counts`` of all classes.
 
     Most classes are counted in the short ``residue`` that a-z and spaces leave of a text.
     """
     rows = evaluate_once(rows, n_chars=F.length(text), residue=F.regexp_replace(text, "[a-z ]+", ""))
-    *rarer, breaks = (F.regexp_count("residue", F.lit(pattern)) for pattern in (*RARER_CLASSES, r"\s"))
-    others = F.regexp_count("residue", F.lit(rf"[^\s{PLAIN_LETTERS}{''.join(RARER_CLASSES)}]"))
-    rows = evaluate_once(rows, non_letters=F.array(*rarer, others, breaks + occurrences(text, " ")))
-    return rows.withColumn("char_counts", _with_rest(F.col("non_letters"), F.col("n_chars")))
+    *others, breaks = (F.regexp_count("residue", F.lit(kind)) for kind in (*RARER_CLASSES, f"[{PLAIN_LETTERS}]", r"\s"))
+    rows = evaluate_once(rows, in_residue=F.array(*others, breaks), blanks=occurrences(text, " "))
+    found = F.col("in_residue")
+    n_spaces = F.element_at(found, -1) + F.col("blanks")
+    unlisted = F.length("residue") - _total(found)
+    non_letters = F.concat(F.slice(found, 1, len(RARER_CLASSES)), F.array(unlisted, n_spaces))
+    return rows.withColumns({"n_spaces": n_spaces, "char_counts": _with_rest(non_letters, F.col("n_chars"))})
 
 
-def _common_word_counts(text: Column, common: Column) -> Column:
-    """How often each common word occurs. They consist of letters, so they can stand in a pattern as they are."""
-    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(r")(?!\S)"))
-    hits = F.concat_ws("><", F.lit(""), F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, 1), F.lit(""))
+def _common_word_uses(text: Column, common: Column) -> Column:
+    """Every use of a common word, as ``<word>``. They consist of letters, so they can stand in a pattern."""
+    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(r")(?=\s)"))
+    uses = F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), pattern, 1)
+    return F.concat(F.lit("<"), F.array_join(uses, "><"), F.lit(">"))
 
-    def count(marked: Column, word: Column) -> Column:
-        shortened = F.replace(marked, F.concat(F.lit("<"), word, F.lit(">")), F.concat(word, F.lit(">")))
-        return F.octet_length(marked) - F.octet_length(shortened)
 
-    return let(hits, lambda marked: F.transform(common, lambda word: count(marked, word)))
+def _count_uses(uses: Column, word: Column) -> Column:
+    shortened = F.replace(uses, F.concat(F.lit("<"), word, F.lit(">")), F.concat(word, F.lit(">")))
+    return F.octet_length(uses) - F.octet_length(shortened)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -208,12 +212,15 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _sorted_windows(tokens: Column) -> Column:
-    """A number per three-word window, its hash above its start. Sorted, equal windows lie side by side."""
+    """A number per three-word window, its hash above its start. Sorted, equal windows lie side by side.
+
+    The last two windows are cut short, and so equal no other.
+    """
 
     def number(word: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word, tokens[start + 1], tokens[start + 2]), 31).bitwiseOR(start)
+        return F.shiftleft(F.xxhash64(word, F.get(tokens, start + 1), F.get(tokens, start + 2)), 31).bitwiseOR(start)
 
-    return F.sort_array(F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))), number))
+    return F.sort_array(F.transform(tokens, number))
 
 
 def _repeated_words(tokens: Column, windows: Column) -> Column:
@@ -221,7 +228,8 @@ def _repeated_words(tokens: Column, windows: Column) -> Column:
 
     def spelt(number: Column) -> Column:
         start = number.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *(tokens[start + at] for at in range(3))).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", *(F.get(tokens, start + at) for at in range(3)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     suspects = F.array_distinct(_like_a_neighbour(windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), 31) == 0))
     repeated = _like_a_neighbour(F.sort_array(F.transform(suspects, spelt)), lambda a, b: a.words == b.words)
