@@ -29,16 +29,15 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _splits_before_spaces(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a letter stands for a byte
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts in them."""
         data, offsets = flatten(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            is_visible = (data > 0x20) & (data < 0x7F)
-            is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space
-            is_cut[1:-1] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+        is_cut = self._safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = unflatten(data, cuts).dictionary_encode()
@@ -52,20 +51,36 @@ class TextEncoder:
         if self._parts.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         entries = pc.index_in(parts, self._parts).fill_null(-1).to_numpy().copy()
-        is_new = entries < 0
-        new = parts.filter(is_new)
-        entries[is_new] = len(self._parts) + np.arange(len(new))
-        texts = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(texts), PARTS_PER_CALL):
-            some = texts[start : start + PARTS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._parts = pa.concat_arrays([self._parts, new])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        new = np.flatnonzero(entries < 0)
+        # The first part of a text has no space before it. Such parts go last, so as not to spoil many calls.
+        new = new[np.argsort(~np.asarray(pc.match_substring_regex(parts.take(new), "^[ \n]")), kind="stable")]
+        entries[new], parts = len(self._parts) + np.arange(len(new)), parts.take(new)
+        encoded = [self._encode_parts(parts.slice(at, PARTS_PER_CALL)) for at in range(0, len(parts), PARTS_PER_CALL)]
+        self._parts = pa.concat_arrays([self._parts, parts])
+        self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded))
         return entries
 
+    def _encode_parts(self, parts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some parts and how many each has. If they can safely be joined, one text is quicker."""
+        data, offsets = flatten(parts)
+        if self._cuts_words and self._safe_cuts(data)[offsets[1:-1]].all():
+            (encoding,) = self._tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            if (token_offsets := offsets_of(self._token_bytes[ids]))[-1] == len(data):
+                return ids, np.diff(np.searchsorted(token_offsets, offsets))
+        texts = parts.cast(pa.large_string()).to_pylist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, "<u4"), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
+
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each offset, whether a cut there leaves the ids as they are."""
+        is_safe = np.zeros(len(data) + 1, bool)
+        if self._cuts_words:
+            is_visible = (data > 0x20) & (data < 0x7F)
+            is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space
+            is_safe[1:-1] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+        return is_safe
+
     def _forget(self) -> None:
         self._parts = pa.array([], pa.large_binary())
         self._ids, self._lengths = np.empty(0, "<u4"), np.empty(0, np.int64)
