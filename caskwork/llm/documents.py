@@ -19,6 +19,15 @@ def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(*_key(), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *others)
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """The key and ``text`` of each document once, since all repeats of a row would be dealt to one group.
+
+    The ids alone tell whether there can be repeats, so the texts are not shuffled for this if there are none.
+    """
+    texts = keyed_texts(docs).drop("doc_id")
+    return texts if texts.groupBy("doc").count().where("count > 1").isEmpty() else texts.dropDuplicates(KEY)
+
+
 def keyed_rows(docs: DataFrame, *others: Column | str) -> DataFrame:
     """The key of each document and, out of the way of working columns, its whole ``row`` as a struct."""
     return docs.select(*_key(), F.struct("*").alias("row"), *others)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from caskwork.llm.buffers import Groups, combine, flatten, hash_values, in_chunks, run_starts, split_words
 from caskwork.llm.count_filter import CountFilter, typical_count
-from caskwork.llm.documents import KEY, bucket, groups_needed, keyed_texts
+from caskwork.llm.documents import KEY, bucket, distinct_texts, groups_needed, keyed_texts
 from caskwork.llm.exchange import PACKET_DDL, Fields, consult, deliver, hash_shard, merge_packets, route_to, to_packets
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
@@ -39,7 +39,7 @@ COUNT_MERGES = (np.add, np.maximum)  # of an n-gram's count, and of whether it i
 MAX_ORDER_WEIGHT, HALF_WEIGHT_COUNT = 0.7, 20
 
 SHARD = "shard bigint, cells binary, words binary, counts binary, tokens bigint"
-SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -91,14 +91,14 @@ def score_texts(
     empty text is the end mark alone. An empty model gives every text probability 1.
     """
     score = _score_by_broadcast if model.size_bytes <= broadcast_limit else _score_by_probes
-    return score(keyed_texts(docs), model, block_bytes)
+    return score(docs, model, block_bytes)
 
 
-def _score_by_broadcast(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+def _score_by_broadcast(docs: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
     order, shards, total = model.order, model.shards, model.add_one_total
     # Fetched and sent in parts, so that the process which submits the job never holds the whole model.
     fetched = batched(model.table.toLocalIterator(), -(-shards // BROADCAST_PARTS))
-    parts = [texts.sparkSession.sparkContext.broadcast({r.shard: _load_shard(r) for r in rows}) for rows in fetched]
+    parts = [docs.sparkSession.sparkContext.broadcast({r.shard: _load_shard(r) for r in rows}) for rows in fetched]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {number: shard for part in parts for number, shard in part.value.items()}
@@ -110,13 +110,14 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, block_bytes: int) -
             answers = [_look_up(held.get(numbers[start]), keys[start:end]) for start, end in runs]
             yield from _score(total, chunk, grams, np.concatenate(answers, axis=1)).to_batches()
 
-    scores = materialize(texts.select("doc_id", "text").mapInArrow(score, SCORE), "scores")
+    texts = keyed_texts(docs).select("doc_id", "text")
+    scores = materialize(texts.mapInArrow(score, f"doc_id bigint, {SCORES}"), "scores")
     for part in parts:
         part.destroy()
     return scores
 
 
-def _score_by_probes(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+def _score_by_probes(docs: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
     order, shards, total = model.order, model.shards, model.add_one_total
 
     def ask(block: pa.Table) -> tuple[np.ndarray, Fields]:
@@ -129,8 +130,11 @@ def _score_by_probes(texts: DataFrame, model: NgramModel, block_bytes: int) -> D
     def conclude(block: pa.Table, answers: np.ndarray) -> pa.Table:
         return _score(total, block, _Ngrams(block["text"], order), answers)
 
-    block = bucket(groups_needed(texts, F.octet_length("text"), block_bytes), *KEY).alias("block")
-    return consult(texts.select(block, "doc_id", "text"), route_to(shards), ask, answer, conclude, SCORE, model.table)
+    texts, schema = keyed_texts(docs), f"doc bigint, digest bigint, block bigint, {SCORES}"
+    block = bucket(groups_needed(texts, F.octet_length("text"), block_bytes), *KEY)
+    blocks = distinct_texts(docs).withColumn("block", block)
+    scores = consult(blocks, route_to(shards), ask, answer, conclude, schema, model.table)
+    return texts.drop("text").join(scores, KEY).drop(*KEY, "block")
 
 
 class _Ngrams:
@@ -201,7 +205,7 @@ def _score(add_one_total: int, docs: pa.Table | pa.RecordBatch, grams: _Ngrams,
         return np.add.reduceat(values * grams.exists[0], grams.offsets[:-1])
 
     return pa.table({
-        "doc_id": docs["doc_id"],
+        **{name: docs[name] for name in docs.column_names if name != "text"},
         "n_tokens": np.diff(grams.offsets) - 1,
         "n_known": per_text(np.sign(exact)),
         "base_score": per_text(np.log10((exact + 1) / add_one_total)),

@@ -26,7 +26,7 @@ from caskwork.llm.buffers import (
     window_hashes,
     window_minima,
 )
-from caskwork.llm.documents import KEY, bucket, groups_needed, keyed_texts
+from caskwork.llm.documents import KEY, bucket, distinct_texts, groups_needed, keyed_texts
 from caskwork.llm.exchange import Fields, consult, hash_shard, route_to
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
@@ -48,14 +48,13 @@ class Windows(NamedTuple):
 
 def shared_stretches(docs: DataFrame, windows: Windows, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """A stored table of stretches: the document's key, the byte at which it ``start``s, its ``home``, its
-    ``content`` in bytes, and a 128-bit hash of that, ``stretch``."""
+    ``content`` in bytes, and a 128-bit hash of that, ``stretch``. Repeats of a row count once."""
     if windows.length < 1:
         raise ValueError("a window needs a length of at least 1")
-    texts = keyed_texts(docs).drop("doc_id")
-    blocks = groups_needed(texts, F.octet_length("text"), block_bytes)
+    blocks = groups_needed(keyed_texts(docs), F.octet_length("text"), block_bytes)
     shards = -(-blocks // BLOCKS_PER_SHARD)
     found = consult(
-        texts.withColumn("block", bucket(blocks, *KEY)),
+        distinct_texts(docs).withColumn("block", bucket(blocks, *KEY)),
         route_to(shards, np.minimum, np.maximum),
         partial(_list_anchors, windows, shards),
         _find_homes,
