@@ -7,7 +7,8 @@
 3. *Stream.* The documents run through the automata, which report every occurrence of a phrase, word for word.
 
 Phrases are sharded by their home, and each stretch of a document goes only to the shard of its own home (see
-``stretches``). So the text is streamed once, not once per shard. A shard with much text is run by many tasks.
+``stretches``). So the text is streamed once, not once per shard. A shard with much text is run by many tasks,
+its *lanes*. If it has many phrases too, a lane compiles only those that its own text can hold.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.llm.buffers import combine, flatten, hash_values, in_chunks, ranges, split_words, window_hashes
+from caskwork.llm.buffers import Groups, combine, flatten, hash_values, in_chunks, ranges, split_words, window_hashes
 from caskwork.llm.documents import KEY, bucket, groups_needed, let, words
 from caskwork.llm.spans import cut_out, merge_spans
 from caskwork.llm.stretches import BLOCK_BYTES, Windows, distinct_stretches, shared_stretches
@@ -32,6 +33,7 @@ ship_with_tasks(__name__)
 
 CHUNK_BYTES = 2**20
 AUTOMATON_WORDS = 2**20
+LANE = ["shard", "lane"]
 WINDOW = "hash bigint, home bigint, first_doc bigint, last_doc bigint, context bigint, number bigint, at bigint"
 
 
@@ -44,15 +46,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, block_bytes: int =
     """
     stretches = shared_stretches(docs, Windows(min_words, in_words=True), block_bytes)
     phrases = recurring_phrases(stretches, min_words)
-
-    shard = bucket(groups_needed(stretches, F.length("content"), block_bytes), "home").alias("shard")
-    lanes = stretches.groupBy(shard).agg(F.ceil(F.sum(F.length("content")) / (2 * block_bytes)).alias("lanes"))
-    lanes = broadcast_if_small(materialize(lanes, "automaton-lanes"))
-    streams = stretches.select(shard, *KEY, "start", "content").join(lanes, "shard")
-    streams = streams.withColumn("lane", bucket(F.col("lanes"), *KEY, "start")).drop("lanes")
-    patterns = phrases.select(shard, "owner", "phrase").join(lanes, "shard")
-    patterns = patterns.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("lanes")
-    paired = streams.groupBy("shard", "lane").cogroup(patterns.groupBy("shard", "lane"))
+    streams, patterns = deal_into_lanes(stretches, phrases, min_words, block_bytes)
+    paired = streams.groupBy(*LANE).cogroup(patterns.groupBy(*LANE))
     found = paired.applyInArrow(
         lambda texts, wanted: _locate(texts, wanted, min_words), "doc bigint, digest bigint, start bigint, end bigint"
     )
@@ -63,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, block_bytes: int =
 
 
 def recurring_phrases(stretches: DataFrame, length: int) -> DataFrame:
-    """A stored table of the tiles of all recurring passages: ``home``, ``phrase`` and its earliest ``owner``."""
+    """A stored table of the tiles of all recurring passages: ``home``, ``phrase``, ``hash`` and earliest ``owner``."""
     # Near copies lie together, so that their common windows are merged before the shuffle.
     distinct = distinct_stretches(stretches).repartitionByRange("home", "stretch").drop("stretch")
     distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "distinct-stretches")
@@ -75,11 +70,11 @@ def recurring_phrases(stretches: DataFrame, length: int) -> DataFrame:
         F.min(F.struct("number", "at")).alias("place"),
     )
     tiles = windows.where("owner < last_doc").where(F.col("branches") | (F.col("place.at") % length == 0))
-    tiles = tiles.groupBy("place.number").agg(F.collect_list(F.struct("place.at", "owner")).alias("tiles"))
+    tiles = tiles.groupBy("place.number").agg(F.collect_list(F.struct("place.at", "hash", "owner")).alias("tiles"))
 
     def spell(tokens: Column, tile: Column) -> Column:
         phrase = F.concat_ws(" ", F.slice(tokens, tile.at + 1, length))
-        return F.struct(tile.owner.alias("owner"), phrase.alias("phrase"))
+        return F.struct(tile.hash.alias("hash"), tile.owner.alias("owner"), phrase.alias("phrase"))
 
     spelt = let(words(F.col("content").cast("string")), lambda found: F.transform("tiles", lambda t: spell(found, t)))
     phrases = materialize(distinct.join(tiles, "number").select("home", F.inline(spelt)), "phrases")
@@ -87,6 +82,40 @@ def recurring_phrases(stretches: DataFrame, length: int) -> DataFrame:
     return phrases
 
 
+def deal_into_lanes(
+    stretches: DataFrame, phrases: DataFrame, length: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stretches and the phrases of each ``shard`` and ``lane``. A lane has about two blocks of text.
+
+    Up to a block of phrases is repeated for every lane of its shard. In a shard with more, a lane gets those
+    whose hash one of its windows has, so that its phrases are bounded by its text.
+    """
+    shard = bucket(groups_needed(stretches, F.length("content"), block_bytes), "home").alias("shard")
+    lanes = stretches.groupBy(shard).agg(F.ceil(F.sum(F.length("content")) / (2 * block_bytes)).alias("lanes"))
+    loads = phrases.groupBy(shard).agg(F.sum(F.octet_length("phrase")).alias("load"))
+    is_crowded = (F.col("lanes") > 1) & (F.col("load") > block_bytes)
+    lanes = materialize(lanes.join(loads, "shard").withColumn("is_crowded", is_crowded), "automaton-lanes")
+
+    streams = stretches.select(shard, *KEY, "start", "content").join(broadcast_if_small(lanes), "shard")
+    streams = streams.withColumn("lane", bucket(F.col("lanes"), *KEY, "start"))
+    patterns = phrases.select(shard, "hash", "owner", "phrase").join(broadcast_if_small(lanes), "shard")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    dealt = patterns.where("NOT is_crowded").select("shard", every_lane, "owner", "phrase")
+    if not lanes.where("is_crowded").isEmpty():
+        crowds = streams.where("is_crowded").select(*LANE, "content").groupBy(*LANE)
+        present = crowds.applyInArrow(lambda lane: _list_hashes(lane, length), "shard bigint, lane bigint, hash bigint")
+        dealt = dealt.union(present.join(patterns.where("is_crowded"), ["shard", "hash"]).select(*dealt.columns))
+    return streams.select(*LANE, *KEY, "start", "content"), dealt
+
+
+def _list_hashes(lane: pa.Table, length: int) -> pa.Table:
+    """The distinct hashes of the windows in a lane's stretches."""
+    found = split_words(*flatten(lane["content"]))
+    starts = ranges(found.offsets[:-1], np.diff(found.offsets) - length + 1)
+    hashes = Groups(window_hashes(hash_values(found.values), length)[starts]).keys.view(np.int64)
+    return pa.table({**{name: pa.repeat(lane[name][0], len(hashes)) for name in LANE}, "hash": hashes})
+
+
 def _list_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window, with a hash of the words on either side as its ``context``; null at an end of the stretch."""
     for chunk in in_chunks(batches, "content", CHUNK_BYTES):

@@ -1,13 +1,15 @@
 """Suffix-array and automaton de-duplication against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
 from caskwork.llm import exchange
-from caskwork.llm.passage_dedup import remove_repeated_passages
+from caskwork.llm.passage_dedup import deal_into_lanes, recurring_phrases, remove_repeated_passages
+from caskwork.llm.stretches import Windows, shared_stretches
 from caskwork.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import plain
 from tests.llm.support import frame, odd_rows, patchwork, prose, records, side_by_side, split
@@ -24,6 +26,13 @@ def two_letter_rows():
     return [(at, " ".join(draw.choices("ab", k=draw.randint(0, 40)))) for at in range(30)]
 
 
+def recurring_variants(count):
+    """One text, and many variants of it that each occur twice."""
+    words = prose("template", 24).split()
+    variants = [" ".join([*words[: at % 24], f"blank{at}", *words[at % 24 + 1 :]]) for at in range(count)]
+    return list(enumerate([" ".join(words), *variants, *variants]))
+
+
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 9))))
 def test_packed_fields_come_back(entries):
     fields = np.array(entries, np.int64).reshape(-1, 2).T
@@ -63,10 +72,25 @@ def test_automata_remove_exactly_the_repeated_words(spark):
         "odd rows": ([*odd_rows(), long_near_copy()], 50, 2**17),
         "many shards and lanes": (patchwork(2, 40), 7, 900),
         "two words": (two_letter_rows(), 9, 200),
+        "a crowded shard": (recurring_variants(100), 12, 900),
     }
     side_by_side(check, cases)
 
 
+def test_no_lane_compiles_all_phrases_of_a_crowded_shard(spark):
+    stretches = shared_stretches(frame(spark, recurring_variants(200)), Windows(12, in_words=True))
+    phrases = recurring_phrases(stretches, 12)
+    _, patterns = deal_into_lanes(stretches, phrases, 12, block_bytes=900)
+    loads = Counter((row["shard"], row["lane"]) for row in records(patterns))
+    assert 0 < max(loads.values()) < phrases.where("home = 0").count() / 4
+
+
+def test_the_repeats_of_a_row_do_not_pile_up_in_a_block(spark):
+    rows = [(1, prose("shared", 60))] + [(2, prose("shared", 60))] * 300
+    stretches = shared_stretches(frame(spark, rows), Windows(50, in_words=True))
+    assert sorted(row["doc"] for row in records(stretches)) == [1, 2]
+
+
 def test_relays_change_nothing(spark, monkeypatch):
     rows = patchwork(6, 12)
     monkeypatch.setattr(exchange, "FAN_OUT", 4)
