@@ -95,7 +95,10 @@ def episodes(quotes: DataFrame, n: int = STANDARD_FRAME) -> DataFrame:
 
 
 def worst_falls(quotes: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from any earlier daily high, with its peak, trough and recovery days."""
+    """Each symbol's deepest fall from any earlier daily high, with its peak, trough and recovery days.
+
+    A fall that rounds to 0 at nine decimals is none: it reads exactly 0 and has no days.
+    """
     highs = quotes.where("close > 0").groupBy("symbol", "quote_day").agg(F.max("close").alias("close"))
     peak = F.max(F.struct("close", "quote_day")).over(so_far(["symbol"], ["quote_day"]))
     # Rounding lets the earliest of equally deep falls win, although their floats may differ.
@@ -110,7 +113,7 @@ def worst_falls(quotes: DataFrame) -> DataFrame:
     recovered = F.expr("quote_day > trough.quote_day AND close >= trough.peak.close")
     return days.groupBy("symbol").agg(
         F.count("*").alias("day_count"),
-        F.min("drawdown").alias("max_drawdown_pct"),
+        F.min(F.when(F.isnull("trough"), 0.0).otherwise(F.col("drawdown"))).alias("max_drawdown_pct"),
         F.first("trough.peak.quote_day").alias("peak_day"),
         F.first("trough.quote_day").alias("trough_day"),
         F.min(F.when(recovered, F.col("quote_day"))).alias("recovery_day"),

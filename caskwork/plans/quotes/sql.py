@@ -98,7 +98,7 @@ WITH highs AS (
     SELECT symbol, quote_day AS trough, peak AS height FROM falls WHERE round(fall, 9) < 0
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY round(fall, 9), quote_day) = 1
 )
-SELECT symbol, count(*) AS day_count, min(fall) AS max_drawdown_pct,
+SELECT symbol, count(*) AS day_count, min(if(trough IS NULL, 0, fall)) AS max_drawdown_pct,
        max(quote_day) FILTER (quote_day < trough AND close = height) AS peak_day, max(trough) AS trough_day,
        min(quote_day) FILTER (quote_day > trough AND close >= height) AS recovery_day
 FROM falls LEFT JOIN troughs USING (symbol) GROUP BY 1
