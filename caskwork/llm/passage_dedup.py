@@ -21,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.llm.buffers import Groups, combine, flatten, hash_values, in_chunks, ranges, split_words, window_hashes
+from caskwork.llm.buffers import (
+    Groups,
+    combine,
+    flatten,
+    hash_values,
+    in_chunks,
+    ranges,
+    run_starts,
+    split_words,
+    window_hashes,
+)
 from caskwork.llm.documents import KEY, bucket, groups_needed, let, words
 from caskwork.llm.spans import cut_out, merge_spans
 from caskwork.llm.stretches import BLOCK_BYTES, Windows, distinct_stretches, shared_stretches
@@ -34,7 +44,10 @@ ship_with_tasks(__name__)
 CHUNK_BYTES = 2**20
 AUTOMATON_WORDS = 2**20
 LANE = ["shard", "lane"]
-WINDOW = "hash bigint, home bigint, first_doc bigint, last_doc bigint, context bigint, number bigint, at bigint"
+
+# A window's context is a hash of the words on either side. ``low`` and ``high`` are the least and greatest among
+# its occurrences, so they differ if those part ways. The end of a stretch counts as every context.
+WINDOW = "hash bigint, home bigint, owner bigint, last_doc bigint, low bigint, high bigint, number bigint, at bigint"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -59,18 +72,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, block_bytes: int =
 
 def recurring_phrases(stretches: DataFrame, length: int) -> DataFrame:
     """A stored table of the tiles of all recurring passages: ``home``, ``phrase``, ``hash`` and earliest ``owner``."""
-    # Near copies lie together, so that their common windows are merged before the shuffle.
-    distinct = distinct_stretches(stretches).repartitionByRange("home", "stretch").drop("stretch")
+    # A home's stretches lie together, so that most of its windows are settled before the shuffle.
+    order = ["home", "stretch"]
+    distinct = distinct_stretches(stretches).repartitionByRange(*order).sortWithinPartitions(*order).drop("stretch")
     distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "distinct-stretches")
     windows = distinct.mapInArrow(partial(_list_windows, length), WINDOW).groupBy("hash", "home")
     windows = windows.agg(
-        F.min("first_doc").alias("owner"),
+        F.min("owner").alias("owner"),
         F.max("last_doc").alias("last_doc"),
-        (F.bool_or(F.isnull("context")) | (F.min("context") != F.max("context"))).alias("branches"),
-        F.min(F.struct("number", "at")).alias("place"),
+        (F.min("low") != F.max("high")).alias("branches"),
+        F.min("number").alias("number"),
+        F.min_by("at", "number").alias("at"),
     )
-    tiles = windows.where("owner < last_doc").where(F.col("branches") | (F.col("place.at") % length == 0))
-    tiles = tiles.groupBy("place.number").agg(F.collect_list(F.struct("place.at", "hash", "owner")).alias("tiles"))
+    tiles = windows.where(_is_tile(*map(F.col, ("owner", "last_doc", "branches", "at")), length))
+    tiles = tiles.groupBy("number").agg(F.collect_list(F.struct("at", "hash", "owner")).alias("tiles"))
 
     def spell(tokens: Column, tile: Column) -> Column:
         phrase = F.concat_ws(" ", F.slice(tokens, tile.at + 1, length))
@@ -116,21 +131,42 @@ def _list_hashes(lane: pa.Table, length: int) -> pa.Table:
     return pa.table({**{name: pa.repeat(lane[name][0], len(hashes)) for name in LANE}, "hash": hashes})
 
 
+def _is_tile[T: (Column, np.ndarray)](owner: T, last_doc: T, branches: T, at: T, length: int) -> T:
+    return (owner < last_doc) & (branches | (at % length == 0))
+
+
 def _list_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window, with a hash of the words on either side as its ``context``; null at an end of the stretch."""
+    """A chunk's distinct windows, each at its first place. Of a home that it holds whole, only the tiles."""
     for chunk in in_chunks(batches, "content", CHUNK_BYTES):
+        chunk = chunk.sort_by("number")
+        homes, numbers = chunk["home"].to_numpy(), chunk["number"].to_numpy()
         found = split_words(*flatten(chunk["content"]))
-        hashes, counts = hash_values(found.values), np.diff(found.offsets) - length + 1
+        units, counts = hash_values(found.values), np.diff(found.offsets) - length + 1
         rows, at = np.repeat(np.arange(len(chunk)), counts), ranges(0, counts)
-        first = found.offsets[rows] + at
-        context = combine(hashes[first - 1], hashes.take(first + length, mode="clip")).view(np.int64)
-        yield pa.record_batch({
-            "hash": window_hashes(hashes, length)[first].view(np.int64),
-            **{name: chunk[name].take(rows) for name in ("home", "first_doc", "last_doc")},
-            "context": pa.array(context, mask=(at == 0) | (at == counts[rows] - 1)),
-            "number": chunk["number"].take(rows),
-            "at": at,
-        })
+        starts, is_end = found.offsets[rows] + at, (at == 0) | (at == counts[rows] - 1)
+        context = combine(units[starts - 1], units.take(starts + length, mode="clip")).view(np.int64)
+
+        hashes = window_hashes(units, length)[starts]
+        equal = Groups(combine(hashes, homes[rows].view(np.uint64)))
+        first = equal.reduce(np.minimum, np.arange(len(rows)))
+        merged = {
+            "hash": hashes[first].view(np.int64),
+            "home": homes[rows[first]],
+            "owner": equal.reduce(np.minimum, chunk["first_doc"].to_numpy()[rows]),
+            "last_doc": equal.reduce(np.maximum, chunk["last_doc"].to_numpy()[rows]),
+            "low": equal.reduce(np.minimum, np.where(is_end, np.iinfo(np.int64).min, context)),
+            "high": equal.reduce(np.maximum, np.where(is_end, np.iinfo(np.int64).max, context)),
+            "number": numbers[rows[first]],
+            "at": at[first],
+        }
+        is_tile = _is_tile(merged["owner"], merged["last_doc"], merged["low"] != merged["high"], merged["at"], length)
+        yield pa.record_batch(merged).filter(is_tile | np.isin(merged["home"], _cut_homes(homes, numbers)))
+
+
+def _cut_homes(homes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The homes that may go on in another chunk: those at either end of a run of consecutive numbers."""
+    starts = run_starts(numbers - np.arange(len(numbers)))
+    return np.union1d(homes[starts], homes[starts - 1])
 
 
 def _locate(stretches: pa.Table, phrases: pa.Table, length: int) -> pa.Table:

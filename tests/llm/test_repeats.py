@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from caskwork.llm import exchange
+from caskwork.llm import exchange, passage_dedup
 from caskwork.llm.passage_dedup import deal_into_lanes, recurring_phrases, remove_repeated_passages
 from caskwork.llm.stretches import Windows, shared_stretches
 from caskwork.llm.suffix_dedup import remove_repeated_bytes
@@ -85,6 +85,15 @@ def test_no_lane_compiles_all_phrases_of_a_crowded_shard(spark):
     assert 0 < max(loads.values()) < phrases.where("home = 0").count() / 4
 
 
+def test_the_phrases_are_the_same_whether_or_not_a_chunk_holds_a_whole_home(spark, monkeypatch):
+    stretches = shared_stretches(frame(spark, patchwork(3, 40)), Windows(7, in_words=True))
+    found = []
+    for chunk_bytes in (1, 700, 2**20):
+        monkeypatch.setattr(passage_dedup, "CHUNK_BYTES", chunk_bytes)
+        found.append(sorted(recurring_phrases(stretches, 7).collect()))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_the_repeats_of_a_row_do_not_pile_up_in_a_block(spark):
     rows = [(1, prose("shared", 60))] + [(2, prose("shared", 60))] * 300
     stretches = shared_stretches(frame(spark, rows), Windows(50, in_words=True))
