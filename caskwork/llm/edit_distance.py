@@ -7,6 +7,7 @@ from caskwork.llm.documents import let
 
 # The band of 2 * MAX_EDITS + 1 diagonals, and a carry, must fit a signed 32-bit integer.
 MAX_EDITS = 14
+HEAD_CHARS = 12
 
 
 def common_prefix(left: Column, right: Column) -> Column:
@@ -28,11 +29,17 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"the number of edits must be from 0 to {MAX_EDITS}")
 
-    def compare(shared: Column) -> Column:
+    def is_close(shared: Column, unread: Column | int) -> Column:
+        rests = (F.substr(text, shared + 1, F.length(text) - shared - unread) for text in (left, right))
         # The leading mark keeps both arrays from being empty.
-        a, b = (F.split(F.concat(F.lit("^"), F.substr(text, shared + 1)), "") for text in (left, right))
+        a, b = (F.split(F.concat(F.lit("^"), rest), "") for rest in rests)
         return let(a, lambda rows: let(b, lambda columns: _banded_distance(rows, columns, max_edits))) <= max_edits
 
+    def compare(shared: Column) -> Column:
+        # Leaving out equally long ends never raises the distance, and most pairs are told apart by their heads.
+        beyond_head = F.least(F.length(left), F.length(right)) - shared - HEAD_CHARS
+        return ((beyond_head <= 0) | is_close(shared, beyond_head)) & is_close(shared, 0)
+
     return (F.abs(F.length(left) - F.length(right)) <= max_edits) & let(common_prefix(left, right), compare)
 
 

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from caskwork.llm.edit_distance import common_prefix, within_edits
 from caskwork.operators.joins import broadcast_if_small, join_null_safe, join_summary
 from caskwork.operators.parsing import evaluate_once
+from caskwork.operators.sizing import estimated_bytes, shuffle_tasks
 from caskwork.storage.scratch import materialize
 
 CELL_LIMIT = 32
+HASH_TABLE_BYTES = 2**25
+MAX_CHAR_BYTES = 4
 PIVOT_CANDIDATES = 8
 WILDCARD = "\n"  # no line holds one
 
@@ -26,19 +29,14 @@ WILDCARD = "\n"  # no line holds one
 LINE_ID = ["hash", "check"]
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The index cells that a line probes. The first ``max_edits + 1`` are its own segments.
+def with_segment_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Add the index cells that each ``line`` probes, as ``keys``; null if it has fewer than ``min_chars``.
 
-    A line looks for lines that are no longer than itself. It need only consider a match of segment i with at
-    most i edits before it and the rest behind it, which bounds how far the segment can have shifted.
+    The first ``max_edits + 1`` are its own segments. A line looks for lines that are no longer than itself. It
+    need only consider a match of segment i with at most i edits before it and the rest behind it, which bounds
+    how far the segment can have shifted.
     """
-    parts = max_edits + 1
-
-    def cell(shorter_by: int, segment: int, shift: int) -> Column:
-        other = length - shorter_by
-        start, end = (F.floor(other.cast("bigint") * at / parts) for at in (segment, segment + 1))
-        return F.xxhash64(other, F.lit(segment), F.substr(line, start + shift + 1, end - start))
-
+    parts, length, content = max_edits + 1, F.col("length"), F.col("content")
     probes = [
         (shorter_by, segment, shift)
         for shorter_by in range(parts)
@@ -46,7 +44,33 @@ def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
         for segment in range(parts)
         if abs(shift) <= segment and abs(shift - shorter_by) <= max_edits - segment
     ]
-    return F.array(*(cell(*probe) for probe in probes))
+
+    def chars_before(shorter_by: int, border: int, shift: int) -> Column:
+        return F.expr(f"int(bigint(length - {shorter_by}) * {border} div {parts}) + {shift}")
+
+    def bytes_before(shorter_by: int, border: int, shift: int) -> Column:
+        if border in (0, parts):
+            return F.length(content) if border else F.lit(0)
+        beyond_mark = F.left(f"around{border}", chars_before(shorter_by, border, shift) - F.col(f"chars{border}"))
+        return F.col(f"bytes{border}") + F.octet_length(beyond_mark)
+
+    # Finding a character means walking the line up to it. So each border is walked to once, and cuts are in bytes.
+    rows = evaluate_once(lines, length=F.length("line"), content=F.col("line").cast("binary"))
+    for border in range(1, parts):
+        mark = F.greatest(chars_before(max_edits, border, -max_edits), F.lit(0))
+        rows = evaluate_once(rows, **{f"chars{border}": mark, f"bytes{border}": F.octet_length(F.left("line", mark))})
+        around = F.substr(content, F.col(f"bytes{border}") + 1, F.lit(3 * max_edits * MAX_CHAR_BYTES))
+        rows = evaluate_once(rows, **{f"around{border}": around.cast("string")})
+    ends = {(shorter_by, segment + side, shift) for shorter_by, segment, shift in probes for side in (0, 1)}
+    cuts = {end: f"cut{number}" for number, end in enumerate(sorted(ends))}
+    rows = evaluate_once(rows, **{name: bytes_before(*end) for end, name in cuts.items()})
+
+    def cell(shorter_by: int, segment: int, shift: int) -> Column:
+        start, end = (F.col(cuts[shorter_by, border, shift]) for border in (segment, segment + 1))
+        return F.xxhash64(length - shorter_by, F.lit(segment), F.substr(content, start + 1, end - start))
+
+    keys = F.when(length >= min_chars, F.array(*(cell(*probe) for probe in probes)))
+    return rows.select(*lines.columns, keys.alias("keys"))
 
 
 def near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, cell_limit: int = CELL_LIMIT) -> DataFrame:
@@ -59,7 +83,11 @@ def near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, cell_lim
     index = distinct.select(F.explode(F.slice("keys", 1, max_edits + 1)).alias("cell"), F.col("hash").alias("other"))
     crowded = index.groupBy("cell").count().where(F.col("count") > cell_limit).select("cell")
     crowded = broadcast_if_small(materialize(crowded, "crowded-cells"))
-    candidates = _distinct_pairs(probes.join(index.join(crowded, "cell", "left_anti"), "cell"))
+    index = index.join(crowded, "cell", "left_anti")
+    # Without its crowds the index is spread evenly. If a task's share fits in memory, nothing need be sorted.
+    if estimated_bytes(distinct) <= HASH_TABLE_BYTES * shuffle_tasks(distinct.sparkSession):
+        index = index.hint("shuffle_hash")
+    candidates = _distinct_pairs(probes.join(index, "cell"))
 
     wanted = candidates.select(F.explode(F.array("hash", "other")).alias("hash"), F.lit(False).alias("is_crowded"))
     wanted = wanted.union(probes.join(crowded, "cell", "left_semi").select("hash", F.lit(True)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.llm.documents import KEY, WORD_PATTERN, keyed_rows, keyed_texts
-from caskwork.llm.edit_join import CELL_LIMIT, LINE_ID, near_repeats, segment_keys
+from caskwork.llm.edit_join import CELL_LIMIT, LINE_ID, near_repeats, with_segment_keys
 from caskwork.operators.joins import broadcast_if_small, join_null_safe
 from caskwork.operators.parsing import evaluate_once
 from caskwork.storage.scratch import discard, materialize
@@ -60,12 +60,11 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int, cell_limit: int) -
 def _removals(docs: DataFrame, max_edits: int, min_chars: int, cell_limit: int) -> DataFrame:
     """A stored row per document that loses lines: their numbers, and how many of them are exact repeats."""
     lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(F.col("line").rlike(WORD_PATTERN)).select(
+    # Nearly every line begins with a word, which its first byte tells more cheaply than the pattern.
+    lines = lines.where((F.col("line") >= "!") | F.col("line").rlike(WORD_PATTERN)).select(
         F.xxhash64("line").alias("hash"), F.hash("line").alias("check"), F.struct(*KEY, "number").alias("place"), "line"
     )
-    keys = F.when(F.col("length") >= min_chars, segment_keys(F.col("line"), F.col("length"), max_edits))
-    distinct = evaluate_once(lines, length=F.length("line")).select(*LINE_ID, "place", keys.alias("keys"))
-    distinct = distinct.groupBy(*LINE_ID).agg(
+    distinct = with_segment_keys(lines, max_edits, min_chars).groupBy(*LINE_ID).agg(
         F.min("place").alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")
     )
     distinct = materialize(distinct, "distinct-lines")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from caskwork.llm import line_dedup
 from caskwork.llm.edit_distance import within_edits
-from caskwork.llm.edit_join import segment_keys
+from caskwork.llm.edit_join import with_segment_keys
 from tests.llm import plain
 from tests.llm.support import assert_extra_columns_survive, frame, odd_rows, records, side_by_side
 
@@ -24,8 +24,9 @@ def test_the_banded_check_equals_levenshtein_and_close_lines_share_a_cell(spark,
     left = ["".join(draw.choices("abé𝔘", k=draw.choice([0, 1, 3, 8, 20, 90]))) for _ in range(1500)]
     pairs = spark.createDataFrame(pa.table({"a": left, "b": [mutated(draw, a, draw.randint(0, 7)) for a in left]}))
     a, b = F.col("a"), F.col("b")
-    probes, index = (segment_keys(text, F.length(text), max_edits) for text in (a, b))
-    meets = F.arrays_overlap(probes, F.slice(index, 1, max_edits + 1))
+    for text, name in ((a, "probes"), (b, "index")):
+        pairs = with_segment_keys(pairs.withColumn("line", text), max_edits, 0).withColumnRenamed("keys", name)
+    meets = F.arrays_overlap("probes", F.slice("index", 1, max_edits + 1))
     judged = pairs.select(a, b, F.levenshtein(a, b), within_edits(a, b, max_edits), meets)
     for x, y, distance, close, met in judged.collect():
         assert close == (distance <= max_edits), (x, y)
