@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caskwork.llm.buffers import flatten, in_chunks, offsets_of, ranges, split_words
 from caskwork.llm.documents import KEY, LAST_ID, keyed_rows, keyed_texts
 from caskwork.operators.components import with_component
-from caskwork.operators.joins import broadcast_if_small, join_summary
+from caskwork.operators.joins import broadcast_if_small, join_summary, never_broadcast
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
 
@@ -106,12 +106,14 @@ def _search_segment(nodes: DataFrame, bits: range, radius: int, max_distance: in
     is_close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance
     is_link = is_close & ((F.col("flip") != 0) | (F.col("other") < F.col("fingerprint")))
     if crowded.isEmpty():
-        return probes.join(table, "cell").where(is_link).select("left", "right")
+        return never_broadcast(probes).join(table, "cell").where(is_link).select("left", "right")
 
-    fetched = probes.join(table.join(broadcast_if_small(crowded), "cell", "left_anti"), "cell").where(is_link)
+    sparse = table.join(broadcast_if_small(crowded), "cell", "left_anti")
+    fetched = never_broadcast(probes).join(sparse, "cell").where(is_link)
     guesses = probes.join(broadcast_if_small(crowded), "cell", "left_semi")
     guesses = guesses.withColumn("rest", F.explode(_ball(other_bits, max_distance)))
-    guessed = guesses.withColumn("other", F.expr("fingerprint ^ flip ^ rest")).where(is_link).join(table, "other")
+    guesses = guesses.withColumn("other", F.expr("fingerprint ^ flip ^ rest")).where(is_link)
+    guessed = never_broadcast(guesses).join(table, "other")
     return fetched.select("left", "right").union(guessed.select("left", "right"))
 
 

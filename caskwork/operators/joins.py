@@ -18,6 +18,15 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle both sides, unless the other side is marked for broadcast.
+
+    Spark judges a side by its compressed files, and takes no account of the rows that ``explode`` adds. Left to
+    itself, it can gather a side on the driver that is a hundred times the size it assumed.
+    """
+    return rows.hint("merge")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the given order, without the order columns, found by partial aggregation."""
     values = F.struct(*(name for name in rows.columns if name not in (*keys, *order)))

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from caskwork.storage.scratch import materialize
 from tests.llm.support import assert_extra_columns_survive, frame, odd_rows, prose, records, split, tokenizer_file
+from tests.support.metrics import rows_made_by
 
 FOOTER = "Made up for the test, all rights reserved 2019"
 
@@ -62,3 +63,10 @@ def test_mixing_and_packing_take_odd_rows_on_their_own(spark):
     assert_extra_columns_survive(mixed)
     pieces = records(corpus_pipeline.pack_sequences(spark, docs, ""))
     assert Counter(row["doc_id"] for row in pieces if row["start"] == 0) == Counter(row[0] for row in odd_rows())
+
+
+def test_dropping_near_duplicates_does_not_gather_the_index_on_the_driver(spark):
+    docs = documents(spark, [(at, prose(at, 30)) for at in range(200)])
+    with rows_made_by(spark, "BroadcastExchange") as broadcasts:
+        assert len(records(corpus_pipeline.deduplicate_documents(spark, docs, ""))) == 200
+    assert max(broadcasts, default=0) < 200
