@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caskwork.llm.buffers import flatten, in_chunks, offsets_of, ranges, split_words
 from caskwork.llm.documents import KEY, LAST_ID, keyed_rows, keyed_texts
 from caskwork.operators.components import with_component
-from caskwork.operators.joins import broadcast_if_small, join_summary, never_broadcast
+from caskwork.operators.joins import broadcast_if_small, join_null_safe, never_broadcast
 from caskwork.session import ship_with_tasks
 from caskwork.storage.scratch import materialize
 
@@ -85,7 +85,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, segmen
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("node")), "distinct-prints")
     leaders = with_component(nodes, "node", hamming_links(nodes, max_distance, segments), "leader")
-    return join_summary(prints, leaders.drop("node"), ["fingerprint"])
+    return join_null_safe(never_broadcast(prints), leaders.drop("node"), ["fingerprint"])
 
 
 def _search_segment(nodes: DataFrame, bits: range, radius: int, max_distance: int) -> DataFrame:

@@ -8,6 +8,7 @@ from caskwork.llm import simhash
 from tests.llm import plain
 from tests.llm.support import assert_extra_columns_survive, frame, odd_rows, prose, records
 from tests.support.compare import assert_same_rows
+from tests.support.metrics import rows_made_by
 
 
 def corpus():
@@ -46,3 +47,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     # Two unlike texts share the id 908.
     assert sorted(row["doc_id"] for row in kept) == sorted([*set(groups), 908])
     assert_extra_columns_survive(kept)
+
+
+def test_grouping_does_not_gather_a_row_per_document_on_the_driver(spark):
+    rows = [(at, prose(at % 2000, 30)) for at in range(4000)]
+    with rows_made_by(spark, "BroadcastExchange") as broadcasts:
+        result = records(simhash.near_duplicate_groups(frame(spark, rows), 3, 2))
+    assert {row["doc_id"]: row["component_id"] for row in result} == {at: at % 2000 for at in range(4000)}
+    assert max(broadcasts, default=0) < len(rows)
