@@ -35,7 +35,7 @@ def results(request):
     def run(name):
         return rows_of(QUERIES[name](session, data_dir))
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         yield data_dir, {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
         pool.shutdown(cancel_futures=True)
