@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskwork.operators.joins import join_null_safe
@@ -12,6 +13,8 @@ from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 
 ROWS_PER_TASK = 10_000_000
+DISTINCT_ROWS_PER_TASK = 200_000
+HASH_BUCKETS = 1024
 
 
 def partitions_of(rows: DataFrame, partition_by: str) -> list:
@@ -39,6 +42,37 @@ def balanced(rows: DataFrame, partition_by: str, sizes: Mapping) -> DataFrame:
     return rows.withColumn("_salt", salt).repartition(tasks, partition_by, "_salt").drop("_salt")
 
 
+def distinct_clustered(rows: DataFrame, partition_by: str, task_rows: int = DISTINCT_ROWS_PER_TASK) -> DataFrame:
+    """Each distinct row once, arranged by partition, with no task holding much over ``task_rows`` of them.
+
+    A plain ``distinct`` holds a whole input split in memory, and then a fixed share of all rows. Here the
+    partitions are counted, laid end to end and cut into as many tasks as they need. A row's hash gives its place
+    within its partition, so copies meet, and they are compared whole.
+    """
+    digest, label = F.xxhash64(*rows.columns), F.coalesce(F.col(partition_by).cast("string"), F.lit(""))
+    bucket, count = F.pmod(digest, F.lit(HASH_BUCKETS)), F.col("count")
+    buckets = rows.groupBy(label.alias("label"), bucket.alias("bucket")).count()
+    sizes = buckets.groupBy("label").agg(
+        F.sum(count).alias("size"), F.collect_list(F.when(count > task_rows, F.col("bucket"))).alias("heavy")
+    ).collect()
+    if not sizes:
+        return rows
+    # Where one row may have more copies than a task's share, they are collapsed by the tasks that read them.
+    if heavy := {number for partition in sizes for number in partition.heavy}:
+        rows = rows.where(~bucket.isin(heavy)).union(rows.where(bucket.isin(heavy)).distinct())
+
+    def of_partition(values: Sequence[int]) -> Column:
+        items = (F.lit(item) for partition, value in zip(sizes, values) for item in (partition.label, value))
+        return F.create_map(*items)[label]
+
+    counts = [partition.size for partition in sizes]
+    *starts, total = accumulate(counts, initial=0)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / task_rows))
+    place = of_partition(starts) + F.pmod(digest, of_partition(counts))
+    dealt = rows.withColumn("_task", (place * tasks / total).cast("int")).repartitionById(tasks, "_task")
+    return dealt.distinct().drop("_task")
+
+
 def merge(
     tables: TableSet,
     name: str,

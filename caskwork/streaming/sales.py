@@ -17,7 +17,7 @@ from caskwork.plans.sales.lines import sale_measures
 from caskwork.plans.sales.strengths import join_strength
 from caskwork.plans.study import rates
 from caskwork.schemas import ENRICHED_FIELDS, SALES_FIELDS
-from caskwork.storage.merge import add_totals, clustered, partitions_of, upsert
+from caskwork.storage.merge import add_totals, clustered, distinct_clustered, partitions_of, upsert
 from caskwork.storage.scratch import materialize
 from caskwork.storage.table_set import TableSet
 from caskwork.streaming.runner import downloads_of, lines_of, run_batches
@@ -91,14 +91,14 @@ def keep_distinct_sales(sales: DataFrame, destination: str, every: str | None =
     month, key = F.trunc(sale_day(F.col("sale_date")), "month").alias("sale_month"), ["invoice_item_number"]
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
-        unseen = batch.distinct()
+        unseen = distinct_clustered(batch, "sale_month")
         if "sales" in tables:
             unseen = materialize(unseen, "delivered-lines")
             stored = tables.read("sales", partitions_of(unseen, "sale_month")).select(*SALES_FIELDS)
             known = join_null_safe(stored.select(*key).distinct(), unseen.select(*key).distinct(), key)
             suspects = join_summary(stored, materialize(known, "known-identifiers"), key, "left_semi")
-            unseen = join_null_safe(unseen, suspects, SALES_FIELDS, "left_anti")
-        tables.append("sales", clustered(unseen, "sale_month"), "sale_month")
+            unseen = clustered(join_null_safe(unseen, suspects, SALES_FIELDS, "left_anti"), "sale_month")
+        tables.append("sales", unseen, "sale_month")
 
     tables = run_batches(sales.select(*SALES_FIELDS, month), destination, apply, every)
     return tables.read("sales").drop("sale_month")

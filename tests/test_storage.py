@@ -1,6 +1,7 @@
 """Stored tables, delimited text and the scratch folder."""
 
 import datetime
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caskwork.storage.delimited import read_delimited, write_delimited
-from caskwork.storage.merge import add_totals, upsert
+from caskwork.storage.merge import add_totals, distinct_clustered, upsert
 from caskwork.storage.scratch import discard, materialize, scratch_path, short_lived_scratch
 from caskwork.storage.table_set import TableSet
 from tests.support.builders import frame
@@ -133,3 +134,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+
+
+@pytest.mark.parametrize("count", [2_000, 10_000])
+def test_distinct_rows_are_dealt_to_as_many_tasks_as_they_need(spark, count):
+    lines = spark.range(count).selectExpr("nullif(id, 7) AS line", "if(id % 4 = 0, nullif(id % 3, 0), 5) AS month")
+    copies = spark.range(count).selectExpr("1L AS line", "5L AS month")
+    dealt = distinct_clustered(lines.union(lines.where("line < 50")).union(copies), "month", task_rows=250)
+    found = dealt.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:2] for row in found], lines.collect())
+    assert max(Counter(row.task for row in found).values()) < 320

@@ -7,13 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from caskwork.catalog import QUERIES
 from caskwork.storage.table_set import TableSet
 from caskwork.streaming import queries, quotes, sales
 from caskwork.streaming import sql as streaming_sql
 from caskwork.streaming.runner import read_arrivals, watch_folder
-from tests.support.builders import HEADER, csv_line, numbered, quote_line, read_rows, sale, write_table
+from tests.support.builders import HEADER, csv_line, numbered, quote_line, read_rows, sale, table_frame, write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import BRUTE_FORCE, run_sql
 from tests.support.faults import stop_after_publish, stop_before_publish
@@ -132,3 +133,13 @@ def test_tables_whose_checkpoint_is_gone_are_not_resumed(spark, tmp_path):
     tables.publish()
     with pytest.raises(ValueError, match="_checkpoint is gone"):
         sales.keep_category_counts(watch_folder(spark, str(tmp_path)), str(tmp_path))
+
+
+def test_a_large_delivery_is_de_duplicated_in_bounded_tasks_whatever_the_shuffle_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    lines = session.range(450_000, numPartitions=1).crossJoin(table_frame(session, "liquor_lines", [sale()]))
+    lines.withColumn("invoice_item_number", F.expr("string(id % 440000)")).write.parquet(f"{tmp_path}/in")
+    stored = sales.keep_distinct_sales(read_arrivals(session, f"{tmp_path}/in", "liquor_lines"), f"{tmp_path}/out")
+    per_task = [row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 440_000 and max(per_task) < 210_000
