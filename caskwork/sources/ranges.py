@@ -24,6 +24,8 @@ from caskwork.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 TIMEOUT_SECONDS = 600
+BLOCK_BYTES = 512 * 1024
+MAX_RECORD_BYTES = 8 * 1024 * 1024
 
 
 def open_url(url: str) -> BinaryIO:
@@ -89,7 +91,7 @@ class RangeSource:
 
         def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             options = (
-                csv.ReadOptions(column_names=list(fields), block_size=8 * 1024 * 1024),
+                csv.ReadOptions(column_names=list(fields), block_size=MAX_RECORD_BYTES),
                 csv.ParseOptions(newlines_in_values=True),
                 csv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string())),
             )
@@ -97,7 +99,7 @@ class RangeSource:
                 slice_start = pa.scalar(request.pop("slice_start"))
                 with io.BufferedReader(request_rows(**request)) as response:
                     response.readline()
-                    for rows in csv.open_csv(response, *options) if response.peek() else ():
+                    for rows in csv.open_csv(_ShortBlocks(response), *options) if response.peek() else ():
                         yield rows.append_column("slice_start", pa.repeat(slice_start, len(rows)))
 
         # Asking for one row more than was counted reveals rows that the source gained in between.
@@ -109,3 +111,25 @@ class RangeSource:
         """A function for tasks to call. It leaves out ``self``, whose class needs modules that workers lack."""
         opener, address = self.opener, self.address.rstrip("/")
         return lambda **parameters: opener(template.format(address=address, **parameters))
+
+
+class _ShortBlocks(io.RawIOBase):
+    """A CSV body handed out in small blocks, each extended to the end of its last record.
+
+    Arrow reads dozens of blocks ahead of its consumer, so they must be small; but no record may span three.
+    """
+
+    def __init__(self, body: BinaryIO):
+        self._body, self._quotes = body, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        block, piece = bytearray(), self._body.read(min(size, BLOCK_BYTES))
+        while piece:
+            block += piece
+            self._quotes += piece.count(b'"')
+            ends_record = piece.endswith(b"\n") and self._quotes % 2 == 0
+            piece = b"" if ends_record else self._body.readline(size - len(block))
+        return bytes(block)
