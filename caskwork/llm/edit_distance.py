@@ -24,6 +24,23 @@ def common_prefix(left: Column, right: Column) -> Column:
     return let(F.least(F.length(left), F.length(right)), bisect)
 
 
+def bigram_sketch(text: Column) -> Column:
+    """64 bits, of which every pair of neighbouring characters flips the one that its hash selects."""
+
+    def flips(chars: Column) -> Column:
+        def bit(char: Column, following: Column) -> Column:
+            return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(char, following).bitwiseAND(63))
+
+        return F.zip_with(chars, F.slice(chars, 2, F.size(chars)), bit)
+
+    return F.aggregate(let(F.split(text, ""), flips), F.lit(0).cast("bigint"), lambda bits, bit: bits.bitwiseXOR(bit))
+
+
+def sketches_within_edits(left: Column, right: Column, max_edits: int) -> Column:
+    """False only if the sketched strings are further apart: an edit removes two pairs at most, and adds two."""
+    return F.bit_count(left.bitwiseXOR(right)) <= 4 * max_edits
+
+
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """Whether at most ``max_edits`` insertions, deletions and substitutions turn one string into the other."""
     if not 0 <= max_edits <= MAX_EDITS:

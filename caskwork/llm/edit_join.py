@@ -5,7 +5,8 @@ edits, so any close line holds one of them unchanged, near its place. Segments a
 and their number, and every line probes the index with the few substrings that could be such a segment. Only
 hashes are shuffled; texts are fetched for the candidates alone, and verified by edit distance.
 
-The lines of a crowded index cell are not paired up. They go through ``_search_by_repairs``, which is exact too.
+A probe fetches one row for its cell, however many lines are in it. The lines of a crowded cell are first split
+into small groups by ``_search_by_repairs``; ``_repeats_in_cells`` then judges all small groups. Both are exact.
 """
 
 from functools import reduce
@@ -13,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskwork.llm.edit_distance import common_prefix, within_edits
-from caskwork.operators.joins import broadcast_if_small, join_null_safe, join_summary
+from caskwork.llm.edit_distance import bigram_sketch, common_prefix, sketches_within_edits, within_edits
+from caskwork.operators.joins import broadcast_if_small, join_null_safe, join_summary, never_broadcast
 from caskwork.operators.parsing import evaluate_once
 from caskwork.operators.sizing import estimated_bytes, shuffle_tasks
 from caskwork.storage.scratch import materialize
@@ -79,32 +80,67 @@ def near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, cell_lim
     ``distinct`` is a stored table of each text's ``hash`` and ``keys``. ``lines`` has every occurrence: its
     id, its ``line`` and its ``place`` in the order of the corpus.
     """
-    probes = distinct.select(F.explode("keys").alias("cell"), "hash")
-    index = distinct.select(F.explode(F.slice("keys", 1, max_edits + 1)).alias("cell"), F.col("hash").alias("other"))
-    crowded = index.groupBy("cell").count().where(F.col("count") > cell_limit).select("cell")
-    crowded = broadcast_if_small(materialize(crowded, "crowded-cells"))
-    index = index.join(crowded, "cell", "left_anti")
-    # Without its crowds the index is spread evenly. If a task's share fits in memory, nothing need be sorted.
+    probes = distinct.select(F.posexplode("keys").alias("number", "cell"), "hash")
+    probes = probes.select("cell", "hash", (F.col("number") <= max_edits).alias("is_member"))
+    index = distinct.select(F.explode(F.slice("keys", 1, max_edits + 1)).alias("cell"), "hash")
+    cells = index.groupBy("cell").agg(F.count("*").alias("size"), F.min("hash").alias("other"))
+    # With one row per cell the index is spread evenly. If a task's share fits in memory, nothing need be sorted.
     if estimated_bytes(distinct) <= HASH_TABLE_BYTES * shuffle_tasks(distinct.sparkSession):
-        index = index.hint("shuffle_hash")
-    candidates = _distinct_pairs(probes.join(index, "cell"))
+        cells = cells.hint("shuffle_hash")
+    hits = join_null_safe(probes, cells, ["cell"]).where("size > 1 OR hash != other")
+    hits = materialize(hits.withColumn("is_crowded", F.col("size") > cell_limit), "cell-hits")
 
-    wanted = candidates.select(F.explode(F.array("hash", "other")).alias("hash"), F.lit(False).alias("is_crowded"))
-    wanted = wanted.union(probes.join(crowded, "cell", "left_semi").select("hash", F.lit(True)))
+    wanted = hits.select(F.explode(F.array("hash", "other")).alias("hash"), "is_crowded")
     wanted = materialize(wanted.groupBy("hash").agg(F.bool_or("is_crowded").alias("is_crowded")), "wanted-lines")
     texts = join_summary(lines, wanted, ["hash"]).groupBy(*LINE_ID, "is_crowded")
-    texts = materialize(texts.agg(F.min("place").alias("first"), F.any_value("line").alias("line")), "line-texts")
+    texts = texts.agg(F.min("place").alias("first"), F.any_value("line").alias("line"))
+    texts = materialize(texts.withColumn("sketch", bigram_sketch(F.col("line"))), "line-texts")
 
+    sparse = hits.where("NOT is_crowded")
+    owners = sparse.where("size = 1").select("cell", "other", F.lit(True)).distinct()
+    visits = sparse.select("cell", "hash", "is_member").union(owners).withColumn("cost", F.lit(0))
+    likely = []
     if not (in_crowds := texts.where("is_crowded")).isEmpty():
-        candidates = candidates.union(_search_by_repairs(in_crowds, max_edits, cell_limit))
+        leaves, likely = _search_by_repairs(in_crowds, max_edits, cell_limit)
+        visits = visits.union(leaves.select("node", "hash", F.lit(True), "cost"))
+    return _repeats_in_cells(visits, likely, texts, max_edits)
+
+
+def _repeats_in_cells(visits: DataFrame, likely: list[DataFrame], texts: DataFrame, max_edits: int) -> DataFrame:
+    """The later line of all close pairs that are ``likely``, or in which one visits a small cell of the other's.
+
+    One earlier line is proof enough. So each visitor first tries the cell's earliest member, which settles a
+    group of close lines at one pair a line. Only the lines left open try the other members, and of those only
+    the ones with a close sketch, which parts the lines that merely share a passage.
+    """
+    visits = materialize(never_broadcast(visits).join(texts.select(*LINE_ID, "first", "sketch"), "hash"), "visits")
+    member = F.struct("hash", "first", "sketch", "cost")
+    ends = ("hash", F.col("member.hash").alias("other"))
+    may_be_close = sketches_within_edits(F.col("sketch"), F.col("member.sketch"), max_edits)
+    may_be_close &= (F.col("hash") != F.col("member.hash")) & (F.col("cost") + F.col("member.cost") <= 2 * max_edits)
+
+    earliest = visits.where("is_member").groupBy("cell").agg(F.min_by(member, "first").alias("member"))
+    first_tries = join_null_safe(never_broadcast(visits), earliest, ["cell"]).where(may_be_close).select(*ends)
+    settled = materialize(_verified(reduce(DataFrame.union, likely, first_tries), texts, max_edits), "settled-lines")
+
+    visits = visits.join(broadcast_if_small(settled.withColumn("is_settled", F.lit(True))), LINE_ID, "left")
+    member = member.withField("is_settled", F.col("is_settled"))
+    members = visits.where("is_member").select("cell", member.alias("member"))
+    later = F.when(F.col("first") > F.col("member.first"), F.col("is_settled")).otherwise(F.col("member.is_settled"))
+    other_tries = never_broadcast(visits).join(members, "cell").where(may_be_close & later.isNull()).select(*ends)
+    return settled.union(_verified(other_tries, texts, max_edits)).distinct()
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The id of the later text of each pair of ``hash`` and ``other`` that really is close."""
     ends = texts.select("hash", F.struct("first", *LINE_ID, "line").alias("one"))
-    pairs = candidates.join(ends, "hash").join(ends.toDF("other", "two"), "other")
+    pairs = _distinct_pairs(candidates).join(ends, "hash").join(ends.toDF("other", "two"), "other")
     close = pairs.where(within_edits(F.col("one.line"), F.col("two.line"), max_edits))
     return close.select(*(F.greatest("one", "two")[name].alias(name) for name in LINE_ID)).distinct()
 
 
-def _search_by_repairs(lines: DataFrame, max_edits: int, node_limit: int) -> DataFrame:
-    """Candidate pairs that hold, for every line with an earlier close line, one such line.
+def _search_by_repairs(lines: DataFrame, max_edits: int, node_limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Small nodes, and candidate pairs. Every line with an earlier close line meets one such line in either.
 
     This descends a trie along its heavy paths, as the errata trees of Cole et al. (2004) do. A node's texts
     share a prefix, and are compared with a typical one of them, the pivot. Texts that leave the pivot at the
@@ -124,15 +160,13 @@ def _search_by_repairs(lines: DataFrame, max_edits: int, node_limit: int) -> Dat
         variants.append(materialize(_descend(active.join(broadcast_if_small(pivots), "node"), max_edits), "variants"))
         active = variants[-1].where("text IS NOT NULL").drop("signature")
 
-    affordable = F.col("cost") + F.col("other_cost") <= 2 * max_edits
     small = reduce(DataFrame.union, settled)
-    pairs = small.join(small.toDF("node", "other", "other_cost"), "node").where(affordable).select("hash", "other")
-    if variants:
-        signed = reduce(DataFrame.union, variants).select("signature", "cost", "hash", "first")
-        earliest = signed.groupBy("signature", "cost").agg(F.min_by("hash", "first"))
-        equal = join_null_safe(signed, earliest.toDF("signature", "other_cost", "other"), ["signature"])
-        pairs = pairs.union(equal.where(affordable).select("hash", "other"))
-    return _distinct_pairs(pairs)
+    if not variants:
+        return small, []
+    signed = reduce(DataFrame.union, variants).select("signature", "cost", "hash", "first")
+    earliest = signed.groupBy("signature", "cost").agg(F.min_by("hash", "first"))
+    equal = join_null_safe(signed, earliest.toDF("signature", "other_cost", "other"), ["signature"])
+    return small, [equal.where(F.col("cost") + F.col("other_cost") <= 2 * max_edits).select("hash", "other")]
 
 
 def _pivots(active: DataFrame, node_limit: int, depth: int) -> DataFrame:

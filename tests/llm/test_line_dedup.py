@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskwork.llm import line_dedup
-from caskwork.llm.edit_distance import within_edits
+from caskwork.llm.edit_distance import bigram_sketch, sketches_within_edits, within_edits
 from caskwork.llm.edit_join import with_segment_keys
 from tests.llm import plain
-from tests.llm.support import assert_extra_columns_survive, frame, odd_rows, records, side_by_side
+from tests.llm.support import assert_extra_columns_survive, frame, odd_rows, prose, records, side_by_side
+from tests.support.metrics import rows_made_by
 
 
 def mutated(draw, text, edits, alphabet="abé𝔘"):
@@ -69,3 +70,22 @@ def test_odd_rows_stay_unless_they_lose_every_word(strained):
     expected = [row[:2] for row in rows if row[0] is not None] + [(950, "own line")]
     assert sorted(((row["doc_id"], row["text"]) for row in kept), key=str) == sorted(expected, key=str)
     assert_extra_columns_survive(kept)
+
+
+def test_the_sketch_never_parts_close_lines(spark):
+    draw = random.Random(0)
+    left = ["".join(draw.choices("abcdefgé𝔘 ", k=draw.choice([0, 1, 2, 8, 90]))) for _ in range(3000)]
+    pairs = spark.createDataFrame(pa.table({"a": left, "b": [mutated(draw, a, draw.randint(0, 4)) for a in left]}))
+    may_be_close = sketches_within_edits(bigram_sketch(F.col("a")), bigram_sketch(F.col("b")), F.levenshtein("a", "b"))
+    assert pairs.where(may_be_close).count() == 3000
+
+
+def test_lines_that_share_a_cell_are_not_all_paired_up(spark):
+    # Made-up lines: one group that differs in a number, and one that only shares its beginning.
+    numbered = [f"{prose('notice', 20)} {number:02d}" for number in range(30)]
+    unlike = [prose("shared", 40)[:120] + prose(number, 40)[:60] for number in range(30)]
+    rows = list(enumerate(numbered + unlike))
+    with rows_made_by(spark, "Join") as joined:
+        result = records(line_dedup.remove_repeated_lines(frame(spark, rows), 2))
+    assert sorted(row["doc_id"] for row in result if row["n_near"]) == list(range(1, 30))
+    assert max(joined) <= 3 * len(rows)
