@@ -70,3 +70,12 @@ def test_dropping_near_duplicates_does_not_gather_the_index_on_the_driver(spark)
     with rows_made_by(spark, "BroadcastExchange") as broadcasts:
         assert len(records(corpus_pipeline.deduplicate_documents(spark, docs, ""))) == 200
     assert max(broadcasts, default=0) < 200
+
+
+def test_dropping_lines_does_not_pair_up_a_group_of_near_copies(spark):
+    rows = [(at, f"{prose(at, 30)}\n{FOOTER}, page {at:02d}") for at in range(30)]
+    docs = documents(spark, rows)
+    with rows_made_by(spark, "Join") as joined:
+        kept = records(corpus_pipeline.deduplicate_lines(spark, docs, ""))
+    assert len(kept) == len(rows) and [row["doc_id"] for row in kept if FOOTER in row["text"]] == [0]
+    assert max(joined) <= 3 * len(rows)
