sales_correction_upsert: look a delivery's lines up once

Symptom: Merging a delivery read its versions seven times, and shuffled and stored them a second time, to settle the few lines that the table already held.
Evidence: On 1,965,473 lines the query read 34,227,232 rows in 60 scans. Each delivery of about 400,000 lines had its identifiers broadcast twice and superseded only 436 to 2,105 rows.
Fix: Search the table once and keep the matches, which then name the rows and periods to rewrite. Compare versions in full only where the stored row is not older than the whole delivery.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 980 s, shuffle 4.08 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.54 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3608 -> 2888 s, shuffle 25.98 -> 14.59 GB, spill 0.00 -> 0.00 GB, read 16.67 -> 13.17 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 571 -> 604 MB; with hot keys, at 1 GB of input CPU 1192 -> 964 s, shuffle 4.08 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,12 +6,12 @@ category in turn. That order is total, so neither the order of deliveries nor re
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caskwork.functions.dates import utc_day
 from caskwork.functions.measures import pure_alcohol, ratio
-from caskwork.operators.joins import broadcast_if_small
+from caskwork.operators.joins import broadcast_if_small, never_broadcast
 from caskwork.plans.sales.lines import sale_measures
 from caskwork.plans.sales.strengths import join_strength
 from caskwork.storage import days
@@ -24,6 +24,7 @@ VERSION_ORDER = ("loaded_at", "liters", "price", "purchase_date", "city", "categ
 CURRENT_COLUMNS = (KEY, "purchase_date", "city", "category_name", "price", "liters", "loaded_at")
 TOTALS = ("line_count", "alcohol", "dollars")
 MOST_ADJUSTMENTS = 16
+EARLIEST_MICROS = -(2**63)
 
 
 def merge_deliveries(deliveries: Sequence[DataFrame], destination: str) -> DataFrame:
@@ -96,24 +97,39 @@ def _versions(delivery: DataFrame) -> DataFrame:
 def _stage_versions(versions: DataFrame, tables: TableSet) -> tuple[DataFrame, DataFrame]:
     """Write the versions that win into ``current_lines``; return the rows that they supersede, and themselves.
 
-    Only delivered lines are compared. A version that is older than the stored one, or equal, changes nothing,
-    and only the periods that hold a superseded row are rewritten.
+    A version that is older than the stored one, or equal, changes nothing, and only the periods that hold a
+    superseded row are rewritten. The table is searched for the delivered lines once. A row that was loaded before
+    all of the delivery is superseded whatever it holds; only the others are contested, and compared in full.
     """
-    after = materialize(versions, "delivered-versions")
+    load_time, seen = F.coalesce(F.unix_micros("loaded_at"), F.lit(EARLIEST_MICROS)), Observation()
+    after = materialize(versions.observe(seen, F.min(load_time).alias("earliest")), "delivered-versions")
     before = after.limit(0)
     if "current_lines" in tables:
-        keys = broadcast_if_small(after.select(KEY))
-        periods = partitions_of(tables.read("current_lines").join(keys, KEY, "left_semi"), days.PERIOD)
-        known = tables.read("current_lines", periods).join(keys, KEY, "left_semi")
-        known = known.select(KEY, F.struct(*VERSION_ORDER).alias("to_beat"), F.struct("*").alias("stored"))
-        wins = F.isnull("to_beat") | (F.struct(*VERSION_ORDER) > F.col("to_beat"))
-        winners = materialize(after.join(known, KEY, "left").where(wins).drop("to_beat"), "winning-versions")
-        before, after = winners.where("stored IS NOT NULL").select("stored.*"), winners.select(*after.columns)
-        days.remove_rows(tables, "current_lines", before.select(KEY), partitions_of(before, days.PERIOD))
+        contested = (load_time >= seen.get["earliest"]).alias("contested")
+        stored = never_broadcast(tables.read("current_lines").select(KEY, days.PERIOD, contested))
+        known = materialize(stored.join(broadcast_if_small(after.select(KEY)), KEY), "known-lines")
+        if periods := partitions_of(known.where("contested"), days.PERIOD):
+            rivals = _lines_in(tables.read("current_lines", periods), known.where("contested"))
+            after = materialize(_winners(after, rivals), "winning-versions")
+            known = materialize(_lines_in(known, after), "superseded-lines")
+        periods = partitions_of(known, days.PERIOD)
+        before = _lines_in(tables.read("current_lines", periods), known)
+        days.remove_rows(tables, "current_lines", known.select(KEY), periods)
     days.append_days(tables, "current_lines", after, days.rows_per_day(after))
     return before.select(*after.columns), after
 
 
+def _winners(versions: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The versions that are newer than their line's rival, or have none."""
+    version = F.struct(*VERSION_ORDER)
+    compared = versions.join(rivals.select(KEY, version.alias("to_beat")), KEY, "left")
+    return compared.where(F.isnull("to_beat") | (version > F.col("to_beat"))).select(*versions.columns)
+
+
+def _lines_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(others.select(KEY)), KEY, "left_semi")
+
+
 def _with_sign(sign: Column, amount: Column) -> Column:
     # Multiplying would widen the decimal type and cost it places.
     return F.when(sign > 0, amount).otherwise(-amount)
