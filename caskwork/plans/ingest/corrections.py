@@ -49,7 +49,9 @@ def refresh_daily_totals(delivery: DataFrame, lookup: DataFrame, destination: st
     changes later. Both tables are published together: a repeated refresh finds nothing to do.
     """
     tables = TableSet(delivery.sparkSession, destination)
-    before, after = _stage_versions(join_strength(_versions(delivery), lookup, "left"), tables)
+    before = _stage_versions(join_strength(_versions(delivery), lookup, "left"), tables)
+    # As stored, a day's lines lie together, so each task can sum them up before anything is shuffled.
+    after = tables.read_last_write("current_lines").drop(days.PERIOD)
 
     signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     sign, alcohol = F.col("sign"), pure_alcohol(F.col("liters"), F.col("abv_pct"))
@@ -94,8 +96,8 @@ def _versions(delivery: DataFrame) -> DataFrame:
     return newest.select(KEY, "version.*").withColumn("sale_day", utc_day("purchase_date"))
 
 
-def _stage_versions(versions: DataFrame, tables: TableSet) -> tuple[DataFrame, DataFrame]:
-    """Write the versions that win into ``current_lines``; return the rows that they supersede, and themselves.
+def _stage_versions(versions: DataFrame, tables: TableSet) -> DataFrame:
+    """Make the versions that win the last write to ``current_lines``, and return the rows that they supersede.
 
     A version that is older than the stored one, or equal, changes nothing, and only the periods that hold a
     superseded row are rewritten. The table is searched for the delivered lines once. A row that was loaded before
@@ -116,7 +118,7 @@ def _stage_versions(versions: DataFrame, tables: TableSet) -> tuple[DataFrame, D
         before = _lines_in(tables.read("current_lines", periods), known)
         days.remove_rows(tables, "current_lines", known.select(KEY), periods)
     days.append_days(tables, "current_lines", after, days.rows_per_day(after))
-    return before.select(*after.columns), after
+    return before.select(*after.columns)
 
 
 def _winners(versions: DataFrame, rivals: DataFrame) -> DataFrame:

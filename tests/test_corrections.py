@@ -1,6 +1,7 @@
 """Merges and refreshes do little work beyond their writes, and cope with odd deliveries. All sales are made up."""
 
 import datetime
+import itertools
 
 import pytest
 
@@ -50,3 +51,14 @@ def test_nulls_repeats_and_empty_deliveries_follow_the_version_order(strained, t
     assert_same_rows(tables.read("current_lines").select("invoice_item_number", "liters"), kept + written)
     totals = corrections.read_daily_totals(tables).select("city", "line_count", "total_alcohol")
     assert_same_rows(totals, [("ASHBY", 8, 190), (None, 1, 60)])
+
+
+def test_a_refresh_shuffles_one_partial_sum_per_day_and_city(strained, tmp_path):
+    days = [datetime.date(2020, 1, 1) + datetime.timedelta(offset) for offset in range(32)]
+    groups = list(itertools.product(days, [None, "", *"ABCDEFGH"]))
+    lines = [sale(str(at), str(day), city) for at, (day, city) in enumerate(groups * 8)]
+    lookup = lookup_frame(strained, ("RUM", 40))
+    with rows_made_by(strained, "HashAggregate") as summed:
+        tables = corrections.refresh_daily_totals(delivery(strained, *lines), lookup, str(tmp_path))
+    assert max(summed) == len(groups)
+    assert_same_rows(corrections.read_daily_totals(tables), [(day, city, 8, 480, 2) for day, city in groups])
